@@ -1,0 +1,38 @@
+"""Deliver a set of independent reports as Parquet tables."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallymill.sources.tables import write_table
+
+
+def deliver_reports(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str
+) -> dict[str, DataFrame]:
+    """Build each report, write it to ``output/NAME`` and return the written tables by name.
+
+    The reports run side by side, so the last tasks of one do not leave the cluster idle.
+    """
+
+    def deliver(name: str) -> DataFrame:
+        return write_table(reports[name](), f"{output}/{name}")
+
+    with ThreadPoolExecutor(len(reports)) as pool:
+        pending = {
+            name: pool.submit(inheritable_thread_target(spark)(deliver), name) for name in reports
+        }
+    return {name: future.result() for name, future in pending.items()}
+
+
+def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """One row per table: its name in the column ``label``, and ``n_rows``."""
+    counts = [
+        table.select(F.lit(name).alias(label), F.count("*").alias("n_rows"))
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.union, counts)
