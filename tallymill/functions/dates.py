@@ -8,25 +8,25 @@ from tallymill.functions.text import matches
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
-_YEAR = r"(?!0000)\d{4}"
-_ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
-
 
 def iso_date(text: Column) -> Column:
     """The day written exactly as yyyy-MM-dd; null for any other layout or an impossible day."""
-    return F.when(matches(text, _ISO_DAY), text.try_cast("date"))
+    # Spark also reads looser layouts and signed years, so the day must give back the same text.
+    day = F.try_to_date(text)
+    return F.when((day.cast("string") == text) & (text >= "0001"), day)
 
 
 def compact_date(text: Column) -> Column:
     """The day written exactly as yyyyMMdd; null for any other layout or an impossible day."""
     dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(matches(text, _YEAR + r"\d{4}"), dashed.try_cast("date"))
+    return F.when(matches(text, r"(?!0000)\d{8}"), F.try_to_date(dashed))
 
 
 def utc_time(day: Column, clock: Column) -> Column:
     """The instant written exactly as yyyy-MM-dd and HH:mm:ss in UTC; else null."""
     text = F.concat(day, F.lit(" "), clock, F.lit("Z"))
-    return F.when(matches(text, rf"{_ISO_DAY} \d\d:\d\d:\d\dZ"), text.try_cast("timestamp"))
+    is_exact = matches(text, r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\dZ")
+    return F.when(is_exact, F.try_to_timestamp(text))
 
 
 def period_number(time: Column, seconds: int) -> Column:

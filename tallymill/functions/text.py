@@ -1,26 +1,35 @@
-"""Matching and decoding of text."""
+"""Matching, splitting and decoding of text."""
+
+import re
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches the regular expression."""
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def strict_json(text: Column, fields: str) -> Column:
-    """Parse text that is exactly one JSON object into the declared ``fields``; else null.
+def match_groups(text: Column, pattern: str) -> Column:
+    """The groups of a pattern that matches at the start of the text, as an array; else null.
+
+    ``regexp_extract`` would match once per group. Here one match hands back all the groups between
+    spaces, so none of them may hold a space, and the text must be more than its spaced groups.
+    """
+    groups = " ".join(f"${number + 1}" for number in range(re.compile(pattern).groups))
+    return F.split(F.nullif(F.regexp_replace(text, rf"(?s)\A{pattern}.*", groups), text), " ")
+
+
+def words_at(text: Column, positions: Collection[int]) -> Column:
+    """Some of the words between runs of white space, in text order; null if one of them is missing.
 
-    ``from_json`` stops at the end of the first value, so it would accept two lines glued together.
-    Parsing the text as the first of two array elements makes it account for every character.
+    Positions count from 0, and white space at either end gives an empty word. This is twice as
+    fast as splitting the whole text.
     """
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", STANDARD_JSON
-    )
-    return F.when(F.array_size(pair) == 2, F.get(pair, 0))
+    words = (r"(\S*+)" if nth in positions else r"\S*+" for nth in range(max(positions) + 1))
+    return match_groups(text, r"\s++".join(words))
 
 
 def percent_decode(text: Column) -> Column:

@@ -11,13 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import utc_time
-from tallymill.functions.text import strict_json
+from tallymill.functions.text import match_groups, words_at
 from tallymill.plans.lineage import computed_once
 
 LINE_SCHEMA = "message string"
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Positions of the fields in a message, from 0.
-EDGE_HOST, DATE, TIME, ADDRESS, URL, STATUS, CACHE_RESULT, BYTES = 0, 1, 2, 4, 12, 18, 19, 20
+FIELDS = {
+    "edge_host": 0,
+    "day": 1,
+    "clock": 2,
+    "seconds_taken": 3,
+    "address": 4,
+    "url": 12,
+    "status": 18,
+    "cache_result": 19,
+    "bytes": 20,
+}
 
 # What marks a URL as an error report, and its parts: host and path, device, action and code.
 ERROR_MARKER = "omwssu"
@@ -28,68 +39,29 @@ URL_PARTS = ("fqdn", "cpe_id", "action", "code", "detail")
 NO_MESSAGE, SHORT, OTHER, BAD_URL, ERROR = "no_message", "short", "other", "bad_url", "error"
 
 
-def token(position: int) -> Column:
-    """A field of the message, or null if the message is too short."""
-    return F.get("tokens", position)
-
-
-def with_tokens(lines: DataFrame) -> DataFrame:
-    """Add ``tokens``, which is null unless the line is a JSON object with a string message."""
-    line, message = F.col("line_text"), F.col("_message")
-    # Spark hands over a number, array or object as its JSON text. Only a message that could be one
-    # is parsed a second time to find out.
-    json_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), "$.message", "variant"))
-    is_string = ~message.rlike(r"\A(?:[\[{]|\S+\z)") | F.coalesce(json_type == "STRING", F.lit(True))
-    return (
-        lines.withColumn("_message", strict_json(line, LINE_SCHEMA)["message"])
-        .withColumn("tokens", F.when(is_string, F.split(message, r"\s+", BYTES + 2)))
-        .drop("_message")
-    )
+def with_fields(lines: DataFrame, *names: str) -> DataFrame:
+    """Add the ``message`` and the named ``FIELDS``. If one of them is missing, all are null."""
+    positions = sorted(FIELDS[name] for name in names)
+    picked = computed_once(_with_message(lines), _fields=words_at(F.col("message"), positions))
+    columns = {name: F.col("_fields")[positions.index(FIELDS[name])] for name in names}
+    return picked.withColumns(columns).drop("_fields")
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Add each line's ``kind`` and ``url``, and for errors their time, address and ``URL_PARTS``."""
-    url, parts = token(URL), F.col("_parts")
-    # A URL holds no white space, so one match can hand back all its groups between spaces. The
-    # anchor finds the same first match but keeps a long URL without one from being rescanned.
-    spaced = F.regexp_replace(url, rf"(?s)\A{ERROR_URL}(.*)", "$1 $2 $3 $4 $5")
-    is_error = F.array_size(parts) == len(URL_PARTS)
-    kind = (
-        F.when(F.col("tokens").isNull(), NO_MESSAGE)
-        .when(url.isNull(), SHORT)
-        .when(parts.isNull(), OTHER)
-        .when(is_error, ERROR)
-        .otherwise(BAD_URL)
+    """Add each line's ``kind``, ``url``, ``address``, ``error_time`` and, for errors, ``URL_PARTS``."""
+    url, parts = F.col("url"), F.col("_parts")
+    is_marked = url.contains(ERROR_MARKER)
+    requests = computed_once(
+        with_fields(lines, "day", "clock", "address", "url"),
+        _parts=match_groups(F.when(is_marked, url), f"{ERROR_URL}(.*)"),
     )
-    fields = {
-        "kind": kind,
-        "url": url,
-        "error_time": F.when(is_error, utc_time(token(DATE), token(TIME))),
-        "address": F.when(is_error, token(ADDRESS)),
-        **{name: F.when(is_error, parts[nth]) for nth, name in enumerate(URL_PARTS)},
+    columns = {
+        "kind": F.when(parts.isNotNull(), ERROR)
+        .when(is_marked, BAD_URL)
+        .when(url.isNotNull(), OTHER)
+        .when(F.col("message").isNotNull(), SHORT)
+        .otherwise(NO_MESSAGE),
+        "error_time": utc_time(F.col("day"), F.col("clock")),
+        **{name: parts[nth] for nth, name in enumerate(URL_PARTS)},
     }
-    split = with_tokens(lines).withColumn("_parts", F.when(url.contains(ERROR_MARKER), F.split(spaced, " ")))
-    return computed_once(split, fields).drop("tokens", "_parts")
-
-
-def marked_requests(lines: DataFrame) -> DataFrame:
-    """The classified lines whose URL has the error marker, well formed or not."""
-    # Other traffic is dropped before its JSON is parsed. Only a \u escape could hide the marker.
-    line = F.col("line_text")
-    candidates = lines.where(line.contains(ERROR_MARKER) | line.contains("\\u"))
-    return classify(candidates).where(F.col("kind").isin(ERROR, BAD_URL))
-
-
-def errors(lines: DataFrame) -> DataFrame:
-    """One row per well-formed error report. ``error_time`` is null if the line has no real time."""
-    return marked_requests(lines).where(F.col("kind") == ERROR)
-
-
-def timed_errors(lines: DataFrame) -> DataFrame:
-    """The errors that have a time."""
-    return errors(lines).where(F.col("error_time").isNotNull())
-
-
-def of_known_devices(error_rows: DataFrame) -> DataFrame:
-    """The errors that name their device."""
-    return error_rows.where(F.col("cpe_id") != "")
+    return requests.withColumns(columns).drop("_parts")

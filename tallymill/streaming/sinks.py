@@ -9,9 +9,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 
 from tallymill.plans.lineage import materialize
+from tallymill.session import session_settings
 from tallymill.sources.routed import write_routed
 from tallymill.sources.versioned import VersionedTable
-from tallymill.streaming.runner import StreamOptions, for_each_batch, run_stream, session_settings
+from tallymill.streaming.runner import StreamOptions, for_each_batch, run_stream
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
