@@ -7,11 +7,11 @@ after a failure or when new deliveries have come.
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import latest_per_key
-from tallymill.operators.series import Series
+from tallymill.operators.series import with_sliding
 from tallymill.sources.tables import SCHEMAS
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.runner import StreamOptions
@@ -40,7 +40,7 @@ def replay(products: DataFrame, changes: DataFrame, location: str) -> VersionedT
     if not table.exists():
         table.create(products)
     for load_id, batch in _waiting_batches(changes, table):
-        deleted = batch.where(F.col("op") == DELETE).select("product_id").distinct()
+        deleted = batch.where(F.col("op") == DELETE).select("product_id")
         appended = batch.where(F.col("op") == APPEND).select(*PRODUCT_COLUMNS)
         table.replace(deleted, appended, load_id)
     return table
@@ -60,7 +60,7 @@ def upsert(products: DataFrame, changes: DataFrame, location: str) -> VersionedT
         batch = effective(batch)
         last = latest_per_key(batch.drop("changed_at"), ["product_id"], ["change_id"])
         rows = last.where(F.col("op") == APPEND).withColumnRenamed("batch_no", "last_batch_no")
-        changed = batch.select("product_id").distinct()
+        changed = batch.select("product_id")
         table.replace(changed, rows.select(*PRODUCT_COLUMNS, "last_batch_no"), load_id)
     return table
 
@@ -101,9 +101,12 @@ def stream_current_products(
 
 def price_periods(changes: DataFrame) -> DataFrame:
     """Each appended name and price with the time from which, and until which, it was valid."""
+
+    def next_change(window: WindowSpec) -> dict[str, Column]:
+        return {"valid_to": F.lead("changed_at").over(window)}
+
     timeline = effective(changes).drop("batch_no")
-    newest_first = Series(timeline, ["product_id"], CHANGE_ORDER, descending=True)
-    ended = newest_first.with_sliding(1, lambda w: {"valid_to": F.lag("changed_at").over(w)})
+    ended = with_sliding(timeline, ["product_id"], CHANGE_ORDER, 1, next_change)
     valid_from = F.col("changed_at")
     periods = ended.where((F.col("op") == APPEND) & ~valid_from.eqNullSafe(F.col("valid_to")))
     return periods.select(

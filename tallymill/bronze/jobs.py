@@ -64,14 +64,14 @@ def load_orders_by_year(orders: DataFrame, location: str) -> VersionedTable:
 
 
 def yearly_loads(table: VersionedTable) -> DataFrame:
-    """Per version of the order table, the year it loaded, the rows it added and the rows it holds."""
+    """Per version of the order table, the year it loaded and the rows it added and holds."""
     year = F.replace("load_id", F.lit(_LOAD_PREFIX)).try_cast("int").alias("load_year")
     loads = table.history().select("version", year, "n_added")
     return loads.join(summarise_versions(table, F.count("*").alias("n_rows")), "version")
 
 
 def compact_orders(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Merge the small files of the order table, and give control totals of each version to compare."""
+    """Merge the small files of the order table, and give control totals of each version."""
     table.compact(target_file_bytes)
     totals = summarise_versions(
         table,

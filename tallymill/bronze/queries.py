@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.bronze import changes, versions
 from tallymill.functions.numbers import sum_or_zero
-from tallymill.plans.lineage import scratch_folder
+from tallymill.plans.scratch import scratch_location
 from tallymill.sources.tables import read_table, read_tables
 from tallymill.sources.versioned import VersionedTable
 
@@ -37,7 +37,7 @@ def bronze_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_vacuum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expire all but the newest three versions of the product table, and show what is left of each."""
+    """Expire all but the newest three versions of the product table, and show what is left."""
     table = _replayed(spark, data_dir)
     table.vacuum(keep_versions=3, retention=timedelta(0))
     kept = versions.summarise_versions(
@@ -49,14 +49,14 @@ def bronze_vacuum(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product after every delivery of changes has been merged in."""
     tables = read_tables(spark, data_dir, "products", "product_changes")
-    return changes.upsert(*tables, scratch_folder(spark)).read()
+    return changes.upsert(*tables, scratch_location(spark)).read()
 
 
 def bronze_orders_delete(
     spark: SparkSession, data_dir: str, condition: str = "num_pieces_sold <= 0"
 ) -> DataFrame:
-    """Daily totals of the order table before and after the rows that meet a condition are deleted."""
-    table = VersionedTable(spark, scratch_folder(spark))
+    """Daily totals of the order table before and after a delete by condition."""
+    table = VersionedTable(spark, scratch_location(spark))
     table.create(read_table(spark, data_dir, "sales_orders")).delete(condition)
     days = versions.read_versions(table, [0, 1]).groupBy("version", "sale_date")
     return days.agg(
@@ -73,4 +73,4 @@ def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(spark: SparkSession, data_dir: str) -> VersionedTable:
     tables = read_tables(spark, data_dir, "products", "product_changes")
-    return changes.replay(*tables, scratch_folder(spark))
+    return changes.replay(*tables, scratch_location(spark))

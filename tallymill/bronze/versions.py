@@ -9,19 +9,14 @@ from pyspark.sql import functions as F
 from tallymill.sources.versioned import VersionedTable
 
 
-def readable_versions(table: VersionedTable) -> range:
-    """The versions that have not expired."""
-    return range(table.oldest_version, table.version + 1)
-
-
 def read_versions(table: VersionedTable, versions: Iterable[int]) -> DataFrame:
     """The rows of each of the given versions, with its number in ``version``."""
     return reduce(DataFrame.union, (table.read(v).select(_number(v), "*") for v in versions))
 
 
 def summarise_versions(table: VersionedTable, *aggregates: Column) -> DataFrame:
-    """One row for each readable version, even an empty one, with aggregates over its stored rows."""
-    summaries = (table.read(v).select(_number(v), *aggregates) for v in readable_versions(table))
+    """One row per readable version, even an empty one, with aggregates over its stored rows."""
+    summaries = (table.read(v).select(_number(v), *aggregates) for v in table.readable_versions)
     return reduce(DataFrame.union, summaries)
 
 

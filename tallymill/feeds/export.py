@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.feeds.files import FOOTER, HEADER, SEPARATOR, fields, is_control
+from tallymill.feeds.files import FOOTER, HEADER, SEPARATOR, control_value, is_control
 from tallymill.functions.dates import compact_date
 from tallymill.functions.numbers import strict_integer
 from tallymill.operators.salting import SALT, spread
 from tallymill.plans.lineage import stored
 from tallymill.plans.sizes import shuffle_partitions
+from tallymill.session import grouped_listing
 from tallymill.sources.line_files import read_lines
 from tallymill.sources.storage import require_new, sibling
 
@@ -19,7 +20,7 @@ NUMBER_COLUMNS = ("order_id", "product_id", "seller_id", "num_pieces_sold")
 def export_orders(
     orders: DataFrame, output: str, undated: str | None = None, lines_per_file: int = LINES_PER_FILE
 ) -> None:
-    """Write one file per day under ``output``, and the rows without a date as Parquet to ``undated``.
+    """Write one file per day under ``output``, and rows without a date as Parquet to ``undated``.
 
     A file has one writer. So that a very busy day does not pass through a single task, a day with
     more than ``lines_per_file`` rows is written as several files of about that size, each with its
@@ -29,26 +30,13 @@ def export_orders(
     require_new(spark, output, undated)
     orders = stored(orders)
     orders.where(F.col("sale_date").isNull()).write.parquet(undated)
-
-    dated = orders.where(F.col("sale_date").isNotNull())
-    # One row per calendar day, so it is small enough to broadcast whatever the number of orders.
-    days = dated.groupBy("sale_date").agg(F.ceil(F.count("*") / lines_per_file).alias("n_files"))
-    day = F.date_format("sale_date", "yyyyMMdd")
-    rows = spread(dated.join(F.broadcast(days), "sale_date"), F.col("n_files"))
-    rows = rows.withColumn("delivery", F.concat_ws("-", day, SALT))
-
-    numbers = [F.col(name).cast("string") for name in NUMBER_COLUMNS]
-    note = F.regexp_replace("bill_raw_text", r"[|\r\n]", " ")
-    data = rows.select("delivery", F.lit(1).alias("section"), _line(*numbers, note))
-    sizes = rows.groupBy("delivery", day.alias("day")).agg(F.count("*").cast("string").alias("size"))
-    header = F.struct(F.lit(0).alias("section"), _line(F.lit(HEADER), F.col("day")))
-    footer = F.struct(F.lit(2).alias("section"), _line(F.lit(FOOTER), F.col("size")))
     (
-        data.union(sizes.select("delivery", F.inline(F.array(header, footer))))
+        _file_lines(_with_delivery(orders.where(F.col("sale_date").isNotNull()), lines_per_file))
         .repartition(shuffle_partitions(spark), "delivery")
         .sortWithinPartitions("delivery", "section")
         .drop("section")
         .write.partitionBy("delivery")
+        .option("maxRecordsPerFile", 0)
         .text(output)
     )
 
@@ -58,26 +46,52 @@ def summarise_export(spark: SparkSession, output: str) -> DataFrame:
 
     For a day of several files, the footer is that of the whole day: the sum of their counts.
     """
+    with grouped_listing(spark):
+        lines = read_lines(spark.read, output)
     line, control = F.col("line_text"), F.col("control")
-    value = F.get(fields(control), 1)
+    footer_count = F.when(control.startswith(FOOTER), strict_integer(control_value(control)))
+    day = compact_date(control_value(F.col("header_line")))
     return (
-        read_lines(spark.read, output)
-        .groupBy("file_name", F.when(is_control(line), line).alias("control"))
+        lines.groupBy("file_name", F.when(is_control(line), line).alias("control"))
         .agg(F.sum(F.length(line)).alias("n_chars"))
         .groupBy("file_name")
         .agg(
             F.min(F.when(control.startswith(HEADER), control)).alias("header_line"),
-            F.min(F.when(control.startswith(FOOTER), strict_integer(value))).alias("n_lines"),
+            F.min(footer_count).alias("n_lines"),
             F.sum(F.when(control.isNull(), F.col("n_chars"))).alias("data_chars"),
         )
-        .groupBy(compact_date(F.get(fields(F.col("header_line")), 1)).alias("sale_date"), "header_line")
+        .groupBy(day.alias("sale_date"), "header_line")
         .agg(
-            _line(F.lit(FOOTER), F.sum("n_lines").cast("string")).alias("footer_line"),
+            _line(F.lit(FOOTER), F.sum("n_lines")).alias("footer_line"),
             F.sum("data_chars").alias("data_chars"),
         )
     )
 
 
-def _line(*texts: Column) -> Column:
-    """The texts as the fields of one line, with null as an empty field."""
-    return F.concat_ws(SEPARATOR, *(F.coalesce(text, F.lit("")) for text in texts)).alias("line")
+def _with_delivery(dated: DataFrame, lines_per_file: int) -> DataFrame:
+    """Add each order's ``day`` as in a header, and the ``delivery`` that names its file."""
+    days = dated.groupBy("sale_date").agg(F.ceil(F.count("*") / lines_per_file).alias("n_files"))
+    # One row per calendar day, so it is small enough to broadcast whatever the number of orders.
+    salted = spread(dated.join(F.broadcast(days), "sale_date"), F.col("n_files"))
+    day = F.date_format("sale_date", "yyyyMMdd")
+    return salted.withColumns({"day": day, "delivery": F.concat_ws("-", day, SALT)})
+
+
+def _file_lines(orders: DataFrame) -> DataFrame:
+    """Every ``line`` of every delivery, with its ``section``: 0 header, 1 data, 2 footer."""
+    note = F.col("bill_raw_text")
+    for reserved in (SEPARATOR, "\r", "\n"):
+        note = F.replace(note, F.lit(reserved), F.lit(" "))
+    data_line = _line(*map(F.col, NUMBER_COLUMNS), note)
+    data = orders.select("delivery", F.lit(1).alias("section"), data_line)
+
+    header = F.struct(F.lit(0).alias("section"), _line(F.lit(HEADER), F.col("day")))
+    footer = F.struct(F.lit(2).alias("section"), _line(F.lit(FOOTER), F.col("count")))
+    sizes = orders.groupBy("delivery", "day").count()
+    return data.union(sizes.select("delivery", F.inline(F.array(header, footer))))
+
+
+def _line(*values: Column) -> Column:
+    """The values as the fields of one line, with null as an empty field."""
+    texts = (F.coalesce(value.cast("string"), F.lit("")) for value in values)
+    return F.concat_ws(SEPARATOR, *texts).alias("line")

@@ -30,7 +30,7 @@ class FeedRejected(ValueError):
 
 
 def fields(line: Column) -> Column:
-    """A line's fields, untrimmed. Any beyond those of a record stay together in a last element."""
+    """A line's fields, untrimmed. Any beyond those of a record stay together at the end."""
     return F.split(line, "\\" + SEPARATOR, len(RECORD_COLUMNS) + 1)
 
 
@@ -44,6 +44,11 @@ def is_control(line: Column) -> Column:
     return line.startswith(HEADER) | line.startswith(FOOTER)
 
 
+def control_value(line: Column) -> Column:
+    """The date of a header or the count of a footer, as text; null if the line has none."""
+    return F.get(fields(line), 1)
+
+
 def audit(lines: DataFrame, order: str = "line_no", strict: bool = False) -> DataFrame:
     """Per file, its ``header_value``, ``footer_count``, number of data lines and ``status``.
 
@@ -66,8 +71,8 @@ def audit(lines: DataFrame, order: str = "line_no", strict: bool = False) -> Dat
         F.sum("n_data").alias("n_data"),
     )
     values = {
-        "header_value": F.nullif(F.get(fields(F.col("header")), 1), F.lit("")),
-        "footer_count": strict_integer(F.get(fields(F.col("footer")), 1), signed=False),
+        "header_value": F.nullif(control_value(F.col("header")), F.lit("")),
+        "footer_count": strict_integer(control_value(F.col("footer")), signed=False),
     }
     status = (
         F.when(F.col("header_value").isNull(), "no_header")
@@ -76,7 +81,9 @@ def audit(lines: DataFrame, order: str = "line_no", strict: bool = False) -> Dat
         .when(F.col("footer_count") != F.col("n_data"), "count_mismatch")
         .otherwise(ACCEPTED)
     )
-    verdicts = files.withColumns(values).select("file_name", *values, "n_data", status.alias("status"))
+    verdicts = files.withColumns(values).select(
+        "file_name", *values, "n_data", status.alias("status")
+    )
     if strict:
         verdicts = materialize_if_large(verdicts)
         if fault := verdicts.where(F.col("status") != ACCEPTED).first():
@@ -100,14 +107,18 @@ def accepted_data(lines: DataFrame) -> DataFrame:
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
-    """Per file and field, the narrowest type that fits all its non-empty values, and their number."""
+    """Per file and field, its non-empty values and the narrowest type that fits them all."""
     line, value = F.col("line_text"), F.col("value")
-    number = value.try_cast("bigint")
-    integer_rank = F.when(number.between(-(2**31), 2**31 - 1), 0).when(number.isNull(), 2).otherwise(1)
+    number, rank_of = value.try_cast("bigint"), FIELD_TYPES.index
+    integer_rank = (
+        F.when(number.between(-(2**31), 2**31 - 1), rank_of("int"))
+        .when(number.isNotNull(), rank_of("bigint"))
+        .otherwise(rank_of("double"))
+    )
     rank = (
         F.when(matches(value, r"-?\d+"), integer_rank)
-        .when(matches(value, r"-?\d+\.\d+"), FIELD_TYPES.index("double"))
-        .when(value != "", FIELD_TYPES.index("string"))
+        .when(matches(value, r"-?\d+\.\d+"), rank_of("double"))
+        .when(value != "", rank_of("string"))
     )
     padded = F.array(*(F.get("fields", nth) for nth in range(len(RECORD_COLUMNS))))
     widest = F.coalesce(F.lit(list(FIELD_TYPES))[F.max("rank")], F.lit("string"))

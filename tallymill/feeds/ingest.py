@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallymill.feeds import files
 from tallymill.feeds.files import RECORD_COLUMNS
 from tallymill.sources.line_files import read_lines, with_line_order
-from tallymill.sources.routed import ROUTE, write_routed
-from tallymill.sources.storage import Storage, require_new, sibling
+from tallymill.sources.routed import ROUTE, RoutedOutput
+from tallymill.sources.storage import Storage, require_given, require_new, sibling
 from tallymill.streaming.runner import StreamOptions
 from tallymill.streaming.sinks import append_routed
 
@@ -22,13 +22,18 @@ QUARANTINE_SCHEMA = "source_file string, line_text string, reason string, date d
 
 
 def ingest_files(
-    spark: SparkSession, source: str, output: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    quarantine: str | None = None,
+    strict: bool = False,
 ) -> None:
     """Ingest a file, or all files below a folder, into the new location ``output``.
 
     The lines of rejected files, and lines with too few fields, go to ``quarantine`` with a reason;
     by default it lies next to the output. With ``strict`` they fail the job instead.
     """
+    require_given(input=source, output=output)
     lines = with_line_order(read_lines(spark.read, source))
     ingest_lines(lines, output, quarantine, strict, order="line_order")
 
@@ -43,7 +48,7 @@ def ingest_lines(
     """``ingest_files`` for files that have been read into a table of lines already."""
     require_new(lines.sparkSession, output)
     rows = _routed(lines, order, strict, with_source=False)
-    write_routed(rows, _destinations(output, quarantine), f"{output}/_staging", "json", ["date"])
+    _folders(output, quarantine).append(rows)
 
 
 def stream_files(
@@ -57,12 +62,13 @@ def stream_files(
 
     Files must appear whole, for instance by being renamed into the folder.
     """
+    require_given(input=input_folder, output=output)
 
     def route(batch: DataFrame) -> DataFrame:
         return _routed(with_line_order(batch), "line_order", strict=False, with_source=True)
 
     lines = read_lines(options.reader(spark), input_folder)
-    append_routed(lines, route, _destinations(output, quarantine), options, ["date"])
+    append_routed(lines, route, _folders(output, quarantine), options)
 
 
 def read_records(spark: SparkSession, output: str, with_source: bool = False) -> DataFrame:
@@ -71,6 +77,11 @@ def read_records(spark: SparkSession, output: str, with_source: bool = False) ->
     return spark.read.json(output, schema=schema)
 
 
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The lines that were set aside, each with its file and the reason."""
+    return spark.read.json(quarantine, schema=QUARANTINE_SCHEMA)
+
+
 def read_latest_days(spark: SparkSession, output: str, n_days: int = 7) -> DataFrame:
     """The records of the latest date and the days just before. No other folder is even listed."""
     names = (entry.name.removeprefix("date=") for entry in Storage(spark, output).entries(output))
@@ -96,12 +107,13 @@ def daily_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
-def _destinations(output: str, quarantine: str | None) -> dict[str, str]:
-    return {"record": output, "quarantine": quarantine or sibling(output, "quarantine")}
+def _folders(output: str, quarantine: str | None) -> RoutedOutput:
+    folders = {"record": output, "quarantine": quarantine or sibling(output, "quarantine")}
+    return RoutedOutput(folders, "json", partition_by=["date"])
 
 
 def _routed(lines: DataFrame, order: str, strict: bool, with_source: bool) -> DataFrame:
-    """The records and the quarantined lines. A rejected file is quarantined with its control lines."""
+    """The records and the quarantined lines, which include a rejected file's control lines."""
     line, status = F.col("line_text"), F.col("status")
     is_rejected = status != files.ACCEPTED
     reason = F.when(is_rejected, status).when(files.is_short(F.col("fields")), files.SHORT)
@@ -113,8 +125,9 @@ def _routed(lines: DataFrame, order: str, strict: bool, with_source: bool) -> Da
     is_record = F.col("reason").isNull()
     if strict and (fault := judged.where(~is_record).first()):
         raise files.FeedRejected(f"{fault.file_name}: too few fields in {fault.line_text!r}")
+    record = F.when(is_record, F.col("fields"))
     return judged.select(
-        *(F.when(is_record, F.get("fields", n)).alias(name) for n, name in enumerate(RECORD_COLUMNS)),
+        *(record[nth].alias(name) for nth, name in enumerate(RECORD_COLUMNS)),
         F.when(~is_record | with_source, F.col("file_name")).alias("source_file"),
         F.when(~is_record, line).alias("line_text"),
         "reason",

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallymill.feeds import files
 from tallymill.functions.numbers import strict_integer, sum_or_zero
 from tallymill.operators.ranking import latest_per_key
-from tallymill.plans.lineage import computed_once, materialize
+from tallymill.plans.lineage import computed_once
+from tallymill.sources.reports import deliver_tables
 from tallymill.sources.storage import require_new
-from tallymill.sources.tables import write_table
 from tallymill.sources.versioned import VersionedTable
 
 NUMBER_FIELDS = ("order_id", "product_id", "seller_id", "pieces")
@@ -28,17 +28,18 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         .when((texts["order_id"] == "") | (texts["product_id"] == ""), "missing_key")
         .when(F.greatest(*unreadable), "bad_number")
     )
-    typed = computed_once(files.accepted_data(lines), numbers)
-    return computed_once(typed, {"note": F.get("fields", len(NUMBER_FIELDS)), "reason": reason})
+    typed = computed_once(files.accepted_data(lines), **numbers)
+    return computed_once(typed, note=F.get("fields", len(NUMBER_FIELDS)), reason=reason)
 
 
-def load_typed(lines: DataFrame, records: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
-    """Write each data line of the accepted files to one of two Parquet tables, and return both."""
-    require_new(lines.sparkSession, records, quarantine)
+def load_typed(lines: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Write each data line of the accepted files to ``output/records`` or ``output/quarantine``."""
+    require_new(lines.sparkSession, output)
     typed, passes = typed_lines(lines), F.col("reason").isNull()
-    failing = typed.where(~passes).select("file_name", "line_no", "line_text", "reason")
     passing = typed.where(passes).select(*NUMBER_FIELDS, "note")
-    return write_table(passing, records), write_table(failing, quarantine)
+    failing = typed.where(~passes).select("file_name", "line_no", "line_text", "reason")
+    tables = {"records": lambda: passing, "quarantine": lambda: failing}
+    return deliver_tables(lines.sparkSession, tables, output)
 
 
 def reported_pieces(lines: DataFrame) -> DataFrame:
@@ -89,4 +90,4 @@ def merge_reports(lines: DataFrame, table: VersionedTable) -> None:
         joined = stored.join(reported.withColumnRenamed("pieces", "reported"), KEY, "full")
         return joined.select(*KEY, pieces.alias("pieces"), origin.alias("origin"))
 
-    table.merge(materialize(reported_pieces(lines)), KEY, upsert)
+    table.merge(reported_pieces(lines), KEY, upsert)

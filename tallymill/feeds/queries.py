@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.feeds import export, files, ingest, orders
-from tallymill.plans.lineage import scratch_folder
+from tallymill.plans.scratch import scratch_location
 from tallymill.sources.tables import read_table, read_tables
 
 
@@ -19,16 +19,15 @@ def feed_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_latest_week_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all files, then summarise the latest seven days from their folders alone."""
-    output = f"{scratch_folder(spark)}/records"
+    output = scratch_location(spark)
     ingest.ingest_lines(read_table(spark, data_dir, "feed_lines"), output)
     return ingest.daily_completeness(ingest.read_latest_days(spark, output))
 
 
 def feed_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the typed order lines of accepted files, and give the lines that were set aside."""
-    lines, folder = read_table(spark, data_dir, "feed_lines"), scratch_folder(spark)
-    _, quarantined = orders.load_typed(lines, f"{folder}/records", f"{folder}/quarantine")
-    return quarantined
+    lines = read_table(spark, data_dir, "feed_lines")
+    return orders.load_typed(lines, scratch_location(spark))["quarantine"]
 
 
 def feed_orders_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +38,13 @@ def feed_orders_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pieces per order and product after the reported lines have been merged in."""
     lines, order_rows = read_tables(spark, data_dir, "feed_lines", "sales_orders")
-    table = orders.create_pieces_table(order_rows, scratch_folder(spark))
+    table = orders.create_pieces_table(order_rows, scratch_location(spark))
     orders.merge_reports(lines, table)
     return table.read()
 
 
 def control_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the orders as daily feed files, and give each day's header, footer and size."""
-    output = f"{scratch_folder(spark)}/feed"
+    output = scratch_location(spark)
     export.export_orders(read_table(spark, data_dir, "sales_orders"), output)
     return export.summarise_export(spark, output)

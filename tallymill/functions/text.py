@@ -1,4 +1,4 @@
-"""Matching and decoding of text."""
+"""Matching, splitting and decoding of text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ def strict_json(text: Column, fields: str) -> Column:
     pair = F.from_json(
         F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", STANDARD_JSON
     )
-    return F.when(F.array_size(pair) == 2, F.get(pair, 0))
+    # Going through a lambda has the text parsed once rather than for each use.
+    return F.transform(F.array(pair), lambda both: F.when(F.array_size(both) == 2, both[0]))[0]
 
 
 def percent_decode(text: Column) -> Column:

@@ -1,15 +1,17 @@
-"""Jobs that turn folders of JSON access logs into a JSON folder of device errors."""
+"""Jobs that turn folders of JSON access logs into a JSON folder of device errors.
 
-from uuid import uuid4
+Files are read line by line and each line is parsed with the declared schema. Spark's JSON source
+would do both at once, but it keeps no raw line for the quarantine and accepts some broken ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import iso_date
+from tallymill.functions.dates import iso_date, utc_text
 from tallymill.logs import parsing
 from tallymill.sources.line_files import read_lines
-from tallymill.sources.routed import ROUTE, write_routed
-from tallymill.sources.storage import sibling
+from tallymill.sources.routed import ROUTE, RoutedOutput
+from tallymill.sources.storage import require_given, sibling
 from tallymill.streaming.runner import StreamOptions
 from tallymill.streaming.sinks import append_routed
 
@@ -20,7 +22,7 @@ RECORD_SCHEMA = (
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SS'Z'"
 
 ORIGIN_SCHEMA = "source_file string, run_no int"
-QUARANTINE_SCHEMA = "source_file string, line_text string"
+QUARANTINE_SCHEMA = "source_file string, line_text string, reason string"
 
 
 def stream_errors(
@@ -38,9 +40,10 @@ def stream_errors(
     default next to the output; with ``strict`` it stops the job before its batch is written. Given
     a ``run_no``, every row also records that number and the file it came from.
     """
+    require_given(input=input_folder, output=output)
     lines = read_lines(options.reader(spark), input_folder)
-    destinations = _destinations(output, quarantine)
-    append_routed(lines, lambda batch: _routed(batch, strict, run_no), destinations, options)
+    folders = _folders(output, quarantine)
+    append_routed(lines, lambda batch: _routed(batch, strict, run_no), folders, options)
 
 
 def backfill_errors(
@@ -55,9 +58,9 @@ def backfill_errors(
 
     The output may be one that a stream writes to. Running the same ``load_id`` again adds nothing.
     """
+    require_given(input=inputs, output=output)
     rows = _routed(read_lines(spark.read, inputs), strict, run_no=None)
-    staging = f"{output}/_staging/backfill-{load_id or uuid4().hex}"
-    write_routed(rows, _destinations(output, quarantine), staging, "json")
+    _folders(output, quarantine).append(rows, load_id)
 
 
 def read_errors(spark: SparkSession, output: str, with_origin: bool = False) -> DataFrame:
@@ -66,14 +69,25 @@ def read_errors(spark: SparkSession, output: str, with_origin: bool = False) ->
     return spark.read.json(output, schema=schema)
 
 
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The lines that were set aside, each with its file and the reason."""
+    return spark.read.json(quarantine, schema=QUARANTINE_SCHEMA)
+
+
 def rows_per_day_and_host(records: DataFrame) -> DataFrame:
     """Count the rows of ``read_errors`` per day and ``fqdn``, to check what a load has added."""
     day = iso_date(F.substring_index("timestamp", "T", 1)).alias("log_date")
     return records.groupBy(day, "fqdn").agg(F.count("*").alias("n_rows"))
 
 
-def _destinations(output: str, quarantine: str | None) -> dict[str, str]:
-    return {parsing.ERROR: output, parsing.BAD_URL: quarantine or sibling(output, "quarantine")}
+def rows_per_file_and_run(records: DataFrame) -> DataFrame:
+    """Count the rows by their origin. A file that was written twice would show in two runs."""
+    return records.groupBy("source_file", "run_no").agg(F.count("*").alias("n_errors"))
+
+
+def _folders(output: str, quarantine: str | None) -> RoutedOutput:
+    quarantine = quarantine or sibling(output, "quarantine")
+    return RoutedOutput({parsing.ERROR: output, parsing.BAD_URL: quarantine}, "json")
 
 
 def _routed(lines: DataFrame, strict: bool, run_no: int | None) -> DataFrame:
@@ -82,19 +96,16 @@ def _routed(lines: DataFrame, strict: bool, run_no: int | None) -> DataFrame:
     if strict:
         complaint = F.format_string("malformed error report in %s: %s", "file_name", "url")
         route = F.when(is_bad, F.raise_error(complaint)).otherwise(route)
-    # Without a zone, the time is written as it is and not in the session's zone.
-    utc_clock = F.timestamp_add(
-        "SECOND", F.unix_seconds("error_time"), F.lit("1970-01-01").cast("timestamp_ntz")
-    )
     return parsing.marked_requests(lines).select(
-        F.date_format(utc_clock, TIME_FORMAT).alias("timestamp"),
+        utc_text(parsing.request_time(), TIME_FORMAT).alias("timestamp"),
         "cpe_id",
         "fqdn",
         "action",
-        F.translate("code", "/", ".").cast("float").alias("error_code"),
+        F.replace("code", F.lit("/"), F.lit(".")).cast("float").alias("error_code"),
         F.when(~is_bad, F.col("url")).alias("message"),
         F.when(is_bad | (run_no is not None), F.col("file_name")).alias("source_file"),
         F.lit(run_no).cast("int").alias("run_no"),
         F.when(is_bad, F.col("line_text")).alias("line_text"),
+        F.when(is_bad, parsing.url_fault()).alias("reason"),
         route.alias(ROUTE),
     )

@@ -91,14 +91,12 @@ def last_errors(
 def distinct_errors(
     spark: SparkSession, input_folder: str, output: str, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Append each error to a JSON folder once. Errors with the same time and URL are the same."""
+    """Append each error to a Parquet folder once. The same time and URL make the same error."""
     reports = _arriving_errors(spark, input_folder, options).select(
         "error_time", F.col("url").alias("message"), "cpe_id", "action", "code"
     )
-    # A digest keeps the state at 32 bytes per error, however long its URL is.
-    digest = F.unhex(F.sha2(F.concat_ws(" ", F.unix_seconds("error_time"), "message"), 256))
-    append_distinct(reports, digest, output, options)
-    return spark.read.json(output, schema=reports.schema)
+    append_distinct(reports, output, options)
+    return spark.read.schema(reports.schema).parquet(output)
 
 
 def _arriving_errors(spark: SparkSession, input_folder: str, options: StreamOptions) -> DataFrame:

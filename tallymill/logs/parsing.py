@@ -16,60 +16,63 @@ from tallymill.plans.lineage import computed_once
 
 LINE_SCHEMA = "message string"
 
-# Positions of the fields in a message, from 0.
-EDGE_HOST, DATE, TIME, ADDRESS, URL, STATUS, CACHE_RESULT, BYTES = 0, 1, 2, 4, 12, 18, 19, 20
-
-# What marks a URL as an error report, and its parts: host and path, device, action and code.
+# Positions of the fields in a message, from 0, and what stands in for a value that is not known.
+FIELDS = {
+    "edge_host": 0,
+    "day": 1,
+    "clock": 2,
+    "seconds_taken": 3,
+    "address": 4,
+    "url": 12,
+    "status": 18,
+    "cache_result": 19,
+    "bytes": 20,
+}
+UNKNOWN = "-"
+
+# What marks a URL as an error report, and its parts: host and path, device, action and code. The
+# atomic group changes no match, but a long URL full of slashes fails in linear time.
 ERROR_MARKER = "omwssu"
-ERROR_URL = r"(.*?/errors)/(.*?)/(.*?)/(\d+/\d+)"
+ERROR_URL = r"(?>(.*?/errors)/(.*?)/)(.*?)/(\d+/\d+)"
 URL_PARTS = ("fqdn", "cpe_id", "action", "code", "detail")
 
 # What a line can turn out to be. The first that applies is its ``kind``.
 NO_MESSAGE, SHORT, OTHER, BAD_URL, ERROR = "no_message", "short", "other", "bad_url", "error"
 
 
-def token(position: int) -> Column:
-    """A field of the message, or null if the message is too short."""
-    return F.get("tokens", position)
-
-
-def with_tokens(lines: DataFrame) -> DataFrame:
-    """Add ``tokens``, which is null unless the line is a JSON object with a string message."""
+def requests(lines: DataFrame) -> DataFrame:
+    """Add ``has_message`` and the ``FIELDS`` as text, each null if the message ends before it."""
     line, message = F.col("line_text"), F.col("_message")
-    # Spark hands over a number, array or object as its JSON text. Only a message that could be one
-    # is parsed a second time to find out.
-    json_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), "$.message", "variant"))
-    is_string = ~message.rlike(r"\A(?:[\[{]|\S+\z)") | F.coalesce(json_type == "STRING", F.lit(True))
-    return (
-        lines.withColumn("_message", strict_json(line, LINE_SCHEMA)["message"])
-        .withColumn("tokens", F.when(is_string, F.split(message, r"\s+", BYTES + 2)))
-        .drop("_message")
-    )
+    parsed = lines.withColumn("_message", strict_json(line, LINE_SCHEMA)["message"])
+    words = F.when(_was_string(message, line), F.split(message, r"\s+"))
+    split = computed_once(parsed, _words=words)
+    fields = {name: F.get("_words", position) for name, position in FIELDS.items()}
+    has_message = F.col("_words").isNotNull()
+    return split.withColumns({"has_message": has_message, **fields}).drop("_message", "_words")
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Add each line's ``kind`` and ``url``, and for errors their time, address and ``URL_PARTS``."""
-    url, parts = token(URL), F.col("_parts")
-    # A URL holds no white space, so one match can hand back all its groups between spaces. The
-    # anchor finds the same first match but keeps a long URL without one from being rescanned.
-    spaced = F.regexp_replace(url, rf"(?s)\A{ERROR_URL}(.*)", "$1 $2 $3 $4 $5")
+    """The ``requests`` with their ``kind`` and, for errors, the ``URL_PARTS``."""
+    url, parts = F.col("url"), F.col("_parts")
+    # A URL holds no white space, so one match can hand back all its groups between spaces.
+    spaced = F.regexp_replace(url, rf"(?s)\A{ERROR_URL}", "$1 $2 $3 $4 ")
+    marked_parts = F.when(url.contains(ERROR_MARKER), F.split(spaced, " "))
     is_error = F.array_size(parts) == len(URL_PARTS)
     kind = (
-        F.when(F.col("tokens").isNull(), NO_MESSAGE)
+        F.when(~F.col("has_message"), NO_MESSAGE)
         .when(url.isNull(), SHORT)
         .when(parts.isNull(), OTHER)
         .when(is_error, ERROR)
         .otherwise(BAD_URL)
     )
-    fields = {
-        "kind": kind,
-        "url": url,
-        "error_time": F.when(is_error, utc_time(token(DATE), token(TIME))),
-        "address": F.when(is_error, token(ADDRESS)),
-        **{name: F.when(is_error, parts[nth]) for nth, name in enumerate(URL_PARTS)},
-    }
-    split = with_tokens(lines).withColumn("_parts", F.when(url.contains(ERROR_MARKER), F.split(spaced, " ")))
-    return computed_once(split, fields).drop("tokens", "_parts")
+    columns = {name: F.when(is_error, parts[nth]) for nth, name in enumerate(URL_PARTS)}
+    split = computed_once(requests(lines), _parts=marked_parts)
+    return split.withColumns({"kind": kind, **columns}).drop("_parts")
+
+
+def request_time() -> Column:
+    """The instant of a request; null unless its day and clock name a real time."""
+    return utc_time(F.col("day"), F.col("clock"))
 
 
 def marked_requests(lines: DataFrame) -> DataFrame:
@@ -81,15 +84,31 @@ def marked_requests(lines: DataFrame) -> DataFrame:
 
 
 def errors(lines: DataFrame) -> DataFrame:
-    """One row per well-formed error report. ``error_time`` is null if the line has no real time."""
+    """One row per well-formed error report."""
     return marked_requests(lines).where(F.col("kind") == ERROR)
 
 
 def timed_errors(lines: DataFrame) -> DataFrame:
-    """The errors that have a time."""
-    return errors(lines).where(F.col("error_time").isNotNull())
+    """The errors that have a real time, which is added as ``error_time``."""
+    timed = computed_once(errors(lines), error_time=request_time())
+    return timed.where(F.col("error_time").isNotNull())
 
 
 def of_known_devices(error_rows: DataFrame) -> DataFrame:
     """The errors that name their device."""
     return error_rows.where(F.col("cpe_id") != "")
+
+
+def url_fault() -> Column:
+    """Why a marked URL is not a well-formed report: 'no_error_path' or 'no_code'."""
+    return F.when(F.col("url").contains("/errors/"), "no_code").otherwise("no_error_path")
+
+
+def _was_string(message: Column, line: Column) -> Column:
+    """Whether the message was a JSON string, as Spark also hands over other values as their text.
+
+    Only a line whose message could be an array, an object or a bare value is parsed again.
+    """
+    is_prose = message.contains(" ") & ~(message.startswith("[") | message.startswith("{"))
+    value = F.try_variant_get(F.try_parse_json(line), "$.message", "variant")
+    return is_prose | F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(True))

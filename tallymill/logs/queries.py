@@ -12,6 +12,16 @@ def log_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.line_quality(read_table(spark, data_dir, "cdn_log_lines"))
 
 
+def malformed_error_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines whose URL has the error marker but not the form of a report, and why."""
+    return reports.malformed_reports(read_table(spark, data_dir, "cdn_log_lines"))
+
+
+def edge_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and the slow end of response times per edge host and day."""
+    return reports.edge_latency(read_table(spark, data_dir, "cdn_log_lines"))
+
+
 def edge_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, cache hits, server errors and bytes per edge host and day."""
     return reports.edge_traffic(read_table(spark, data_dir, "cdn_log_lines"))

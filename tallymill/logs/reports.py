@@ -1,6 +1,6 @@
 """Reports on raw log lines. Each parses the lines once."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DAY_SECONDS, HOUR_SECONDS, iso_date, utc_day, utc_hour
@@ -8,14 +8,14 @@ from tallymill.functions.numbers import strict_integer, sum_or_zero
 from tallymill.functions.sketches import distinct_sketch
 from tallymill.functions.text import matches
 from tallymill.logs import parsing
-from tallymill.logs.parsing import errors, of_known_devices, timed_errors, token
+from tallymill.logs.parsing import errors, of_known_devices, request_time, timed_errors
 from tallymill.operators.components import connected_components
 from tallymill.operators.joins import balanced_join
 from tallymill.operators.ranking import top_distinct
 from tallymill.plans.lineage import computed_once, materialize, materialize_if_large
 
-UNKNOWN = "-"
 MAX_BYTES_DIGITS = 12
+LATENCY_PERCENTILES = (50, 95, 99)
 
 
 def line_quality(lines: DataFrame) -> DataFrame:
@@ -30,39 +30,69 @@ def line_quality(lines: DataFrame) -> DataFrame:
             F.count("*").alias("n_lines"),
             *(F.count_if(kind == fault).alias(f"n_{fault}") for fault in faults),
             F.count_if(is_error).alias("n_errors"),
-            F.count_if(is_error & F.col("error_time").isNull()).alias("n_bad_time"),
+            F.count_if(is_error & request_time().isNull()).alias("n_bad_time"),
         )
     )
 
 
+def malformed_reports(lines: DataFrame) -> DataFrame:
+    """The lines that the log jobs would quarantine, with their URL and what is wrong with it."""
+    malformed = parsing.marked_requests(lines).where(F.col("kind") == parsing.BAD_URL)
+    return malformed.select("file_name", "line_no", "url", parsing.url_fault().alias("reason"))
+
+
 def edge_traffic(lines: DataFrame) -> DataFrame:
     """Requests, cache hits, server errors and bytes per edge host and day."""
-    fields = {
-        "edge_host": token(parsing.EDGE_HOST),
-        "log_date": iso_date(token(parsing.DATE)),
-        "is_hit": token(parsing.CACHE_RESULT).endswith("HIT"),
-        "is_server_error": matches(token(parsing.STATUS), r"5\d\d"),
-        "bytes": token(parsing.BYTES),
-    }
     n_bytes = strict_integer(F.col("bytes"), MAX_BYTES_DIGITS, signed=False)
     return (
-        computed_once(parsing.with_tokens(lines), fields)
-        .dropna(subset=["log_date", "bytes"])
+        _complete_requests(lines)
         .groupBy("edge_host", "log_date")
         .agg(
             F.count("*").alias("n_requests"),
-            F.count_if("is_hit").alias("n_cache_hits"),
-            F.count_if("is_server_error").alias("n_server_errors"),
+            F.count_if(F.col("cache_result").endswith("HIT")).alias("n_cache_hits"),
+            F.count_if(matches(F.col("status"), r"5\d\d")).alias("n_server_errors"),
             sum_or_zero(n_bytes).alias("total_bytes"),
         )
     )
 
 
+def edge_latency(lines: DataFrame) -> DataFrame:
+    """Per edge host and day, the exact percentiles of the milliseconds that requests took.
+
+    Times are logged in whole milliseconds below 10,000 seconds; any other value is left out. The
+    windows run on the number of requests per such value, so their size does not follow the traffic.
+    """
+    seconds = F.col("seconds_taken")
+    millis = (seconds.try_cast("decimal(7,3)") * 1000).cast("int").alias("millis")
+    host_day = Window.partitionBy("edge_host", "log_date")
+
+    def percentile(percent: int) -> Column:
+        is_reached = F.col("as_fast") * 100 >= F.col("n_requests") * percent
+        return F.min(F.when(is_reached, F.col("millis"))).alias(f"p{percent}_ms")
+
+    return (
+        _complete_requests(lines)
+        .where(matches(seconds, r"\d{1,4}(\.\d{1,3})?"))
+        .groupBy("edge_host", "log_date", millis)
+        .count()
+        .withColumn("as_fast", F.sum("count").over(host_day.orderBy("millis")))
+        .withColumn("n_requests", F.sum("count").over(host_day))
+        .groupBy("edge_host", "log_date", "n_requests")
+        .agg(*map(percentile, LATENCY_PERCENTILES))
+    )
+
+
+def _complete_requests(lines: DataFrame) -> DataFrame:
+    """The requests that have all their fields and a real day, which is added as ``log_date``."""
+    dated = computed_once(parsing.requests(lines), log_date=iso_date(F.col("day")))
+    return dated.dropna(subset=["log_date", "bytes"])
+
+
 def daily_codes(lines: DataFrame) -> DataFrame:
     """Errors and different devices per day, action and error code."""
     return (
         errors(lines)
-        .groupBy(utc_day(F.col("error_time")).alias("log_date"), "action", "code")
+        .groupBy(utc_day(request_time()).alias("log_date"), "action", "code")
         .agg(F.count("*").alias("n_errors"), F.count_distinct("cpe_id").alias("n_devices"))
     )
 
@@ -102,7 +132,7 @@ def daily_device_sketches(lines: DataFrame) -> DataFrame:
 
 
 def approx_devices(sketches: DataFrame) -> DataFrame:
-    """From daily sketches alone, the devices per action and day, and over all days (a null date)."""
+    """From daily sketches alone, the devices per action and day, and overall under a null day."""
     action, day = F.col("action"), F.col("log_date")
     return sketches.groupingSets([[action, day], [action]], action, day).agg(
         F.sum("n_errors").alias("n_errors"),
@@ -117,7 +147,7 @@ def address_groups(lines: DataFrame) -> DataFrame:
     the same groups with as many links as there are sightings.
     """
     seen = materialize(of_known_devices(errors(lines)).select("cpe_id", "address").distinct())
-    located = seen.where(F.col("address") != UNKNOWN)
+    located = seen.where(F.col("address") != parsing.UNKNOWN)
     hubs = (
         located.groupBy("address")
         .agg(F.min("cpe_id").alias("hub"), F.count("*").alias("n_devices"))

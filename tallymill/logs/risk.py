@@ -19,7 +19,7 @@ REGULARISATION = 0.05
 
 
 def next_day_risk(lines: DataFrame) -> DataFrame:
-    """Score each device's ``risk`` of an error on the log's last day, and say whether it ``failed``.
+    """Score each device's ``risk`` of an error on the log's last day, and say if it ``failed``.
 
     A logistic regression is fitted on how the day before that followed from the days before it, so
     nothing that happened on the last day reaches the score.
@@ -37,7 +37,7 @@ def next_day_risk(lines: DataFrame) -> DataFrame:
 
 
 def _devices_before(daily: DataFrame, day: date | None) -> DataFrame:
-    """The features of each device that had an error before ``day``, and whether it failed on it."""
+    """The features of each device with an error before ``day``, and whether it failed on it."""
     age = F.datediff(F.lit(day), "day")
     weight = F.when(age > 0, F.pow(DAILY_DECAY, age - 1))
     devices = daily.groupBy("cpe_id").agg(
@@ -51,7 +51,6 @@ def _devices_before(daily: DataFrame, day: date | None) -> DataFrame:
 
 def _fit(examples: DataFrame) -> Column:
     """The fitted probability as an expression over ``FEATURES``."""
-    examples = materialize(examples.select(*FEATURES, "failed"))
     n_examples, n_failed = examples.agg(F.count("*"), F.count_if("failed")).first()
     if n_failed in (0, n_examples):
         # With one outcome there is nothing to learn. The weighted share of error days stands in.

@@ -2,14 +2,14 @@
 
 # Common table expressions: ``lines`` with their tokens, counted from 1, and the ``errors`` in them.
 PARSED_LINES = r"""messages AS (
-    SELECT file_name,
+    SELECT file_name, line_no,
            CASE WHEN json_valid(line_text) THEN
                CASE WHEN json_type(line_text, '$.message') = 'VARCHAR'
                     THEN json_extract_string(line_text, '$.message') END
            END AS message
     FROM cdn_log_lines
 ), lines AS (
-    SELECT file_name, string_split_regex(message, '[\s\x0B]+') AS t, t[13] AS url,
+    SELECT file_name, line_no, string_split_regex(message, '[\s\x0B]+') AS t, t[13] AS url,
            regexp_extract(url, '(.*?/errors)/(.*?)/(.*?)/(\d+/\d+)',
                           ['fqdn', 'cpe_id', 'action', 'code']) AS parts,
            if(regexp_full_match(t[2] || ' ' || t[3], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'),
@@ -43,6 +43,25 @@ WHERE len(t) >= 21 AND regexp_full_match(t[2], '\d{{4}}-\d\d-\d\d') AND log_date
 GROUP BY 1, 2
 """
 
+EDGE_LATENCY_DAILY = rf"""
+WITH {PARSED_LINES}, timed AS (
+    SELECT t[1] AS edge_host, try_cast(t[2] AS DATE) AS log_date,
+           (try_cast(t[4] AS DECIMAL(7, 3)) * 1000)::INT AS millis
+    FROM lines
+    WHERE len(t) >= 21 AND regexp_full_match(t[2], '\d{{4}}-\d\d-\d\d') AND log_date IS NOT NULL
+        AND regexp_full_match(t[4], '\d{{1,4}}(\.\d{{1,3}})?')
+)
+SELECT edge_host, log_date, count(*) AS n_requests, quantile_disc(millis, 0.5) AS p50_ms,
+       quantile_disc(millis, 0.95) AS p95_ms, quantile_disc(millis, 0.99) AS p99_ms
+FROM timed GROUP BY edge_host, log_date
+"""
+
+MALFORMED_ERROR_REPORTS = f"""
+WITH {PARSED_LINES}
+SELECT file_name, line_no, url, if(url LIKE '%/errors/%', 'no_code', 'no_error_path') AS reason
+FROM lines WHERE contains(url, 'omwssu') AND parts.code = ''
+"""
+
 ERROR_CODES_DAILY = f"""
 WITH {PARSED_LINES}
 SELECT error_time::DATE AS log_date, action, code, count(*) AS n_errors,

@@ -4,7 +4,7 @@ The method is frequent-word clustering (Vaarandi, IPOM 2003): a word that often
 position belongs to a template, and any other word is a value that was filled in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.sketches import distinct_sketch
@@ -25,8 +25,8 @@ def detail_templates(lines: DataFrame, min_share: float = 0.001, min_errors: int
     becomes one wildcard. Errors without a detail have the empty template.
     """
     wordings = materialize(_wordings(errors(lines)))
-    words = wordings.select("wording_id", "n_errors", F.posexplode("words").alias("position", "word"))
-    words = words.where(F.col("word") != WILDCARD)
+    placed_words = F.posexplode("words").alias("position", "word")
+    words = wordings.select("wording_id", "n_errors", placed_words).where(F.col("word") != WILDCARD)
 
     all_errors = wordings.select(F.sum("n_errors")).scalar()
     frequent = (
@@ -40,11 +40,11 @@ def detail_templates(lines: DataFrame, min_share: float = 0.001, min_errors: int
         .agg(F.collect_list("position").alias("fixed_positions"))
     )
 
-    masked = F.transform(
-        "words",
-        lambda word, nth: F.when(F.array_contains("fixed_positions", nth), word).otherwise(WILDCARD),
-    )
-    template = F.regexp_replace(F.array_join(masked, " "), r"<\*>(?: <\*>)++", WILDCARD)
+    def mask(word: Column, position: Column) -> Column:
+        return F.when(F.array_contains("fixed_positions", position), word).otherwise(WILDCARD)
+
+    masked = F.array_join(F.transform("words", mask), " ")
+    template = F.regexp_replace(masked, r"<\*>(?: <\*>)++", WILDCARD)
     return (
         wordings.join(fixed, "wording_id", "left")
         .groupBy(template.alias("template"))

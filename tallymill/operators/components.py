@@ -1,11 +1,11 @@
 """Connected components by randomised graph contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the neighbour with the lowest hash, itself included. That shrinks
-even a long chain by a constant factor, so the passes are logarithmic in number and their total work
-is linear in the edges.
+In each pass every node merges into the neighbour with the lowest hash, itself included. That
+shrinks even a long chain by a constant factor, so the number of passes is logarithmic. The first
+pass goes by the nodes themselves instead, which collapses every star around its smallest node.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join
@@ -18,18 +18,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has one column of distinct values. ``edges`` has two, which hold such nodes; their
     direction does not matter.
     """
-    labels = nodes.toDF("node").withColumn("label", F.col("node"))
+    merges = [nodes.toDF("node").withColumn("label", F.col("node"))]
     edges = _undirected(edges.toDF("a", "b"))
-    merges = [labels]
     while not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
-        edges = _undirected(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
+        merged = materialize(_lowest_neighbours(edges, pass_no=len(merges)))
+        edges = _undirected(_relabel(_relabel(edges, "a", merged), "b", merged, skewed_like=edges))
+        merges.append(merged)
 
+    # Following the merges backwards touches the nodes of each pass once, not all nodes every time.
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = materialize_if_large(_relabel(earlier, "label", labels))
 
-    names = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    names = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return balanced_join(labels, materialize_if_large(names), ["label"]).drop("label")
 
 
@@ -38,20 +41,23 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked_ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("label"))
-        for end in ("a", "b")
-    ]
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.lit(0) if pass_no == 1 else F.xxhash64(F.lit(pass_no), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("label"))
+
+    lower_end = F.least(ranked("a"), ranked("b")).alias("end")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("end"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
         .groupBy("node")
         .agg(F.min("end")["label"].alias("label"))
     )
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(
+    rows: DataFrame, column: str, labels: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in ``column`` by their labels; a node without a label stays."""
     mapping = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    joined = balanced_join(rows, mapping, [column], "left")
+    joined = balanced_join(rows, mapping, [column], "left", skewed_like=skewed_like)
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")

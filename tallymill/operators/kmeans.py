@@ -6,12 +6,14 @@ cluster keeps the meaning of the centre it started from.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 from operator import add
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.plans.lineage import materialize
+from tallymill.plans.lineage import computed_once, materialize
 
 TIE_TOLERANCE = 1e-9
 
@@ -27,30 +29,33 @@ def kmeans(
     where it is.
     """
     points = materialize(points)
-    centres = [list(centre) for centre in centres]
+    distances = _squared_distances(features, len(centres))
+    nearest = _first_nearest(F.col("_distances"), len(centres))
+
+    def assigned(centres: Centres) -> DataFrame:
+        # As a column rather than as constants, the centres let all iterations share compiled code.
+        placed = computed_once(points, _centres=F.lit(np.ravel(centres).astype(float)))
+        return placed.withColumn("_distances", distances).withColumn("cluster_no", nearest)
+
     for _ in range(n_iterations):
-        clusters = _nearest_centre(points, features, centres).groupBy("cluster_no")
+        clusters = assigned(centres).groupBy("cluster_no")
         means = {number: mean for number, *mean in clusters.avg(*features).collect()}
         moved = [means.get(number, centre) for number, centre in enumerate(centres, 1)]
         if moved == centres:
             break
         centres = moved
-    return _nearest_centre(points, features, centres)
-
-
-def _nearest_centre(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
-    """Assign each point to the first of the centres that are nearest within the tolerance."""
-    distances = {}
-    for number, centre in enumerate(centres, 1):
-        offsets = [F.col(name) - value for name, value in zip(features, centre, strict=True)]
-        distances[f"_distance_{number}"] = reduce(add, (offset * offset for offset in offsets))
-    near_enough = F.array_min(F.array(*distances)) + TIE_TOLERANCE
-    cluster_no = F.coalesce(
-        *(F.when(F.col(name) <= near_enough, number) for number, name in enumerate(distances, 1))
-    )
-    return (
-        points.withColumns(distances)
-        .withColumn("cluster_no", cluster_no)
-        .withColumn("squared_distance", F.element_at(F.array(*distances), F.col("cluster_no")))
-        .drop(*distances)
-    )
+    distance = F.element_at("_distances", F.col("cluster_no")).alias("squared_distance")
+    return assigned(centres).select(*points.columns, "cluster_no", distance)
+
+
+def _squared_distances(features: Sequence[str], n_centres: int) -> Column:
+    """An array of the distances to the centres, whose coordinates ``_centres`` lists in turn."""
+    coordinates = (F.col("_centres")[nth] for nth in count())
+    offsets = ([F.col(name) - next(coordinates) for name in features] for _ in range(n_centres))
+    return F.array(*(reduce(add, (side * side for side in sides)) for sides in offsets))
+
+
+def _first_nearest(distances: Column, n_centres: int) -> Column:
+    """The number of the first of the centres that are nearest within the tolerance."""
+    near_enough = F.array_min(distances) + TIE_TOLERANCE
+    return F.coalesce(*(F.when(distances[nth] <= near_enough, nth + 1) for nth in range(n_centres)))

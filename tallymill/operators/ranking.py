@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join
-from tallymill.operators.series import Series
+from tallymill.operators.series import with_running_totals
 from tallymill.plans.lineage import materialize_if_large
 
 
@@ -36,12 +36,13 @@ def with_cumulative(
 ) -> DataFrame:
     """Sort each group by ``value`` and add its ``place`` and the ``cumulative`` sum up to there.
 
-    Tied rows share a sum that includes them all, and the next value takes the next place.
+    Tied rows share a sum that includes them all, and the next value takes the next place. Null
+    comes first in either direction.
     """
     levels = rows.groupBy(*keys, value).agg(F.sum(value).alias("cumulative"))
-    totals = Series(levels, keys, [value], descending).with_running_totals(
-        {"place": F.lit(1), "cumulative": F.col("cumulative")}
-    )
+    levels = levels.withColumn("_order", -F.col(value) if descending else F.col(value))
+    amounts = {"place": F.lit(1), "cumulative": F.col("cumulative")}
+    totals = with_running_totals(levels, keys, ["_order"], amounts).drop("_order")
     return balanced_join(rows, totals, [*keys, value], nulls_match=True)
 
 

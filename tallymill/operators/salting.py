@@ -30,12 +30,13 @@ def fixed_salt_count(key: str, hot_keys: Sequence, n_salts: int) -> Column:
 
 
 def measured_salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
-    """Groups in proportion to each key's share of ``rows``, found in one pass over the key columns.
+    """Groups in proportion to each key's share of ``rows``, found in one pass over the keys.
 
     Keys are recognised by their hash, which also covers null and compound keys. A collision only
     splits a key that did not need it.
     """
-    n_groups = min(shuffle_partitions(rows.sparkSession) * GROUPS_PER_PARTITION, MAX_FREQUENT_VALUES)
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    n_groups = min(n_partitions * GROUPS_PER_PARTITION, MAX_FREQUENT_VALUES)
     # The cast makes equal keys hash alike on a side that stores them in another type.
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
     n_rows, frequent = rows.agg(F.count("*"), frequent_values(digest, n_groups)).first()

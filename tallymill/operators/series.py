@@ -1,8 +1,12 @@
 """Window functions over ordered series that are too long for one task.
 
-A plain window sends each series to one task. Here the sort order is cut into slices of about equal
-size, wherever the series begin and end. Each slice borrows what it has to know about the slices
-before it, a few rows or one subtotal, and then runs an ordinary window on its own.
+A series is the rows of one value of ``keys``, sorted by ``order`` with null first. Without keys the
+whole table is one series. Tied rows get an arbitrary but fixed order.
+
+A plain window sends each series to one task. Here the sorted table is cut into slices of about
+equal size, wherever the series begin and end and even inside a tie. Each slice borrows what it has
+to know about its neighbours, a few rows or one subtotal, and then runs an ordinary window. The cuts
+come from a sample, which decides how even the slices are and never what the result is.
 """
 
 import math
@@ -15,123 +19,107 @@ from tallymill.plans.lineage import stored, stored_position
 
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 32_768
-SAMPLED_ROWS_PER_SLICE = 100
+SAMPLED_ROWS_PER_SLICE = 200
 MAX_SAMPLED_ROWS = 1_000_000
 
 _POSITION = "_position"
+_ZONE = "_zone"
 _SLICE = "_slice"
-_BORROWED = "_borrowed"
-
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
-class Series:
-    """The rows of each value of ``keys``, sorted by ``order`` with null as the lowest value.
+def with_sliding(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reach: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+) -> DataFrame:
+    """Add window columns that look at most ``reach`` rows back or ahead, such as a moving mean.
 
-    Without keys the whole table is one series. Tied rows get an arbitrary but fixed order. Creating
-    a ``Series`` counts and samples the rows, after storing them if they are not stored yet.
+    ``columns`` gets the partitioned and ordered window and returns the new columns by name.
     """
+    # The rows within ``reach`` sampled rows of a cut, which are at least ``reach`` on either side,
+    # go to both slices. So the zones run: inside of slice 0, its end, start of slice 1, its inside.
+    zoned, n_slices = _with_zone(rows, [*keys, *order], offsets=[-reach, 0, reach])
+    first, own, last = (F.floor((F.col(_ZONE) + shift) / 3).cast("int") for shift in range(3))
+    window = Window.partitionBy(*keys, _SLICE).orderBy(*order, _POSITION)
+    return (
+        zoned.withColumn(_SLICE, F.explode(F.sequence(first, last)))
+        .repartitionById(n_slices, _SLICE)
+        .withColumns(dict(columns(window)))
+        .where(F.col(_SLICE) == own)
+        .drop(_POSITION, _ZONE, _SLICE)
+    )
+
+
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name, the sum of its amount from the start of the series up to the row.
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        descending: bool = False,
-        n_slices: int | None = None,
-    ):
-        rows = stored(rows)
-        n_rows = rows.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._n_slices = n_slices or min(max(cores, math.ceil(n_rows / ROWS_PER_SLICE)), MAX_SLICES)
-        self._keys = list(keys)
-        self._order = [*order, _POSITION]
-        self._forward, self._backward = (F.desc, F.asc) if descending else (F.asc, F.desc)
-        self._rows = _with_slice(
-            rows.withColumn(_POSITION, stored_position(rows)),
-            F.struct(*self._keys, *self._order),
-            n_rows,
-            self._n_slices,
-        )
-
-    def with_sliding(self, reach: int, columns: WindowColumns) -> DataFrame:
-        """Add window columns that look at most ``reach`` rows back, such as a lag or moving mean.
-
-        ``columns`` gets the partitioned and ordered window and returns the new columns by name.
-        """
-        whole_order = self._keys + self._order
-        from_end = Window.partitionBy(_SLICE).orderBy(*map(self._backward, whole_order))
-        ends = self._rows.withColumn("_nth", F.row_number().over(from_end))
-        ends = ends.where(F.col("_nth") <= reach).drop("_nth")
-        # At most ``reach`` rows per slice are left, few enough for one window. Each is lent to
-        # every slice within its reach, which is more than one where the next slice is very short.
-        ahead = Window.orderBy(*map(self._forward, whole_order))
-        borrowed = (
-            ends.withColumn("_reached", F.collect_set(_SLICE).over(ahead.rowsBetween(1, reach)))
-            .withColumn(_SLICE, F.explode(F.array_remove("_reached", F.col(_SLICE))))
-            .drop("_reached")
-        )
-        return self._per_slice(self._rows, borrowed, columns)
-
-    def with_running_totals(self, amounts: Mapping[str, Column]) -> DataFrame:
-        """Add, under each name, the sum of its amount from the start of the series to the row."""
-        rows = self._rows.withColumns(dict(amounts))
-        subtotals = rows.groupBy(*self._keys, _SLICE).agg(*(F.sum(n).alias(n) for n in amounts))
-        earlier = (
-            Window.partitionBy(*self._keys)
-            .orderBy(self._forward(_SLICE))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried = subtotals.withColumns({name: F.sum(name).over(earlier) for name in amounts})
-
-        def totals(window: WindowSpec) -> dict[str, Column]:
-            so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            return {name: F.sum(name).over(so_far) for name in amounts}
-
-        return self._per_slice(rows, carried.dropna("all", subset=list(amounts)), totals)
-
-    def with_row_number(self, name: str) -> DataFrame:
-        """Number each series from 1. Ascending results are sorted within and across partitions."""
-        return self.with_running_totals({name: F.lit(1)})
-
-    def _per_slice(self, rows: DataFrame, borrowed: DataFrame, columns: WindowColumns) -> DataFrame:
-        window = Window.partitionBy(_SLICE, *self._keys).orderBy(
-            F.desc(_BORROWED), *map(self._forward, self._order)
-        )
-        return (
-            rows.withColumn(_BORROWED, F.lit(False))
-            .unionByName(borrowed.withColumn(_BORROWED, F.lit(True)), allowMissingColumns=True)
-            .repartitionById(self._n_slices, _SLICE)
-            .withColumns(dict(columns(window)))
-            .where(~F.col(_BORROWED))
-            .drop(_POSITION, _SLICE, _BORROWED)
-        )
-
-
-def _with_slice(rows: DataFrame, key: Column, n_rows: int, n_slices: int) -> DataFrame:
-    """Number the slices in key order, by a binary search among evenly spaced sample keys.
-
-    The number is a function of the row alone, so every pass and every retry agrees on it. The
-    sample decides how even the slices are, never what the result is.
+    The result is sorted by keys and order, within and across its partitions.
     """
-    cuts = _cut_points(rows.select(key.alias("key")), n_rows, n_slices)
-    rows = rows.withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range((n_slices - 1).bit_length())):
-        step = 1 << bit
-        is_beyond = F.get(cuts, F.col(_SLICE) + (step - 1)) <= key
-        rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(is_beyond, step).otherwise(0))
-    return rows
+    zoned, n_slices = _with_zone(rows, [*keys, *order], offsets=[0])
+    sliced = zoned.withColumnRenamed(_ZONE, _SLICE).withColumns(dict(amounts))
+
+    def sums(window: WindowSpec, last_row: int) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: F.sum(name).over(frame) for name in amounts}
+
+    # What a series has gathered in earlier slices joins each slice as a row that sorts first.
+    carried = (
+        sliced.groupBy(*keys, _SLICE)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .withColumns(sums(Window.partitionBy(*keys).orderBy(_SLICE), last_row=-1))
+        .dropna("all", subset=list(amounts))
+    )
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(n_slices, _SLICE)
+        .withColumns(sums(Window.partitionBy(*keys, _SLICE).orderBy(*order, _POSITION), last_row=0))
+        .where(F.col(_POSITION).isNotNull())
+        .drop(_POSITION, _SLICE)
+    )
 
 
-def _cut_points(keys: DataFrame, n_rows: int, n_slices: int) -> Column:
+def _with_zone(
+    rows: DataFrame, sort_by: Sequence[str], offsets: Sequence[int]
+) -> tuple[DataFrame, int]:
+    """Give each row the number of bounds at or below it. Also returns the number of slices.
+
+    The zone is a function of the row alone, so every pass and every retried task agrees on it.
+    """
+    rows = stored(rows)
+    n_rows = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_slices = min(max(2, cores, math.ceil(n_rows / ROWS_PER_SLICE)), MAX_SLICES)
     n_sampled = min(n_slices * SAMPLED_ROWS_PER_SLICE, MAX_SAMPLED_ROWS)
-    sample = keys.sample(min(1.0, n_sampled / max(n_rows, 1)), seed=0)
-    ordered = F.col("ordered")
-    cuts = F.transform(
-        F.slice(F.sequence(F.lit(1), F.lit(n_slices)), 1, n_slices - 1),
-        lambda nth: F.get(ordered, (nth / n_slices * F.size(ordered)).cast("int")),
-    )
-    picked = sample.agg(F.sort_array(F.collect_list("key")).alias("ordered")).select(cuts)
-    # One JSON text becomes one constant of the plan, whatever the key's types and the cuts' number.
-    (text,) = picked.select(F.to_json(picked[0])).first()
-    return F.from_json(F.lit(text), picked.schema[0].dataType)
+
+    rows = rows.withColumn(_POSITION, stored_position(rows))
+    rows = rows.withColumns({"_key": F.struct(*sort_by, _POSITION), _ZONE: F.lit(0)})
+    sample = rows.select("_key").sample(n_sampled / max(n_rows, n_sampled), seed=0)
+    bounds = _bounds(sample, n_slices, offsets)
+
+    # A binary search, with one projection per step so that it stays in generated code.
+    for bit in reversed(range(((n_slices - 1) * len(offsets)).bit_length())):
+        further = F.col(_ZONE) + (1 << bit)
+        is_reached = F.get(bounds, further - 1) <= F.col("_key")
+        rows = rows.withColumn(_ZONE, F.when(is_reached, further).otherwise(F.col(_ZONE)))
+    return rows.drop("_key"), n_slices
+
+
+def _bounds(sample: DataFrame, n_slices: int, offsets: Sequence[int]) -> Column:
+    """An ascending array of the sampled keys that lie at ``offsets`` from evenly spaced cuts.
+
+    Where the sample runs out, the array ends in nulls, which no row reaches.
+    """
+    keys = F.col("keys")
+    spacing = F.greatest(F.ceil(F.size(keys) / n_slices), F.lit(max(offsets) - min(offsets)))
+
+    def around(nth_cut: Column) -> Column:
+        cut = (nth_cut * spacing).cast("int")
+        return F.array(*(F.get(keys, cut + offset) for offset in offsets))
+
+    in_order = sample.agg(F.sort_array(F.collect_set("_key")).alias("keys"))
+    cuts = F.sequence(F.lit(1), F.lit(n_slices - 1))
+    return in_order.select(F.flatten(F.transform(cuts, around))).scalar()

@@ -1 +1 @@
-"""Helpers that shape query plans: size checks, lineage cuts and plan audits."""
+"""Helpers that shape query plans: size checks, stored intermediate results and scratch space."""

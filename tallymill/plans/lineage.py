@@ -1,47 +1,24 @@
 """Intermediate results that are computed once and survive the loss of any executor."""
 
-import tempfile
-from collections.abc import Mapping
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.plans.scratch import scratch_location
 from tallymill.plans.sizes import fits_broadcast
-from tallymill.sources.storage import Storage
 from tallymill.sources.tables import write_table
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in shared storage that lasts until the application ends."""
-    parent = shared_folder(spark)
-    folder = Storage(spark, parent).new_folder(parent)
-    folder.delete_at_exit()
-    return folder.path
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to shared storage and read them from there from now on.
 
     Unlike a checkpoint, the result has a known size and can be read column by column.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return write_table(rows, scratch_location(rows.sparkSession))
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Materialize, unless the rows come from so little input that computing them again is cheaper."""
+    """Materialize, unless the rows have so little input that computing them again is cheaper."""
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
@@ -62,7 +39,7 @@ def stored(rows: DataFrame) -> DataFrame:
     return materialize(rows) if stored_position(rows) is None else rows
 
 
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters test their values instead of recomputing them.
 
     Spark moves a filter below a projection by copying the projected expressions into it. It cannot

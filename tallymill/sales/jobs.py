@@ -1,25 +1,25 @@
 """Sales jobs that read files and write their results."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sum_or_zero
-from tallymill.plans.lineage import materialize
+from tallymill.plans.scratch import scratch_location, scratch_scope
 from tallymill.sales import order_lines, revenue
 from tallymill.sales.products import distinct_per_day, sold_at_least_once
 from tallymill.sales.sellers import daily_targets, standings, target_contribution
 from tallymill.sources.csv_files import read_csv
-from tallymill.sources.reports import deliver_reports, row_counts
-from tallymill.sources.routed import ROUTE, write_routed
+from tallymill.sources.reports import deliver_tables, row_counts
+from tallymill.sources.routed import ROUTE, RoutedOutput
 from tallymill.sources.storage import require_new
 from tallymill.sources.tables import SCHEMAS, write_table
 from tallymill.streaming.runner import StreamOptions
 from tallymill.streaming.sinks import fold_into_table
 
 STANDINGS_REPORT = "second_best_and_worst_sellers"
+SIZES_REPORT = "input_sizes"
 
 
 @dataclass(frozen=True)
@@ -46,33 +46,39 @@ def run_sales_report(
     infer_types: bool = False,
     featured_product: int = 0,
 ) -> DataFrame:
-    """Deliver the five sales reports from CSV files, each as a Parquet table under ``output``.
+    """Deliver the sales reports from CSV files, each as a Parquet table under ``output``.
 
     Returns a summary: the size of each input, and the seller standings of ``featured_product``.
     """
     require_new(spark, output)
-    # The order files are parsed once. The reports read a columnar copy without the bill texts.
-    orders = read_csv(spark, orders_csv, SCHEMAS["sales_orders"], infer_types)
-    orders = materialize(orders.drop("bill_raw_text"))
-    products = read_csv(spark, products_csv, SCHEMAS["products"], infer_types)
-    sellers = read_csv(spark, sellers_csv, SCHEMAS["sellers"], infer_types)
-    reports = {
-        "products_sold_at_least_once": lambda: sold_at_least_once(orders),
-        "distinct_products_per_day": lambda: distinct_per_day(orders),
-        "average_order_revenue": lambda: revenue.average_per_order(orders, products),
-        "seller_target_contribution": lambda: target_contribution(orders, sellers),
-        STANDINGS_REPORT: lambda: standings(orders, sellers),
-    }
-    delivered = deliver_reports(spark, reports, output)
-    inputs = {"sales_orders": orders, "products": products, "sellers": sellers}
-    return _summary(inputs, delivered[STANDINGS_REPORT], featured_product)
 
+    def parsed(location: str, table: str) -> DataFrame:
+        return read_csv(spark, location, SCHEMAS[table], infer_types)
 
-def _summary(inputs: Mapping[str, DataFrame], all_standings: DataFrame, product_id: int) -> DataFrame:
-    featured = all_standings.where(F.col("product_id") == product_id).select(
-        F.lit("standing").alias("section"), F.col("seller_id").cast("bigint"), "type"
+    # Each file is parsed once. The reports read columnar copies, without the long bill texts.
+    inputs = {
+        "sales_orders": lambda: parsed(orders_csv, "sales_orders").drop("bill_raw_text"),
+        "products": lambda: parsed(products_csv, "products"),
+        "sellers": lambda: parsed(sellers_csv, "sellers"),
+    }
+    with scratch_scope():
+        tables = deliver_tables(spark, inputs, scratch_location(spark))
+        orders, products, sellers = tables.values()
+        reports = {
+            STANDINGS_REPORT: lambda: standings(orders, sellers),
+            "products_sold_at_least_once": lambda: sold_at_least_once(orders),
+            "distinct_products_per_day": lambda: distinct_per_day(orders),
+            "average_order_revenue": lambda: revenue.average_per_order(orders, products),
+            "seller_target_contribution": lambda: target_contribution(orders, sellers),
+            SIZES_REPORT: lambda: row_counts(tables, "section"),
+        }
+        delivered = deliver_tables(spark, reports, output)
+    return (
+        delivered[STANDINGS_REPORT]
+        .where(F.col("product_id") == featured_product)
+        .select(F.lit("standing").alias("section"), F.col("seller_id").cast("bigint"), "type")
+        .unionByName(delivered[SIZES_REPORT], allowMissingColumns=True)
     )
-    return featured.unionByName(row_counts(inputs, "section"), allowMissingColumns=True)
 
 
 def load_orders(
@@ -85,13 +91,13 @@ def load_orders(
 def clean_orders(
     orders: DataFrame, products: DataFrame, sellers: DataFrame, output: str
 ) -> CheckedOrders:
-    """Split the distinct order rows into ``output/clean`` and ``output/quarantine`` in one pass."""
+    """Split the distinct orders into ``output/clean`` and ``output/quarantine`` in one pass."""
     spark = orders.sparkSession
     require_new(spark, output)
     rows = order_lines.checked(orders, products, sellers)
     route = F.when(F.col("status") == order_lines.CLEAN, "clean").otherwise("quarantine")
     tables = {name: f"{output}/{name}" for name in ("clean", "quarantine")}
-    write_routed(rows.withColumn(ROUTE, route), tables, f"{output}/_staging", "parquet")
+    RoutedOutput(tables, "parquet").append(rows.withColumn(ROUTE, route))
     return CheckedOrders(*(spark.read.schema(rows.schema).parquet(t) for t in tables.values()))
 
 
@@ -116,7 +122,8 @@ def stream_daily_progress(
     """
     orders = options.reader(spark).load(orders_folder, file_format, SCHEMAS["sales_orders"])
     keys = ["seller_id", "sale_date"]
-    pieces = orders.dropna(subset=keys).select(*keys, F.col("num_pieces_sold").alias("total_pieces"))
+    pieces = orders.select(*keys, F.col("num_pieces_sold").alias("total_pieces"))
+    pieces = pieces.dropna(subset=keys)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(sum_or_zero("total_pieces").alias("total_pieces"))

@@ -7,7 +7,7 @@ from tallymill.bronze.changes import APPEND, CHANGE_ORDER, effective
 from tallymill.functions.dates import utc_day
 from tallymill.operators.joins import as_of_join, balanced_join
 from tallymill.operators.ranking import latest_per_key
-from tallymill.operators.series import Series
+from tallymill.operators.series import with_running_totals
 from tallymill.plans.lineage import materialize_if_large
 from tallymill.plans.sizes import fits_broadcast
 from tallymill.sales.revenue import row_revenue
@@ -50,7 +50,7 @@ def priced_as_of(orders: DataFrame, changes: DataFrame, products: DataFrame) ->
 
 
 def checked(orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Collapse repeated rows into ``n_copies`` and give each its first fault, or 'clean', as ``status``."""
+    """The distinct rows with ``n_copies``, and their first fault or 'clean' as ``status``."""
     lines = _flag_unknown(orders, orders, products, "product_id")
     lines = _flag_unknown(lines, orders, sellers, "seller_id")
     status = (
@@ -83,5 +83,6 @@ def _flag_unknown(lines: DataFrame, orders: DataFrame, listing: DataFrame, key:
 
 def numbered(orders: DataFrame) -> DataFrame:
     """The orders in ``EXPORT_ORDER``, within and across partitions, with a ``row_no`` from 1."""
-    series = Series(orders.select(*EXPORT_ORDER), keys=[], order=EXPORT_ORDER)
-    return series.with_row_number("row_no").select("row_no", *EXPORT_ORDER)
+    lines = orders.select(*EXPORT_ORDER)
+    counted = with_running_totals(lines, [], EXPORT_ORDER, {"row_no": F.lit(1)})
+    return counted.select("row_no", *EXPORT_ORDER)

@@ -40,7 +40,7 @@ def approx_distinct_per_day(orders: DataFrame) -> DataFrame:
 
 
 def lapsed_by_seller(orders: DataFrame) -> DataFrame:
-    """The product and seller pairs that sold in the year before the latest, but not in the latest."""
+    """The product and seller pairs that sold in the year before the latest, but not since."""
     (latest_year,) = orders.agg(F.year(F.max("sale_date"))).first()
     previous_year = F.lit(latest_year).cast("int") - 1
     return (

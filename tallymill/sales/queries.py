@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.lineage import scratch_folder
+from tallymill.plans.scratch import scratch_location
 from tallymill.sales import jobs, order_lines, products, revenue, sellers, volumes
 from tallymill.sources.tables import read_table, read_tables
 
@@ -97,6 +97,11 @@ def average_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.average_per_order(*read_tables(spark, data_dir, "sales_orders", "products"))
 
 
+def order_value_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number, mean value and highest value of whole orders in each month."""
+    return revenue.monthly_order_values(*read_tables(spark, data_dir, "sales_orders", "products"))
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day with its change, rolling mean and year to date."""
     return revenue.daily_trend(*read_tables(spark, data_dir, "sales_orders", "products"))
@@ -138,11 +143,11 @@ def orders_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_clean_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct order rows with their status, as written to the clean and quarantine tables."""
     tables = read_tables(spark, data_dir, "sales_orders", "products", "sellers")
-    written = jobs.clean_orders(*tables, f"{scratch_folder(spark)}/orders")
+    written = jobs.clean_orders(*tables, scratch_location(spark))
     return written.clean.union(written.quarantined).drop("bill_raw_text")
 
 
 def orders_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders numbered by product and seller, as written to sorted files."""
     orders = read_table(spark, data_dir, "sales_orders")
-    return jobs.export_sorted(orders, f"{scratch_folder(spark)}/orders")
+    return jobs.export_sorted(orders, scratch_location(spark))

@@ -39,6 +39,32 @@ def average_per_order(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def monthly_order_values(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per month, its whole orders with their lines, their mean value and the highest value.
+
+    An order is its lines that have a date, pieces and a price, and falls in the month of the first.
+    A product that is listed at several prices counts once, at the highest.
+    """
+    lines = orders.select("order_id", "product_id", "sale_date", "num_pieces_sold").dropna()
+    prices = products.groupBy("product_id").agg(F.max("price").alias("price")).dropna()
+    return (
+        balanced_join(lines, prices, ["product_id"])
+        .groupBy("order_id")
+        .agg(
+            F.min("sale_date").alias("sale_date"),
+            F.count("*").alias("n_lines"),
+            F.sum(row_revenue()).alias("value"),
+        )
+        .groupBy(_month_start())
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.sum("n_lines").alias("n_lines"),
+            F.avg("value").alias("mean_value"),
+            F.max("value").alias("highest_value"),
+        )
+    )
+
+
 def daily_trend(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per selling day, with its change, a mean of three such days and the year to date."""
     days = (
@@ -66,7 +92,7 @@ def monthly_top_products(orders: DataFrame, products: DataFrame, k: int = 3) ->
 
 
 def product_shares(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Rank the products with a positive revenue and give the share that each and its betters make."""
+    """Rank the products with a positive revenue, with the share that each and its betters make."""
     earners = materialize(_per_product(orders, products).where(F.col("revenue") > 0))
     total = earners.select(F.sum("revenue")).scalar()
     return with_cumulative(earners, [], "revenue", descending=True).select(
@@ -85,7 +111,10 @@ def seller_quarters(orders: DataFrame, products: DataFrame) -> DataFrame:
         balanced_join(sold, _listed_prices(products), ["product_id"])
         .withColumn("revenue", row_revenue())
         .groupBy("seller_id", F.year("sale_date").alias("year"))
-        .agg(*quarter_sums("sale_date", "revenue", "revenue"), F.sum("revenue").alias("year_revenue"))
+        .agg(
+            *quarter_sums("sale_date", "revenue", suffix="revenue"),
+            F.sum("revenue").alias("year_revenue"),
+        )
     )
     year_before = Window.partitionBy("seller_id").orderBy("year").rangeBetween(-1, -1)
     change = F.col("year_revenue") - F.sum("year_revenue").over(year_before)

@@ -26,13 +26,10 @@ def standings(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     every seller sells, since n different totals take about n² / 2 pieces.
     """
     listings = sellers.groupBy("seller_id").agg(F.count("*").alias("n_listings"))
-    pieces = orders.select("product_id", "seller_id", "num_pieces_sold")
-    totals = (
-        balanced_join(pieces, listings, ["seller_id"])
-        .groupBy("product_id", "seller_id")
-        .agg(F.sum(F.col("num_pieces_sold") * F.col("n_listings")).alias("total"))
-    )
-    totals = materialize_if_large(totals)
+    pieces = orders.groupBy("product_id", "seller_id").agg(F.sum("num_pieces_sold").alias("pieces"))
+    listed = balanced_join(pieces, listings, ["seller_id"], skewed_like=orders)
+    total = (F.col("pieces") * F.col("n_listings")).alias("total")
+    totals = materialize_if_large(listed.select("product_id", "seller_id", total))
     labels = materialize_if_large(_labelled(totals.select("product_id", "total").distinct()))
     return balanced_join(totals, labels, ["product_id", "total"], nulls_match=True).drop("total")
 

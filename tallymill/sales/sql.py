@@ -149,6 +149,20 @@ SELECT sign(sum(revenue)) * ((2000 * abs(sum(revenue)) + count(*)) // (2 * count
 FROM priced
 """
 
+ORDER_VALUE_BY_MONTH = """
+WITH whole_orders AS (
+    SELECT date_trunc('month', min(sale_date))::DATE AS month_start, count(*) AS n_lines,
+           sum(num_pieces_sold::BIGINT * price)::BIGINT AS value
+    FROM sales_orders
+    JOIN (SELECT product_id, max(price) AS price FROM products GROUP BY 1) USING (product_id)
+    WHERE sale_date IS NOT NULL AND num_pieces_sold IS NOT NULL AND price IS NOT NULL
+    GROUP BY order_id
+)
+SELECT month_start, count(*) AS n_orders, sum(n_lines)::BIGINT AS n_lines,
+       avg(value) AS mean_value, max(value) AS highest_value
+FROM whole_orders GROUP BY month_start
+"""
+
 DAILY_REVENUE_TREND = f"""
 WITH {_PRICED}, days AS (
     SELECT sale_date, sum(revenue)::BIGINT AS revenue
@@ -191,7 +205,8 @@ WITH {_PRICED}, years AS (
     FROM priced WHERE seller_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY 1, 2
 )
 SELECT y.*, y.year_revenue - earlier.year_revenue AS year_change
-FROM years y LEFT JOIN years earlier ON earlier.seller_id = y.seller_id AND earlier.year = y.year - 1
+FROM years y
+LEFT JOIN years earlier ON earlier.seller_id = y.seller_id AND earlier.year = y.year - 1
 """
 
 ORDERS_ENRICHED_SKEW_JOIN = """
@@ -221,7 +236,8 @@ SELECT *, num_pieces_sold::BIGINT * price AS revenue FROM priced
 
 ORDERS_CLEAN_AND_QUARANTINE = """
 SELECT * EXCLUDE (bill_raw_text),
-       CASE WHEN (product_id IN (SELECT product_id FROM products)) IS NOT TRUE THEN 'unknown_product'
+       CASE WHEN (product_id IN (SELECT product_id FROM products)) IS NOT TRUE
+                THEN 'unknown_product'
             WHEN (seller_id IN (SELECT seller_id FROM sellers)) IS NOT TRUE THEN 'unknown_seller'
             WHEN sale_date IS NULL THEN 'no_date'
             WHEN coalesce(num_pieces_sold, 0) < 1 THEN 'bad_pieces'

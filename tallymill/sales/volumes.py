@@ -52,7 +52,7 @@ def by_calendar_month(orders: DataFrame) -> DataFrame:
 
 
 def calendar_running_average(orders: DataFrame, n_months: int = 3) -> DataFrame:
-    """Every month from a product's first to its last, with a mean in which idle months count as 0."""
+    """Every month from a product's first to its last, with a mean that counts idle months as 0."""
     month, pieces = F.col("month_start"), F.col("total_pieces_sold")
     in_order = Window.partitionBy("product_id").orderBy(month)
     idle_after = month_number(F.lead(month).over(in_order)) - month_number(month) - 1

@@ -1,17 +1,17 @@
-"""The Spark session that the command line uses.
+"""The Spark session that the command line uses, and settings that jobs apply for a while.
 
-Library functions work with any session. None of them depends on the settings made here.
+Library functions work with any session. None of their results depends on ``SETTINGS``.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,7 +30,7 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that Spark offers only per session, and put the old values back afterwards."""
+    """Apply settings that Spark offers only per session, and restore the old values afterwards."""
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -42,3 +42,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def grouped_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many paths with one task per core. By default Spark starts one task per path."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_settings(spark, {setting: cores})

@@ -29,7 +29,7 @@ class PairCounts:
 def count_join_pairs(
     left: DataFrame, right: DataFrame, key: str, hot: Sequence | None = None, n_salts: int = N_SALTS
 ) -> PairCounts:
-    """Count the pairs of the plain join and of the join with each ``hot`` key split ``n_salts`` ways.
+    """Count the pairs of the plain join, and of the join with ``hot`` keys split ``n_salts`` ways.
 
     Without ``hot``, the keys that hold at least 1% of the left rows are split. The salted count
     comes from the same spread and copied rows that ``salted_join`` would pair, so equal counts show

@@ -1,10 +1,11 @@
-"""How rows fall over keys, salts and partitions."""
+"""How rows fall over keys, salts and partitions, and how they match in a join."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import sum_or_zero
 from tallymill.functions.salting import SALTED_KEYS, register_salted_keys
 from tallymill.operators.hot_keys import frequent_values, hot_keys
 from tallymill.operators.salting import SALT, fixed_salt_count, replicate, spread
@@ -14,7 +15,9 @@ N_SALTS = 10
 REPLICATION_FACTOR = 100
 
 
-def key_profile(rows: DataFrame, keys: Sequence[str], min_percent: float = HOT_PERCENT) -> DataFrame:
+def key_profile(
+    rows: DataFrame, keys: Sequence[str], min_percent: float = HOT_PERCENT
+) -> DataFrame:
     """For each key column, its hot values with their rows, share and multiple of the mean."""
     counts = (
         rows.unpivot([], list(keys), "key_column", "key_value")
@@ -68,7 +71,7 @@ def approx_key_profile(
 def salt_profile(
     rows: DataFrame, key: str, n_salts: int = N_SALTS, min_percent: float = HOT_PERCENT
 ) -> DataFrame:
-    """For each hot key and each of its salts, the ``n_rows`` that get it, beside all ``key_rows``."""
+    """For each hot key and salt, the ``n_rows`` that get it, beside all the ``key_rows``."""
     hot = hot_keys(rows, key, min_percent)
     salted = spread(rows.where(F.col(key).isin(hot)), fixed_salt_count(key, hot, n_salts))
     per_salt = F.array(*(F.count_if(F.col(SALT) == salt) for salt in range(n_salts)))
@@ -86,8 +89,29 @@ def with_salted_keys(
     register_salted_keys(rows.sparkSession)
     text = F.col(key).cast("string")
     salted = F.call_function(SALTED_KEYS, text, F.lit(factor))
-    keyed = rows.withColumn("_keys", F.when(F.col(key).isin(list(hot)), salted).otherwise(F.array(text)))
-    return keyed.withColumn("salted_key", F.explode("_keys")).drop("_keys")
+    keys = F.when(F.col(key).isin(list(hot)), salted).otherwise(F.array(text))
+    return rows.withColumn("_keys", keys).withColumn("salted_key", F.explode("_keys")).drop("_keys")
+
+
+def match_profile(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
+    """One row on what an inner join with ``listing`` would do: drop, keep or multiply the rows.
+
+    A report that joins to a list with missing or repeated ids is off by just these rows.
+    """
+    uses = rows.groupBy(key).agg(F.count("*").alias("n_uses"))
+    listings = listing.groupBy(key).agg(F.count("*").alias("n_listings"))
+    n_uses, n_listings = F.col("n_uses"), F.col("n_listings")
+    fates = {
+        "n_null_key": F.col(key).isNull(),
+        "n_unlisted": F.col(key).isNotNull() & n_listings.isNull(),
+        "n_matched_once": n_listings == 1,
+        "n_multiplied": n_listings > 1,
+    }
+    return uses.join(listings, key, "left").select(
+        F.lit(key).alias("key_column"),
+        *(sum_or_zero(F.when(applies, n_uses)).alias(name) for name, applies in fates.items()),
+        sum_or_zero(n_uses * n_listings).alias("joined_rows"),
+    )
 
 
 def partition_profile(

@@ -20,10 +20,17 @@ def skew_join_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products and sellers that hold at least 1% of the orders, and how far they stand out."""
+    """The products and sellers with at least 1% of the orders, and how far they stand out."""
     return profiles.key_profile(read_table(spark, data_dir, "sales_orders"), ORDER_KEYS)
 
 
+def join_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many order rows the joins to the products and to the sellers drop, keep or multiply."""
+    orders, products, sellers = read_tables(spark, data_dir, "sales_orders", "products", "sellers")
+    with_products = profiles.match_profile(orders, products, "product_id")
+    return with_products.union(profiles.match_profile(orders, sellers, "seller_id"))
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot products and sellers, found without counting every id."""
     return profiles.approx_key_profile(read_table(spark, data_dir, "sales_orders"), ORDER_KEYS)
@@ -43,8 +50,9 @@ def salted_key_replication(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load on each partition of the join of orders and changes, before and after salting."""
+    """The load per partition of the join of orders and changes, before and after salting."""
     orders, changes = read_tables(spark, data_dir, "sales_orders", "product_changes")
-    salt_count = fixed_salt_count("product_id", hot_keys(orders, "product_id", HOT_PERCENT), N_SALTS)
+    hot = hot_keys(orders, "product_id", HOT_PERCENT)
+    salt_count = fixed_salt_count("product_id", hot, N_SALTS)
     n_partitions = shuffle_partitions(spark)
     return profiles.partition_profile(orders, changes, "product_id", salt_count, n_partitions)

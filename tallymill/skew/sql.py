@@ -1,4 +1,4 @@
-"""The skew diagnostics stated as plain DuckDB SQL, which the tests compare the Spark results with."""
+"""The skew reports stated as plain DuckDB SQL, which the tests compare the Spark results with."""
 
 SKEW_JOIN_COUNT = """
 SELECT product_id, count(*) AS plain_pairs, count(*) AS salted_pairs
@@ -17,6 +17,22 @@ FROM counts WINDOW same AS (PARTITION BY key_column)
 QUALIFY n_rows * 100 >= sum(n_rows) OVER same
 """
 
+JOIN_MATCH_AUDIT = """
+WITH matches AS (
+    SELECT 'product_id' AS key_column, product_id AS id,
+           (SELECT count(*) FROM products p WHERE p.product_id = o.product_id) AS n
+    FROM sales_orders o
+    UNION ALL
+    SELECT 'seller_id', seller_id, (SELECT count(*) FROM sellers s WHERE s.seller_id = o.seller_id)
+    FROM sales_orders o
+)
+SELECT key_column, count(n) FILTER (id IS NULL) AS n_null_key,
+       count(id) FILTER (n = 0) AS n_unlisted, count(id) FILTER (n = 1) AS n_matched_once,
+       count(id) FILTER (n > 1) AS n_multiplied, coalesce(sum(n), 0)::BIGINT AS joined_rows
+FROM (VALUES ('product_id'), ('seller_id')) AS keys(key_column)
+LEFT JOIN matches USING (key_column) GROUP BY key_column
+"""
+
 SALTED_KEY_REPLICATION = """
 WITH hot AS (
     SELECT product_id, unnest(range(100)) AS salt FROM sales_orders

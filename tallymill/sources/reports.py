@@ -1,4 +1,4 @@
-"""Deliver a set of independent reports as Parquet tables."""
+"""Write a set of independent tables side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,23 +8,25 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.plans.scratch import scratch_scope
 from tallymill.sources.tables import write_table
 
 
-def deliver_reports(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str
+def deliver_tables(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], output: str
 ) -> dict[str, DataFrame]:
-    """Build each report, write it to ``output/NAME`` and return the written tables by name.
+    """Build each table, write it as Parquet to ``output/NAME`` and return the written tables.
 
-    The reports run side by side, so the last tasks of one do not leave the cluster idle.
+    The tables are built at the same time, so the last tasks of one do not leave the cluster idle.
     """
 
     def deliver(name: str) -> DataFrame:
-        return write_table(reports[name](), f"{output}/{name}")
+        with scratch_scope():
+            return write_table(builders[name](), f"{output}/{name}")
 
-    with ThreadPoolExecutor(len(reports)) as pool:
+    with ThreadPoolExecutor(len(builders)) as pool:
         pending = {
-            name: pool.submit(inheritable_thread_target(spark)(deliver), name) for name in reports
+            name: pool.submit(inheritable_thread_target(spark)(deliver), name) for name in builders
         }
     return {name: future.result() for name, future in pending.items()}
 

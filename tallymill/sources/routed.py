@@ -1,6 +1,8 @@
 """Write rows to several folders in one pass, so that a repeated attempt adds nothing twice."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -10,32 +12,49 @@ from tallymill.sources.storage import Storage
 ROUTE = "route"
 
 
-def write_routed(
-    rows: DataFrame,
-    destinations: Mapping[str, str],
-    staging: str,
-    file_format: str,
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Append each row to the destination that its ``route`` column names.
+@dataclass(frozen=True)
+class RoutedOutput:
+    """Folders by route name, such as a table and its quarantine, all on one file system.
 
-    The rows are first written in full under ``staging``, and only then are the files moved into
-    place, so a failed computation leaves the destinations untouched. Calling again with the same
-    ``staging`` finishes the moves of the earlier call and writes nothing new. ``staging`` must be
-    on the same file system as the destinations.
-
-    JSON leaves null fields out, so in that format each route can carry columns of its own.
+    The first folder also holds the record of the loads written so far, under ``_loads``. JSON
+    leaves null fields out, so in that format each route can carry columns of its own.
     """
-    storage = Storage(rows.sparkSession, staging)
-    receipt = f"{staging}/complete"
-    if not storage.exists(receipt):
-        attempt = uuid4().hex
-        rows.write.partitionBy(ROUTE, *partition_by).save(f"{staging}/{attempt}", file_format)
-        storage.create_text(receipt, attempt)
-    staged = f"{staging}/{storage.read_text(receipt)}"
-    for route, destination in destinations.items():
-        storage.make_folder(destination)
-        _move_contents(storage, f"{staged}/{ROUTE}={route}", destination)
+
+    folders: Mapping[str, str]
+    file_format: str = "json"
+    partition_by: Sequence[str] = ()
+
+    @property
+    def main_folder(self) -> str:
+        """The folder of the first route."""
+        return next(iter(self.folders.values()))
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
+        """Add each row to the folder that its ``route`` names, and say whether the load was new.
+
+        The rows are first written in full out of sight, and only then are the files moved into
+        place, so a failed computation leaves the folders untouched. A ``load_id`` that was written
+        before computes nothing and only finishes the moves that the earlier call left undone.
+        """
+        loads = f"{self.main_folder}/_loads"
+        receipt = f"{loads}/{quote(load_id or uuid4().hex, safe='')}.written"
+        storage = Storage(rows.sparkSession, loads)
+        if storage.exists(receipt):
+            self._publish(storage, f"{loads}/{storage.read_text(receipt)}")
+            return False
+
+        attempt = storage.new_folder(loads, "attempt")
+        writer = rows.write.partitionBy(ROUTE, *self.partition_by)
+        writer.save(attempt.path, self.file_format, mode="append")
+        storage.create_text(receipt, attempt.name)
+        self._publish(storage, attempt.path)
+        attempt.delete()
+        return True
+
+    def _publish(self, storage: Storage, attempt: str) -> None:
+        for route, folder in self.folders.items():
+            storage.make_folder(folder)
+            _move_contents(storage, f"{attempt}/{ROUTE}={route}", folder)
 
 
 def _move_contents(storage: Storage, folder: str, destination: str) -> None:

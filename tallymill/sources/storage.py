@@ -23,22 +23,27 @@ class Storage:
         self._files = self._path(location).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
     def entries(self, folder: str) -> list[Entry]:
         """What Spark's readers would see in the folder, by name. A missing folder is empty."""
         if not self.exists(folder):
             return []
-        listed = {item.getPath().getName(): item for item in self._files.listStatus(self._path(folder))}
-        return sorted(
-            Entry(name, item.getLen(), item.isDirectory())
-            for name, item in listed.items()
-            if not name.startswith(("_", "."))
+        listed = (
+            Entry(item.getPath().getName(), item.getLen(), item.isDirectory())
+            for item in self._files.listStatus(self._path(folder))
         )
+        return sorted(entry for entry in listed if not entry.name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
+        """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path(folder))
 
+    def new_folder(self, parent: str, prefix: str) -> "OwnFolder":
+        """Make a folder under ``parent`` whose name, ``PREFIX-...``, nothing else has."""
+        return OwnFolder(self, parent, prefix)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(target):
@@ -47,6 +52,7 @@ class Storage:
             raise OSError(f"could not rename {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -63,25 +69,37 @@ class Storage:
             stream.close()
         self.rename(draft, path)
 
-    def new_folder(self, parent: str) -> "OwnFolder":
-        """Make a folder with a name of its own under ``parent``."""
-        return OwnFolder(self, parent)
+    def touch(self, path: str) -> None:
+        """Create an empty file, unless there is one."""
+        self._files.createNewFile(self._path(path))
 
 
 class OwnFolder:
-    """A folder made by this run. Nothing outside such a folder is ever deleted by the library."""
+    """A folder made by this run. The library deletes nothing outside such a folder."""
 
-    def __init__(self, storage: Storage, parent: str):
-        self._storage = storage
-        self.name = uuid4().hex
+    def __init__(self, storage: Storage, parent: str, prefix: str):
+        self._files, self._path = storage._files, storage._path
+        self.name = f"{prefix}-{uuid4().hex}"
         self.path = f"{parent}/{self.name}"
         storage.make_folder(self.path)
 
+    def delete(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._files.delete(self._path(self.path), True)
+
     def delete_file(self, name: str) -> None:
-        self._storage._files.delete(self._storage._path(f"{self.path}/{name}"), False)
+        """Delete one of the files that were written to the folder."""
+        self._files.delete(self._path(f"{self.path}/{name}"), False)
 
     def delete_at_exit(self) -> None:
-        self._storage._files.deleteOnExit(self._storage._path(self.path))
+        """Have the folder deleted when the application ends."""
+        self._files.deleteOnExit(self._path(self.path))
+
+
+def require_given(**locations: str | list[str] | None) -> None:
+    """Stop a job before it does any work if one of the locations it needs is left empty."""
+    if missing := [name for name, location in locations.items() if not location]:
+        raise ValueError(f"no location given for {' and '.join(missing)}")
 
 
 def require_new(spark: SparkSession, *locations: str) -> None:

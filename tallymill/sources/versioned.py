@@ -1,15 +1,15 @@
 """A Parquet table that keeps its earlier versions.
 
-Data files are never changed. A change writes new files under ``data/`` and then adds one small JSON
-file under ``commits/`` that lists the files it adds and those it retires. Readers follow only these
-lists, so they see a change whole or not at all. A table has one writer at a time.
+Data files are never changed. A change is a Spark job that writes new files under ``data/``,
+followed by a manifest that lists the files of the new version, including those it shares with the
+version before. Readers follow only the manifests, so they see a change whole or not at all. A table
+has one writer at a time.
 """
 
-import json
 import math
 import time
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.joins import balanced_join
-from tallymill.plans.lineage import materialize_if_large
+from tallymill.plans.lineage import materialize
+from tallymill.plans.scratch import scratch_scope
+from tallymill.plans.sizes import fits_broadcast
+from tallymill.session import grouped_listing
+from tallymill.sources.manifests import Manifest, Manifests
 from tallymill.sources.storage import OwnFolder, Storage
 
 TARGET_FILE_BYTES = 128 << 20
 RETENTION = timedelta(days=7)
 
-# Below this size, rewriting the whole table is cheaper than finding the files a change touches.
+# Up to this size, rewriting the whole table is cheaper than finding the files a change touches.
 SMALL_TABLE_BYTES = 16 << 20
 
 _HISTORY = (
@@ -33,31 +37,10 @@ _HISTORY = (
 )
 
 
-class VersionNotAvailable(LookupError):
-    """The version was never committed, or it has expired."""
-
-
 class SchemaMismatch(ValueError):
     """The rows offered do not have the table's columns and types."""
 
 
-@dataclass(frozen=True)
-class Commit:
-    """The record of one version. Files are named relative to the table's data folder."""
-
-    version: int
-    committed_at: float
-    operation: str
-    load_id: str | None
-    n_added: int
-    n_removed: int
-    n_rows: int
-    n_files: int
-    schema: dict
-    added_files: dict[str, int]
-    retired_files: list[str]
-
-
 @dataclass(frozen=True)
 class Vacuumed:
     """The files that no readable version needs, split by whether they were deleted."""
@@ -78,56 +61,49 @@ class VersionedTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self._max_rows_per_file = max_rows_per_file or 0
-        self._storage = Storage(spark, location)
         self._data_folder = f"{self.location}/data"
-        self._commit_folder = f"{self.location}/commits"
-        self._expiry_folder = f"{self.location}/kept_from"
-        self._known_commits: list[Commit] = []
+        self._storage = Storage(spark, location)
+        self._manifests = Manifests(self._storage, self.location)
         self._own_folders: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
-        return self._storage.exists(self._commit_path(0))
+        """Whether a table has been created at the location."""
+        return self._manifests.count() > 0
 
     @property
     def version(self) -> int:
         """The number of the latest version; the first is 0."""
-        return self._commits()[-1].version
+        return self._manifests.latest().version
 
     @property
-    def oldest_version(self) -> int:
-        """The number of the oldest version that has not expired."""
-        return max((int(mark.name) for mark in self._storage.entries(self._expiry_folder)), default=0)
+    def readable_versions(self) -> range:
+        """The numbers of the versions that have not expired."""
+        return range(self._manifests.oldest_version(), self.version + 1)
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._commits()[-1].schema)
+        """The columns and types that every version has."""
+        return StructType.fromJson(self._manifests.latest().schema)
 
     def has_load(self, load_id: str | None) -> bool:
-        return load_id is not None and any(c.load_id == load_id for c in self._commits())
-
-    def files(self, version: int | None = None) -> dict[str, int]:
-        """The data files of a version, by default the latest, with their sizes in bytes."""
-        commits = self._commits()
-        if version is not None:
-            if not 0 <= version < len(commits):
-                raise VersionNotAvailable(f"{self.location} has no version {version}")
-            if version < self.oldest_version:
-                raise VersionNotAvailable(f"version {version} of {self.location} has expired")
-            commits = commits[: version + 1]
-        retired = {name for commit in commits for name in commit.retired_files}
-        added = (file for commit in commits for file in commit.added_files.items())
-        return {name: n_bytes for name, n_bytes in added if name not in retired}
+        """Whether a change with this id has been committed."""
+        return load_id is not None and self._manifests.has_load(load_id)
+
+    def manifest(self, version: int | None = None) -> Manifest:
+        """The description of a version, by default the latest."""
+        return self._manifests.latest() if version is None else self._manifests.get(version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later commits do not affect the result."""
-        return self._read(self.files(version))
+        manifest = self.manifest(version)
+        return self._read(manifest, manifest.files)
 
     def history(self) -> DataFrame:
         """One row per version ever committed, newest first."""
-        commits = self.spark.read.json(self._commit_folder, schema=_HISTORY)
         return (
-            commits.withColumn("committed_at", F.timestamp_seconds("committed_at"))
-            .withColumn("readable", F.col("version") >= self.oldest_version)
+            self.spark.read.json(self._manifests.folder, schema=_HISTORY)
+            .withColumn("committed_at", F.timestamp_seconds("committed_at"))
+            .withColumn("readable", F.col("version") >= self._manifests.oldest_version())
             .orderBy(F.desc("version"))
         )
 
@@ -135,70 +111,83 @@ class VersionedTable:
         """Store the rows as version 0. Their columns and types become the table's."""
         if self.exists():
             raise FileExistsError(f"{self.location} holds a table already")
-        self._commit(None, "create", load_id, new_rows=rows)
+        self._commit(None, "create", load_id, new=rows)
         return self
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows without touching any stored file."""
-        rows = self._conform(rows)
+        base = self.manifest()
+        rows = _conformed(rows, base)
         if not self.has_load(load_id):
-            self._commit(self._commits()[-1], "append", load_id, new_rows=rows)
+            self._commit(base, "append", load_id, new=rows)
 
     def delete(self, condition: Column | str, load_id: str | None = None) -> None:
         """Remove the rows for which the condition is true. Where it is null, the row stays."""
         if self.has_load(load_id):
             return
-        base = self._commits()[-1]
+        base = self.manifest()
         condition = F.expr(condition) if isinstance(condition, str) else condition
-        touched = self._files_holding(lambda stored: stored.where(condition))
-        kept = self._read(touched).where(~condition.eqNullSafe(True))
-        self._commit(base, "delete", load_id, retired=touched, kept_rows=kept)
+        touched = self._files_holding(base, lambda stored: stored.where(condition))
+        kept = self._read(base, touched).where(~condition.eqNullSafe(True))
+        self._commit(base, "delete", load_id, touched, kept)
 
+    @scratch_scope()
     def replace(self, keys: DataFrame, rows: DataFrame, load_id: str | None = None) -> None:
-        """In one version, remove the rows that equal a row of ``keys`` in its columns and add ``rows``."""
-        rows = self._conform(rows)
+        """In one version, remove the rows that match a row of ``keys`` and add ``rows``."""
         if self.has_load(load_id):
             return
-        base = self._commits()[-1]
-        keys = materialize_if_large(keys)
-        touched = self._files_holding(lambda s: balanced_join(s, keys, keys.columns, "left_semi"))
-        kept = balanced_join(self._read(touched), keys, keys.columns, "left_anti")
-        self._commit(base, "replace", load_id, retired=touched, kept_rows=kept, new_rows=rows)
-
+        base, on = self.manifest(), keys.columns
+        rows = _conformed(rows, base)
+        if not fits_broadcast(keys):
+            keys = materialize(keys.distinct())
+        touched = self._files_holding(base, lambda old: balanced_join(old, keys, on, "left_semi"))
+        kept = balanced_join(self._read(base, touched), keys, on, "left_anti")
+        self._commit(base, "replace", load_id, touched, kept, rows)
+
+    @scratch_scope()
     def merge(
         self,
         source: DataFrame,
         on: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        within: Column | None = None,
+        reach: Callable[[DataFrame], Column] | None = None,
         load_id: str | None = None,
     ) -> None:
         """Replace stored rows by ``combine(stored, source)``.
 
         ``stored`` holds every row that shares its non-null key with a source row, along with other
         rows of the same files, which ``combine`` must return unchanged. The history counts all of
-        them as removed and added again. ``within`` names the only rows that the source can affect,
-        such as recent days: the others are not searched or shuffled, and end up in files of their own.
+        them as removed and added again.
+
+        ``reach`` gets the source and returns a condition for the only stored rows it can affect,
+        such as recent days. The others are not searched or shuffled, and get files of their own.
         """
         if self.has_load(load_id):
             return
-        base = self._commits()[-1]
-        within = F.lit(True) if within is None else within
+        base = self.manifest()
+        if _is_small(base):
+            merged = combine(self._read(base, base.files), source)
+            self._commit(base, "merge", load_id, base.files, new=_conformed(merged, base))
+            return
+
+        source = materialize(source)
         keys = source.select(*on)
-        touched = self._files_holding(lambda s: balanced_join(s.where(within), keys, on, "left_semi"))
-        stored = self._read(touched)
-        combined = self._conform(combine(stored.where(within), source))
-        kept = stored.where(~within.eqNullSafe(True))
-        self._commit(base, "merge", load_id, retired=touched, kept_rows=kept, new_rows=combined)
+        in_reach = reach(source) if reach else F.lit(True)
+        touched = self._files_holding(
+            base, lambda old: balanced_join(old.where(in_reach), keys, on, "left_semi")
+        )
+        stored = self._read(base, touched)
+        kept = stored.where(~in_reach.eqNullSafe(True))
+        merged = combine(stored.where(in_reach), source)
+        self._commit(base, "merge", load_id, touched, kept, _conformed(merged, base))
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the files below the target size as fewer, larger ones, without a shuffle."""
-        base = self._commits()[-1]
-        small = {name: size for name, size in self.files().items() if size < target_file_bytes}
+        base = self.manifest()
+        small = {name: size for name, size in base.files.items() if size < target_file_bytes}
         n_files = math.ceil(sum(small.values()) / target_file_bytes)
         if n_files < len(small):
-            rows = self._read(small).coalesce(n_files)
-            self._commit(base, "compact", None, retired=small, kept_rows=rows)
+            self._commit(base, "compact", None, small, self._read(base, small).coalesce(n_files))
         else:
             self._commit(base, "compact", None)
 
@@ -208,117 +197,128 @@ class VersionedTable:
         A version is kept if it is among the newest ``keep_versions``, or if it was still the latest
         less than ``retention`` ago. Expired versions stay in the history.
 
-        Only files that this object wrote are deleted. Unused files of earlier runs are reported, for
-        the owner of the storage to remove.
+        Only files that this object wrote are deleted. Unused files of earlier runs are reported,
+        for the owner of the storage to remove.
         """
         if keep_versions < 1:
             raise ValueError("the latest version cannot expire")
-        commits = self._commits()
-        cutoff = time.time() - retention.total_seconds()
-        latest_at_cutoff = max((c.version for c in commits if c.committed_at <= cutoff), default=0)
-        keep_from = min(latest_at_cutoff, len(commits) - keep_versions)
-        if keep_from > self.oldest_version:
-            self._storage.create_text(f"{self._expiry_folder}/{keep_from}", "")
+        in_use_since = self._manifests.version_at(time.time() - retention.total_seconds())
+        keep_from = min(in_use_since, self.version + 1 - keep_versions)
+        if keep_from > 0:
+            self._manifests.expire_before(keep_from)
 
         result = Vacuumed([], [])
-        for commit in commits[: self.oldest_version + 1]:
-            for file in commit.retired_files:
-                path = f"{self._data_folder}/{file}"
-                folder, _, name = file.partition("/")
-                if not self._storage.exists(path):
-                    continue
-                if folder in self._own_folders:
-                    self._own_folders[folder].delete_file(name)
-                    result.deleted.append(path)
-                else:
-                    result.left_in_place.append(path)
+        for folder, name in self._unused_files():
+            path = f"{self._data_folder}/{folder}/{name}"
+            if folder in self._own_folders:
+                self._own_folders[folder].delete_file(name)
+                result.deleted.append(path)
+            else:
+                result.left_in_place.append(path)
         return result
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self._commit_folder}/{version:012d}.json"
-
-    def _commits(self) -> list[Commit]:
-        """All commits, oldest first. Each is read from storage once."""
-        known = self._known_commits
-        while self._storage.exists(path := self._commit_path(len(known))):
-            known.append(Commit(**json.loads(self._storage.read_text(path))))
-        if not known:
-            raise FileNotFoundError(f"{self.location} holds no table")
-        return known
-
-    def _read(self, files: Collection[str]) -> DataFrame:
-        paths = [f"{self._data_folder}/{name}" for name in files]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """The rows with their columns in the table's order."""
-        expected = [(field.name, field.dataType.simpleString()) for field in self.schema]
-        if sorted(rows.dtypes) != sorted(expected):
-            raise SchemaMismatch(f"{self.location} has columns {expected}, not {rows.dtypes}")
-        return rows.select(*dict(expected))
-
-    def _files_holding(self, select: Callable[[DataFrame], DataFrame]) -> Collection[str]:
-        """Files of the latest version that between them hold all the selected rows."""
-        files = self.files()
-        if sum(files.values()) <= SMALL_TABLE_BYTES:
-            return files
+    def _unused_files(self) -> list[tuple[str, str]]:
+        """Files that are older than the oldest readable version and not part of it.
+
+        A file that has left the table never returns, so no later version can need them.
+        """
+        oldest = self.manifest(self._manifests.oldest_version())
+        return [
+            (folder.name, file.name)
+            for folder in self._storage.entries(self._data_folder)
+            if int(folder.name.partition("-")[0]) <= oldest.version
+            for file in self._storage.entries(f"{self._data_folder}/{folder.name}")
+            if f"{folder.name}/{file.name}" not in oldest.files
+        ]
+
+    def _read(self, manifest: Manifest, files: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        with grouped_listing(self.spark):
+            return reader.parquet(*(f"{self._data_folder}/{name}" for name in files))
+
+    def _files_holding(
+        self, base: Manifest, select: Callable[[DataFrame], DataFrame]
+    ) -> Collection[str]:
+        """Files of a version that between them hold all the selected rows."""
+        if _is_small(base):
+            return base.files
         name = F.substring_index("_metadata.file_path", "/", -2)
-        found = select(self._read(files).withColumn("_file", name)).select("_file").distinct()
-        return [row[0] for row in found.collect()]
+        found = select(self._read(base, base.files).withColumn("_file", name))
+        return {file for (file,) in found.select("_file").distinct().collect()}
 
     def _commit(
         self,
-        base: Commit | None,
+        base: Manifest | None,
         operation: str,
         load_id: str | None,
         retired: Collection[str] = (),
-        kept_rows: DataFrame | None = None,
-        new_rows: DataFrame | None = None,
+        kept: DataFrame | None = None,
+        new: DataFrame | None = None,
     ) -> None:
-        """Add the version after ``base``, in which ``kept_rows`` are all that is left of ``retired``."""
-        schema = self.schema if base else new_rows.schema.toNullable()
-        n_before = base.n_rows if base else 0
-        n_retired = self._count_rows(retired)
-        added_files, n_kept, n_added = self._write(kept_rows, new_rows)
-        commit = Commit(
-            version=base.version + 1 if base else 0,
-            committed_at=max(time.time(), base.committed_at if base else 0),
+        """Add the version after ``base``: ``kept`` takes the place of the ``retired`` files."""
+        base = base or _before_creation(new.schema)
+        untouched = {name: size for name, size in base.files.items() if name not in retired}
+        n_retired = self._count_rows(base, retired)
+        written, n_kept, n_new = self._write(base.version + 1, kept, new)
+        manifest = Manifest(
+            version=base.version + 1,
+            committed_at=max(time.time(), base.committed_at),
             operation=operation,
             load_id=load_id,
-            n_added=n_added,
+            n_added=n_new,
             n_removed=n_retired - n_kept,
-            n_rows=n_before - n_retired + n_kept + n_added,
-            n_files=(base.n_files if base else 0) - len(retired) + len(added_files),
-            schema=schema.jsonValue(),
-            added_files=added_files,
-            retired_files=sorted(retired),
+            n_rows=base.n_rows - n_retired + n_kept + n_new,
+            n_files=len(untouched) + len(written),
+            schema=base.schema,
+            files=untouched | written,
         )
-        self._storage.create_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
+        self._manifests.add(manifest, base)
 
-    def _count_rows(self, files: Collection[str]) -> int:
-        if not files:
-            return 0
-        is_whole_table = len(files) == len(self.files())
-        return self._commits()[-1].n_rows if is_whole_table else self._read(files).count()
+    def _count_rows(self, manifest: Manifest, files: Collection[str]) -> int:
+        if len(files) == manifest.n_files:
+            return manifest.n_rows
+        return self._read(manifest, files).count() if files else 0
 
     def _write(
-        self, kept_rows: DataFrame | None, new_rows: DataFrame | None
+        self, version: int, kept: DataFrame | None, new: DataFrame | None
     ) -> tuple[dict[str, int], int, int]:
-        """Write kept and new rows in one job. Return the files and the number of rows of each kind."""
+        """Write both kinds of rows in one job. Return the files and the number of each kind."""
         parts = [
             rows.withColumn("_new", F.lit(is_new))
-            for rows, is_new in ((kept_rows, False), (new_rows, True))
+            for rows, is_new in ((kept, False), (new, True))
             if rows is not None
         ]
         if not parts:
             return {}, 0, 0
         counts = Observation()
         rows = reduce(DataFrame.union, parts).observe(
-            counts, F.count_if(~F.col("_new")).alias("kept"), F.count_if("_new").alias("new")
+            counts, F.count("*").alias("all"), F.count_if("_new").alias("new")
         )
-        folder = self._storage.new_folder(self._data_folder)
+        folder = self._storage.new_folder(self._data_folder, str(version))
         self._own_folders[folder.name] = folder
         writer = rows.drop("_new").write.option("maxRecordsPerFile", self._max_rows_per_file)
         writer.parquet(folder.path, mode="append")
-        files = {f"{folder.name}/{e.name}": e.n_bytes for e in self._storage.entries(folder.path)}
-        return files, counts.get["kept"], counts.get["new"]
+
+        n_rows, n_new = counts.get["all"], counts.get["new"]
+        # Spark writes one file even for no rows, which the table has no use for.
+        entries = self._storage.entries(folder.path) if n_rows else []
+        files = {f"{folder.name}/{entry.name}": entry.n_bytes for entry in entries}
+        return files, n_rows - n_new, n_new
+
+
+def _before_creation(schema: StructType) -> Manifest:
+    """The empty state that version 0 is a change of."""
+    return Manifest(version=-1, schema=schema.toNullable().jsonValue())
+
+
+def _is_small(manifest: Manifest) -> bool:
+    return sum(manifest.files.values()) <= SMALL_TABLE_BYTES
+
+
+def _conformed(rows: DataFrame, manifest: Manifest) -> DataFrame:
+    """The rows with their columns in the table's order."""
+    schema = StructType.fromJson(manifest.schema)
+    expected = [(field.name, field.dataType.simpleString()) for field in schema]
+    if sorted(rows.dtypes) != sorted(expected):
+        raise SchemaMismatch(f"the table has the columns {expected}, not {rows.dtypes}")
+    return rows if rows.dtypes == expected else rows.select(*schema.names)

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 
+from tallymill.plans.scratch import scratch_scope
 from tallymill.sources.storage import Storage
 
 
@@ -15,8 +16,8 @@ class StreamOptions:
     """How a stream takes its files, when it ends and where it remembers its progress.
 
     ``follow`` keeps the stream running until it is stopped; otherwise it ends once the files that
-    were waiting at its start are done. ``checkpoint`` defaults to a hidden folder inside the output,
-    so that the progress and the output it describes stay together.
+    were waiting at its start are done. ``checkpoint`` defaults to a hidden folder inside the
+    output, so that the progress and the output it describes stay together.
     """
 
     files_per_batch: int | None = None
@@ -25,40 +26,38 @@ class StreamOptions:
     checkpoint: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A stream reader that takes ``files_per_batch`` files at a time."""
+        """A stream reader that takes ``files_per_batch`` files at a time, however old they are."""
+        # By default Spark skips a file that was last changed a week before the newest it has seen.
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch is None:
-            return spark.readStream
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-
-    def checkpoint_for(self, output: str) -> str:
-        return self.checkpoint or f"{output.rstrip('/')}/_checkpoint"
-
-
-def run_stream(writer: DataStreamWriter, output: str, options: StreamOptions) -> None:
-    """Resume from the checkpoint and block until the stream ends or fails."""
-    trigger = {"processingTime": options.poll_interval} if options.follow else {"availableNow": True}
-    writer = writer.option("checkpointLocation", options.checkpoint_for(output))
-    query = writer.trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+            return reader
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
 
 
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, str], None], output: str, options: StreamOptions
 ) -> None:
-    """Run ``apply(rows, batch_name)`` on every batch.
+    """Resume from the checkpoint and run ``apply(rows, load_id)`` on every batch, until the end.
 
-    After a failure Spark offers the last batch again under the same name, which is how a sink
-    recognises it. The name includes the stream's id, because batch numbers start from 0 again
-    with a new checkpoint.
+    After a failure Spark offers the last batch again. It gets the same load id, which is how a sink
+    recognises it. The id includes that of the stream, because batch numbers start from 0 again with
+    a new checkpoint. Of an aggregated stream, a batch holds the groups that changed.
     """
-    metadata = f"{options.checkpoint_for(output)}/metadata"
-    storage = Storage(stream.sparkSession, metadata)
-
-    def apply_named(rows: DataFrame, batch_number: int) -> None:
-        stream_id = json.loads(storage.read_text(metadata))["id"]
-        apply(rows, f"{stream_id}-{batch_number}")
-
-    run_stream(stream.writeStream.foreachBatch(apply_named), output, options)
+    checkpoint = options.checkpoint or f"{output.rstrip('/')}/_checkpoint"
+    storage = Storage(stream.sparkSession, checkpoint)
+
+    def apply_once(rows: DataFrame, batch_number: int) -> None:
+        stream_id = json.loads(storage.read_text(f"{checkpoint}/metadata"))["id"]
+        with scratch_scope():
+            apply(rows, f"{stream_id}-{batch_number}")
+
+    writer = stream.writeStream.foreachBatch(apply_once)
+    if options.follow:
+        writer = writer.trigger(processingTime=options.poll_interval)
+    else:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start(outputMode="update", checkpointLocation=checkpoint)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -4,15 +4,17 @@ None of them sets a watermark, because a watermark drops late rows. What they ha
 kept on disk, in a stored table or in RocksDB, and not in the executors' memory.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallymill.plans.lineage import materialize
 from tallymill.session import session_settings
-from tallymill.sources.routed import write_routed
+from tallymill.sources.routed import ROUTE, RoutedOutput
 from tallymill.sources.versioned import VersionedTable
-from tallymill.streaming.runner import StreamOptions, for_each_batch, run_stream
+from tallymill.streaming.runner import StreamOptions, for_each_batch
+
+VERSIONS_BETWEEN_MAINTENANCE = 100
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,20 +34,24 @@ def fold_into_table(
 ) -> VersionedTable:
     """Keep a versioned table equal to ``fold`` of everything streamed so far.
 
-    ``fold`` reduces the rows of each key to rows with the same columns, and gives the same result
-    whether or not some of them were folded before. Each batch is folded on its own and then merged
-    with the stored rows of its keys as one version. ``reach`` gets the folded batch and returns a
-    condition for the stored rows it can affect, which spares the merge the older part of the table.
+    ``fold`` reduces the rows of each non-null key to rows with the same columns, and gives the same
+    result whether or not some of them were folded before. Each batch is folded on its own and then
+    merged with the stored rows of its keys as one version; ``reach`` is that of
+    ``VersionedTable.merge``. Now and then the stream compacts the table and expires old versions.
     """
     table = VersionedTable(stream.sparkSession, location)
 
-    def merge(batch: DataFrame, batch_name: str) -> None:
+    def combine(stored: DataFrame, news: DataFrame) -> DataFrame:
+        return fold(stored.unionByName(news))
+
+    def merge(batch: DataFrame, load_id: str) -> None:
         if not table.exists():
-            table.create(fold(batch), batch_name)
-        elif not table.has_load(batch_name):
-            news = materialize(fold(batch))
-            within = reach(news) if reach else None
-            table.merge(news, keys, lambda old, new: fold(old.unionByName(new)), within, batch_name)
+            table.create(fold(batch), load_id)
+            return
+        table.merge(fold(batch), keys, combine, reach, load_id)
+        if table.version % VERSIONS_BETWEEN_MAINTENANCE == 0:
+            table.compact()
+            table.vacuum()
 
     for_each_batch(stream, merge, location, options)
     if not table.exists():
@@ -56,26 +62,35 @@ def fold_into_table(
 def append_routed(
     stream: DataFrame,
     route: Callable[[DataFrame], DataFrame],
-    destinations: Mapping[str, str],
+    output: RoutedOutput,
     options: StreamOptions,
-    partition_by: Sequence[str] = (),
 ) -> None:
-    """Append ``route(batch)`` as JSON to the destinations, of which the first is the main output."""
-    output = next(iter(destinations.values()))
+    """Append ``route(batch)`` to the output for every batch."""
 
-    def append(batch: DataFrame, batch_name: str) -> None:
-        staging = f"{output}/_staging/{batch_name}"
-        write_routed(route(batch), destinations, staging, "json", partition_by)
+    def append(batch: DataFrame, load_id: str) -> None:
+        output.append(route(batch), load_id)
 
-    for_each_batch(stream, append, output, options)
+    for_each_batch(stream, append, output.main_folder, options)
 
 
-def append_distinct(stream: DataFrame, identity: Column, output: str, options: StreamOptions) -> None:
-    """Append one row per value of ``identity`` to a JSON folder, however far apart its copies arrive.
+def append_distinct(stream: DataFrame, folder: str, options: StreamOptions) -> None:
+    """Append each distinct row to a Parquet folder once, however far apart its copies arrive.
 
-    The state holds each identity ever seen and nothing else, so keep the identity short.
+    On a stream, ``dropDuplicates`` sends every copy of a row to one task. An aggregation merges the
+    copies before the shuffle, and a row is new if all its copies so far came in the same batch.
     """
-    firsts = stream.withColumn("_identity", identity).dropDuplicates(["_identity"]).drop("_identity")
-    writer = firsts.writeStream.outputMode("append").format("json").option("path", output)
+    output = RoutedOutput({"new": folder}, "parquet")
+    sightings = (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    )
+
+    def append(batch: DataFrame, load_id: str) -> None:
+        news = batch.where("_is_new").select(*stream.columns, F.lit("new").alias(ROUTE))
+        if not output.append(news, load_id):
+            # Spark saves the state of a repeated batch only if the batch is computed again.
+            batch.write.save(format="noop", mode="append")
+
     with session_settings(stream.sparkSession, STATE_ON_DISK):
-        run_stream(writer, output, options)
+        for_each_batch(sightings, append, folder, options)

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.reports import deliver_reports, row_counts
+from tallymill.sources.reports import deliver_tables, row_counts
 from tallymill.sources.storage import require_new
 from tallymill.sources.tables import read_table
 from tallymill.windows import reports
@@ -28,4 +28,4 @@ def run_window_reports(spark: SparkSession, data_dir: str, output: str) -> DataF
             reports.high_earners, table("employees"), table("departments")
         ),
     }
-    return row_counts(deliver_reports(spark, builders, output), "report")
+    return row_counts(deliver_tables(spark, builders, output), "report")

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.lineage import scratch_folder
+from tallymill.plans.scratch import scratch_location
 from tallymill.sources.tables import read_table, read_tables
 from tallymill.windows import forecast, jobs, reports
 
 
 def window_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the six window reports in one run and give their sizes."""
-    return jobs.run_window_reports(spark, data_dir, f"{scratch_folder(spark)}/reports")
+    return jobs.run_window_reports(spark, data_dir, scratch_location(spark))
 
 
 def warmer_than_previous_reading(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import iso_date
 from tallymill.operators.joins import balanced_join
 from tallymill.operators.ranking import top_distinct, with_cumulative
-from tallymill.operators.series import Series
+from tallymill.operators.series import with_sliding
 
 PASS_MARK = 50
 EN_DASH = "–"
@@ -15,11 +15,14 @@ EN_DASH = "–"
 def warmer_readings(temperatures: DataFrame) -> DataFrame:
     """The readings that are warmer than the one before, with all stations as one series.
 
-    The series is in the order of the date's text, then the id. Its first reading is compared with 0.
+    The series is in the order of the date's text, then the id. Its start is compared with 0.
     """
+
+    def before(window: WindowSpec) -> dict[str, Column]:
+        return {"before": F.lag("temperature", 1, 0).over(window)}
+
     readings = temperatures.select("id", "record_date", "temperature")
-    series = Series(readings, keys=[], order=["record_date", "id"])
-    compared = series.with_sliding(1, lambda w: {"before": F.lag("temperature", 1, 0).over(w)})
+    compared = with_sliding(readings, [], ["record_date", "id"], 1, before)
     return compared.where(F.col("temperature") > F.col("before")).drop("before")
 
 
@@ -42,7 +45,7 @@ def category_totals(purchases: DataFrame) -> DataFrame:
 
 
 def cumulative_purchases(purchases: DataFrame) -> DataFrame:
-    """Each item with the purchases of all items in its category that were bought at most as often."""
+    """Each item with the purchases of all items in its category that sold at most as often."""
     items = with_cumulative(purchases, ["category"], "purchases")
     return items.select(*purchases.columns, F.col("cumulative").alias("total_purchases"))
 
@@ -71,12 +74,12 @@ def rolling_average_of_sales(sales: DataFrame, n_sales: int = 3) -> DataFrame:
         recent = window.rowsBetween(1 - n_sales, Window.currentRow)
         return {f"rolling_average_{n_sales}_days": F.avg("sales_amount").over(recent)}
 
-    series = Series(dated_sales(sales), ["region", "product"], ["sale_date", "sales_amount"])
-    return series.with_sliding(n_sales - 1, average)
+    order = ["sale_date", "sales_amount"]
+    return with_sliding(dated_sales(sales), ["region", "product"], order, n_sales - 1, average)
 
 
 def rolling_average_of_days(sales: DataFrame, n_days: int = 3) -> DataFrame:
-    """Per region, product and selling day, the mean amount over the last ``n_days`` calendar days."""
+    """Per region, product and day, the mean amount of the last ``n_days`` calendar days."""
     days = (
         dated_sales(sales)
         .where(F.col("sale_date").isNotNull())

@@ -26,8 +26,8 @@ ARROW_TYPES = {
 
 IDS = [0, 0, 0, 0, 1, 2, 3, 5, 14, -7, 2**40, None]
 AMOUNTS = [1, 1, 2, 3, 50, 50, 51, 99, 0, -4, None]
-TEXTS = ["plain", "", " padded ", 'a "b", c', "back\\slash\\", "x|y", "1\n2\r\n3\r", "\t", '""', None]
-TEXTS += ["#hash", "NULL", "é", "é", "～", "\U0001f600", "long " * 2000]
+TEXTS = ["plain", "", " padded ", 'a "b", c', "back\\slash\\", "x|y", "1\n2\r\n3\r", "\t"]
+TEXTS += ['""', None, "#hash", "NULL", "é", "é", "～", "\U0001f600", "long " * 2000]
 LABELS = ["tea", "tea", "tea", "Tea", "tea ", "", "～", "\U0001f600", None]
 DAYS = [date(2024, 3, 10)] * 4 + [date(2024, 2, 29), date(2024, 1, 1), date(2023, 12, 31), None]
 DAYS += [date(2023, 3, 10), date(2023, 7, 4), date(2021, 11, 7)]
@@ -41,7 +41,10 @@ def log_line(url: str, day: str = "2024-09-09", time: str = "08:00:00", address:
     return json.dumps({"message": _message(url, day, time, address)})
 
 
-def error_url(device: str = "BOX-1", action: str = "boot", code: str = "1/2", detail: str = "x") -> str:
+def error_url(
+    device: str = "BOX-1", action: str = "boot", code: str = "1/2", detail: str = "x"
+) -> str:
+    """The URL by which a device reports an error."""
     return f"http://omwssu.tv.example/errors/{device}/{action}/{code}/{detail}"
 
 
@@ -104,6 +107,8 @@ def _message(
 
 
 def _log_files(random: Random) -> dict[str, list[str]]:
+    days = ["2024-03-10"] * 8 + ["2024-03-08", "2024-03-09", "2024-02-30", "2024-3-9"]
+
     def url() -> str:
         report = error_url(
             random.choice(["HOT", "HOT", "HOT", "a", "A", "b", "c", "", "～", "\U0001f600"]),
@@ -124,7 +129,7 @@ def _log_files(random: Random) -> dict[str, list[str]]:
     def line() -> str:
         message = _message(
             url(),
-            random.choice(["2024-03-10"] * 8 + ["2024-03-08", "2024-03-09", "2024-02-30", "2024-3-9"]),
+            random.choice(days),
             random.choice(["02:00:00", "02:30:00", "03:00:01", "23:59:59", "24:00:00", "8:00:00"]),
             random.choice(["-"] * 20 + [f"10.0.0.{n}" for n in range(200)]),
             random.choice(["200", "503", "5000", "5x0", "-"]),

@@ -33,6 +33,7 @@ STATEMENTS = {
     sales.cumulative_pieces_by_month: sales_sql.CUMULATIVE_PIECES_BY_MONTH,
     sales.product_sales_trend: sales_sql.PRODUCT_SALES_TREND,
     sales.average_order_revenue: sales_sql.AVERAGE_ORDER_REVENUE,
+    sales.order_value_by_month: sales_sql.ORDER_VALUE_BY_MONTH,
     sales.daily_revenue_trend: sales_sql.DAILY_REVENUE_TREND,
     sales.monthly_top_products: sales_sql.MONTHLY_TOP_PRODUCTS,
     sales.product_revenue_share: sales_sql.PRODUCT_REVENUE_SHARE,
@@ -53,9 +54,12 @@ STATEMENTS = {
     windows.department_high_earners: windows_sql.DEPARTMENT_HIGH_EARNERS,
     skew.skew_join_count: skew_sql.SKEW_JOIN_COUNT,
     skew.join_key_skew_profile: skew_sql.JOIN_KEY_SKEW_PROFILE,
+    skew.join_match_audit: skew_sql.JOIN_MATCH_AUDIT,
     skew.salted_key_replication: skew_sql.SALTED_KEY_REPLICATION,
     logs.log_line_quality: logs_sql.LOG_LINE_QUALITY,
+    logs.malformed_error_reports: logs_sql.MALFORMED_ERROR_REPORTS,
     logs.edge_traffic_daily: logs_sql.EDGE_TRAFFIC_DAILY,
+    logs.edge_latency_daily: logs_sql.EDGE_LATENCY_DAILY,
     logs.error_codes_daily: logs_sql.ERROR_CODES_DAILY,
     logs.top_error_devices: logs_sql.TOP_ERROR_DEVICES,
     logs.error_spike_hours: logs_sql.ERROR_SPIKE_HOURS,
