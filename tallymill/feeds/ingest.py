@@ -21,6 +21,14 @@ RECORD_SCHEMA = ", ".join(f"{name} string" for name in RECORD_COLUMNS) + ", date
 QUARANTINE_SCHEMA = "source_file string, line_text string, reason string, date date"
 
 
+def audit_files(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+    """Check a file, or all files below a folder, against header and footer without loading them.
+
+    With ``strict``, a file that would be rejected fails the job.
+    """
+    return files.audit(with_line_order(read_lines(spark.read, source)), "line_order", strict)
+
+
 def ingest_files(
     spark: SparkSession,
     source: str,
