@@ -29,13 +29,6 @@ def utc_time(day: Column, clock: Column) -> Column:
     return F.when(is_exact, F.try_to_timestamp(text))
 
 
-def utc_text(time: Column, layout: str) -> Column:
-    """The whole seconds of an instant as UTC text in a ``date_format`` layout."""
-    # A time without a zone is written as it is, and not in the session's zone.
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("SECOND", F.unix_seconds(time), epoch), layout)
-
-
 def period_number(time: Column, seconds: int) -> Column:
     """How many whole periods of this length lie between the epoch and the instant."""
     return F.floor(F.unix_seconds(time) / seconds)

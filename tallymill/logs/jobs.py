@@ -7,7 +7,7 @@ would do both at once, but it keeps no raw line for the quarantine and accepts s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import iso_date, utc_text
+from tallymill.functions.dates import iso_date
 from tallymill.logs import parsing
 from tallymill.sources.line_files import read_lines
 from tallymill.sources.routed import ROUTE, RoutedOutput
@@ -15,12 +15,10 @@ from tallymill.sources.storage import require_given, sibling
 from tallymill.streaming.runner import StreamOptions
 from tallymill.streaming.sinks import append_routed
 
-# The layout of the output: its columns, and how a time is written.
+# The columns of the output. A time is written as in 2024-09-09T08:05:03.00Z.
 RECORD_SCHEMA = (
     "timestamp string, cpe_id string, fqdn string, action string, error_code float, message string"
 )
-TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SS'Z'"
-
 ORIGIN_SCHEMA = "source_file string, run_no int"
 QUARANTINE_SCHEMA = "source_file string, line_text string, reason string"
 
@@ -96,8 +94,10 @@ def _routed(lines: DataFrame, strict: bool, run_no: int | None) -> DataFrame:
     if strict:
         complaint = F.format_string("malformed error report in %s: %s", "file_name", "url")
         route = F.when(is_bad, F.raise_error(complaint)).otherwise(route)
+    # The time keeps its own text, since date_format would take it through the session's zone.
+    time_text = F.concat("day", F.lit("T"), "clock", F.lit(".00Z"))
     return parsing.marked_requests(lines).select(
-        utc_text(parsing.request_time(), TIME_FORMAT).alias("timestamp"),
+        F.when(parsing.request_time().isNotNull(), time_text).alias("timestamp"),
         "cpe_id",
         "fqdn",
         "action",

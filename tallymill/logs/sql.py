@@ -101,3 +101,19 @@ WITH RECURSIVE {PARSED_LINES}, seen AS MATERIALIZED (
 )
 SELECT cpe_id, min(other) AS group_id, count(*) AS group_size FROM reachable GROUP BY cpe_id
 """
+
+EXACT_ERROR_DEVICES = f"""
+WITH {PARSED_LINES}
+SELECT action, error_time::DATE AS log_date, count(*) AS n_errors,
+       count(DISTINCT cpe_id) AS n_devices
+FROM errors WHERE error_time IS NOT NULL AND cpe_id <> '' GROUP BY action, ROLLUP (log_date)
+"""
+
+LAST_DAY_OUTCOMES = f"""
+WITH {PARSED_LINES}, days AS (
+    SELECT cpe_id, error_time::DATE = max(error_time::DATE) OVER () AS is_last
+    FROM errors WHERE error_time IS NOT NULL AND cpe_id <> ''
+)
+SELECT cpe_id, count(*) FILTER (NOT is_last) AS prior_errors, bool_or(is_last) AS failed
+FROM days GROUP BY cpe_id HAVING prior_errors > 0
+"""

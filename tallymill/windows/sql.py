@@ -74,3 +74,18 @@ UNION ALL SELECT 'students_with_failing_mark', count(*) FROM ({STUDENTS_WITH_FAI
 UNION ALL SELECT 'regional_rolling_avg_3_rows', count(*) FROM ({REGIONAL_ROLLING_AVG_3_ROWS})
 UNION ALL SELECT 'department_high_earners', count(*) FROM ({DEPARTMENT_HIGH_EARNERS})
 """
+
+HELD_OUT_DAYS = f"""
+WITH {_DATED_SALES}, days AS (
+    SELECT region, product, sale_date, avg(sales_amount) AS actual,
+           sale_date > max(sale_date) OVER () - 14 AS is_held_out
+    FROM dated
+    WHERE sales_amount > 0 AND region IS NOT NULL AND product IS NOT NULL AND sale_date IS NOT NULL
+    GROUP BY 1, 2, 3
+), baselines AS (
+    SELECT region, product, list_avg(list(actual ORDER BY sale_date DESC)[1:3]) AS baseline
+    FROM days WHERE NOT is_held_out GROUP BY 1, 2 HAVING count(*) >= 3
+)
+SELECT region, product, sale_date, actual, baseline
+FROM days JOIN baselines USING (region, product) WHERE is_held_out
+"""

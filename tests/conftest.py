@@ -3,8 +3,9 @@
 import pytest
 
 from tallymill.session import build_session, session_settings
+from tallymill.sources import versioned
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import data_dir
+from tests.support import arrow_table, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +13,7 @@ def spark(tmp_path_factory):
     """A local session that runs a failed task again, as a cluster would."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
@@ -20,12 +22,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def frame(spark):
+    """Make a DataFrame from columns such as ``"id bigint, name string"`` and rows."""
+    return lambda columns, rows: spark.createDataFrame(arrow_table(columns, rows))
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
     """No table counts as small, so operators take the path they take on a cluster."""
+    monkeypatch.setattr(versioned, "SMALL_TABLE_BYTES", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run the test once as it is and once ``as_if_large``."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture
 def far_from_utc(spark):
     """A session zone with an odd offset and summer time, which no result may depend on."""

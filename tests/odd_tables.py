@@ -9,21 +9,13 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallymill.sources.tables import SCHEMAS
+from tests.support import arrow_table
 
 INT_MAX = 2**31 - 1
 
-ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "string": pa.string(),
-    "date": pa.date32(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
-
 IDS = [0, 0, 0, 0, 1, 2, 3, 5, 14, -7, 2**40, None]
 AMOUNTS = [1, 1, 2, 3, 50, 50, 51, 99, 0, -4, None]
 TEXTS = ["plain", "", " padded ", 'a "b", c', "back\\slash\\", "x|y", "1\n2\r\n3\r", "\t"]
@@ -49,10 +41,12 @@ def error_url(
 
 
 def write_empty_tables(folder: Path) -> str:
+    """A data folder whose tables have no rows."""
     return write_tables(folder, dict.fromkeys(SCHEMAS, ()))
 
 
 def write_odd_tables(folder: Path) -> str:
+    """A data folder with the same odd rows on every run."""
     random = Random(1)
 
     def draw(n_rows: int, *columns: Sequence) -> list[tuple]:
@@ -85,10 +79,7 @@ def write_odd_tables(folder: Path) -> str:
 def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
     """Write rows as the named tables of a data folder."""
     for name, rows in tables.items():
-        columns = (column.split() for column in SCHEMAS[name].split(", "))
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -98,10 +89,16 @@ def _file_lines(files: Mapping[str, Sequence[str]]) -> list[tuple]:
 
 
 def _message(
-    url: str, day: str, time: str, address: str, status: str = "200", size: str = "10"
+    url: str,
+    day: str,
+    time: str,
+    address: str,
+    status: str = "200",
+    size: str = "10",
+    seconds: str = "0.1",
 ) -> str:
     return (
-        f'edge1 {day} {time} 0.1 {address} 80 net site - - - GET {url} 1.1 "agent/1" - - - '
+        f'edge1 {day} {time} {seconds} {address} 80 net site - - - GET {url} 1.1 "agent/1" - - - '
         f"{status} RAM_HIT {size} 0 192.0.2.1 - -"
     )
 
@@ -134,6 +131,7 @@ def _log_files(random: Random) -> dict[str, list[str]]:
             random.choice(["-"] * 20 + [f"10.0.0.{n}" for n in range(200)]),
             random.choice(["200", "503", "5000", "5x0", "-"]),
             random.choice(["10", "-", "-5", "9" * 12, "9" * 13, "1.5"]),
+            random.choice(["0.001", "0.02", "0.02", "3", "9999.999", "10000", "0.0001", "-", "-1"]),
         )
         sound = json.dumps({"message": message}, ensure_ascii=random.random() < 0.5)
         unusual = [

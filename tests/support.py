@@ -1,9 +1,10 @@
-"""Helpers that compare Spark results with expected rows or with DuckDB."""
+"""Helpers that make small inputs, and compare Spark results with expected rows or with DuckDB."""
 
 import math
 import os
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,29 @@ from pyspark.sql import DataFrame
 
 from tallymill.sources.tables import SCHEMAS
 
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def arrow_table(columns: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows as a table with columns such as ``"id bigint, name string"``. Times count as UTC."""
+    pairs = (column.split() for column in columns.split(", "))
+    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in pairs])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Write a text file, and its folder if that is missing."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
 
 def data_dir(name: str) -> str:
     """One of the folders of sample tables."""
