@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.bronze.versions import read_versions, summarise_versions
+from tallymill.functions.dates import new_year
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.sources.csv_files import read_csv
 from tallymill.sources.tables import SCHEMAS
@@ -56,10 +57,10 @@ def load_orders_by_year(orders: DataFrame, location: str) -> VersionedTable:
     table = VersionedTable(orders.sparkSession, location)
     if not table.exists():
         table.create(orders.where(day.isNull()))
-    for (start,) in sorted(orders.select(F.trunc(day, "year")).dropna().distinct().collect()):
+    for (year,) in sorted(orders.select(F.year(day)).dropna().distinct().collect()):
         # A range of days reaches the Parquet reader, which a condition on year(day) would not.
-        load = orders.where(day.between(start, start.replace(month=12, day=31)))
-        table.append(load, f"{_LOAD_PREFIX}{start.year}")
+        load = orders.where((day >= new_year(year)) & (day < new_year(year + 1)))
+        table.append(load, f"{_LOAD_PREFIX}{year}")
     return table
 
 

@@ -1,11 +1,13 @@
 """Look across the versions of a table."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import balanced_join
+from tallymill.plans.lineage import materialize
 from tallymill.sources.versioned import VersionedTable
 
 
@@ -21,13 +23,29 @@ def summarise_versions(table: VersionedTable, *aggregates: Column) -> DataFrame:
 
 
 def diff(table: VersionedTable, before: int, after: int) -> DataFrame:
-    """The rows whose number of copies differs between two versions, with both numbers."""
-    sides = table.read(before).withColumn("_is_after", F.lit(False))
-    sides = sides.union(table.read(after).withColumn("_is_after", F.lit(True)))
-    copies = sides.groupBy(*table.schema.names).agg(
-        F.count_if(~F.col("_is_after")).alias("n_before"), F.count_if("_is_after").alias("n_after")
-    )
-    return copies.where(F.col("n_before") != F.col("n_after"))
+    """The rows whose number of copies differs between two versions, with both numbers.
+
+    Only the files in which the versions differ are compared. Those they share are just searched for
+    further copies of the rows found.
+    """
+    old, new = table.manifest(before).files.keys(), table.manifest(after).files.keys()
+    columns = table.schema.names
+
+    def copies(files: Collection[str], n_before: int, n_after: int) -> DataFrame:
+        counts = {"n_before": F.lit(n_before), "n_after": F.lit(n_after)}
+        return table.read_files(files).withColumns(counts)
+
+    def added_up(first: DataFrame, second: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_before", "n_after"))
+        return first.union(second).groupBy(*columns).agg(*sums)
+
+    compared = added_up(copies(old - new, 1, 0), copies(new - old, 0, 1))
+    changed = compared.where(F.col("n_before") != F.col("n_after"))
+    if old.isdisjoint(new):
+        return changed
+    changed = materialize(changed)
+    shared = balanced_join(copies(old & new, 1, 1), changed, columns, "left_semi", nulls_match=True)
+    return added_up(changed, shared)
 
 
 def _number(version: int) -> Column:

@@ -121,7 +121,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .when(value != "", rank_of("string"))
     )
     padded = F.array(*(F.get("fields", nth) for nth in range(len(RECORD_COLUMNS))))
-    widest = F.coalesce(F.lit(list(FIELD_TYPES))[F.max("rank")], F.lit("string"))
+    widest = F.coalesce(F.get(F.lit(list(FIELD_TYPES)), F.max("rank")), F.lit("string"))
     return (
         lines.where(~is_control(line))
         .withColumn("fields", fields(line))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymill.feeds import files
 from tallymill.functions.numbers import strict_integer, sum_or_zero
+from tallymill.operators.joins import narrowed_to
 from tallymill.operators.ranking import latest_per_key
-from tallymill.plans.lineage import computed_once
+from tallymill.plans.lineage import computed_once, materialize_if_large
 from tallymill.sources.reports import deliver_tables
 from tallymill.sources.storage import require_new
 from tallymill.sources.versioned import VersionedTable
@@ -57,8 +58,8 @@ def ordered_pieces(orders: DataFrame) -> DataFrame:
 
 def reconcile(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Say of each reported order line whether it is 'equal', 'different' or 'feed_only'."""
-    reported = reported_pieces(lines).withColumnRenamed("pieces", "feed_pieces")
-    ordered = ordered_pieces(orders).withColumnRenamed("pieces", "order_pieces")
+    reported = materialize_if_large(reported_pieces(lines)).toDF(*KEY, "feed_pieces")
+    ordered = ordered_pieces(narrowed_to(orders, reported.select(*KEY))).toDF(*KEY, "order_pieces")
     status = (
         F.when(F.col("order_pieces").isNull(), "feed_only")
         .when(F.col("order_pieces") == F.col("feed_pieces"), "equal")

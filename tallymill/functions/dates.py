@@ -44,6 +44,11 @@ def utc_hour(time: Column) -> Column:
     return F.timestamp_seconds(period_number(time, HOUR_SECONDS) * HOUR_SECONDS)
 
 
+def new_year(year: Column | int) -> Column:
+    """The first day of a year."""
+    return F.make_date(F.lit(year), F.lit(1), F.lit(1))
+
+
 def month_number(day: Column) -> Column:
     """Months since year 0, so that consecutive calendar months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

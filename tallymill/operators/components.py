@@ -21,7 +21,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merges = [nodes.toDF("node").withColumn("label", F.col("node"))]
     edges = _undirected(edges.toDF("a", "b"))
     while not edges.isEmpty():
-        merged = materialize(_lowest_neighbours(edges, pass_no=len(merges)))
+        merged = materialize_if_large(_lowest_neighbours(edges, pass_no=len(merges)))
         edges = _undirected(_relabel(_relabel(edges, "a", merged), "b", merged, skewed_like=edges))
         merges.append(merged)
 

@@ -1,4 +1,6 @@
-"""Find the keys that hold a large share of a table's rows."""
+"""Find the keys that hold a large share of a table's rows, without a shuffle of all keys."""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +9,14 @@ from pyspark.sql import functions as F
 COUNTERS_PER_VALUE = 20
 MAX_COUNTERS = 1_000_000
 MAX_FREQUENT_VALUES = MAX_COUNTERS // COUNTERS_PER_VALUE
+MIN_PERCENT = 200 / MAX_FREQUENT_VALUES
+
+# Within this fraction of the threshold, an estimate does not settle whether a key is hot.
+MARGIN = 0.25
 
 
 def frequent_values(value: Column, k: int) -> Column:
-    """Aggregate: the ``k`` most frequent non-null values, as an array of (item, count).
+    """Aggregate: the ``k`` most frequent values, as an array of (item, count).
 
     It takes one pass and a fixed amount of memory. Counts are off by less than a fifth of
     1 / ``k`` of all rows.
@@ -18,22 +24,27 @@ def frequent_values(value: Column, k: int) -> Column:
     return F.call_function("approx_top_k", value, F.lit(k), F.lit(k * COUNTERS_PER_VALUE))
 
 
-def hot_key_counts(rows: DataFrame, key: str, min_percent: float) -> DataFrame:
-    """The non-null keys that hold at least this percentage of all rows, with exact ``n_rows``.
+def hot_candidates(key: str, min_percent: float) -> Column:
+    """Aggregate: the non-null keys that may hold this percentage of all rows, as (item, count).
 
-    There are at most 100 / ``min_percent`` of them, however large the table is.
+    Counts are off by less than a tenth of the threshold, so every hot key is among the candidates
+    and none that holds less than half as much.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError(f"min_percent must be above 0 and at most 100, not {min_percent}")
-    all_rows = rows.select(F.count("*")).scalar()
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") * 100 >= all_rows * min_percent)
-    )
+    if not MIN_PERCENT <= min_percent <= 100:
+        raise ValueError(f"min_percent must be from {MIN_PERCENT} to 100, not {min_percent}")
+    least = F.count("*") * (min_percent / 100 * (1 - MARGIN))
+    frequent = frequent_values(F.col(key), math.ceil(200 / min_percent))
+    return F.filter(frequent, lambda found: found["item"].isNotNull() & (found["count"] >= least))
 
 
 def hot_keys(rows: DataFrame, key: str, min_percent: float) -> list:
-    """The keys of ``hot_key_counts`` as a sorted list."""
-    return sorted(row[key] for row in hot_key_counts(rows, key, min_percent).collect())
+    """Exactly the non-null keys that hold at least this percentage of all rows, sorted.
+
+    There are at most 100 / ``min_percent`` of them, however large the table is. A second pass is
+    needed only to count the candidates that lie close to the threshold.
+    """
+    n_rows, candidates = rows.agg(F.count("*"), hot_candidates(key, min_percent)).first()
+    counts, threshold = dict(candidates), n_rows * min_percent / 100
+    if close := [value for value, count in counts.items() if count < threshold * (1 + MARGIN)]:
+        counts.update(rows.where(F.col(key).isin(close)).groupBy(key).count().collect())
+    return sorted(value for value, count in counts.items() if count >= threshold)

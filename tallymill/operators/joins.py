@@ -45,15 +45,27 @@ def salted_join(
     return _join(groups, copies, [*on, SALT], how, nulls_match).drop(SALT)
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a shuffle, drop the rows that match no row of ``keys``, if those can be broadcast.
+
+    Otherwise all rows stay, so this only spares work and cannot take the place of a join.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def join_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Per matching key, ``left_rows``, ``right_rows`` and the ``n_pairs`` of the inner join.
+    """Per non-null key of either side, ``left_rows``, ``right_rows`` and the join's ``n_pairs``.
 
-    Each side is counted on its own, so the work follows the inputs and not the number of pairs.
+    The sides are counted and not joined, so the work follows the inputs rather than the pairs.
     """
-    left_counts = left.groupBy(*on).agg(F.count("*").alias("left_rows"))
-    right_counts = right.groupBy(*on).agg(F.count("*").alias("right_rows"))
-    sizes = left_counts.join(right_counts, list(on))
-    return sizes.withColumn("n_pairs", F.col("left_rows") * F.col("right_rows"))
+    is_left = F.col("_is_left")
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    return (
+        sides.dropna()
+        .groupBy(*on)
+        .agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
+        .withColumn("n_pairs", F.col("left_rows") * F.col("right_rows"))
+    )
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, on: Sequence[str], time: str) -> DataFrame:

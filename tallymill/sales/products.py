@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.dates import new_year
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.functions.sketches import distinct_sketch
 from tallymill.operators.joins import balanced_join
@@ -44,7 +45,7 @@ def lapsed_by_seller(orders: DataFrame) -> DataFrame:
     (latest_year,) = orders.agg(F.year(F.max("sale_date"))).first()
     previous_year = F.lit(latest_year).cast("int") - 1
     return (
-        orders.where(F.col("sale_date") >= F.make_date(previous_year, F.lit(1), F.lit(1)))
+        orders.where(F.col("sale_date") >= new_year(previous_year))
         .dropna(subset=["product_id", "seller_id"])
         .groupBy("product_id", "seller_id")
         .agg(

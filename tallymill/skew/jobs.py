@@ -19,7 +19,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PairCounts:
-    """The size of a join in total, and in ``per_key`` for each key that has a pair."""
+    """The size of a join in total, and in ``per_key`` for each key of either side."""
 
     plain_pairs: int
     salted_pairs: int

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.functions.salting import SALTED_KEYS, register_salted_keys
-from tallymill.operators.hot_keys import frequent_values, hot_keys
+from tallymill.operators.hot_keys import hot_candidates, hot_keys
 from tallymill.operators.salting import SALT, fixed_salt_count, replicate, spread
 
 HOT_PERCENT = 1
@@ -48,23 +48,15 @@ def key_profile(
 def approx_key_profile(
     rows: DataFrame, keys: Sequence[str], min_percent: float = HOT_PERCENT
 ) -> DataFrame:
-    """For each key column, its hot values with estimated rows, from one pass and no keyed shuffle.
-
-    Estimates are off by less than a tenth of ``min_percent``. The cut is made at three quarters of
-    it, so every hot value is reported and none that holds less than half as much.
-    """
-    k = int(200 / min_percent)
-    sketches = [
-        F.struct(F.lit(key).alias("key_column"), frequent_values(F.col(key), k).alias("values"))
+    """For each key column, its ``hot_candidates`` with their estimated rows, all from one pass."""
+    columns = [
+        F.struct(F.lit(key).alias("key_column"), hot_candidates(key, min_percent).alias("hot"))
         for key in keys
     ]
     return (
-        rows.agg(F.count("*").alias("total"), F.array(*sketches).alias("columns"))
-        .select("total", F.inline("columns"))
-        .select("total", "key_column", F.inline("values").alias("key_value", "approx_rows"))
-        .where(F.col("approx_rows") * 100 >= F.col("total") * min_percent * 0.75)
-        .dropna(subset=["key_value"])
-        .drop("total")
+        rows.agg(F.array(*columns).alias("columns"))
+        .select(F.inline("columns"))
+        .select("key_column", F.inline("hot").alias("key_value", "approx_rows"))
     )
 
 
@@ -123,7 +115,6 @@ def partition_profile(
     longer the join takes than a balanced one. Partitions that would read nothing have no row. The
     figures come from counts per key and Spark's partitioning hash, so the join itself is never run.
     """
-    left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
     plain = _partition_loads(left, right, [key], n_partitions)
     salted = _partition_loads(
         spread(left, salt_count), replicate(right, salt_count), [key, SALT], n_partitions
@@ -138,15 +129,10 @@ def partition_profile(
 def _partition_loads(
     left: DataFrame, right: DataFrame, on: Sequence[str], n_partitions: int
 ) -> DataFrame:
-    is_left = F.col("is_left")
-    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    return (
-        sides.groupBy(*on)
-        .agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
-        .groupBy(F.pmod(F.hash(*on), F.lit(n_partitions)).alias("partition_no"))
-        .agg(
-            F.sum("n_left").alias("left_rows"),
-            F.sum("n_right").alias("right_rows"),
-            F.sum(F.col("n_left") * F.col("n_right")).alias("joined_rows"),
-        )
+    partition_no = F.pmod(F.hash(*on), F.lit(n_partitions)).alias("partition_no")
+    partitions = join_sizes(left, right, on).groupBy(partition_no)
+    return partitions.agg(
+        F.sum("left_rows").alias("left_rows"),
+        F.sum("right_rows").alias("right_rows"),
+        F.sum("n_pairs").alias("joined_rows"),
     )

@@ -15,8 +15,8 @@ ORDER_KEYS = ("product_id", "seller_id")
 def skew_join_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of an order and a change per product, in the plain and the salted join."""
     orders, changes = read_tables(spark, data_dir, "sales_orders", "product_changes")
-    counts = jobs.count_join_pairs(orders, changes, "product_id")
-    return counts.per_key.select("product_id", "plain_pairs", "salted_pairs")
+    per_product = jobs.count_join_pairs(orders, changes, "product_id").per_key
+    return per_product.where("plain_pairs > 0").select("product_id", "plain_pairs", "salted_pairs")
 
 
 def join_key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,10 @@ class VersionedTable:
         manifest = self.manifest(version)
         return self._read(manifest, manifest.files)
 
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the files that the manifests list."""
+        return self._read(self.manifest(), files)
+
     def history(self) -> DataFrame:
         """One row per version ever committed, newest first."""
         return (

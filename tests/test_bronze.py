@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.bronze import changes, jobs, queries, sql
+from tallymill.bronze import changes, jobs, queries, sql, versions
 from tallymill.sources.tables import SCHEMAS, read_tables
+from tallymill.sources.versioned import VersionedTable
 from tests.support import arrow_table, assert_matches_sql, rows_of, write_lines
 
 
@@ -51,6 +52,15 @@ def test_a_later_run_goes_on_with_the_next_delivery(spark, odd_folder, tmp_path,
     assert_matches_sql(table.read(), statement, odd_folder)
 
 
+def test_a_diff_counts_the_copies_in_shared_files(spark, frame, tmp_path, as_if_large):
+    table = VersionedTable(spark, str(tmp_path), max_rows_per_file=1)
+    table.create(frame("id int, name string", [(1, None), (1, None), (2, "gone"), (3, "same")]))
+    added = frame("id int, name string", [(1, None), (3, "same")])
+    table.replace(frame("id int", [(2,), (3,)]), added)
+    assert rows_of(versions.diff(table, 0, 1)) == [(1, None, 2, 3), (2, "gone", 1, 0)]
+    assert rows_of(versions.diff(table, 1, 1)) == []
+
+
 def test_a_year_is_loaded_once_even_if_it_comes_after_later_ones(frame, tmp_path):
     first = [(None,), (date(2024, 1, 1),), (date(2024, 12, 31),)]
     for days in (first, [*first, (date(2020, 6, 1),)]):
