@@ -7,10 +7,12 @@ required arguments, those with one are the options, and its docstring is the hel
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
+
 from tallymill.commands import COMMANDS
 from tallymill.feeds.files import FeedRejected
 from tallymill.session import build_session
@@ -19,7 +21,14 @@ from tallymill.sources.versioned import SchemaMismatch
 from tallymill.streaming.runner import StreamOptions
 
 # Refusals whose message says it all, so that a stack trace would only hide it.
-REFUSALS = (FeedRejected, FileExistsError, FileNotFoundError, SchemaMismatch, VersionNotAvailable)
+REFUSALS = (
+    AnalysisException,
+    FeedRejected,
+    FileExistsError,
+    FileNotFoundError,
+    SchemaMismatch,
+    VersionNotAvailable,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -64,6 +73,13 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _non_empty(text: str) -> str:
+    """An empty argument is usually a shell variable that was never set."""
+    if not text:
+        raise ArgumentTypeError("must not be empty")
+    return text
+
+
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(function).parameters.values() if p.name != "spark"]
 
@@ -72,7 +88,7 @@ def _add_parameters(command: ArgumentParser, function: Callable) -> None:
     for parameter in _parameters(function):
         kind, default = parameter.annotation, parameter.default
         option = "--" + parameter.name.replace("_", "-")
-        convert = int if int in (kind, *get_args(kind)) else str
+        convert = int if int in (kind, *get_args(kind)) else _non_empty
         if kind is StreamOptions:
             _add_parameters(command, StreamOptions)
         elif kind is bool:

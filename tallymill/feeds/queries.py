@@ -7,9 +7,9 @@ from tallymill.plans.scratch import scratch_location
 from tallymill.sources.tables import read_table, read_tables
 
 
-def control_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_file_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether each file has a header and a footer, and as many data lines as its footer says."""
-    return files.audit(read_table(spark, data_dir, "feed_lines"))
+    return files.audit(read_table(spark, data_dir, "feed_lines"), strict=strict)
 
 
 def feed_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

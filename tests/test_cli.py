@@ -30,6 +30,14 @@ def test_a_job_does_not_start_without_its_locations(command, capsys):
     assert "required" in capsys.readouterr().err
 
 
+def test_an_empty_or_missing_input_ends_with_a_message(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("feeds", "ingest", "", tmp_path / "out")
+    assert "must not be empty" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        run("feeds", "ingest", tmp_path / "nothing", tmp_path / "out")
+
+
 @pytest.mark.parametrize("group", COMMANDS)
 def test_help_lists_the_commands_of_a_group(group, capsys):
     with pytest.raises(SystemExit):

@@ -67,8 +67,10 @@ def test_a_row_gets_the_same_salt_however_the_table_is_read(spark):
 
 
 def test_join_sizes_count_the_pairs_without_making_them(sides):
-    pairs = Counter(row.id for row in sides[0].join(sides[1], "id").collect())
-    assert {row.id: row.n_pairs for row in join_sizes(*sides, ["id"]).collect()} == pairs
+    tables = *sides, sides[0].join(sides[1], "id")
+    left, right, pairs = (Counter(row.id for row in table.collect()) for table in tables)
+    expected = [(key, left[key], right[key], pairs[key]) for key in left | right if key is not None]
+    assert_same_rows(join_sizes(*sides, ["id"]), expected)
 
 
 def test_a_key_exactly_on_the_threshold_is_hot(frame):
