@@ -5,7 +5,7 @@ Each function runs its stream and then returns what is stored. Late lines always
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import utc_hour
@@ -13,7 +13,7 @@ from tallymill.logs.parsing import of_known_devices, timed_errors
 from tallymill.operators.sessions import merge_sessions
 from tallymill.sources.line_files import read_lines
 from tallymill.streaming.runner import StreamOptions
-from tallymill.streaming.sinks import append_distinct, fold_into_table
+from tallymill.streaming.sinks import append_distinct, fold_into_table, since_earliest
 
 BURST_GAP_SECONDS = 30 * 60
 
@@ -30,10 +30,8 @@ def hourly_counts(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sum("n_errors").alias("n_errors"))
 
-    def hours_reached(news: DataFrame) -> Column:
-        return F.col("hour_start") >= news.select(F.min("hour_start")).scalar()
-
-    return fold_into_table(ones, table, keys, add_up, options, hours_reached).read()
+    reach = since_earliest("hour_start", "hour_start")
+    return fold_into_table(ones, table, keys, add_up, options, reach).read()
 
 
 def device_bursts(
@@ -54,11 +52,8 @@ def device_bursts(
     def merge(rows: DataFrame) -> DataFrame:
         return merge_sessions(rows, "cpe_id", "burst_start", "burst_end", "n_errors", gap_seconds)
 
-    def bursts_reached(news: DataFrame) -> Column:
-        earliest = F.min("burst_start") - timedelta(seconds=gap_seconds)
-        return F.col("burst_end") >= news.select(earliest).scalar()
-
-    return fold_into_table(spans, table, ["cpe_id"], merge, options, bursts_reached).read()
+    reach = since_earliest("burst_start", "burst_end", timedelta(seconds=gap_seconds))
+    return fold_into_table(spans, table, ["cpe_id"], merge, options, reach).read()
 
 
 def last_errors(

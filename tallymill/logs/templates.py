@@ -1,7 +1,8 @@
 """Learn message templates from the free text at the end of error URLs.
 
-The method is frequent-word clustering (Vaarandi, IPOM 2003): a word that often stands at the same
-position belongs to a template, and any other word is a value that was filled in.
+The method is frequent-word clustering (Vaarandi, IPOM 2003). A word that often stands at the same
+position is kept, and any other word is taken for a value that was filled in. The patterns that are
+left are templates if they are frequent themselves.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,39 +21,16 @@ WORD = r"[^\s/?&=]+"
 def detail_templates(lines: DataFrame, min_share: float = 0.001, min_errors: int = 3) -> DataFrame:
     """Group all errors by template, with their number, estimated devices and an example.
 
-    A word is part of a template if it has no digit and stands at its position in at least
-    ``min_share`` of the errors, and in no fewer than ``min_errors``. Each run of other words
-    becomes one wildcard. Errors without a detail have the empty template.
+    A word or pattern is frequent if it occurs in at least ``min_share`` of the errors, and in no
+    fewer than ``min_errors``. An error with a rarer pattern falls under the longest template that
+    it only adds words to, or else under null. Errors without a detail have the empty pattern.
     """
     wordings = materialize(_wordings(errors(lines)))
-    placed_words = F.posexplode("words").alias("position", "word")
-    words = wordings.select("wording_id", "n_errors", placed_words).where(F.col("word") != WILDCARD)
-
-    all_errors = wordings.select(F.sum("n_errors")).scalar()
-    frequent = (
-        words.groupBy("position", "word")
-        .agg(F.sum("n_errors").alias("support"))
-        .where(F.col("support") >= F.greatest(all_errors * min_share, F.lit(min_errors)))
-    )
-    fixed = (
-        balanced_join(words, materialize_if_large(frequent), ["position", "word"], "left_semi")
-        .groupBy("wording_id")
-        .agg(F.collect_list("position").alias("fixed_positions"))
-    )
-
-    def mask(word: Column, position: Column) -> Column:
-        return F.when(F.array_contains("fixed_positions", position), word).otherwise(WILDCARD)
-
-    masked = F.array_join(F.transform("words", mask), " ")
-    template = F.regexp_replace(masked, r"<\*>(?: <\*>)++", WILDCARD)
-    return (
-        wordings.join(fixed, "wording_id", "left")
-        .groupBy(template.alias("template"))
-        .agg(
-            F.sum("n_errors").alias("n_errors"),
-            F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("approx_devices"),
-            F.min("example").alias("example"),
-        )
+    (n_errors,) = wordings.agg(F.sum("n_errors")).first()
+    is_frequent = F.col("n_errors") >= max(min_errors, min_share * (n_errors or 0))
+    patterns = materialize(_added_up(_with_pattern(wordings, is_frequent), "pattern"))
+    return _added_up(_with_template(patterns, is_frequent), "template").select(
+        "template", "n_errors", F.hll_sketch_estimate("devices").alias("approx_devices"), "example"
     )
 
 
@@ -73,3 +51,46 @@ def _wordings(error_rows: DataFrame) -> DataFrame:
         )
         .withColumn("wording_id", F.unhex(F.md5(F.array_join("words", " "))))
     )
+
+
+def _with_pattern(wordings: DataFrame, is_frequent: Column) -> DataFrame:
+    """Add ``pattern``: the frequent words, with one wildcard for each run of other words."""
+    placed_words = F.posexplode("words").alias("position", "word")
+    words = wordings.select("wording_id", "n_errors", placed_words).where(F.col("word") != WILDCARD)
+    uses = words.groupBy("position", "word").agg(F.sum("n_errors").alias("n_errors"))
+    frequent = materialize_if_large(uses.where(is_frequent))
+    kept = (
+        balanced_join(words, frequent, ["position", "word"], "left_semi")
+        .groupBy("wording_id")
+        .agg(F.collect_list("position").alias("kept_positions"))
+    )
+
+    def mask(word: Column, position: Column) -> Column:
+        return F.when(F.array_contains("kept_positions", position), word).otherwise(WILDCARD)
+
+    masked = F.array_join(F.transform("words", mask), " ")
+    pattern = F.regexp_replace(masked, r"<\*>(?: <\*>)++", WILDCARD)
+    return wordings.join(kept, "wording_id", "left").withColumn("pattern", pattern)
+
+
+def _with_template(patterns: DataFrame, is_frequent: Column) -> DataFrame:
+    """Add ``template``: the longest frequent pattern that the pattern equals or adds words to."""
+    templates = patterns.where(is_frequent).select(F.col("pattern").alias("template"))
+    words = F.split("pattern", " ")
+    stems = patterns.withColumn("n_words", F.explode(F.sequence(F.lit(1), F.size(words)))).select(
+        "pattern", F.array_join(F.slice(words, 1, F.col("n_words")), " ").alias("template")
+    )
+    longest = (
+        balanced_join(stems, materialize_if_large(templates), ["template"], "left_semi")
+        .groupBy("pattern")
+        .agg(F.max("template").alias("template"))
+    )
+    return patterns.join(longest, "pattern", "left")
+
+
+def _added_up(groups: DataFrame, key: str) -> DataFrame:
+    return groups.groupBy(key).agg(
+        F.sum("n_errors").alias("n_errors"),
+        F.hll_union_agg("devices").alias("devices"),
+        F.min("example").alias("example"),
+    )

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sum_or_zero
@@ -16,7 +16,7 @@ from tallymill.sources.routed import ROUTE, RoutedOutput
 from tallymill.sources.storage import require_new
 from tallymill.sources.tables import SCHEMAS, write_table
 from tallymill.streaming.runner import StreamOptions
-from tallymill.streaming.sinks import fold_into_table
+from tallymill.streaming.sinks import fold_into_table, since_earliest
 
 STANDINGS_REPORT = "second_best_and_worst_sellers"
 SIZES_REPORT = "input_sizes"
@@ -128,9 +128,7 @@ def stream_daily_progress(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(sum_or_zero("total_pieces").alias("total_pieces"))
 
-    def days_reached(news: DataFrame) -> Column:
-        return F.col("sale_date") >= news.select(F.min("sale_date")).scalar()
-
-    totals = fold_into_table(pieces, table, keys, add_up, options, days_reached).read()
+    reach = since_earliest("sale_date", "sale_date")
+    totals = fold_into_table(pieces, table, keys, add_up, options, reach).read()
     with_target = totals.join(daily_targets(sellers), "seller_id")
     return with_target.withColumn("progress", F.try_divide("total_pieces", "daily_target"))

@@ -157,7 +157,7 @@ class VersionedTable:
         reach: Callable[[DataFrame], Column] | None = None,
         load_id: str | None = None,
     ) -> None:
-        """Replace stored rows by ``combine(stored, source)``.
+        """In a table with few rows per key, replace stored rows by ``combine(stored, source)``.
 
         ``stored`` holds every row that shares its non-null key with a source row, along with other
         rows of the same files, which ``combine`` must return unchanged. The history counts all of
@@ -178,7 +178,7 @@ class VersionedTable:
         keys = source.select(*on)
         in_reach = reach(source) if reach else F.lit(True)
         touched = self._files_holding(
-            base, lambda old: balanced_join(old.where(in_reach), keys, on, "left_semi")
+            base, lambda old: old.where(in_reach).join(keys, keys.columns, "left_semi")
         )
         stored = self._read(base, touched)
         kept = stored.where(~in_reach.eqNullSafe(True))

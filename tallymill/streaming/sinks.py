@@ -5,6 +5,7 @@ kept on disk, in a stored table or in RocksDB, and not in the executors' memory.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,19 @@ def fold_into_table(
     return table
 
 
+def since_earliest(
+    new_time: str, stored_time: str, slack: timedelta = timedelta(0)
+) -> Callable[[DataFrame], Column]:
+    """A ``reach``: stored rows no more than ``slack`` older than a batch's earliest day or time."""
+
+    def reach(news: DataFrame) -> Column:
+        (micros,) = news.select(F.unix_micros(F.min(new_time).cast("timestamp"))).first()
+        earliest = F.timestamp_micros(F.lit(micros) - slack // timedelta(microseconds=1))
+        return F.col(stored_time) >= earliest.cast(news.schema[new_time].dataType)
+
+    return reach
+
+
 def append_routed(
     stream: DataFrame,
     route: Callable[[DataFrame], DataFrame],

@@ -158,8 +158,8 @@ def test_a_long_stream_maintains_its_table_and_frees_scratch_space(
     monkeypatch.setattr(sinks, "VERSIONS_BETWEEN_MAINTENANCE", 2)
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(os.listdir(shared))
-    for _ in range(3):
-        deliver(MIXED)
+    for texts in (MIXED, [MALFORMED], MIXED + MIXED):
+        deliver(texts)
     counts = monitors.hourly_counts(spark, *folders, StreamOptions(files_per_batch=1))
     assert counts.first().n_errors == 6
     assert VersionedTable(spark, folders[1]).manifest().operation == "compact"
@@ -208,9 +208,10 @@ def test_templates_are_recovered_from_the_details_they_were_filled_into(lines):
 
     details = [f"no signal on channel {random.randrange(99)}" for _ in range(50)]
     details += [f"cannot open {name()} {name()} for writing" for _ in range(30)] + [""] * 5
+    details += ["no signal on channel 7 since noon", "no signal on channel 8 writing", "cannot"]
     logged = lines(log_line(error_url(detail=quote(detail))) for detail in details)
-    expected = [("no signal on channel <*>", 50), ("cannot open <*> for writing", 30), ("", 5)]
-    assert_same_rows(templates.detail_templates(logged).select("template", "n_errors"), expected)
+    expected = {"no signal on channel <*>": 52, "cannot open <*> for writing": 30, "": 5, None: 1}
+    assert dict(rows_of(templates.detail_templates(logged)[["template", "n_errors"]])) == expected
 
 
 def test_every_error_falls_under_one_template(spark, tables):
