@@ -39,9 +39,16 @@ def salted_join(
     salt_count: Column,
     how: str = "inner",
     nulls_match: bool = False,
+    n_partitions: int | None = None,
 ) -> DataFrame:
-    """The rows of the plain join, with each key's left rows split into ``salt_count`` groups."""
+    """The rows of the plain join, with each key's left rows split into ``salt_count`` groups.
+
+    Spark merges partitions that have little input, however many pairs they make. For a join that
+    multiplies its rows many times over, give ``n_partitions`` to keep the groups apart.
+    """
     groups, copies = spread(left, salt_count), replicate(right, salt_count)
+    if n_partitions:
+        groups = groups.repartition(n_partitions, *on, SALT)
     return _join(groups, copies, [*on, SALT], how, nulls_match).drop(SALT)
 
 

@@ -1,7 +1,7 @@
 """Rankings in which tied rows share a place.
 
-Places are worked out on the distinct values of each group and joined back, so a large group, or a
-large tie, never passes through one task. Every operator here reads its input more than once;
+The places of a large group are worked out on its distinct values and joined back, so neither the
+group nor a large tie passes through one task. The rankings read their input more than once;
 materialize an input that is costly to compute.
 """
 
@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join
+from tallymill.operators.salting import measured_salt_count
 from tallymill.operators.series import with_running_totals
-from tallymill.plans.lineage import materialize_if_large
+from tallymill.plans.lineage import materialize, materialize_if_large
+from tallymill.plans.sizes import fits_broadcast
 
 
 def top_distinct(rows: DataFrame, keys: Sequence[str], value: str, k: int) -> DataFrame:
@@ -31,6 +33,26 @@ def top_distinct(rows: DataFrame, keys: Sequence[str], value: str, k: int) -> Da
     return balanced_join(rows, materialize_if_large(places), [*keys, value], nulls_match=True)
 
 
+def with_places(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Number each group's distinct values ``from_bottom`` and ``from_top``. Null is the lowest.
+
+    Only hot groups take the way through their distinct values, which one task must be able to sort.
+    """
+    group = Window.partitionBy(*keys)
+
+    def numbered(members: DataFrame) -> DataFrame:
+        ranked = members.withColumn("from_bottom", F.dense_rank().over(group.orderBy(value)))
+        n_values = F.max("from_bottom").over(group)
+        return ranked.withColumn("from_top", n_values + 1 - F.col("from_bottom"))
+
+    if fits_broadcast(rows):
+        return numbered(rows)
+    is_hot = measured_salt_count(rows, keys) > 1
+    hot_places = materialize(numbered(rows.where(is_hot).select(*keys, value).distinct()))
+    hot = balanced_join(rows.where(is_hot), hot_places, [*keys, value], nulls_match=True)
+    return numbered(rows.where(~is_hot)).unionByName(hot)
+
+
 def with_cumulative(
     rows: DataFrame, keys: Sequence[str], value: str, descending: bool = False
 ) -> DataFrame:
@@ -39,11 +61,15 @@ def with_cumulative(
     Tied rows share a sum that includes them all, and the next value takes the next place. Null
     comes first in either direction.
     """
-    levels = rows.groupBy(*keys, value).agg(F.sum(value).alias("cumulative"))
+    levels = materialize_if_large(rows.groupBy(*keys, value).agg(F.sum(value).alias("cumulative")))
     levels = levels.withColumn("_order", -F.col(value) if descending else F.col(value))
     amounts = {"place": F.lit(1), "cumulative": F.col("cumulative")}
-    totals = with_running_totals(levels, keys, ["_order"], amounts).drop("_order")
-    return balanced_join(rows, totals, [*keys, value], nulls_match=True)
+    if keys and fits_broadcast(levels):
+        so_far = Window.partitionBy(*keys).orderBy("_order")
+        totals = levels.withColumns({name: F.sum(of).over(so_far) for name, of in amounts.items()})
+    else:
+        totals = with_running_totals(levels, keys, ["_order"], amounts)
+    return balanced_join(rows, totals.drop("_order"), [*keys, value], nulls_match=True)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,12 +1,13 @@
 """How sellers compare with each other and with their targets."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import snap_to_zero, sum_or_zero
 from tallymill.operators.joins import balanced_join
 from tallymill.operators.kmeans import kmeans
 from tallymill.operators.quarters import QUARTERS, quarter_names, quarter_sums
+from tallymill.operators.ranking import with_places
 from tallymill.plans.lineage import materialize_if_large
 
 # The labels of a seller's standing for a product.
@@ -22,30 +23,25 @@ def standings(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     the middle one of an odd number. The worst total is labelled only if it has no other label,
     except among orders without a product. A seller can have two labels or none.
 
-    The labels are worked out on a product's distinct totals. Those are few even for a product that
-    every seller sells, since n different totals take about n² / 2 pieces.
+    A hot product is ranked on its distinct totals. Those are few even if every seller sells it,
+    since n different totals take about n² / 2 pieces.
     """
     listings = sellers.groupBy("seller_id").agg(F.count("*").alias("n_listings"))
     pieces = orders.groupBy("product_id", "seller_id").agg(F.sum("num_pieces_sold").alias("pieces"))
     listed = balanced_join(pieces, listings, ["seller_id"], skewed_like=orders)
     total = (F.col("pieces") * F.col("n_listings")).alias("total")
     totals = materialize_if_large(listed.select("product_id", "seller_id", total))
-    labels = materialize_if_large(_labelled(totals.select("product_id", "total").distinct()))
-    return balanced_join(totals, labels, ["product_id", "total"], nulls_match=True).drop("total")
+    placed = with_places(totals, ["product_id"], "total")
+    labelled = placed.select("product_id", "seller_id", F.explode(_labels()).alias("type"))
+    return labelled.dropna(subset=["type"])
 
 
-def _labelled(distinct_totals: DataFrame) -> DataFrame:
-    product = Window.partitionBy("product_id")
+def _labels() -> Column:
+    """An array with each label that a total's places earn it, and null for the others."""
     from_bottom, from_top = F.col("from_bottom"), F.col("from_top")
     is_level, is_second = from_top == from_bottom, from_top == 2
     is_least = (from_bottom == 1) & (F.col("product_id").isNull() | ~(is_level | is_second))
-    labels = F.array(F.when(is_level, LEVEL), F.when(is_second, SECOND), F.when(is_least, LEAST))
-    return (
-        distinct_totals.withColumn("from_bottom", F.row_number().over(product.orderBy("total")))
-        .withColumn("from_top", F.count("*").over(product) + 1 - from_bottom)
-        .select("product_id", "total", F.explode(labels).alias("type"))
-        .dropna(subset=["type"])
-    )
+    return F.array(F.when(is_level, LEVEL), F.when(is_second, SECOND), F.when(is_least, LEAST))
 
 
 def target_contribution(orders: DataFrame, sellers: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tallymill.operators.joins import JOIN_TYPES, as_of_join, balanced_join, joi
 from tallymill.operators.salting import SALT, fixed_salt_count, spread
 from tallymill.plans.lineage import materialize
 from tallymill.session import session_settings
+from tallymill.sources.generated import repeated_keys
 from tests.support import assert_same_rows, rows_of
 
 
@@ -59,6 +60,14 @@ def test_copies_of_one_row_are_spread_over_partitions(spark, as_if_large):
         assert largest_share(balanced_join(left, right, ["id"])) < 0.2
 
 
+def test_the_groups_of_a_join_that_multiplies_rows_can_be_kept_apart(spark, as_if_large):
+    left, right = (materialize(repeated_keys(spark, {1: n_rows})) for n_rows in (2000, 500))
+    joined = salted_join(left, right, ["id"], F.lit(64), n_partitions=8)
+    sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(size for _, size in sizes) == 1_000_000
+    assert max(size for _, size in sizes) < 250_000
+
+
 def test_a_row_gets_the_same_salt_however_the_table_is_read(spark):
     salted = spread(materialize(spark.range(5000)), F.lit(10)).select("id", SALT)
     first = rows_of(salted)

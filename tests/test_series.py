@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallymill.operators import series
-from tallymill.operators.ranking import latest_per_key, top_distinct, with_cumulative
+from tallymill.operators.ranking import latest_per_key, top_distinct, with_cumulative, with_places
 from tallymill.operators.series import with_running_totals, with_sliding
 from tests.support import assert_same_rows
 
@@ -74,8 +74,16 @@ def test_top_distinct_keeps_all_ties(draw, either_size):
     assert_same_rows(top_distinct(rows, ["key"], "value", 3), expected)
 
 
+def test_places_are_the_same_in_hot_groups_and_in_others(draw, frame, either_size):
+    small_groups = [(f"small {n % 100}", n % 7 or None) for n in range(300)]
+    rows = draw(1000).union(frame("key string, value int", small_groups))
+    group = Window.partitionBy("key")
+    places = (F.dense_rank().over(group.orderBy(order("value"))) for order in (F.asc, F.desc))
+    assert_same_rows(with_places(rows, ["key"], "value"), rows.select("*", *places))
+
+
 @pytest.mark.parametrize("descending", [False, True])
-def test_tied_rows_share_their_cumulative_sum(draw, descending):
+def test_tied_rows_share_their_cumulative_sum(draw, either_size, descending):
     rows = draw(500)
     order = F.desc_nulls_first("value") if descending else F.asc("value")
     window = Window.partitionBy("key").orderBy(order)
