@@ -15,18 +15,29 @@ from tallymill.bronze import changes, versions
 from tallymill.bronze import jobs as bronze_jobs
 from tallymill.bronze import queries as bronze_queries
 from tallymill.feeds import export, ingest
+from tallymill.feeds import orders as feed_orders
 from tallymill.feeds import queries as feed_queries
 from tallymill.logs import jobs as log_jobs
 from tallymill.logs import monitors
 from tallymill.logs import queries as log_queries
+from tallymill.logs.reports import approx_devices
 from tallymill.sales import jobs as sales_jobs
 from tallymill.sales import queries as sales_queries
 from tallymill.skew import queries as skew_queries
-from tallymill.skew.jobs import count_join_pairs
+from tallymill.skew.jobs import count_join_pairs, run_load_test
 from tallymill.skew.profiles import N_SALTS
 from tallymill.sources.csv_files import read_csv
-from tallymill.sources.tables import SCHEMAS, read_table, read_tables
-from tallymill.sources.versioned import RETENTION, TARGET_FILE_BYTES, VersionedTable
+from tallymill.sources.line_files import numbered_lines, read_lines
+from tallymill.sources.reports import row_counts
+from tallymill.sources.tables import (
+    FILE_LINES,
+    SCHEMAS,
+    read_table,
+    read_tables,
+    table_location,
+    write_table,
+)
+from tallymill.sources.versioned import RETENTION, TARGET_FILE_BYTES, SchemaMismatch, VersionedTable
 from tallymill.streaming.runner import StreamOptions
 from tallymill.windows import queries as window_queries
 from tallymill.windows.jobs import run_window_reports
@@ -34,6 +45,17 @@ from tallymill.windows.jobs import run_window_reports
 logger = logging.getLogger(__name__)
 
 
+def import_table(spark: SparkSession, name: str, source: str, data_dir: str) -> DataFrame:
+    """Add a table to a data folder: a table of lines from text files, any other from CSV files."""
+    if name not in SCHEMAS:
+        raise SchemaMismatch(f"{name} is not one of the tables {', '.join(SCHEMAS)}")
+    if SCHEMAS[name] == FILE_LINES:
+        rows = numbered_lines(spark, source)
+    else:
+        rows = read_csv(spark, source, SCHEMAS[name])
+    return row_counts({name: write_table(rows, table_location(data_dir, name))}, "table")
+
+
 def clean_orders(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Split a data folder's orders into ``output/clean`` and ``output/quarantine``."""
     tables = read_tables(spark, data_dir, "sales_orders", "products", "sellers")
@@ -73,6 +95,26 @@ def count_pairs(
     return count_join_pairs(*sides, key, hot or None, n_salts).per_key
 
 
+def sketch_devices(
+    spark: SparkSession, inputs: str, sketches: str, load_id: str | None = None
+) -> DataFrame:
+    """Add log files to the stored daily sketches, and estimate the affected devices from those."""
+    lines = read_lines(spark.read, inputs)
+    return approx_devices(log_jobs.store_device_sketches(lines, sketches, load_id))
+
+
+def load_typed_feed(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Split a data folder's feed lines into ``output/records`` and ``output/quarantine``."""
+    written = feed_orders.load_typed(read_table(spark, data_dir, "feed_lines"), output)
+    return written["quarantine"].groupBy("reason").count()
+
+
+def merge_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Upsert the reported order lines into a table of pieces, made from the orders if it is new."""
+    lines, orders = read_tables(spark, data_dir, "feed_lines", "sales_orders")
+    return feed_orders.merge_reports(lines, orders, table).history()
+
+
 def export_feed(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Write a data folder's orders as daily feed files with header and footer."""
     export.export_orders(read_table(spark, data_dir, "sales_orders"), output)
@@ -165,6 +207,7 @@ def _queries() -> dict[str, Callable]:
 
 
 COMMANDS: dict[str, dict[str, Callable]] = {
+    "data": {"import": import_table},
     "sales": {
         "report": sales_jobs.run_sales_report,
         "load": sales_jobs.load_orders,
@@ -173,7 +216,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "progress": track_seller_progress,
     },
     "windows": {"report": run_window_reports},
-    "skew": {"count": count_pairs},
+    "skew": {"count": count_pairs, "load-test": run_load_test},
     "logs": {
         "stream": log_jobs.stream_errors,
         "backfill": log_jobs.backfill_errors,
@@ -181,11 +224,14 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "bursts": monitors.device_bursts,
         "last-errors": monitors.last_errors,
         "distinct-errors": monitors.distinct_errors,
+        "sketch-devices": sketch_devices,
     },
     "feeds": {
         "audit": ingest.audit_files,
         "ingest": ingest.ingest_files,
         "stream": ingest.stream_files,
+        "load-typed": load_typed_feed,
+        "merge": merge_feed,
         "export": export_feed,
     },
     "bronze": {

@@ -68,17 +68,15 @@ def reconcile(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return reported.join(ordered, KEY, "left").withColumn("status", status)
 
 
-def create_pieces_table(orders: DataFrame, location: str) -> VersionedTable:
-    """Store ``ordered_pieces`` as the table that feeds are merged into."""
-    rows = ordered_pieces(orders).withColumn("origin", F.lit("kept"))
-    return VersionedTable(orders.sparkSession, location).create(rows)
+def merge_reports(lines: DataFrame, orders: DataFrame, location: str) -> VersionedTable:
+    """Upsert the reported pieces as one version of a table that starts as ``ordered_pieces``.
 
-
-def merge_reports(lines: DataFrame, table: VersionedTable) -> None:
-    """Upsert the reported pieces as one version, marking rows as 'updated' or 'inserted'.
-
-    A row that a feed inserted stays 'inserted', so merging the same files again changes no row.
+    A row's ``origin`` is 'kept', 'updated' or 'inserted'. A row that a feed inserted stays
+    'inserted', so merging the same files again changes no row.
     """
+    table = VersionedTable(lines.sparkSession, location)
+    if not table.exists():
+        table.create(ordered_pieces(orders).withColumn("origin", F.lit("kept")))
 
     def upsert(stored: DataFrame, reported: DataFrame) -> DataFrame:
         was_ordered = F.col("origin").isin("kept", "updated")
@@ -92,3 +90,4 @@ def merge_reports(lines: DataFrame, table: VersionedTable) -> None:
         return joined.select(*KEY, pieces.alias("pieces"), origin.alias("origin"))
 
     table.merge(reported_pieces(lines), KEY, upsert)
+    return table

@@ -37,10 +37,8 @@ def feed_orders_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pieces per order and product after the reported lines have been merged in."""
-    lines, order_rows = read_tables(spark, data_dir, "feed_lines", "sales_orders")
-    table = orders.create_pieces_table(order_rows, scratch_location(spark))
-    orders.merge_reports(lines, table)
-    return table.read()
+    tables = read_tables(spark, data_dir, "feed_lines", "sales_orders")
+    return orders.merge_reports(*tables, scratch_location(spark)).read()
 
 
 def control_file_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that turn folders of JSON access logs into a JSON folder of device errors.
+"""Jobs that store the device errors of JSON access logs.
 
 Files are read line by line and each line is parsed with the declared schema. Spark's JSON source
 would do both at once, but it keeps no raw line for the quarantine and accepts some broken ones.
@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import iso_date
-from tallymill.logs import parsing
+from tallymill.logs import parsing, reports
 from tallymill.sources.line_files import read_lines
-from tallymill.sources.routed import ROUTE, RoutedOutput
+from tallymill.sources.routed import ROUTE, RoutedOutput, append_once
 from tallymill.sources.storage import require_given, sibling
 from tallymill.streaming.runner import StreamOptions
 from tallymill.streaming.sinks import append_routed
@@ -61,6 +61,16 @@ def backfill_errors(
     _folders(output, quarantine).append(rows, load_id)
 
 
+def store_device_sketches(lines: DataFrame, folder: str, load_id: str | None = None) -> DataFrame:
+    """Add the lines' daily device sketches to a Parquet folder, and return all that it holds.
+
+    Sketches of the same day can be combined, so late lines are just another load.
+    """
+    sketches = reports.daily_device_sketches(lines)
+    append_once(sketches, folder, load_id)
+    return lines.sparkSession.read.schema(sketches.schema).parquet(folder)
+
+
 def read_errors(spark: SparkSession, output: str, with_origin: bool = False) -> DataFrame:
     """The rows that the jobs have written to ``output``."""
     schema = f"{RECORD_SCHEMA}, {ORIGIN_SCHEMA}" if with_origin else RECORD_SCHEMA

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.logs import reports, risk, templates
-from tallymill.plans.lineage import materialize
+from tallymill.logs import jobs, reports, risk, templates
+from tallymill.plans.scratch import scratch_location
 from tallymill.sources.tables import read_table
 
 
@@ -44,8 +44,8 @@ def error_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_error_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated devices per action, by day and overall, from stored daily sketches."""
-    sketches = reports.daily_device_sketches(read_table(spark, data_dir, "cdn_log_lines"))
-    return reports.approx_devices(materialize(sketches))
+    lines = read_table(spark, data_dir, "cdn_log_lines")
+    return reports.approx_devices(jobs.store_device_sketches(lines, scratch_location(spark)))
 
 
 def device_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sum_or_zero
@@ -13,6 +13,7 @@ from tallymill.operators.joins import join_sizes
 from tallymill.operators.salting import SALT, fixed_salt_count, replicate, spread
 from tallymill.plans.lineage import materialize
 from tallymill.skew.profiles import HOT_PERCENT, N_SALTS
+from tallymill.sources.generated import repeated_keys
 
 logger = logging.getLogger(__name__)
 
@@ -50,3 +51,19 @@ def count_join_pairs(
     counts = PairCounts(per_key=per_key, **totals.get)
     logger.info("joined pairs: %d plain, %d salted", counts.plain_pairs, counts.salted_pairs)
     return counts
+
+
+def run_load_test(
+    spark: SparkSession,
+    hot_rows: int = 10_000_000,
+    other_rows: int = 5000,
+    right_rows: int = 500,
+    n_salts: int = N_SALTS,
+) -> DataFrame:
+    """Count the pairs of two generated tables in which nearly all left rows have the key 1.
+
+    The left side also has ``other_rows`` each of keys 2 to 5, and the right ``right_rows`` of each.
+    """
+    left = repeated_keys(spark, {1: hot_rows, **dict.fromkeys(range(2, 6), other_rows)})
+    right = repeated_keys(spark, dict.fromkeys(range(1, 6), right_rows), n_partitions=1)
+    return count_join_pairs(left, right, "id", [1], n_salts).per_key

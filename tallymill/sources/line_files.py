@@ -1,9 +1,11 @@
 """Text files as one row per line, each knowing which file it came from."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallymill.plans.lineage import materialize_if_large
+
 
 def read_lines(reader: DataFrameReader | DataStreamReader, location: str | list[str]) -> DataFrame:
     """The lines of a file, or of all files below a folder, in batch or as a stream.
@@ -23,3 +25,21 @@ def with_line_order(lines: DataFrame) -> DataFrame:
     Call it straight on the result of ``read_lines``, or on one batch of it.
     """
     return lines.withColumn("line_order", F.struct("split_start", F.monotonically_increasing_id()))
+
+
+def numbered_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The ``file_name``, ``line_no`` from 1 and ``line_text`` of all lines below a location.
+
+    A first pass counts the lines of each split, which tells every task where its numbers start.
+    """
+    lines = read_lines(spark.read, location).withColumn("_id", F.monotonically_increasing_id())
+    split = ["file_name", "split_start"]
+    n_lines = F.col("n_lines")
+    n_before = F.sum(n_lines).over(Window.partitionBy("file_name").orderBy("split_start")) - n_lines
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.min("_id").alias("first_id"))
+        .select(*split, (n_before + 1 - F.col("first_id")).alias("shift"))
+    )
+    line_no = (F.col("_id") + F.col("shift")).cast("int").alias("line_no")
+    return lines.join(materialize_if_large(shifts), split).select("file_name", line_no, "line_text")

@@ -6,6 +6,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.sources.storage import Storage
 
@@ -57,6 +58,12 @@ class RoutedOutput:
             _move_contents(storage, f"{attempt}/{ROUTE}={route}", folder)
 
 
+def append_once(rows: DataFrame, folder: str, load_id: str | None = None) -> bool:
+    """``RoutedOutput.append`` for rows that all go to one Parquet folder."""
+    output = RoutedOutput({"all": folder}, "parquet")
+    return output.append(rows.withColumn(ROUTE, F.lit("all")), load_id)
+
+
 def _move_contents(storage: Storage, folder: str, destination: str) -> None:
     for entry in storage.entries(folder):
         source, target = f"{folder}/{entry.name}", f"{destination}/{entry.name}"

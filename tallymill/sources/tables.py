@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-_FILE_LINES = "file_name string, line_no int, line_text string"
+FILE_LINES = "file_name string, line_no int, line_text string"
 
 SCHEMAS = {
     "sales_orders": (
@@ -15,8 +15,8 @@ SCHEMAS = {
         "change_id bigint, batch_no int, op string, product_id bigint, product_name string, "
         "price int, changed_at timestamp"
     ),
-    "cdn_log_lines": _FILE_LINES,
-    "feed_lines": _FILE_LINES,
+    "cdn_log_lines": FILE_LINES,
+    "feed_lines": FILE_LINES,
     "temperatures": "id bigint, station_id bigint, record_date string, temperature int",
     "item_purchases": "item string, purchases int, category string",
     "student_marks": "stud_id bigint, sub_id string, marks int",
@@ -26,9 +26,14 @@ SCHEMAS = {
 }
 
 
+def table_location(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

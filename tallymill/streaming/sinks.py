@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.session import session_settings
-from tallymill.sources.routed import ROUTE, RoutedOutput
+from tallymill.sources.routed import RoutedOutput, append_once
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.runner import StreamOptions, for_each_batch
 
@@ -93,7 +93,6 @@ def append_distinct(stream: DataFrame, folder: str, options: StreamOptions) -> N
     On a stream, ``dropDuplicates`` sends every copy of a row to one task. An aggregation merges the
     copies before the shuffle, and a row is new if all its copies so far came in the same batch.
     """
-    output = RoutedOutput({"new": folder}, "parquet")
     sightings = (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
@@ -101,8 +100,7 @@ def append_distinct(stream: DataFrame, folder: str, options: StreamOptions) -> N
     )
 
     def append(batch: DataFrame, load_id: str) -> None:
-        news = batch.where("_is_new").select(*stream.columns, F.lit("new").alias(ROUTE))
-        if not output.append(news, load_id):
+        if not append_once(batch.where("_is_new").drop("_is_new"), folder, load_id):
             # Spark saves the state of a repeated batch only if the batch is computed again.
             batch.write.save(format="noop", mode="append")
 

@@ -57,6 +57,39 @@ def test_a_result_is_shown_or_saved(run, odd_folder, tmp_path):
     assert rows_of(pq.read_table(tmp_path / "counts")) == [(470, 15, 15)]
 
 
+def test_imported_files_can_be_queried(run, tmp_path):
+    marks = write_lines(tmp_path / "marks.csv", ["student,subject,marks", "71,art,40", "72,art,60"])
+    feed = write_lines(tmp_path / "feed.txt", ["HEADER|20240101", "a", "FOOTER|1"])
+    run("data", "import", "student_marks", marks, tmp_path)
+    run("data", "import", "feed_lines", feed, tmp_path)
+    assert "71" in run("query", "students_with_failing_mark", tmp_path)
+    assert "accepted" in run("query", "control_file_validation", tmp_path, "--strict")
+
+
+def test_devices_count_once_across_stored_sketches(run, tmp_path):
+    for load, devices in [("first", "ab"), ("late", "bc"), ("late", "bc")]:
+        logs = write_lines(tmp_path / load, [log_line(error_url(device)) for device in devices])
+        shown = run("logs", "sketch-devices", logs, tmp_path / "sketches", "--load-id", load)
+    assert "|boot|NULL|4|3|" in shown.replace(" ", "")
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "sales clean",
+        "sales export-sorted",
+        "feeds load-typed",
+        "feeds merge",
+        "feeds export",
+        "bronze load-orders",
+        "bronze apply-changes --upsert",
+    ],
+)
+def test_a_job_on_a_data_folder_writes_its_output(run, odd_folder, tmp_path, command):
+    run(*command.split(), odd_folder, tmp_path / "out")
+    assert any((tmp_path / "out").rglob("part-*"))
+
+
 def test_stream_options_reach_the_stream(spark, run, tmp_path):
     for name in "ab":
         write_lines(tmp_path / "in" / name, [log_line(error_url())])

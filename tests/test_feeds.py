@@ -95,9 +95,8 @@ def test_each_accepted_line_is_either_typed_or_quarantined(spark, odd_folder, tm
 
 def test_merging_the_same_reports_again_changes_no_row(spark, odd_folder, tmp_path):
     lines, order_rows = read_tables(spark, odd_folder, "feed_lines", "sales_orders")
-    table = orders.create_pieces_table(order_rows, str(tmp_path))
     for _ in range(2):
-        orders.merge_reports(lines, table)
+        table = orders.merge_reports(lines, order_rows, str(tmp_path))
     assert rows_of(table.read(0)) != rows_of(table.read(1)) == rows_of(table.read(2))
 
 

@@ -11,7 +11,7 @@ from tallymill.operators.salting import fixed_salt_count
 from tallymill.plans.lineage import materialize
 from tallymill.session import session_settings
 from tallymill.skew import profiles, queries
-from tallymill.skew.jobs import count_join_pairs
+from tallymill.skew.jobs import count_join_pairs, run_load_test
 from tallymill.sources.generated import repeated_keys
 from tests.support import rows_of, run_sql
 
@@ -34,10 +34,8 @@ def test_plain_and_salted_joins_have_the_same_pairs(sides, hot):
 
 
 def test_billions_of_pairs_are_counted_without_being_made(spark):
-    left = repeated_keys(spark, {1: 10_000_000, 2: 5000, 3: 5000, 4: 5000, 5: 5000})
-    right = repeated_keys(spark, dict.fromkeys(range(1, 6), 500), n_partitions=1)
-    counts = count_join_pairs(left, right, "id", hot=[1])
-    assert counts.plain_pairs == counts.salted_pairs == 5_010_000_000
+    totals = run_load_test(spark).agg(F.sum("plain_pairs"), F.sum("salted_pairs"))
+    assert rows_of(totals) == [(5_010_000_000, 5_010_000_000)]
 
 
 def test_the_partition_profile_is_that_of_the_real_joins(spark, sides, as_if_large):

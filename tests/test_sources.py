@@ -1,4 +1,4 @@
-"""CSV files, routed appends and scratch space."""
+"""CSV and text files, routed appends and scratch space."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tallymill.plans.lineage import materialize
 from tallymill.plans.scratch import scratch_location, scratch_scope, shared_folder
+from tallymill.session import session_settings
 from tallymill.sources.csv_files import read_csv, write_csv
 from tallymill.sources.generated import repeated_keys
+from tallymill.sources.line_files import numbered_lines
 from tallymill.sources.routed import RoutedOutput
 from tests.odd_tables import TEXTS
 from tests.support import assert_same_rows, rows_of, write_lines
@@ -35,6 +37,16 @@ def test_a_csv_cell_of_the_wrong_type_fails_the_read(spark, tmp_path):
         read_csv(spark, path, "id int").collect()
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, either_size):
+    files = {"long": [f"no {n % 7}" * (n % 3) for n in range(900)], "short": ["", "x" * 3000, "y"]}
+    for name, lines in files.items():
+        write_lines(tmp_path / name, lines)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        numbered = rows_of(numbered_lines(spark, str(tmp_path)))
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    assert [(Path(path).name, *line) for path, *line in numbered] == expected
+
+
 def test_repeated_keys_come_as_often_as_asked(spark):
     keys = repeated_keys(spark, {1: 1000, 2: 3, 3: 0}, n_partitions=5)
     assert rows_of(keys.groupBy("id").count()) == [(1, 1000), (2, 3)]
