@@ -1,40 +1,48 @@
 """Find the keys that hold a large share of a table's rows, without a shuffle of all keys."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A frequent-items sketch with m counters miscounts by at most 3.5 / m of all rows.
-COUNTERS_PER_VALUE = 20
-MAX_COUNTERS = 1_000_000
-MAX_FREQUENT_VALUES = MAX_COUNTERS // COUNTERS_PER_VALUE
-MIN_PERCENT = 200 / MAX_FREQUENT_VALUES
+# A frequent-items sketch with m counters miscounts, or leaves out, at most 5.25 / m of its rows.
+COUNTERS_FOR_ONE_PERCENT = 6000
+MIN_PERCENT = 0.01
+
+# The sketches of all tasks are merged in this many groups, so that no task receives them all.
+MERGE_GROUPS = 512
 
 # Within this fraction of the threshold, an estimate does not settle whether a key is hot.
 MARGIN = 0.25
 
 
-def frequent_values(value: Column, k: int) -> Column:
-    """Aggregate: the ``k`` most frequent values, as an array of (item, count).
-
-    It takes one pass and a fixed amount of memory. Counts are off by less than a fifth of
-    1 / ``k`` of all rows.
-    """
-    return F.call_function("approx_top_k", value, F.lit(k), F.lit(k * COUNTERS_PER_VALUE))
-
-
-def hot_candidates(key: str, min_percent: float) -> Column:
-    """Aggregate: the non-null keys that may hold this percentage of all rows, as (item, count).
+def hot_candidates(rows: DataFrame, keys: Sequence[str], min_percent: float) -> DataFrame:
+    """Per ``key_column``, each non-null ``key_value`` that may hold this percentage of all rows.
 
-    Counts are off by less than a tenth of the threshold, so every hot key is among the candidates
-    and none that holds less than half as much.
+    It reads the keys once, in a fixed amount of memory. ``approx_rows`` is off by under a tenth of
+    the ``threshold``, so every hot key is listed and none that holds less than half as much.
     """
     if not MIN_PERCENT <= min_percent <= 100:
         raise ValueError(f"min_percent must be from {MIN_PERCENT} to 100, not {min_percent}")
-    least = F.count("*") * (min_percent / 100 * (1 - MARGIN))
-    frequent = frequent_values(F.col(key), math.ceil(200 / min_percent))
-    return F.filter(frequent, lambda found: found["item"].isNotNull() & (found["count"] >= least))
+    n_counters = F.lit(math.ceil(COUNTERS_FOR_ONE_PERCENT / min_percent))
+
+    def most_frequent(key: str) -> Column:
+        found = F.call_function("approx_top_k", F.col(key), n_counters, n_counters)
+        return F.struct(F.lit(key).alias("key_column"), found.alias("found"))
+
+    return (
+        rows.select(*keys, F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_group"))
+        .groupBy("_group")
+        .agg(F.array(*map(most_frequent, keys)).alias("columns"))
+        .select(F.inline("columns"))
+        .select("key_column", F.inline("found").alias("key_value", "approx_rows"))
+        .dropna(subset=["key_value"])
+        .groupBy("key_column", "key_value")
+        .agg(F.sum("approx_rows").alias("approx_rows"))
+        .withColumn("threshold", rows.select(F.count("*") * min_percent / 100).scalar())
+        .where(F.col("approx_rows") >= F.col("threshold") * (1 - MARGIN))
+    )
 
 
 def hot_keys(rows: DataFrame, key: str, min_percent: float) -> list:
@@ -43,8 +51,11 @@ def hot_keys(rows: DataFrame, key: str, min_percent: float) -> list:
     There are at most 100 / ``min_percent`` of them, however large the table is. A second pass is
     needed only to count the candidates that lie close to the threshold.
     """
-    n_rows, candidates = rows.agg(F.count("*"), hot_candidates(key, min_percent)).first()
-    counts, threshold = dict(candidates), n_rows * min_percent / 100
+    candidates = hot_candidates(rows, [key], min_percent).collect()
+    if not candidates:
+        return []
+    threshold = candidates[0].threshold
+    counts = {candidate.key_value: candidate.approx_rows for candidate in candidates}
     if close := [value for value, count in counts.items() if count < threshold * (1 + MARGIN)]:
         counts.update(rows.where(F.col(key).isin(close)).groupBy(key).count().collect())
     return sorted(value for value, count in counts.items() if count >= threshold)

@@ -23,7 +23,7 @@ def balanced_join(
     """Join so that no task gets all the left rows of a hot key.
 
     A right side that is known to be small is broadcast. Otherwise the hot keys are measured and
-    salted. Measuring reads the left side's key columns once more; if ``left`` is costly to compute,
+    salted. Measuring counts and samples the left side's keys; if ``left`` is costly to compute,
     pass the table it derives from as ``skewed_like`` to be measured in its place.
     """
     if fits_broadcast(right):

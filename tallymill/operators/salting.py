@@ -6,13 +6,13 @@ Both sides read the same expression, so no copy is wasted and no match is lost.
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.hot_keys import MAX_FREQUENT_VALUES, frequent_values
 from tallymill.plans.lineage import stored_position
 from tallymill.plans.sizes import shuffle_partitions
 
@@ -20,6 +20,10 @@ SALT = "_salt"
 
 # Groups are hashed to partitions, so they have to be smaller than a partition to even out.
 GROUPS_PER_PARTITION = 8
+SAMPLED_ROWS_PER_GROUP = 200
+
+# A floating-point sum can differ when it is computed again, and so can the order within a map.
+_UNSTEADY_TYPES = re.compile(r"\b(double|float|map|variant)\b")
 
 
 def fixed_salt_count(key: str, hot_keys: Sequence, n_salts: int) -> Column:
@@ -30,21 +34,24 @@ def fixed_salt_count(key: str, hot_keys: Sequence, n_salts: int) -> Column:
 
 
 def measured_salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
-    """Groups in proportion to each key's share of ``rows``, found in one pass over the keys.
+    """Groups in proportion to each key's share of ``rows``.
 
-    Keys are recognised by their hash, which also covers null and compound keys. A collision only
-    splits a key that did not need it.
+    The shares come from a sample, and keys are recognised by their hash, which also covers null and
+    compound keys. An error in either makes the groups less even but changes no result.
     """
-    n_partitions = shuffle_partitions(rows.sparkSession)
-    n_groups = min(n_partitions * GROUPS_PER_PARTITION, MAX_FREQUENT_VALUES)
+    n_groups = shuffle_partitions(rows.sparkSession) * GROUPS_PER_PARTITION
+    n_rows = max(rows.count(), 1)
+    n_sampled = min(n_rows, n_groups * SAMPLED_ROWS_PER_GROUP)
+    rows_per_group = max(1, n_sampled / n_groups)
     # The cast makes equal keys hash alike on a side that stores them in another type.
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
-    n_rows, frequent = rows.agg(F.count("*"), frequent_values(digest, n_groups)).first()
+    sampled = rows.select(*on).sample(n_sampled / n_rows, seed=0).groupBy(digest).count()
 
+    # Only about ``n_groups`` keys can be too large for one group, however many rows there are.
     digests_by_count = defaultdict(list)
-    for value, n_key_rows in frequent:
-        digests_by_count[math.ceil(n_key_rows * n_groups / n_rows)].append(value)
-    choices = [F.when(digest.isin(values), n) for n, values in digests_by_count.items() if n > 1]
+    for value, count in sampled.where(F.col("count") > rows_per_group).collect():
+        digests_by_count[math.ceil(count / rows_per_group)].append(value)
+    choices = [F.when(digest.isin(values), n) for n, values in digests_by_count.items()]
     return F.coalesce(*choices, F.lit(1))
 
 
@@ -57,7 +64,8 @@ def spread(rows: DataFrame, salt_count: Column) -> DataFrame:
     """
     identity = stored_position(rows)
     if identity is None:
-        identity = F.xxhash64(*rows.columns, F.spark_partition_id())
+        steady = [name for name, kind in rows.dtypes if not _UNSTEADY_TYPES.search(kind)]
+        identity = F.xxhash64(*steady, F.spark_partition_id())
     return rows.withColumn(SALT, F.pmod(identity, salt_count).cast("int"))
 
 

@@ -97,8 +97,9 @@ def _with_zone(
 
     rows = rows.withColumn(_POSITION, stored_position(rows))
     rows = rows.withColumns({"_key": F.struct(*sort_by, _POSITION), _ZONE: F.lit(0)})
-    sample = rows.select("_key").sample(n_sampled / max(n_rows, n_sampled), seed=0)
-    bounds = _bounds(sample, n_slices, offsets)
+    # Unlike DataFrame.sample, a hash picks the same rows however the files are split.
+    is_sampled = F.abs(F.xxhash64(_POSITION) / 2.0**63) <= n_sampled / max(n_rows, 1)
+    bounds = _bounds(rows.where(is_sampled), n_slices, offsets)
 
     # A binary search, with one projection per step so that it stays in generated code.
     for bit in reversed(range(((n_slices - 1) * len(offsets)).bit_length())):

@@ -7,7 +7,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     The estimate starts from the input files and assumes that filters and grouping remove nothing,
-    so a small result of a large input counts as large until it has been materialized.
+    so a small result of a large input counts as large until it has been materialized. Rows that
+    pass this check can also be sorted by one task.
     """
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

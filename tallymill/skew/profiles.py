@@ -50,15 +50,7 @@ def approx_key_profile(
     rows: DataFrame, keys: Sequence[str], min_percent: float = HOT_PERCENT
 ) -> DataFrame:
     """For each key column, its ``hot_candidates`` with their estimated rows, all from one pass."""
-    columns = [
-        F.struct(F.lit(key).alias("key_column"), hot_candidates(key, min_percent).alias("hot"))
-        for key in keys
-    ]
-    return (
-        rows.agg(F.array(*columns).alias("columns"))
-        .select(F.inline("columns"))
-        .select("key_column", F.inline("hot").alias("key_value", "approx_rows"))
-    )
+    return hot_candidates(rows, keys, min_percent).drop("threshold")
 
 
 def salt_profile(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymill.plans.lineage import materialize_if_large
+from tallymill.plans.lineage import materialize, materialize_if_large
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, location: str | list[str]) -> DataFrame:
@@ -30,9 +30,11 @@ def with_line_order(lines: DataFrame) -> DataFrame:
 def numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     """The ``file_name``, ``line_no`` from 1 and ``line_text`` of all lines below a location.
 
-    A first pass counts the lines of each split, which tells every task where its numbers start.
+    Lines are numbered within their split and then shifted by the size of the earlier splits. They
+    are stored in between, because Spark may split the files differently on a second read.
     """
     lines = read_lines(spark.read, location).withColumn("_id", F.monotonically_increasing_id())
+    lines = materialize(lines)
     split = ["file_name", "split_start"]
     n_lines = F.col("n_lines")
     n_before = F.sum(n_lines).over(Window.partitionBy("file_name").orderBy("split_start")) - n_lines

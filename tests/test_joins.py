@@ -75,6 +75,14 @@ def test_a_row_gets_the_same_salt_however_the_table_is_read(spark):
         assert rows_of(salted.select("*")) == first
 
 
+def test_floating_point_noise_does_not_change_the_salt_of_a_computed_row(frame):
+    def salts(total):
+        rows = frame("id int, total double", [(number, total) for number in range(50)])
+        return rows_of(spread(rows, F.lit(10)).drop("total"))
+
+    assert salts(0.1 + 0.2) == salts(0.3)
+
+
 def test_join_sizes_count_the_pairs_without_making_them(sides):
     tables = *sides, sides[0].join(sides[1], "id")
     left, right, pairs = (Counter(row.id for row in table.collect()) for table in tables)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallymill.operators import series
 from tallymill.operators.ranking import latest_per_key, top_distinct, with_cumulative, with_places
 from tallymill.operators.series import with_running_totals, with_sliding
-from tests.support import assert_same_rows
+from tallymill.session import session_settings
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -67,6 +68,18 @@ def test_slices_are_even_although_all_rows_are_equal(spark):
     assert [first for _, first, _, _ in slices] == [1] + [last + 1 for _, _, last, _ in slices[:-1]]
 
 
+def test_a_row_stays_in_its_slice_when_the_files_are_split_differently(spark):
+    numbered = with_running_totals(spark.range(40_000), [], ["id"], {"nth": F.lit(1)})
+
+    def slice_starts():
+        tasks = numbered.withColumn("task", F.spark_partition_id()).groupBy("task")
+        return rows_of(tasks.agg(F.min("nth")))
+
+    first = slice_starts()
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert slice_starts() == first
+
+
 def test_top_distinct_keeps_all_ties(draw, either_size):
     rows = draw(40)
     place = F.dense_rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
