@@ -1,6 +1,6 @@
 """Write rows to several folders in one pass, so that a repeated attempt adds nothing twice."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 from uuid import uuid4
@@ -53,9 +53,11 @@ class RoutedOutput:
         return True
 
     def _publish(self, storage: Storage, attempt: str) -> None:
+        moves = []
         for route, folder in self.folders.items():
             storage.make_folder(folder)
-            _move_contents(storage, f"{attempt}/{ROUTE}={route}", folder)
+            moves += _moves(storage, f"{attempt}/{ROUTE}={route}", folder)
+        storage.rename_all(moves)
 
 
 def append_once(rows: DataFrame, folder: str, load_id: str | None = None) -> bool:
@@ -64,10 +66,11 @@ def append_once(rows: DataFrame, folder: str, load_id: str | None = None) -> boo
     return output.append(rows.withColumn(ROUTE, F.lit("all")), load_id)
 
 
-def _move_contents(storage: Storage, folder: str, destination: str) -> None:
+def _moves(storage: Storage, folder: str, destination: str) -> Iterator[tuple[str, str]]:
+    """The fewest renames that add a folder's contents to the destination."""
     for entry in storage.entries(folder):
         source, target = f"{folder}/{entry.name}", f"{destination}/{entry.name}"
         if entry.is_folder and storage.exists(target):
-            _move_contents(storage, source, target)
+            yield from _moves(storage, source, target)
         else:
-            storage.rename(source, target)
+            yield source, target

@@ -1,10 +1,15 @@
 """Folder listings, renames and small control files on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+RENAMES_PER_THREAD = 100
+MAX_THREADS = 32
+
 
 class Entry(NamedTuple):
     """A file or folder inside a listed folder."""
@@ -51,6 +56,16 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def rename_all(self, moves: Sequence[tuple[str, str]]) -> None:
+        """Rename each source to its target, in parallel if there are many."""
+
+        def rename_from(start: int) -> None:
+            for source, target in moves[start : start + RENAMES_PER_THREAD]:
+                self.rename(source, target)
+
+        with ThreadPoolExecutor(MAX_THREADS) as pool:
+            list(pool.map(rename_from, range(0, len(moves), RENAMES_PER_THREAD)))
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))

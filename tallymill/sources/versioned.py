@@ -169,7 +169,7 @@ class VersionedTable:
         if self.has_load(load_id):
             return
         base = self.manifest()
-        if _is_small(base):
+        if is_small(base):
             merged = combine(self._read(base, base.files), source)
             self._commit(base, "merge", load_id, base.files, new=_conformed(merged, base))
             return
@@ -244,7 +244,7 @@ class VersionedTable:
         self, base: Manifest, select: Callable[[DataFrame], DataFrame]
     ) -> Collection[str]:
         """Files of a version that between them hold all the selected rows."""
-        if _is_small(base):
+        if is_small(base):
             return base.files
         name = F.substring_index("_metadata.file_path", "/", -2)
         found = select(self._read(base, base.files).withColumn("_file", name))
@@ -315,7 +315,8 @@ def _before_creation(schema: StructType) -> Manifest:
     return Manifest(version=-1, schema=schema.toNullable().jsonValue())
 
 
-def _is_small(manifest: Manifest) -> bool:
+def is_small(manifest: Manifest) -> bool:
+    """Whether a change rewrites the version whole, in a single job."""
     return sum(manifest.files.values()) <= SMALL_TABLE_BYTES
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.session import session_settings
 from tallymill.sources.routed import RoutedOutput, append_once
-from tallymill.sources.versioned import VersionedTable
+from tallymill.sources.versioned import VersionedTable, is_small
 from tallymill.streaming.runner import StreamOptions, for_each_batch
 
 VERSIONS_BETWEEN_MAINTENANCE = 100
@@ -36,9 +36,9 @@ def fold_into_table(
     """Keep a versioned table equal to ``fold`` of everything streamed so far.
 
     ``fold`` reduces the rows of each non-null key to rows with the same columns, and gives the same
-    result whether or not some of them were folded before. Each batch is folded on its own and then
-    merged with the stored rows of its keys as one version; ``reach`` is that of
-    ``VersionedTable.merge``. Now and then the stream compacts the table and expires old versions.
+    result whether or not some of them were folded before. Each batch is folded together with the
+    stored rows of its keys as one version; ``reach`` is that of ``VersionedTable.merge``. Now and
+    then the stream compacts the table and expires old versions.
     """
     table = VersionedTable(stream.sparkSession, location)
 
@@ -49,7 +49,8 @@ def fold_into_table(
         if not table.exists():
             table.create(fold(batch), load_id)
             return
-        table.merge(fold(batch), keys, combine, reach, load_id)
+        news = batch if is_small(table.manifest()) else fold(batch)
+        table.merge(news, keys, combine, reach, load_id)
         if table.version % VERSIONS_BETWEEN_MAINTENANCE == 0:
             table.compact()
             table.vacuum()

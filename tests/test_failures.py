@@ -65,6 +65,17 @@ def test_a_commit_counts_right_although_every_task_fails_once(spark, tmp_path, a
     assert rows_of(table.read()) == [(1, number) for number in range(1000)]
 
 
+def test_a_salted_join_survives_losing_its_shuffle_files_halfway(spark, as_if_large):
+    left = spark.range(2000).groupBy("id").count().withColumnRenamed("count", "key")
+    joined = salted_join(left, spark.range(3).toDF("key"), ["key"], F.lit(64), n_partitions=8)
+    # The iterator computes one partition at a time, so the later ones need the lost files again.
+    rows = joined.toLocalIterator()
+    first = next(rows)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(row.id for row in (first, *rows)) == list(range(2000))
+
+
 @pytest.mark.parametrize("suffix", [".written", ".json"], ids=["before_moves", "after_moves"])
 def test_the_error_stream_finishes_its_batch(spark, logs, tmp_path, crash_and_restart, suffix):
     output = str(tmp_path / "errors")

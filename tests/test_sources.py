@@ -12,7 +12,7 @@ from tallymill.session import session_settings
 from tallymill.sources.csv_files import read_csv, write_csv
 from tallymill.sources.generated import repeated_keys
 from tallymill.sources.line_files import numbered_lines
-from tallymill.sources.routed import RoutedOutput
+from tallymill.sources.routed import RoutedOutput, append_once
 from tests.odd_tables import TEXTS
 from tests.support import assert_same_rows, rows_of, write_lines
 
@@ -67,6 +67,12 @@ def test_routed_rows_are_added_to_their_folders_once_per_load(spark, frame, tmp_
     assert_same_rows(stored("unused"), [])
 
 
+def test_a_load_of_many_files_is_moved_whole(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        append_once(spark.range(250), str(tmp_path))
+    assert len(list(tmp_path.glob("*.parquet"))) == 250
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3).select(F.col("id") + 1).toDF("n")).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
