@@ -11,11 +11,11 @@ from tallymill.logs import parsing
 from tallymill.logs.parsing import errors, of_known_devices, request_time, timed_errors
 from tallymill.operators.components import connected_components
 from tallymill.operators.joins import balanced_join
-from tallymill.operators.ranking import top_distinct
+from tallymill.operators.ranking import top_distinct, weighted_percentiles
 from tallymill.plans.lineage import computed_once, materialize, materialize_if_large
 
 MAX_BYTES_DIGITS = 12
-LATENCY_PERCENTILES = (50, 95, 99)
+LATENCY_PERCENTILES = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}
 
 
 def line_quality(lines: DataFrame) -> DataFrame:
@@ -59,27 +59,14 @@ def edge_traffic(lines: DataFrame) -> DataFrame:
 def edge_latency(lines: DataFrame) -> DataFrame:
     """Per edge host and day, the exact percentiles of the milliseconds that requests took.
 
-    Times are logged in whole milliseconds below 10,000 seconds; any other value is left out. The
-    windows run on the number of requests per such value, so their size does not follow the traffic.
+    Times are logged in whole milliseconds below 10,000 seconds; any other value is left out.
     """
     seconds = F.col("seconds_taken")
-    millis = (seconds.try_cast("decimal(7,3)") * 1000).cast("int").alias("millis")
-    host_day = Window.partitionBy("edge_host", "log_date")
-
-    def percentile(percent: int) -> Column:
-        is_reached = F.col("as_fast") * 100 >= F.col("n_requests") * percent
-        return F.min(F.when(is_reached, F.col("millis"))).alias(f"p{percent}_ms")
-
-    return (
-        _complete_requests(lines)
-        .where(matches(seconds, r"\d{1,4}(\.\d{1,3})?"))
-        .groupBy("edge_host", "log_date", millis)
-        .count()
-        .withColumn("as_fast", F.sum("count").over(host_day.orderBy("millis")))
-        .withColumn("n_requests", F.sum("count").over(host_day))
-        .groupBy("edge_host", "log_date", "n_requests")
-        .agg(*map(percentile, LATENCY_PERCENTILES))
-    )
+    millis = (seconds.try_cast("decimal(7,3)") * 1000).cast("int")
+    timed = _complete_requests(lines).where(matches(seconds, r"\d{1,4}(\.\d{1,3})?"))
+    timed = timed.withColumns({"millis": millis, "n_requests": F.lit(1)})
+    keys = ["edge_host", "log_date"]
+    return weighted_percentiles(timed, keys, "millis", "n_requests", LATENCY_PERCENTILES)
 
 
 def _complete_requests(lines: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Rankings in which tied rows share a place.
+"""Rankings and percentiles in which tied rows share a place.
 
 The places of a large group are worked out on its distinct values and joined back, so neither the
 group nor a large tie passes through one task. The rankings read their input more than once;
 materialize an input that is costly to compute.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join
@@ -61,19 +61,44 @@ def with_cumulative(
     Tied rows share a sum that includes them all, and the next value takes the next place. Null
     comes first in either direction.
     """
-    levels = materialize_if_large(rows.groupBy(*keys, value).agg(F.sum(value).alias("cumulative")))
+    levels = rows.groupBy(*keys, value).agg(F.sum(value).alias("cumulative"))
     levels = levels.withColumn("_order", -F.col(value) if descending else F.col(value))
     amounts = {"place": F.lit(1), "cumulative": F.col("cumulative")}
-    if keys and fits_broadcast(levels):
-        so_far = Window.partitionBy(*keys).orderBy("_order")
-        totals = levels.withColumns({name: F.sum(of).over(so_far) for name, of in amounts.items()})
-    else:
-        totals = with_running_totals(levels, keys, ["_order"], amounts)
+    totals = _running_totals(materialize_if_large(levels), keys, "_order", amounts)
     return balanced_join(rows, totals.drop("_order"), [*keys, value], nulls_match=True)
 
 
+def weighted_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Per group, its total ``weight`` and, by name, the lowest value that reaches each percentage.
+
+    The result is exact. A row counts ``weight`` times, and neither column may be null.
+    """
+    levels = materialize(rows.groupBy(*keys, value).agg(F.sum(weight).alias(weight)))
+    groups = materialize_if_large(levels.groupBy(*keys).agg(F.sum(weight).alias(weight)))
+    running = _running_totals(levels, keys, value, {"_so_far": F.col(weight)}).drop(weight)
+
+    def percentile(name: str) -> Column:
+        is_reached = F.col("_so_far") * 100 >= F.col(weight) * percents[name]
+        return F.min(F.when(is_reached, F.col(value))).alias(name)
+
+    joined = balanced_join(running, groups, keys, nulls_match=True, skewed_like=levels)
+    return joined.groupBy(*keys, weight).agg(*map(percentile, percents))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is greatest in ``order``. Rows are reduced before they are shuffled."""
     others = [name for name in rows.columns if name not in (*keys, *order)]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*rows.columns)
+
+
+def _running_totals(
+    levels: DataFrame, keys: Sequence[str], order: str, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Running totals over distinct values. Groups of a small table need no slices."""
+    if not (keys and fits_broadcast(levels)):
+        return with_running_totals(levels, keys, [order], amounts)
+    so_far = Window.partitionBy(*keys).orderBy(order)
+    return levels.withColumns({name: F.sum(of).over(so_far) for name, of in amounts.items()})

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join
 from tallymill.operators.quarters import quarter_sums
-from tallymill.operators.ranking import top_distinct, with_cumulative
-from tallymill.plans.lineage import materialize
+from tallymill.operators.ranking import top_distinct, weighted_percentiles, with_cumulative
+from tallymill.plans.lineage import materialize, materialize_if_large
 
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
 
 # An estimated quantile is within 1 / accuracy of the month's rows from its true position.
 QUANTILE_ACCURACY = 1000
 
+# The most listings of one product that are paired with its orders one by one.
+MAX_LISTINGS = 100
+
 
 def row_revenue() -> Column:
     """``revenue`` of a row that has pieces and a price, in 64 bits."""
@@ -48,7 +51,7 @@ def monthly_order_values(orders: DataFrame, products: DataFrame) -> DataFrame:
     lines = orders.select("order_id", "product_id", "sale_date", "num_pieces_sold").dropna()
     prices = products.groupBy("product_id").agg(F.max("price").alias("price")).dropna()
     return (
-        balanced_join(lines, prices, ["product_id"])
+        balanced_join(lines, prices, ["product_id"], skewed_like=orders)
         .groupBy("order_id")
         .agg(
             F.min("sale_date").alias("sale_date"),
@@ -108,7 +111,7 @@ def seller_quarters(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each seller's revenue per year and quarter, and its change from the calendar year before."""
     sold = orders.select("product_id", "seller_id", "sale_date", "num_pieces_sold").dropna()
     years = (
-        balanced_join(sold, _listed_prices(products), ["product_id"])
+        balanced_join(sold, _listed_prices(products), ["product_id"], skewed_like=orders)
         .withColumn("revenue", row_revenue())
         .groupBy("seller_id", F.year("sale_date").alias("year"))
         .agg(
@@ -122,19 +125,36 @@ def seller_quarters(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def approx_monthly_quantiles(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The estimated median and upper percentiles of an order row's revenue in each month."""
-    sold = orders.select("product_id", "sale_date", "num_pieces_sold").dropna()
+    """The estimated median and upper percentiles of an order row's revenue in each month.
+
+    The sketch has to see each pair of an order and a listing. If a product is listed so often that
+    the pairs could dwarf the orders, equal pairs are counted instead, which gives exact values.
+    """
+    sold = orders.select("product_id", _month_start(), "num_pieces_sold").dropna()
     prices = products.select("product_id", "price").dropna()
-    estimates = F.percentile_approx(row_revenue(), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    if not prices.groupBy("product_id").count().where(F.col("count") > MAX_LISTINGS).isEmpty():
+        pairs = _counted_pairs(sold, prices)
+        return weighted_percentiles(pairs, ["month_start"], "revenue", "n_pairs", PERCENTILES)
+
+    fractions = [percent / 100 for percent in PERCENTILES.values()]
+    estimates = F.percentile_approx(row_revenue(), fractions, QUANTILE_ACCURACY)
     return (
-        balanced_join(sold, prices, ["product_id"])
-        .groupBy(_month_start())
+        balanced_join(sold, prices, ["product_id"], skewed_like=orders)
+        .groupBy("month_start")
         .agg(F.count("*").alias("n_pairs"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[nth] for nth, name in enumerate(QUANTILES)})
+        .withColumns({name: F.col("estimates")[nth] for nth, name in enumerate(PERCENTILES)})
         .drop("estimates")
     )
 
 
+def _counted_pairs(sold: DataFrame, prices: DataFrame) -> DataFrame:
+    """The distinct pairs of a sale and a price, with their ``revenue`` and their ``n_pairs``."""
+    sales = materialize_if_large(sold.groupBy(*sold.columns).agg(F.count("*").alias("n_sales")))
+    listings = prices.groupBy(*prices.columns).agg(F.count("*").alias("n_listings"))
+    n_pairs = (F.col("n_sales") * F.col("n_listings")).alias("n_pairs")
+    return balanced_join(sales, listings, ["product_id"]).select("*", row_revenue(), n_pairs)
+
+
 def _month_start() -> Column:
     return F.trunc("sale_date", "month").alias("month_start")
 

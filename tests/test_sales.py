@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallymill.sales import jobs, queries, sellers, volumes
-from tallymill.sales.revenue import QUANTILES, average_per_order
+from tallymill.sales.revenue import approx_monthly_quantiles, average_per_order
 from tallymill.sales.sellers import LEAST, LEVEL, SECOND
 from tallymill.sources.tables import SCHEMAS, read_table, read_tables
 from tests.brute_force import lloyd
@@ -92,12 +92,21 @@ def test_estimated_quantiles_are_revenues_near_their_position(spark, tables):
     for month, n_pairs, *estimates in rows_of(queries.approx_revenue_quantiles(spark, tables)):
         revenues, slack = months.pop(month), 0.005 * n_pairs + 1
         assert n_pairs == len(revenues) and estimates == sorted(estimates)
-        for quantile, estimate in zip(QUANTILES.values(), estimates, strict=True):
+        for quantile, estimate in zip([0.5, 0.9, 0.99], estimates, strict=True):
             first, last = bisect_left(revenues, estimate) + 1, bisect_right(revenues, estimate)
             assert first <= last and first - slack <= quantile * n_pairs <= last + slack
     assert not months
 
 
+def test_quantiles_of_ten_billion_pairs_are_found_without_making_them(spark, either_size):
+    rows = spark.range(100_000).selectExpr("0L AS product_id", "id")
+    orders = rows.selectExpr("*", "DATE '2024-05-06' AS sale_date", "id % 100 AS num_pieces_sold")
+    products = rows.selectExpr("*", "if(id < 50000, 1, 1000) AS price")
+    revenues = sorted(pieces * price for pieces in range(100) for price in (1, 1000))
+    expected = (date(2024, 5, 1), 10**10, revenues[99], revenues[179], revenues[197])
+    assert rows_of(approx_monthly_quantiles(orders, products)) == [expected]
+
+
 def test_season_clusters_match_plain_kmeans(spark, tables):
     sql = """
         SELECT seller_id, quarter(sale_date), sum(num_pieces_sold)::BIGINT FROM sales_orders
