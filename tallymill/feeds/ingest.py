@@ -26,7 +26,7 @@ def audit_files(spark: SparkSession, source: str, strict: bool = False) -> DataF
 
     With ``strict``, a file that would be rejected fails the job.
     """
-    return files.audit(with_line_order(read_lines(spark.read, source)), "line_order", strict)
+    return files.audit(_ordered_lines(spark, source, strict), "line_order", strict)
 
 
 def ingest_files(
@@ -42,7 +42,7 @@ def ingest_files(
     by default it lies next to the output. With ``strict`` they fail the job instead.
     """
     require_given(input=source, output=output)
-    lines = with_line_order(read_lines(spark.read, source))
+    lines = _ordered_lines(spark, source, strict)
     ingest_lines(lines, output, quarantine, strict, order="line_order")
 
 
@@ -115,6 +115,16 @@ def daily_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
+def _ordered_lines(spark: SparkSession, source: str, strict: bool) -> DataFrame:
+    """The lines of the files. An empty file has none, so only ``strict`` takes notice of it."""
+    if strict:
+        # Spark lists empty files but gives no row for them. Counting the rows reads no content.
+        listed = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
+        if n_empty := len(listed.inputFiles()) - listed.count():
+            raise files.FeedRejected(f"{source}: no lines in {n_empty} of the files")
+    return with_line_order(read_lines(spark.read, source))
+
+
 def _folders(output: str, quarantine: str | None) -> RoutedOutput:
     folders = {"record": output, "quarantine": quarantine or sibling(output, "quarantine")}
     return RoutedOutput(folders, "json", partition_by=["date"])

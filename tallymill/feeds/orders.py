@@ -1,5 +1,8 @@
 """Feeds of order lines: ``order_id|product_id|seller_id|pieces|note``."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(files.is_short(F.col("fields")), files.SHORT)
         .when((texts["order_id"] == "") | (texts["product_id"] == ""), "missing_key")
-        .when(F.greatest(*unreadable), "bad_number")
+        .when(reduce(or_, unreadable), "bad_number")
     )
     typed = computed_once(files.accepted_data(lines), **numbers)
     return computed_once(typed, note=F.get("fields", len(NUMBER_FIELDS)), reason=reason)
@@ -44,7 +47,10 @@ def load_typed(lines: DataFrame, output: str) -> dict[str, DataFrame]:
 
 
 def reported_pieces(lines: DataFrame) -> DataFrame:
-    """The ``pieces`` last reported for each order and product, by file name and then line."""
+    """The ``pieces`` last reported for each order and product, by file name and then line.
+
+    A line counts if it has all five fields and these three numbers, whatever its seller is.
+    """
     reports = typed_lines(lines).dropna(subset=[*KEY, "pieces", "note"])
     arrival = ["file_name", "line_no"]
     return latest_per_key(reports.select(*KEY, "pieces", *arrival), KEY, arrival).drop(*arrival)

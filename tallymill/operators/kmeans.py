@@ -6,7 +6,6 @@ cluster keeps the meaning of the centre it started from.
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 from operator import add
 
 import numpy as np
@@ -50,9 +49,13 @@ def kmeans(
 
 def _squared_distances(features: Sequence[str], n_centres: int) -> Column:
     """An array of the distances to the centres, whose coordinates ``_centres`` lists in turn."""
-    coordinates = (F.col("_centres")[nth] for nth in count())
-    offsets = ([F.col(name) - next(coordinates) for name in features] for _ in range(n_centres))
-    return F.array(*(reduce(add, (side * side for side in sides)) for sides in offsets))
+
+    def distance(centre: int) -> Column:
+        places = enumerate(features, start=centre * len(features))
+        offsets = [F.col(name) - F.col("_centres")[place] for place, name in places]
+        return reduce(add, (offset * offset for offset in offsets))
+
+    return F.array(*map(distance, range(n_centres)))
 
 
 def _first_nearest(distances: Column, n_centres: int) -> Column:

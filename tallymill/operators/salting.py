@@ -50,7 +50,8 @@ def measured_salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
     # Only about ``n_groups`` keys can be too large for one group, however many rows there are.
     digests_by_count = defaultdict(list)
     for value, count in sampled.where(F.col("count") > rows_per_group).collect():
-        digests_by_count[math.ceil(count / rows_per_group)].append(value)
+        # Powers of two keep the expression to a few branches.
+        digests_by_count[2 ** math.ceil(math.log2(count / rows_per_group))].append(value)
     choices = [F.when(digest.isin(values), n) for n, values in digests_by_count.items()]
     return F.coalesce(*choices, F.lit(1))
 

@@ -47,11 +47,16 @@ def test_records_are_loaded_by_date_and_the_rest_is_quarantined(spark, folders,
 
 
 @pytest.mark.parametrize(
-    ("lines", "complaint"), [(MISCOUNTED, "count_mismatch"), (WITH_SHORT_LINE, "too few fields")]
+    ("lines", "complaint"),
+    [
+        (MISCOUNTED, "faulty: count_mismatch"),
+        (WITH_SHORT_LINE, "faulty: too few fields"),
+        ([], "no lines in 1 of the files"),
+    ],
 )
 def test_a_strict_load_fails_without_writing_anything(spark, folders, deliver, lines, complaint):
     deliver(sound=SOUND, faulty=lines)
-    with pytest.raises(FeedRejected, match=f"faulty: {complaint}"):
+    with pytest.raises(FeedRejected, match=complaint):
         ingest.ingest_files(spark, *folders, strict=True)
     assert not Path(folders[1]).exists()
 

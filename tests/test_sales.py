@@ -16,18 +16,12 @@ from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write
 
 # Product, day and pieces.
 MONTHLY_SALES = [
-    (1, "2020-07-07", 100),
-    (1, "2020-07-07", 50),
-    (1, "2020-08-07", 25),
-    (2, "2020-09-07", 27),
-    (3, "2020-01-07", 11),
-    (3, "2020-05-07", 29),
-    (3, "2020-06-07", 11),
-    (3, "2020-10-07", 27),
-    (3, "2020-10-07", 29),
-    (3, "2020-11-07", 11),
-    (3, "2020-12-07", 29),
-    (3, "2021-03-07", 11),
+    (4, "2022-08-30", 70),
+    (8, "2022-02-14", 2),
+    (8, "2022-04-01", 12),
+    (8, "2022-09-30", 30),
+    (8, "2022-10-01", 3),
+    (8, "2023-02-28", 4),
 ]
 
 
@@ -40,9 +34,9 @@ def monthly_sales(frame):
 @pytest.mark.parametrize(
     ("sales", "expected"),
     [
-        ([(1, 1, 100), (1, 1, 50), (1, 2, 25)], [(1, 2, SECOND)]),
-        ([(2, 1, 27), (2, 77, 5)], [(2, 1, LEVEL)]),
-        ([(3, 1, 27), (3, 2, 29), (3, 3, 11)], [(3, 1, LEVEL), (3, 1, SECOND), (3, 3, LEAST)]),
+        ([(1, 1, 4), (1, 1, 4), (1, 2, 6)], [(1, 2, SECOND)]),
+        ([(2, 1, 3), (2, 77, 5)], [(2, 1, LEVEL)]),
+        ([(3, 1, 5), (3, 2, 9), (3, 3, -1)], [(3, 1, LEVEL), (3, 1, SECOND), (3, 3, LEAST)]),
         ([(1, n, 10 * n) for n in range(1, 6)], [(1, 1, LEAST), (1, 3, LEVEL), (1, 4, SECOND)]),
         ([(None, 1, 5), (None, 2, None)], [(None, 2, SECOND), (None, 2, LEAST)]),
     ],
@@ -53,15 +47,15 @@ def test_seller_standings(frame, sales, expected):
     assert_same_rows(sellers.standings(orders, frame("seller_id bigint", zip(range(6)))), expected)
 
 
-def test_the_running_average_skips_months_without_orders(monthly_sales):
-    averages = volumes.running_average(monthly_sales).where("product_id = 3")
-    expected = [(1, 11), (3, 11), (5, 17), (6, 17), (10, 32), (11, 26), (12, 32)]
+def test_the_running_average_merges_years_and_skips_idle_months(monthly_sales):
+    averages = volumes.running_average(monthly_sales).where("product_id = 8")
+    expected = [(2, 6), (4, 9), (9, 16), (10, 15)]
     assert_same_rows(averages.select("month", "running_avg"), expected)
 
 
 @pytest.mark.parametrize(("fill_missing", "idle"), [(False, None), (True, 0)])
 def test_quarters_without_orders(monthly_sales, fill_missing, idle):
-    expected = [(2020, 11, 40, 202, 96), (2021, 11, idle, idle, idle)]
+    expected = [(2022, 2, 12, 100, 3), (2023, 4, idle, idle, idle)]
     assert_same_rows(volumes.by_quarter(monthly_sales, fill_missing), expected)
 
 
