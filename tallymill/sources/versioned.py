@@ -159,9 +159,9 @@ class VersionedTable:
     ) -> None:
         """In a table with few rows per key, replace stored rows by ``combine(stored, source)``.
 
-        ``stored`` holds every row that shares its non-null key with a source row, along with other
-        rows of the same files, which ``combine`` must return unchanged. The history counts all of
-        them as removed and added again.
+        ``stored`` holds every row that shares its non-null key with a source row. It may hold other
+        rows too, which ``combine`` must return unchanged. The history counts all of them as removed
+        and added again.
 
         ``reach`` gets the source and returns a condition for the only stored rows it can affect,
         such as recent days. The others are not searched or shuffled, and get files of their own.
@@ -180,9 +180,8 @@ class VersionedTable:
         touched = self._files_holding(
             base, lambda old: old.where(in_reach).join(keys, keys.columns, "left_semi")
         )
-        stored = self._read(base, touched)
-        kept = stored.where(~in_reach.eqNullSafe(True))
-        merged = combine(stored.where(in_reach), source)
+        affected, kept = _split_affected(self._read(base, touched), in_reach, keys)
+        merged = combine(affected, source)
         self._commit(base, "merge", load_id, touched, kept, _conformed(merged, base))
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -320,6 +319,19 @@ def is_small(manifest: Manifest) -> bool:
     return sum(manifest.files.values()) <= SMALL_TABLE_BYTES
 
 
+def _split_affected(
+    stored: DataFrame, in_reach: Column, keys: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that a merge may change, and those that it can copy without a shuffle."""
+    marked = stored.withColumn("_has_key", F.lit(True))
+    if fits_broadcast(keys):
+        marks = keys.distinct().withColumn("_has_key", F.lit(True))
+        marked = stored.join(F.broadcast(marks), keys.columns, "left")
+    is_affected = in_reach & F.col("_has_key")
+    affected, others = marked.where(is_affected), marked.where(~is_affected.eqNullSafe(True))
+    return affected.select(*stored.columns), others.select(*stored.columns)
+
+
 def _conformed(rows: DataFrame, manifest: Manifest) -> DataFrame:
     """The rows with their columns in the table's order."""
     schema = StructType.fromJson(manifest.schema)

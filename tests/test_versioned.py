@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallymill.sources import versioned
 from tallymill.sources.manifests import VersionNotAvailable
 from tallymill.sources.versioned import SchemaMismatch, VersionedTable
 from tests.support import assert_same_rows, rows_of
@@ -75,6 +76,16 @@ def test_a_merge_leaves_rows_out_of_its_reach_as_they_are(spark, frame, tmp_path
     assert_same_rows(table.read(), [*ROWS[:4], (3, 5)])
 
 
+def test_a_small_merge_into_a_large_table_combines_only_matching_rows(
+    spark, frame, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "SMALL_TABLE_BYTES", 0)
+    table = VersionedTable(spark, str(tmp_path)).create(frame(COLUMNS, ROWS).coalesce(1))
+    table.merge(frame(COLUMNS, [(1, 1), (1, 2), (9, 9)]), ["id"], add_up)
+    assert_same_rows(table.read(), [(1, 13), (9, 9), *ROWS[1:]])
+    assert (table.manifest().n_removed, table.manifest().n_added) == (1, 2)
+
+
 def test_a_load_is_committed_once(table, frame):
     rows = frame(COLUMNS, [(4, 40)])
     for load_id in ("a/b", "a/b", "..", "a/b", ".."):
