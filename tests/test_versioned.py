@@ -3,6 +3,7 @@
 import time
 from datetime import timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -167,3 +168,30 @@ def test_vacuum_reports_files_of_earlier_runs_without_deleting_them(table):
     vacuumed = VersionedTable(table.spark, table.location).vacuum(retention=timedelta(0))
     assert vacuumed.deleted == [] and len(vacuumed.left_in_place) == 5
     assert data_files(table) == before
+
+
+def test_any_order_of_changes_gives_what_a_plain_list_gives(table, frame, as_if_large):
+    random, versions = Random(21), [ROWS]
+    steps = ["append", "delete", "replace", "compact", "vacuum"] * 4
+    for step in random.sample(steps, len(steps)):
+        key = random.randrange(4)
+        added = [(random.choice([None, 0, 1, 2, 3]), n) for n in range(random.randrange(4))]
+        without_key = [row for row in versions[-1] if row[0] != key]
+        match step:
+            case "append":
+                table.append(frame(COLUMNS, added))
+                versions.append(versions[-1] + added)
+            case "delete":
+                table.delete(F.col("id") == key)
+                versions.append(without_key)
+            case "replace":
+                table.replace(frame("id bigint", [(key,)]), frame(COLUMNS, added))
+                versions.append(without_key + added)
+            case "compact":
+                table.compact()
+                versions.append(versions[-1])
+            case "vacuum":
+                table.vacuum(keep_versions=key + 1, retention=timedelta(0))
+        assert table.manifest().n_rows == len(versions[-1])
+        for version in table.readable_versions:
+            assert_same_rows(table.read(version), versions[version])
