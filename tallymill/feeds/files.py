@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import compact_date
 from tallymill.functions.numbers import strict_integer
 from tallymill.functions.text import matches
-from tallymill.operators.joins import balanced_join
+from tallymill.operators.joins import salted_join
+from tallymill.operators.salting import proportional_salt_count
 from tallymill.plans.lineage import materialize_if_large
+from tallymill.plans.sizes import fits_broadcast
 
 # The file format: how control lines start, what separates fields, and a record's columns.
 HEADER, FOOTER, SEPARATOR = "HEADER", "FOOTER", "|"
@@ -93,11 +95,16 @@ def audit(lines: DataFrame, order: str = "line_no", strict: bool = False) -> Dat
 
 def audited_lines(lines: DataFrame, order: str = "line_no", strict: bool = False) -> DataFrame:
     """The lines with their ``fields``, and their file's ``status`` and header ``date``."""
-    files = audit(lines, order, strict).select(
-        "file_name", "status", compact_date(F.col("header_value")).alias("date")
-    )
-    joined = balanced_join(lines, materialize_if_large(files), ["file_name"])
-    return joined.withColumn("fields", fields(F.col("line_text")))
+    day = compact_date(F.col("header_value")).alias("date")
+    files = audit(lines, order, strict).select("file_name", "status", day, "n_data")
+    files = materialize_if_large(files)
+    if fits_broadcast(files):
+        joined = lines.join(F.broadcast(files), "file_name")
+    else:
+        # The audit has the size of each file, so the lines need not be read to find the large ones.
+        salt_count = proportional_salt_count(files, ["file_name"], "n_data")
+        joined = salted_join(lines, files, ["file_name"], salt_count)
+    return joined.drop("n_data").withColumn("fields", fields(F.col("line_text")))
 
 
 def accepted_data(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import sum_or_zero
 from tallymill.plans.lineage import stored_position
 from tallymill.plans.sizes import shuffle_partitions
 
@@ -33,29 +34,40 @@ def fixed_salt_count(key: str, hot_keys: Sequence, n_salts: int) -> Column:
     return F.when(F.col(key).isin(list(hot_keys)), n_salts).otherwise(1)
 
 
-def measured_salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
-    """Groups in proportion to each key's share of ``rows``.
+def proportional_salt_count(
+    sizes: DataFrame, on: Sequence[str], size: str, total: int | None = None
+) -> Column:
+    """Groups in proportion to ``size``, given one row per key and, if known, the sizes' ``total``.
 
-    The shares come from a sample, and keys are recognised by their hash, which also covers null and
-    compound keys. An error in either makes the groups less even but changes no result.
+    Keys are recognised by their hash, which also covers null and compound keys. A collision makes
+    the groups less even but changes no result.
     """
-    n_groups = shuffle_partitions(rows.sparkSession) * GROUPS_PER_PARTITION
-    n_rows = max(rows.count(), 1)
-    n_sampled = min(n_rows, n_groups * SAMPLED_ROWS_PER_GROUP)
-    rows_per_group = max(1, n_sampled / n_groups)
+    if total is None:
+        (total,) = sizes.agg(sum_or_zero(size)).first()
+    group_size = max(1, total / _n_groups(sizes))
     # The cast makes equal keys hash alike on a side that stores them in another type.
-    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
-    sampled = rows.select(*on).sample(n_sampled / n_rows, seed=0).groupBy(digest).count()
+    digest = F.xxhash64(*(F.col(key).try_cast(sizes.schema[key].dataType) for key in on))
 
-    # Only about ``n_groups`` keys can be too large for one group, however many rows there are.
+    # No more keys can be too large for one group than there are groups, whatever the table's size.
     digests_by_count = defaultdict(list)
-    for value, count in sampled.where(F.col("count") > rows_per_group).collect():
+    for value, key_size in sizes.where(F.col(size) > group_size).select(digest, size).collect():
         # Powers of two keep the expression to a few branches.
-        digests_by_count[2 ** math.ceil(math.log2(count / rows_per_group))].append(value)
+        digests_by_count[2 ** math.ceil(math.log2(key_size / group_size))].append(value)
     choices = [F.when(digest.isin(values), n) for n, values in digests_by_count.items()]
     return F.coalesce(*choices, F.lit(1))
 
 
+def measured_salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Groups in proportion to each key's share of ``rows``.
+
+    The shares come from a sample, which decides how even the groups are and changes no result.
+    """
+    n_rows = max(rows.count(), 1)
+    n_sampled = min(n_rows, _n_groups(rows) * SAMPLED_ROWS_PER_GROUP)
+    sizes = rows.select(*on).sample(n_sampled / n_rows, seed=0).groupBy(*on).count()
+    return proportional_salt_count(sizes.toDF(*on, "_size"), on, "_size", n_sampled)
+
+
 def spread(rows: DataFrame, salt_count: Column) -> DataFrame:
     """Give each row one salt below its key's salt count.
 
@@ -73,3 +85,7 @@ def spread(rows: DataFrame, salt_count: Column) -> DataFrame:
 def replicate(rows: DataFrame, salt_count: Column) -> DataFrame:
     """Copy each row once for every salt of its key."""
     return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+
+
+def _n_groups(rows: DataFrame) -> int:
+    return shuffle_partitions(rows.sparkSession) * GROUPS_PER_PARTITION

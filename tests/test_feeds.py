@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.feeds import export, ingest, orders, sql
-from tallymill.feeds.files import FeedRejected
+from tallymill.feeds.files import FeedRejected, audited_lines
 from tallymill.session import session_settings
+from tallymill.sources.line_files import read_lines, with_line_order
 from tallymill.sources.tables import SCHEMAS, read_table, read_tables
 from tests.support import assert_same_rows, rows_of, run_sql, write_lines
 
@@ -75,6 +76,14 @@ def test_the_first_control_lines_count_in_a_file_split_over_many_tasks(spark, fo
     assert verdict == ["9", 1500, 1500, "accepted"]
 
 
+def test_the_lines_of_a_large_file_are_spread_over_tasks(spark, folders, deliver, as_if_large):
+    deliver(large=[f"{number}|2|3|4|5" for number in range(4000)], small=SOUND)
+    lines = audited_lines(with_line_order(read_lines(spark.read, folders[0])), "line_order")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = lines.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(size for _, size in sizes) == 4005 and max(size for _, size in sizes) < 1200
+
+
 def test_a_late_file_adds_to_its_date(spark, folders, deliver):
     for files in ({"first": SOUND, "bad": MISCOUNTED}, {"late": SOUND}, {}):
         deliver(**files)
