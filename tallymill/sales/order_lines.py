@@ -8,7 +8,7 @@ from tallymill.functions.dates import utc_day
 from tallymill.operators.joins import as_of_join, balanced_join
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.series import with_running_totals
-from tallymill.plans.lineage import materialize_if_large
+from tallymill.plans.lineage import materialize
 from tallymill.plans.sizes import fits_broadcast
 from tallymill.sales.revenue import row_revenue
 
@@ -51,34 +51,38 @@ def priced_as_of(orders: DataFrame, changes: DataFrame, products: DataFrame) ->
 
 def checked(orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """The distinct rows with ``n_copies``, and their first fault or 'clean' as ``status``."""
-    lines = _flag_unknown(orders, orders, products, "product_id")
-    lines = _flag_unknown(lines, orders, sellers, "seller_id")
-    status = (
-        F.when(F.col("unknown_product_id"), "unknown_product")
-        .when(F.col("unknown_seller_id"), "unknown_seller")
-        .when(F.col("sale_date").isNull(), "no_date")
+    status = F.coalesce(
+        "id_fault",
+        F.when(F.col("sale_date").isNull(), "no_date")
         .when(F.col("num_pieces_sold") >= 1, CLEAN)
-        .otherwise("bad_pieces")
+        .otherwise("bad_pieces"),
     )
+    lines = _with_id_fault(orders, products, sellers)
     copies = lines.groupBy(*orders.columns, status.alias("status"))
     return copies.agg(F.count("*").alias("n_copies")).select(*orders.columns, "n_copies", "status")
 
 
-def _flag_unknown(lines: DataFrame, orders: DataFrame, listing: DataFrame, key: str) -> DataFrame:
-    """Add ``unknown_KEY``, true where the key is null or not listed.
+def _with_id_fault(orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Add ``id_fault``: 'unknown_product', else 'unknown_seller', else null.
 
-    If the list is too long to broadcast, the ids missing from it rarely are. Joining those instead
-    spares the order rows, with their long texts, a shuffle.
+    If a list is too long to broadcast, the ids are checked apart from the orders' long texts. Only
+    the faulty pairs of ids are joined back, and those are often few enough to broadcast.
     """
-    listed = listing.select(key).distinct()
-    if fits_broadcast(listed):
-        ids, is_unknown = listed, F.col("_found").isNull()
-    else:
-        ids = materialize_if_large(orders.select(key).distinct().join(listed, key, "left_anti"))
-        is_unknown = F.col("_found").isNotNull() | F.col(key).isNull()
-    marked = ids.withColumn("_found", F.lit(True))
-    joined = balanced_join(lines, marked, [key], "left", skewed_like=orders)
-    return joined.withColumn(f"unknown_{key}", is_unknown).drop("_found")
+    product_ids = products.select("product_id", F.lit(True).alias("_is_product")).distinct()
+    seller_ids = sellers.select("seller_id", F.lit(True).alias("_is_seller")).distinct()
+
+    def looked_up(rows: DataFrame) -> DataFrame:
+        found = balanced_join(rows, product_ids, ["product_id"], "left")
+        found = balanced_join(found, seller_ids, ["seller_id"], "left", skewed_like=rows)
+        fault = F.when(F.col("_is_product").isNull(), "unknown_product")
+        fault = fault.when(F.col("_is_seller").isNull(), "unknown_seller")
+        return found.select(*rows.columns, fault.alias("id_fault"))
+
+    if fits_broadcast(product_ids) and fits_broadcast(seller_ids):
+        return looked_up(orders)
+    ids = ["product_id", "seller_id"]
+    faults = materialize(looked_up(orders.select(*ids)).dropna(subset=["id_fault"]).distinct())
+    return balanced_join(orders, faults, ids, "left", nulls_match=True)
 
 
 def numbered(orders: DataFrame) -> DataFrame:
