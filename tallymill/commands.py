@@ -27,8 +27,8 @@ from tallymill.skew import queries as skew_queries
 from tallymill.skew.jobs import count_join_pairs, run_load_test
 from tallymill.skew.profiles import N_SALTS
 from tallymill.sources.csv_files import read_csv
+from tallymill.sources.delivery import row_counts
 from tallymill.sources.line_files import numbered_lines, read_lines
-from tallymill.sources.reports import row_counts
 from tallymill.sources.tables import (
     FILE_LINES,
     SCHEMAS,

@@ -11,7 +11,7 @@ from tallymill.functions.numbers import strict_integer, sum_or_zero
 from tallymill.operators.joins import narrowed_to
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.lineage import computed_once, materialize_if_large
-from tallymill.sources.reports import deliver_tables
+from tallymill.sources.delivery import deliver_tables
 from tallymill.sources.storage import require_new
 from tallymill.sources.versioned import VersionedTable
 

@@ -11,7 +11,7 @@ from tallymill.sales import order_lines, revenue
 from tallymill.sales.products import distinct_per_day, sold_at_least_once
 from tallymill.sales.sellers import daily_targets, standings, target_contribution
 from tallymill.sources.csv_files import read_csv
-from tallymill.sources.reports import deliver_tables, row_counts
+from tallymill.sources.delivery import deliver_tables, row_counts
 from tallymill.sources.routed import ROUTE, RoutedOutput
 from tallymill.sources.storage import require_new
 from tallymill.sources.tables import SCHEMAS, write_table

@@ -1 +1 @@
-"""Reading and writing: declared tables, CSV, text lines, reports and shared storage."""
+"""Reading and writing: declared tables, CSV, text lines, appends and versioned tables."""

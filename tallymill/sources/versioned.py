@@ -210,29 +210,28 @@ class VersionedTable:
         if keep_from > 0:
             self._manifests.expire_before(keep_from)
 
+        # A file that has left the table never returns. So of the files written up to the oldest
+        # readable version, those that are not part of it are not part of any later one either.
+        oldest = self.manifest(self._manifests.oldest_version())
         result = Vacuumed([], [])
-        for folder, name in self._unused_files():
-            path = f"{self._data_folder}/{folder}/{name}"
-            if folder in self._own_folders:
-                self._own_folders[folder].delete_file(name)
-                result.deleted.append(path)
-            else:
-                result.left_in_place.append(path)
+        for folder in self._storage.entries(self._data_folder):
+            if int(folder.name.partition("-")[0]) <= oldest.version:
+                self._free_unused(folder.name, oldest, result)
         return result
 
-    def _unused_files(self) -> list[tuple[str, str]]:
-        """Files that are older than the oldest readable version and not part of it.
-
-        A file that has left the table never returns, so no later version can need them.
-        """
-        oldest = self.manifest(self._manifests.oldest_version())
-        return [
-            (folder.name, file.name)
-            for folder in self._storage.entries(self._data_folder)
-            if int(folder.name.partition("-")[0]) <= oldest.version
-            for file in self._storage.entries(f"{self._data_folder}/{folder.name}")
-            if f"{folder.name}/{file.name}" not in oldest.files
-        ]
+    def _free_unused(self, folder: str, oldest: Manifest, result: Vacuumed) -> None:
+        names = [file.name for file in self._storage.entries(f"{self._data_folder}/{folder}")]
+        unused = [name for name in names if f"{folder}/{name}" not in oldest.files]
+        paths = [f"{self._data_folder}/{folder}/{name}" for name in unused]
+        if folder not in self._own_folders:
+            result.left_in_place.extend(paths)
+            return
+        if unused == names:
+            self._own_folders.pop(folder).delete()
+        else:
+            for name in unused:
+                self._own_folders[folder].delete_file(name)
+        result.deleted.extend(paths)
 
     def _read(self, manifest: Manifest, files: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))

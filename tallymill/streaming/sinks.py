@@ -15,7 +15,10 @@ from tallymill.sources.routed import RoutedOutput, append_once
 from tallymill.sources.versioned import VersionedTable, is_small
 from tallymill.streaming.runner import StreamOptions, for_each_batch
 
-VERSIONS_BETWEEN_MAINTENANCE = 100
+VERSIONS_BETWEEN_MAINTENANCE = 20
+
+# A stream makes a version per batch, so it keeps old ones only as long as a reader may need them.
+STREAM_RETENTION = timedelta(hours=1)
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,7 +56,7 @@ def fold_into_table(
         table.merge(news, keys, combine, reach, load_id)
         if table.version % VERSIONS_BETWEEN_MAINTENANCE == 0:
             table.compact()
-            table.vacuum()
+            table.vacuum(retention=STREAM_RETENTION)
 
     for_each_batch(stream, merge, location, options)
     if not table.exists():

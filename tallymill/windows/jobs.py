@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.reports import deliver_tables, row_counts
+from tallymill.sources.delivery import deliver_tables, row_counts
 from tallymill.sources.storage import require_new
 from tallymill.sources.tables import read_table
 from tallymill.windows import reports

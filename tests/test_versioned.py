@@ -160,6 +160,7 @@ def test_vacuum_keeps_a_version_that_was_the_latest_within_the_retention(table,
         table.delete(F.col("id") == key)
     table.vacuum()
     assert table.readable_versions == range(1, 3)
+    assert list(Path(table.location).glob("data/0-*")) == []
 
 
 def test_vacuum_reports_files_of_earlier_runs_without_deleting_them(table):
