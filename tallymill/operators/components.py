@@ -5,6 +5,8 @@ shrinks even a long chain by a constant factor, so the number of passes is logar
 pass goes by the nodes themselves instead, which collapses every star around its smallest node.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,28 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has one column of distinct values. ``edges`` has two, which hold such nodes; their
     direction does not matter.
     """
-    merges = [nodes.toDF("node").withColumn("label", F.col("node"))]
-    edges = _undirected(edges.toDF("a", "b"))
-    while not edges.isEmpty():
-        merged = materialize_if_large(_lowest_neighbours(edges, pass_no=len(merges)))
+    merges, _ = contract(_undirected(edges.toDF("a", "b")))
+    return named_components([nodes.toDF("node").withColumn("label", F.col("node")), *merges])
+
+
+def contract(edges: DataFrame, max_edges: int = 0) -> tuple[list[DataFrame], DataFrame]:
+    """Merge nodes until at most ``max_edges`` of the stored edges (``a``, ``b``) are left.
+
+    Returns the merges of each pass, as ``node`` and ``label``, and the edges between the labels.
+    """
+    merges = []
+    while edges.count() > max_edges:
+        merged = materialize_if_large(_lowest_neighbours(edges, pass_no=len(merges) + 1))
         edges = _undirected(_relabel(_relabel(edges, "a", merged), "b", merged, skewed_like=edges))
         merges.append(merged)
+    return merges, edges
+
 
+def named_components(merges: Sequence[DataFrame]) -> DataFrame:
+    """The ``component`` and its ``size`` that each ``node`` of the first merge ends up in."""
     # Following the merges backwards touches the nodes of each pass once, not all nodes every time.
-    labels = merges.pop()
-    for earlier in reversed(merges):
+    labels = merges[-1]
+    for earlier in reversed(merges[:-1]):
         labels = materialize_if_large(_relabel(earlier, "label", labels))
 
     names = labels.groupBy("label").agg(

@@ -8,6 +8,8 @@ from tallymill.plans.scratch import scratch_location
 from tallymill.plans.sizes import fits_broadcast
 from tallymill.sources.tables import write_table
 
+_ROW_BY_ROW = ("Project", "Filter", "SubqueryAlias")
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to shared storage and read them from there from now on.
@@ -26,7 +28,13 @@ def stored_position(rows: DataFrame) -> Column | None:
     """A hash of where each row lies in its Parquet file; None unless the rows come from one table.
 
     It tells copies of a row apart and, unlike a generated id, is the same on every read.
+    Rows that were joined, grouped or mapped have none, even where Spark still offers an input's.
     """
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in _ROW_BY_ROW:
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation":
+        return None
     try:
         rows["_metadata.row_index"]
     except AnalysisException:

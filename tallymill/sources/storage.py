@@ -27,6 +27,10 @@ class Storage:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(location).getFileSystem(settings)
 
+    def uri(self, path: str) -> str:
+        """The path as a full URI, which means the same place on every machine."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
