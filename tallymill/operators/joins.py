@@ -1,12 +1,18 @@
 """Equi-joins, as-of joins and join sizes under skewed keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.salting import SALT, measured_salt_count, replicate, spread
-from tallymill.plans.sizes import fits_broadcast
+from tallymill.operators.salting import (
+    SALT,
+    measured_salt_count,
+    measured_salt_counts,
+    replicate,
+    spread,
+)
+from tallymill.plans.sizes import fits_broadcast, shuffle_partitions
 
 # Join types in which copies of an unmatched right row cannot reach the result.
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -18,20 +24,45 @@ def balanced_join(
     on: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | Column | None = None,
 ) -> DataFrame:
     """Join so that no task gets all the left rows of a hot key.
 
     A right side that is known to be small is broadcast. Otherwise the hot keys are measured and
     salted. Measuring counts and samples the left side's keys; if ``left`` is costly to compute,
-    pass the table it derives from as ``skewed_like`` to be measured in its place.
+    pass the table it derives from as ``skewed_like`` to be measured in its place, or a salt count
+    that was measured before.
     """
     if fits_broadcast(right):
         return _join(left, F.broadcast(right), on, how, nulls_match)
-    salt_count = measured_salt_count(left if skewed_like is None else skewed_like, on)
+    skew = left if skewed_like is None else skewed_like
+    salt_count = skew if isinstance(skew, Column) else measured_salt_count(skew, on)
     return salted_join(left, right, on, salt_count, how, nulls_match)
 
 
+def joined_to_each(rows: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    """The inner join of the rows to each list on its key, where a key can be hot on either side.
+
+    The rows are measured once for all lists that cannot be broadcast. A key's list rows are cut
+    into parts and its rows into groups, and each part meets each group under a key of its own.
+    """
+    large = [key for key, listed in lists.items() if not fits_broadcast(listed)]
+    salt_counts = dict(zip(large, measured_salt_counts(rows, [[k] for k in large]), strict=True))
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    for key, listed in lists.items():
+        if key not in large:
+            rows = balanced_join(rows, listed, [key])
+            continue
+        n_groups, n_parts = salt_counts[key], measured_salt_count(listed, [key])
+        groups = replicate(spread(rows, n_groups).withColumnRenamed(SALT, "_group"), n_parts)
+        parts = replicate(spread(listed, n_parts).withColumnRenamed(SALT, "_part"), n_groups)
+        on = [key, "_group", "_part"]
+        groups = groups.withColumnRenamed(SALT, "_part").repartition(n_partitions, *on)
+        rows = _join(groups, parts.withColumnRenamed(SALT, "_group"), on, "inner", False)
+        rows = rows.drop("_group", "_part")
+    return rows
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

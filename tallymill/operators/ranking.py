@@ -11,32 +11,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join
-from tallymill.operators.salting import measured_salt_count
+from tallymill.operators.salting import measured_salt_counts
 from tallymill.operators.series import with_running_totals
 from tallymill.plans.lineage import materialize, materialize_if_large
 from tallymill.plans.sizes import fits_broadcast
 
 
-def top_distinct(rows: DataFrame, keys: Sequence[str], value: str, k: int) -> DataFrame:
-    """The rows with one of their group's ``k`` highest distinct values, and their ``place``.
+def top_values(rows: DataFrame, keys: Sequence[str], value: str, k: int) -> DataFrame:
+    """Each group's ``k`` highest distinct values, with their ``place``.
 
     Null is the lowest value. Spark cuts each partition down to ``k`` values per group before it
     shuffles them for the window.
     """
     highest_first = Window.partitionBy(*keys).orderBy(F.desc(value))
-    places = (
+    return (
         rows.select(*keys, value)
         .distinct()
         .withColumn("place", F.dense_rank().over(highest_first))
         .where(F.col("place") <= k)
     )
-    return balanced_join(rows, materialize_if_large(places), [*keys, value], nulls_match=True)
 
 
-def with_places(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def top_distinct(rows: DataFrame, keys: Sequence[str], value: str, k: int) -> DataFrame:
+    """The rows with one of their group's ``top_values``, and their ``place``."""
+    places = materialize_if_large(top_values(rows, keys, value, k))
+    return balanced_join(rows, places, [*keys, value], nulls_match=True)
+
+
+def with_places(
+    rows: DataFrame, keys: Sequence[str], value: str, salt_counts: Sequence[Column] = ()
+) -> DataFrame:
     """Number each group's distinct values ``from_bottom`` and ``from_top``. Null is the lowest.
 
     Only hot groups take the way through their distinct values, which one task must be able to sort.
+    ``salt_counts`` are those of the keys without and with the value, if they are measured already.
     """
     group = Window.partitionBy(*keys)
 
@@ -47,9 +55,10 @@ def with_places(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     if fits_broadcast(rows):
         return numbered(rows)
-    is_hot = measured_salt_count(rows, keys) > 1
-    hot_places = materialize(numbered(rows.where(is_hot).select(*keys, value).distinct()))
-    hot = balanced_join(rows.where(is_hot), hot_places, [*keys, value], nulls_match=True)
+    of_group, of_value = salt_counts or measured_salt_counts(rows, [keys, [*keys, value]])
+    is_hot, on = of_group > 1, [*keys, value]
+    hot_places = materialize(numbered(rows.where(is_hot).select(*on).distinct()))
+    hot = balanced_join(rows.where(is_hot), hot_places, on, nulls_match=True, skewed_like=of_value)
     return numbered(rows.where(~is_hot)).unionByName(hot)
 
 

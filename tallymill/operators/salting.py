@@ -34,38 +34,31 @@ def fixed_salt_count(key: str, hot_keys: Sequence, n_salts: int) -> Column:
     return F.when(F.col(key).isin(list(hot_keys)), n_salts).otherwise(1)
 
 
-def proportional_salt_count(
-    sizes: DataFrame, on: Sequence[str], size: str, total: int | None = None
-) -> Column:
-    """Groups in proportion to ``size``, given one row per key and, if known, the sizes' ``total``.
+def proportional_salt_count(sizes: DataFrame, on: Sequence[str], size: str) -> Column:
+    """Groups in proportion to ``size``, given one row per key."""
+    (total,) = sizes.agg(sum_or_zero(size)).first()
+    digest = _digest(sizes, on)
+    return _salt_counts(sizes.select(F.lit(0), digest, size), total, [digest])[0]
 
-    Keys are recognised by their hash, which also covers null and compound keys. A collision makes
-    the groups less even but changes no result.
-    """
-    if total is None:
-        (total,) = sizes.agg(sum_or_zero(size)).first()
-    group_size = max(1, total / _n_groups(sizes))
-    # The cast makes equal keys hash alike on a side that stores them in another type.
-    digest = F.xxhash64(*(F.col(key).try_cast(sizes.schema[key].dataType) for key in on))
 
-    # No more keys can be too large for one group than there are groups, whatever the table's size.
-    digests_by_count = defaultdict(list)
-    for value, key_size in sizes.where(F.col(size) > group_size).select(digest, size).collect():
-        # Powers of two keep the expression to a few branches.
-        digests_by_count[2 ** math.ceil(math.log2(key_size / group_size))].append(value)
-    choices = [F.when(digest.isin(values), n) for n, values in digests_by_count.items()]
-    return F.coalesce(*choices, F.lit(1))
+def measured_salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Groups in proportion to each key's share of ``rows``."""
+    return measured_salt_counts(rows, [on])[0]
 
 
-def measured_salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
-    """Groups in proportion to each key's share of ``rows``.
+def measured_salt_counts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column]:
+    """The ``measured_salt_count`` of several keys of one table, from a single pass over it.
 
     The shares come from a sample, which decides how even the groups are and changes no result.
     """
+    if not key_sets:
+        return []
     n_rows = max(rows.count(), 1)
     n_sampled = min(n_rows, _n_groups(rows) * SAMPLED_ROWS_PER_GROUP)
-    sizes = rows.select(*on).sample(n_sampled / n_rows, seed=0).groupBy(*on).count()
-    return proportional_salt_count(sizes.toDF(*on, "_size"), on, "_size", n_sampled)
+    digests = [_digest(rows, on) for on in key_sets]
+    sample = rows.select(*sorted(set().union(*key_sets))).sample(n_sampled / n_rows, seed=0)
+    sizes = sample.select(F.posexplode(F.array(*digests))).groupBy("pos", "col").count()
+    return _salt_counts(sizes, n_sampled, digests)
 
 
 def spread(rows: DataFrame, salt_count: Column) -> DataFrame:
@@ -87,5 +80,26 @@ def replicate(rows: DataFrame, salt_count: Column) -> DataFrame:
     return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
 
 
+def _digest(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash that also covers null and compound keys. A collision only makes groups less even."""
+    # The cast makes equal keys hash alike on a side that stores them in another type.
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+
+
+def _salt_counts(sizes: DataFrame, total: int, digests: Sequence[Column]) -> list[Column]:
+    """One salt count per digest. ``sizes`` has the number of a digest, a value of it and a size."""
+    group_size = max(1, total / _n_groups(sizes))
+    values_by_count = [defaultdict(list) for _ in digests]
+    # No more keys can be too large for one group than there are groups, whatever the table's size.
+    too_large = sizes.toDF("nth", "value", "size").where(F.col("size") > group_size)
+    for nth, value, size in too_large.collect():
+        # Powers of two keep the expression to a few branches.
+        values_by_count[nth][2 ** math.ceil(math.log2(size / group_size))].append(value)
+    return [
+        F.coalesce(*(F.when(digest.isin(values), n) for n, values in by_count.items()), F.lit(1))
+        for digest, by_count in zip(digests, values_by_count, strict=True)
+    ]
+
+
 def _n_groups(rows: DataFrame) -> int:
     return shuffle_partitions(rows.sparkSession) * GROUPS_PER_PARTITION

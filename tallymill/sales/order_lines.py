@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.bronze.changes import APPEND, CHANGE_ORDER, effective
 from tallymill.functions.dates import utc_day
-from tallymill.operators.joins import as_of_join, balanced_join
+from tallymill.operators.joins import as_of_join, balanced_join, joined_to_each
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.series import with_running_totals
 from tallymill.plans.lineage import materialize
@@ -18,11 +18,8 @@ EXPORT_ORDER = ("product_id", "seller_id", "order_id", "sale_date", "num_pieces_
 
 def enriched(orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each order with its product's name and price, its seller's name and its revenue."""
-    lines = orders.drop("bill_raw_text")
-    with_product = balanced_join(lines, products, ["product_id"])
-    names = sellers.select("seller_id", "seller_name")
-    with_seller = balanced_join(with_product, names, ["seller_id"], skewed_like=lines)
-    return with_seller.select("*", row_revenue())
+    lists = {"product_id": products, "seller_id": sellers.select("seller_id", "seller_name")}
+    return joined_to_each(orders.drop("bill_raw_text"), lists).select("*", row_revenue())
 
 
 def priced_as_of(orders: DataFrame, changes: DataFrame, products: DataFrame) -> DataFrame:

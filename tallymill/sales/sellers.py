@@ -8,7 +8,9 @@ from tallymill.operators.joins import balanced_join
 from tallymill.operators.kmeans import kmeans
 from tallymill.operators.quarters import QUARTERS, quarter_names, quarter_sums
 from tallymill.operators.ranking import with_places
-from tallymill.plans.lineage import materialize_if_large
+from tallymill.operators.salting import measured_salt_counts
+from tallymill.plans.lineage import materialize, materialize_if_large
+from tallymill.plans.sizes import fits_broadcast
 
 # The labels of a seller's standing for a product.
 LEVEL = "Only seller or multiple sellers with the same results"
@@ -27,11 +29,15 @@ def standings(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     since n different totals take about n² / 2 pieces.
     """
     listings = sellers.groupBy("seller_id").agg(F.count("*").alias("n_listings"))
-    pieces = orders.groupBy("product_id", "seller_id").agg(F.sum("num_pieces_sold").alias("pieces"))
-    listed = balanced_join(pieces, listings, ["seller_id"], skewed_like=orders)
-    total = (F.col("pieces") * F.col("n_listings")).alias("total")
-    totals = materialize_if_large(listed.select("product_id", "seller_id", total))
-    placed = with_places(totals, ["product_id"], "total")
+    pieces = orders.groupBy("product_id", "seller_id").agg(F.sum("num_pieces_sold").alias("total"))
+    of_seller, of_products = None, ()
+    if not fits_broadcast(pieces):
+        pieces, keys = materialize(pieces), [["seller_id"], ["product_id"], ["product_id", "total"]]
+        of_seller, *of_products = measured_salt_counts(pieces, keys)
+    listed = balanced_join(pieces, listings, ["seller_id"], skewed_like=of_seller)
+    totals = listed.withColumn("total", F.col("total") * F.col("n_listings")).drop("n_listings")
+    totals = totals if of_products else materialize_if_large(totals)
+    placed = with_places(totals, ["product_id"], "total", of_products)
     labelled = placed.select("product_id", "seller_id", F.explode(_labels()).alias("type"))
     return labelled.dropna(subset=["type"])
 

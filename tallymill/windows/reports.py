@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import iso_date
 from tallymill.operators.joins import balanced_join
-from tallymill.operators.ranking import top_distinct, with_cumulative
+from tallymill.operators.ranking import top_values, with_cumulative
 from tallymill.operators.series import with_sliding
+from tallymill.plans.lineage import materialize_if_large
 
 PASS_MARK = 50
 EN_DASH = "–"
@@ -100,9 +101,10 @@ def rolling_average_of_days(sales: DataFrame, n_days: int = 3) -> DataFrame:
 
 def high_earners(employees: DataFrame, departments: DataFrame, k: int = 3) -> DataFrame:
     """The employees who earn one of the ``k`` highest distinct salaries of their department."""
-    top = top_distinct(employees.drop("id"), ["department_id"], "salary", k)
     names = departments.select(F.col("id").alias("department_id"), "department_name")
-    named = balanced_join(top, names, ["department_id"], skewed_like=employees)
+    top = top_values(employees, ["department_id"], "salary", k).join(names, "department_id")
+    on = ["department_id", "salary"]
+    named = balanced_join(employees.drop("id"), materialize_if_large(top), on, nulls_match=True)
     return named.select("department_name", "employee_name", "salary").toDF(
         "department", "employee", "salary"
     )

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.hot_keys import hot_keys
-from tallymill.operators.joins import JOIN_TYPES, as_of_join, balanced_join, join_sizes, salted_join
+from tallymill.operators.joins import (
+    JOIN_TYPES,
+    as_of_join,
+    balanced_join,
+    join_sizes,
+    joined_to_each,
+    salted_join,
+)
 from tallymill.operators.salting import SALT, fixed_salt_count, spread
 from tallymill.plans.lineage import materialize
 from tallymill.session import session_settings
@@ -68,6 +75,26 @@ def test_the_groups_of_a_join_that_multiplies_rows_can_be_kept_apart(spark, as_i
     assert max(size for _, size in sizes) < 250_000
 
 
+def test_computed_rows_still_use_all_salts_after_a_join_to_a_stored_list(spark):
+    orders = spark.range(10_000).select(F.lit(0).alias("key"), "id")
+    joined = orders.join(materialize(spark.range(1).toDF("key")), "key")
+    assert spread(joined, F.lit(16)).select(SALT).distinct().count() == 16
+
+
+def test_a_key_that_is_hot_in_the_list_is_split_too(spark, as_if_large):
+    hot_or_own = F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")).alias("id")
+    listed = materialize(spark.range(30_000).select(hot_or_own))
+    joined = joined_to_each(spark.range(12_000), {"id": listed})
+    sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(size for _, size in sizes) == 12_000 and max(size for _, size in sizes) < 4000
+
+
+def test_joining_several_lists_gives_the_rows_of_plain_joins(frame, sides, either_size):
+    (left, right), other = sides, frame("n int, label string", [(0, "x")] * 9 + [(2, "y")])
+    expected = left.join(right, "id").join(other, "n").select("id", "n", "name", "label")
+    assert_same_rows(joined_to_each(left, {"id": right, "n": other}), expected)
+
+
 def test_a_row_gets_the_same_salt_however_the_table_is_read(spark):
     salted = spread(materialize(spark.range(5000)), F.lit(10)).select("id", SALT)
     first = rows_of(salted)
