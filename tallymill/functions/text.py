@@ -15,13 +15,19 @@ def strict_json(text: Column, fields: str) -> Column:
     """Parse text that is exactly one JSON object into the declared ``fields``; else null.
 
     ``from_json`` stops at the end of the first value, so it would accept two lines glued together.
-    Parsing the text as the first of two array elements makes it account for every character.
+    Parsing the text as the first of two array elements makes it account for every character. The
+    second holds the text's own hash, so a text cannot close the array early by supplying it.
     """
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", STANDARD_JSON
-    )
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    pair = F.from_json(wrapped, f"array<struct<{fields}, _seal string>>", STANDARD_JSON)
+
+    def first_if_sealed(both: Column) -> Column:
+        is_sealed = (F.array_size(both) == 2) & (F.get(both, 1)["_seal"] == seal)
+        return F.when(is_sealed, both[0].dropFields("_seal"))
+
     # Going through a lambda has the text parsed once rather than for each use.
-    return F.transform(F.array(pair), lambda both: F.when(F.array_size(both) == 2, both[0]))[0]
+    return F.transform(F.array(pair), first_if_sealed)[0]
 
 
 def percent_decode(text: Column) -> Column:

@@ -45,7 +45,8 @@ def edge_traffic(lines: DataFrame) -> DataFrame:
     """Requests, cache hits, server errors and bytes per edge host and day."""
     n_bytes = strict_integer(F.col("bytes"), MAX_BYTES_DIGITS, signed=False)
     return (
-        _complete_requests(lines)
+        _dated_requests(lines)
+        .dropna(subset=["bytes"])
         .groupBy("edge_host", "log_date")
         .agg(
             F.count("*").alias("n_requests"),
@@ -59,20 +60,26 @@ def edge_traffic(lines: DataFrame) -> DataFrame:
 def edge_latency(lines: DataFrame) -> DataFrame:
     """Per edge host and day, the exact percentiles of the milliseconds that requests took.
 
-    Times are logged in whole milliseconds below 10,000 seconds; any other value is left out.
+    A time is any non-negative decimal number of seconds, rounded to the millisecond. Requests with
+    anything else in its place are counted apart, as ``n_unreadable``.
     """
-    seconds = F.col("seconds_taken")
-    millis = (seconds.try_cast("decimal(7,3)") * 1000).cast("int")
-    timed = _complete_requests(lines).where(matches(seconds, r"\d{1,4}(\.\d{1,3})?"))
-    timed = timed.withColumns({"millis": millis, "n_requests": F.lit(1)})
-    keys = ["edge_host", "log_date"]
-    return weighted_percentiles(timed, keys, "millis", "n_requests", LATENCY_PERCENTILES)
+    seconds, keys = F.col("seconds_taken"), ["edge_host", "log_date"]
+    millis = (seconds.try_cast("decimal(22,3)") * 1000).try_cast("bigint")
+    times = materialize(
+        _dated_requests(lines)
+        .groupBy(*keys, F.when(matches(seconds, r"\d+(\.\d*)?|\.\d+"), millis).alias("millis"))
+        .agg(F.count("*").alias("n_requests"))
+    )
+    unreadable = sum_or_zero(F.when(F.col("millis").isNull(), F.col("n_requests")))
+    days = times.groupBy(*keys).agg(unreadable.alias("n_unreadable"))
+    timed = weighted_percentiles(times.dropna(), keys, "millis", "n_requests", LATENCY_PERCENTILES)
+    return timed.join(days, keys, "right")
 
 
-def _complete_requests(lines: DataFrame) -> DataFrame:
-    """The requests that have all their fields and a real day, which is added as ``log_date``."""
+def _dated_requests(lines: DataFrame) -> DataFrame:
+    """The requests that have a real day, which is added as ``log_date``."""
     dated = computed_once(parsing.requests(lines), log_date=iso_date(F.col("day")))
-    return dated.dropna(subset=["log_date", "bytes"])
+    return dated.dropna(subset=["log_date"])
 
 
 def daily_codes(lines: DataFrame) -> DataFrame:

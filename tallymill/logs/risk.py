@@ -53,8 +53,8 @@ def _fit(examples: DataFrame) -> Column:
     """The fitted probability as an expression over ``FEATURES``."""
     n_examples, n_failed = examples.agg(F.count("*"), F.count_if("failed")).first()
     if n_failed in (0, n_examples):
-        # With one outcome there is nothing to learn. The weighted share of error days stands in.
-        return F.col("error_days") * (1 - DAILY_DECAY)
+        # With one outcome there is nothing to learn. More errors, on more days, mean more risk.
+        return 1 - F.pow(DAILY_DECAY, sum(map(F.col, FEATURES)))
     training = examples.select(
         array_to_vector(F.array(*FEATURES)).alias("features"),
         F.col("failed").cast("double").alias("label"),

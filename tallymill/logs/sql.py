@@ -46,13 +46,13 @@ GROUP BY 1, 2
 EDGE_LATENCY_DAILY = rf"""
 WITH {PARSED_LINES}, timed AS (
     SELECT t[1] AS edge_host, try_cast(t[2] AS DATE) AS log_date,
-           (try_cast(t[4] AS DECIMAL(7, 3)) * 1000)::INT AS millis
-    FROM lines
-    WHERE len(t) >= 21 AND regexp_full_match(t[2], '\d{{4}}-\d\d-\d\d') AND log_date IS NOT NULL
-        AND regexp_full_match(t[4], '\d{{1,4}}(\.\d{{1,3}})?')
+           if(regexp_full_match(t[4], '\d+(\.\d*)?|\.\d+'),
+              try_cast(try_cast(t[4] AS DECIMAL(22, 3)) * 1000 AS BIGINT), NULL) AS millis
+    FROM lines WHERE regexp_full_match(t[2], '\d{{4}}-\d\d-\d\d') AND log_date IS NOT NULL
 )
-SELECT edge_host, log_date, count(*) AS n_requests, quantile_disc(millis, 0.5) AS p50_ms,
-       quantile_disc(millis, 0.95) AS p95_ms, quantile_disc(millis, 0.99) AS p99_ms
+SELECT edge_host, log_date, nullif(count(millis), 0) AS n_requests,
+       quantile_disc(millis, 0.5) AS p50_ms, quantile_disc(millis, 0.95) AS p95_ms,
+       quantile_disc(millis, 0.99) AS p99_ms, count(*) - count(millis) AS n_unreadable
 FROM timed GROUP BY edge_host, log_date
 """
 

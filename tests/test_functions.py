@@ -52,6 +52,7 @@ def test_strict_json_takes_exactly_one_object(check):
     good = {'{"a": "x"}': "x", ' {"b": [1], "a": "\\u0041"} ': "A"}
     bad = ['{"a": "x"} x', '{"a": "x"}{"a": "y"}', '{"a": "x"},{"a": "y"}', '[{"a": "x"}]']
     bad += ["{'a': 'x'}", '{"a": "x"', '{"a": "x"}}', '{"a": "x", "b": }', ""]
+    bad += ['{"a": "x"},null] junk', '{"a": "x"},{}]', '{"a": "x"},{"_seal": "0"}]']
     check(lambda line: text.strict_json(line, "a string")["a"], good, bad)
 
 
