@@ -2,16 +2,16 @@
 
 A change is an append or a delete of a product id, and a new price is one of each. The batch jobs
 commit one version per delivery and skip those committed before, so they can simply be run again
-after a failure or when new deliveries have come.
+after a failure or when new deliveries have come. They refuse a delivery that has changed since.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.series import with_sliding
+from tallymill.sources.folded import FoldedTable
+from tallymill.sources.loads import Load, checksum
 from tallymill.sources.tables import SCHEMAS
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.runner import StreamOptions
@@ -39,29 +39,37 @@ def replay(products: DataFrame, changes: DataFrame, location: str) -> VersionedT
     table = VersionedTable(products.sparkSession, location)
     if not table.exists():
         table.create(products)
-    for load_id, batch in _waiting_batches(changes, table):
+    for load, batch in _waiting_batches(changes, table):
         deleted = batch.where(F.col("op") == DELETE).select("product_id")
         appended = batch.where(F.col("op") == APPEND).select(*PRODUCT_COLUMNS)
-        table.replace(deleted, appended, load_id)
+        table.replace(deleted, appended, load)
     return table
 
 
-def upsert(products: DataFrame, changes: DataFrame, location: str) -> VersionedTable:
+def upsert(products: DataFrame, changes: DataFrame, location: str) -> FoldedTable:
     """Keep one row per product id, set by the last change to arrive, with its ``last_batch_no``.
 
     Of an id's rows in the catalogue, the one with the highest price and then name is the start.
+    Deletes are stored as rows too, so that a delivery only adds to what is stored.
     """
-    table = VersionedTable(products.sparkSession, location)
-    if not table.exists():
-        listed = products.where(F.col("product_id").isNotNull())
-        start = latest_per_key(listed, ["product_id"], ["price", "product_name"])
-        table.create(start.withColumn("last_batch_no", F.lit(None).cast("int")))
-    for load_id, batch in _waiting_batches(changes, table):
-        batch = effective(batch)
-        last = latest_per_key(batch.drop("changed_at"), ["product_id"], ["change_id"])
-        rows = last.where(F.col("op") == APPEND).withColumnRenamed("batch_no", "last_batch_no")
-        changed = batch.select("product_id")
-        table.replace(changed, rows.select(*PRODUCT_COLUMNS, "last_batch_no"), load_id)
+
+    def keep_last(rows: DataFrame) -> DataFrame:
+        order = ["last_batch_no", "change_id", "price", "product_name"]
+        return latest_per_key(rows, ["product_id"], order)
+
+    def live(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("op") == APPEND).select(*PRODUCT_COLUMNS, "last_batch_no")
+
+    def as_stored(rows: DataFrame) -> DataFrame:
+        batch = F.col("batch_no").alias("last_batch_no")
+        return effective(rows).select(*PRODUCT_COLUMNS, batch, "change_id", "op")
+
+    table = FoldedTable(products.sparkSession, location, keep_last, live)
+    if not table.stored.exists():
+        listed = products.withColumn("op", F.lit(APPEND))
+        table.merge(as_stored(listed.to(changes.schema.toNullable())))
+    for load, batch in _waiting_batches(changes, table.stored):
+        table.merge(as_stored(batch), load)
     return table
 
 
@@ -70,12 +78,12 @@ def batch_no(load_id: Column) -> Column:
     return F.replace(load_id, F.lit(_LOAD_PREFIX)).try_cast("int").alias("batch_no")
 
 
-def _waiting_batches(changes: DataFrame, table: VersionedTable) -> Iterator[tuple[str, DataFrame]]:
-    """The load id and the rows of each delivery that is not committed yet, oldest first."""
-    for (number,) in sorted(changes.select("batch_no").distinct().collect()):
-        load_id = f"{_LOAD_PREFIX}{number}"
-        if not table.has_load(load_id):
-            yield load_id, changes.where(F.col("batch_no") == number)
+def _waiting_batches(changes: DataFrame, table: VersionedTable) -> list[tuple[Load, DataFrame]]:
+    """The load and the rows of each delivery that is not committed yet, oldest first."""
+    checksums = sorted(changes.groupBy("batch_no").agg(checksum(changes)).collect())
+    loads = {Load(f"{_LOAD_PREFIX}{number}", content): number for number, content in checksums}
+    waiting = [load for load in loads if not table.has_load(load)]
+    return [(load, changes.where(F.col("batch_no") == loads[load])) for load in waiting]
 
 
 def stream_current_products(
@@ -95,7 +103,7 @@ def stream_current_products(
         return latest_per_key(rows, ["product_id"], CHANGE_ORDER)
 
     changes = effective(arriving).drop("batch_no")
-    latest = fold_into_table(changes, table, ["product_id"], keep_latest, options).read()
+    latest = fold_into_table(changes, table, keep_latest, options).read()
     return latest.where(F.col("op") == APPEND).select(*PRODUCT_COLUMNS, "changed_at")
 
 

@@ -9,6 +9,7 @@ from tallymill.bronze.versions import read_versions, summarise_versions
 from tallymill.functions.dates import new_year
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.sources.csv_files import read_csv
+from tallymill.sources.loads import NO_ROWS, Load, checksum
 from tallymill.sources.tables import SCHEMAS
 from tallymill.sources.versioned import TARGET_FILE_BYTES, VersionedTable
 
@@ -51,16 +52,20 @@ def load_products(
 def load_orders_by_year(orders: DataFrame, location: str) -> VersionedTable:
     """Create the order table from the undated rows, then append each year as one load.
 
-    A year that was committed before is skipped, so the job can be run again after a failure.
+    A year that was committed before is skipped, so the job can be run again after a failure. If its
+    rows, or the undated ones, are not those committed, the job fails before it adds anything.
     """
     day = F.col("sale_date")
+    checksums = dict(orders.groupBy(F.year(day)).agg(checksum(orders)).collect())
+    undated = Load("undated", checksums.pop(None, NO_ROWS))
+    loads = {year: Load(f"{_LOAD_PREFIX}{year}", checksums[year]) for year in sorted(checksums)}
+
     table = VersionedTable(orders.sparkSession, location)
-    if not table.exists():
-        table.create(orders.where(day.isNull()))
-    for (year,) in sorted(orders.select(F.year(day)).dropna().distinct().collect()):
+    if not table.has_load(undated):
+        table.create(orders.where(day.isNull()), undated)
+    for year in [year for year, load in loads.items() if not table.has_load(load)]:
         # A range of days reaches the Parquet reader, which a condition on year(day) would not.
-        load = orders.where((day >= new_year(year)) & (day < new_year(year + 1)))
-        table.append(load, f"{_LOAD_PREFIX}{year}")
+        table.append(orders.where((day >= new_year(year)) & (day < new_year(year + 1))), loads[year])
     return table
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.bronze import changes, versions
+from tallymill.bronze.undo import undo_delete
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.plans.scratch import scratch_location
 from tallymill.sources.tables import read_table, read_tables
@@ -66,6 +67,27 @@ def bronze_orders_delete(
     )
 
 
+def bronze_delete_undo(
+    spark: SparkSession,
+    data_dir: str,
+    mistake: str = "product_id = 0",
+    later_delete: str = "num_pieces_sold <= 0",
+) -> DataFrame:
+    """The versions of an order table in which a delete is undone after an append and another one."""
+    orders, is_dated = read_table(spark, data_dir, "sales_orders"), F.col("sale_date").isNotNull()
+    table = VersionedTable(spark, scratch_location(spark)).create(orders.where(is_dated))
+    table.delete(mistake)
+    table.append(orders.where(~is_dated))
+    table.delete(later_delete)
+    undo_delete(table, version=1)
+    sizes = versions.summarise_versions(
+        table, F.count("*").alias("n_rows"), sum_or_zero("num_pieces_sold").alias("total_pieces")
+    )
+    condition = F.col("condition").alias("delete_condition")
+    history = table.history().select("version", "operation", condition, "n_added", "n_removed")
+    return history.join(sizes, "version")
+
+
 def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history of each product, as periods of validity."""
     return changes.price_periods(read_table(spark, data_dir, "product_changes"))

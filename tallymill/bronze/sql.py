@@ -93,3 +93,22 @@ FROM (SELECT * REPLACE (make_timestamp(epoch_us(changed_at)) AS changed_at) FROM
 WHERE product_id IS NOT NULL AND op IN ('append', 'delete')
 QUALIFY op = 'append' AND valid_to IS DISTINCT FROM valid_from
 """
+
+BRONZE_DELETE_UNDO = """
+WITH flagged AS (
+    SELECT num_pieces_sold, sale_date IS NOT NULL AS dated,
+           NOT dated OR product_id IS DISTINCT FROM 0 AS spared,
+           coalesce(num_pieces_sold > 0, true) AS sound,
+           [false, dated, dated AND spared, spared, spared AND sound, sound] AS held
+    FROM sales_orders
+), steps (version, operation, delete_condition) AS (
+    VALUES (0::BIGINT, 'create', NULL), (1, 'delete', 'product_id = 0'), (2, 'append', NULL),
+           (3, 'delete', 'num_pieces_sold <= 0'), (4, 'append', NULL)
+)
+SELECT version, operation, delete_condition,
+       count(*) FILTER (held[version + 2] > held[version + 1]) AS n_added,
+       count(*) FILTER (held[version + 2] < held[version + 1]) AS n_removed,
+       count(*) FILTER (held[version + 2]) AS n_rows,
+       coalesce(sum(num_pieces_sold) FILTER (held[version + 2]), 0)::BIGINT AS total_pieces
+FROM steps LEFT JOIN flagged ON true GROUP BY ALL
+"""

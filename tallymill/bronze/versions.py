@@ -28,7 +28,7 @@ def diff(table: VersionedTable, before: int, after: int) -> DataFrame:
     Only the files in which the versions differ are compared. Those they share are just searched for
     further copies of the rows found.
     """
-    old, new = table.manifest(before).files.keys(), table.manifest(after).files.keys()
+    old, new = table.files(before).keys(), table.files(after).keys()
     columns = table.schema.names
 
     def copies(files: Collection[str], n_before: int, n_after: int) -> DataFrame:

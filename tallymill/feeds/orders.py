@@ -11,12 +11,13 @@ from tallymill.functions.numbers import strict_integer, sum_or_zero
 from tallymill.operators.joins import narrowed_to
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.lineage import computed_once, materialize_if_large
-from tallymill.sources.delivery import deliver_tables
+from tallymill.sources.folded import FoldedTable
+from tallymill.sources.routed import ROUTE, RoutedOutput
 from tallymill.sources.storage import require_new
-from tallymill.sources.versioned import VersionedTable
 
 NUMBER_FIELDS = ("order_id", "product_id", "seller_id", "pieces")
 KEY = ["order_id", "product_id"]
+ARRIVAL = ["file_name", "line_no"]
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -40,20 +41,26 @@ def load_typed(lines: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write each data line of the accepted files to ``output/records`` or ``output/quarantine``."""
     require_new(lines.sparkSession, output)
     typed, passes = typed_lines(lines), F.col("reason").isNull()
-    passing = typed.where(passes).select(*NUMBER_FIELDS, "note")
-    failing = typed.where(~passes).select("file_name", "line_no", "line_text", "reason")
-    tables = {"records": lambda: passing, "quarantine": lambda: failing}
-    return deliver_tables(lines.sparkSession, tables, output)
+    columns = {"records": [*NUMBER_FIELDS, "note"], "quarantine": [*ARRIVAL, "line_text", "reason"]}
+    routed = typed.select(
+        *(F.when(passes, F.col(name)).alias(name) for name in columns["records"]),
+        *(F.when(~passes, F.col(name)).alias(name) for name in columns["quarantine"]),
+        F.when(passes, "records").otherwise("quarantine").alias(ROUTE),
+    )
+    RoutedOutput({name: f"{output}/{name}" for name in columns}, "parquet").append(routed)
+    return {
+        name: lines.sparkSession.read.schema(routed.select(*own).schema).parquet(f"{output}/{name}")
+        for name, own in columns.items()
+    }
 
 
 def reported_pieces(lines: DataFrame) -> DataFrame:
-    """The ``pieces`` last reported for each order and product, by file name and then line.
+    """Every report of the ``pieces`` of an order and product, with the file and line it is in.
 
     A line counts if it has all five fields and these three numbers, whatever its seller is.
     """
     reports = typed_lines(lines).dropna(subset=[*KEY, "pieces", "note"])
-    arrival = ["file_name", "line_no"]
-    return latest_per_key(reports.select(*KEY, "pieces", *arrival), KEY, arrival).drop(*arrival)
+    return reports.select(*KEY, "pieces", *ARRIVAL)
 
 
 def ordered_pieces(orders: DataFrame) -> DataFrame:
@@ -63,8 +70,9 @@ def ordered_pieces(orders: DataFrame) -> DataFrame:
 
 
 def reconcile(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Say of each reported order line whether it is 'equal', 'different' or 'feed_only'."""
-    reported = materialize_if_large(reported_pieces(lines)).toDF(*KEY, "feed_pieces")
+    """Say of the last report of each order line whether it is 'equal', 'different' or 'feed_only'."""
+    latest = latest_per_key(reported_pieces(lines), KEY, ARRIVAL).drop(*ARRIVAL)
+    reported = materialize_if_large(latest).toDF(*KEY, "feed_pieces")
     ordered = ordered_pieces(narrowed_to(orders, reported.select(*KEY))).toDF(*KEY, "order_pieces")
     status = (
         F.when(F.col("order_pieces").isNull(), "feed_only")
@@ -74,26 +82,26 @@ def reconcile(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return reported.join(ordered, KEY, "left").withColumn("status", status)
 
 
-def merge_reports(lines: DataFrame, orders: DataFrame, location: str) -> VersionedTable:
+def merge_reports(lines: DataFrame, orders: DataFrame, location: str) -> FoldedTable:
     """Upsert the reported pieces as one version of a table that starts as ``ordered_pieces``.
 
-    A row's ``origin`` is 'kept', 'updated' or 'inserted'. A row that a feed inserted stays
-    'inserted', so merging the same files again changes no row.
+    A row's ``origin`` is 'kept', 'updated' or 'inserted'. The report with the greatest file name and
+    line wins, whenever it was merged, so merging the same or older files again changes no row.
     """
-    table = VersionedTable(lines.sparkSession, location)
-    if not table.exists():
-        table.create(ordered_pieces(orders).withColumn("origin", F.lit("kept")))
-
-    def upsert(stored: DataFrame, reported: DataFrame) -> DataFrame:
-        was_ordered = F.col("origin").isin("kept", "updated")
-        origin = (
-            F.when(F.col("reported").isNull(), F.col("origin"))
-            .when(was_ordered, "updated")
-            .otherwise("inserted")
-        )
-        pieces = F.coalesce("reported", "pieces")
-        joined = stored.join(reported.withColumnRenamed("pieces", "reported"), KEY, "full")
-        return joined.select(*KEY, pieces.alias("pieces"), origin.alias("origin"))
-
-    table.merge(reported_pieces(lines), KEY, upsert)
+
+    def keep_last(rows: DataFrame) -> DataFrame:
+        last = F.max(F.struct(*ARRIVAL, "pieces")).alias("last")
+        pairs = rows.groupBy(*KEY).agg(last, F.bool_or("was_ordered").alias("was_ordered"))
+        return pairs.select(*KEY, "last.*", "was_ordered")
+
+    def with_origin(rows: DataFrame) -> DataFrame:
+        origin = F.when(F.col("file_name").isNull(), "kept").when(F.col("was_ordered"), "updated")
+        return rows.select(*KEY, "pieces", origin.otherwise("inserted").alias("origin"))
+
+    table = FoldedTable(lines.sparkSession, location, keep_last, with_origin)
+    reports = reported_pieces(lines).withColumn("was_ordered", F.lit(False))
+    if not table.stored.exists():
+        ordered = ordered_pieces(orders).withColumn("was_ordered", F.lit(True))
+        table.merge(ordered.to(reports.schema.toNullable()))
+    table.merge(reports)
     return table

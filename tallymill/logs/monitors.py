@@ -3,17 +3,15 @@
 Each function runs its stream and then returns what is stored. Late lines always count.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import utc_hour
+from tallymill.functions.dates import utc_day, utc_hour
 from tallymill.logs.parsing import of_known_devices, timed_errors
 from tallymill.operators.sessions import merge_sessions
 from tallymill.sources.line_files import read_lines
 from tallymill.streaming.runner import StreamOptions
-from tallymill.streaming.sinks import append_distinct, fold_into_table, since_earliest
+from tallymill.streaming.sinks import append_distinct, fold_into_table
 
 BURST_GAP_SECONDS = 30 * 60
 
@@ -30,8 +28,7 @@ def hourly_counts(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sum("n_errors").alias("n_errors"))
 
-    reach = since_earliest("hour_start", "hour_start")
-    return fold_into_table(ones, table, keys, add_up, options, reach).read()
+    return fold_into_table(ones, table, add_up, options).read()
 
 
 def device_bursts(
@@ -52,8 +49,7 @@ def device_bursts(
     def merge(rows: DataFrame) -> DataFrame:
         return merge_sessions(rows, "cpe_id", "burst_start", "burst_end", "n_errors", gap_seconds)
 
-    reach = since_earliest("burst_start", "burst_end", timedelta(seconds=gap_seconds))
-    return fold_into_table(spans, table, ["cpe_id"], merge, options, reach).read()
+    return fold_into_table(spans, table, merge, options).read()
 
 
 def last_errors(
@@ -80,18 +76,19 @@ def last_errors(
         )
         return devices.select("cpe_id", "latest.*", "n_errors")
 
-    return fold_into_table(reports, table, ["cpe_id"], keep_latest, options).read().drop("url")
+    return fold_into_table(reports, table, keep_latest, options).read().drop("url")
 
 
 def distinct_errors(
     spark: SparkSession, input_folder: str, output: str, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Append each error to a Parquet folder once. The same time and URL make the same error."""
+    """Append each error once, to a Parquet folder per day. Equal time and URL make the same error."""
     reports = _arriving_errors(spark, input_folder, options).select(
         "error_time", F.col("url").alias("message"), "cpe_id", "action", "code"
     )
-    append_distinct(reports, output, options)
-    return spark.read.schema(reports.schema).parquet(output)
+    keys, day = ["error_time", "message"], utc_day(F.col("error_time"))
+    append_distinct(reports, keys, day, output, options)
+    return spark.read.schema(reports.schema).parquet(output).select(*reports.columns)
 
 
 def _arriving_errors(spark: SparkSession, input_folder: str, options: StreamOptions) -> DataFrame:

@@ -16,7 +16,7 @@ from tallymill.sources.routed import ROUTE, RoutedOutput
 from tallymill.sources.storage import require_new
 from tallymill.sources.tables import SCHEMAS, write_table
 from tallymill.streaming.runner import StreamOptions
-from tallymill.streaming.sinks import fold_into_table, since_earliest
+from tallymill.streaming.sinks import fold_into_table
 
 STANDINGS_REPORT = "second_best_and_worst_sellers"
 SIZES_REPORT = "input_sizes"
@@ -45,15 +45,17 @@ def run_sales_report(
     output: str,
     infer_types: bool = False,
     featured_product: int = 0,
+    one_line_rows: bool = False,
 ) -> DataFrame:
     """Deliver the sales reports from CSV files, each as a Parquet table under ``output``.
 
     Returns a summary: the size of each input, and the seller standings of ``featured_product``.
+    ``one_line_rows`` promises that no cell has a line break, which lets tasks share a large file.
     """
     require_new(spark, output)
 
     def parsed(location: str, table: str) -> DataFrame:
-        return read_csv(spark, location, SCHEMAS[table], infer_types)
+        return read_csv(spark, location, SCHEMAS[table], infer_types, not one_line_rows)
 
     # Each file is parsed once. The reports read columnar copies, without the long bill texts.
     inputs = {
@@ -82,10 +84,15 @@ def run_sales_report(
 
 
 def load_orders(
-    spark: SparkSession, orders_csv: str, output: str, infer_types: bool = False
+    spark: SparkSession,
+    orders_csv: str,
+    output: str,
+    infer_types: bool = False,
+    one_line_rows: bool = False,
 ) -> DataFrame:
     """Load order CSV files into a typed Parquet table, bill texts included, and return it."""
-    return write_table(read_csv(spark, orders_csv, SCHEMAS["sales_orders"], infer_types), output)
+    orders = read_csv(spark, orders_csv, SCHEMAS["sales_orders"], infer_types, not one_line_rows)
+    return write_table(orders, output)
 
 
 def clean_orders(
@@ -128,7 +135,6 @@ def stream_daily_progress(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(sum_or_zero("total_pieces").alias("total_pieces"))
 
-    reach = since_earliest("sale_date", "sale_date")
-    totals = fold_into_table(pieces, table, keys, add_up, options, reach).read()
+    totals = fold_into_table(pieces, table, add_up, options).read()
     with_target = totals.join(daily_targets(sellers), "seller_id")
     return with_target.withColumn("progress", F.try_divide("total_pieces", "daily_target"))

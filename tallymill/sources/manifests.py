@@ -1,10 +1,13 @@
-"""The small JSON files that say which Parquet files make up each version of a table."""
+"""The small JSON files that record a table's commits and what each version is made of."""
 
 import json
 from bisect import bisect_left, bisect_right
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from urllib.parse import quote
+from uuid import uuid4
 
+from tallymill.sources.loads import Load, LoadChanged
 from tallymill.sources.storage import Storage
 
 
@@ -12,26 +15,39 @@ class VersionNotAvailable(LookupError):
     """The version was never committed, or it has expired."""
 
 
+class Folder(NamedTuple):
+    """How many files a commit wrote to a data folder, and those that have left the table since."""
+
+    n_written: int
+    retired: list[str]
+
+
 @dataclass(frozen=True)
 class Manifest:
-    """One version: how it came about, its columns, and its files with their sizes in bytes."""
+    """One version: how it came about, its columns, and the data folders that hold its rows.
+
+    It grows with the number of commits that it draws on, and not with the files they wrote.
+    """
 
     version: int
     schema: dict
     committed_at: float = 0.0
     operation: str = ""
+    condition: str | None = None
     load_id: str | None = None
+    load_checksum: str | None = None
     n_added: int = 0
     n_removed: int = 0
     n_rows: int = 0
     n_files: int = 0
-    files: dict[str, int] = field(default_factory=dict)
+    folders: dict[str, Folder] = field(default_factory=dict)
 
 
 class Manifests:
     """The manifests of the table at ``location``.
 
     Each is complete in itself, so opening a table reads one of them however long its history is.
+    A manifest is stored in two parts, so that the history is read without any list of contents.
     """
 
     def __init__(self, storage: Storage, location: str):
@@ -63,19 +79,39 @@ class Manifests:
     def version_at(self, moment: float) -> int:
         """The version that was the latest at a Unix time; -1 before the first commit."""
         versions = range(self.count())
-        return bisect_right(versions, moment, key=lambda v: self._read(v).committed_at) - 1
+        return bisect_right(versions, moment, key=lambda v: self.entry(v)["committed_at"]) - 1
 
     def add(self, manifest: Manifest, previous: Manifest) -> None:
         """Publish a version. This fails if another writer has taken its number."""
         # The latest load id is found in its manifest. It gets a marker before it stops being the
         # latest, so a failure between the two steps neither forgets a load nor invents one.
         if previous.load_id is not None:
-            self._storage.touch(self._load_marker(previous.load_id))
-        self._storage.create_text(self._path(manifest.version), json.dumps(asdict(manifest)))
-
-    def has_load(self, load_id: str) -> bool:
-        """Whether any version was committed under this id."""
-        return self._storage.exists(self._load_marker(load_id)) or self.latest().load_id == load_id
+            marker = self._load_marker(previous.load_id)
+            if not self._storage.exists(marker):
+                self._storage.create_text(marker, previous.load_checksum or "")
+        entry = asdict(manifest) | {"contents": f"contents/{manifest.version}-{uuid4().hex}"}
+        contents = {name: entry.pop(name) for name in ("schema", "folders")}
+        self._storage.create_text(f"{self._location}/{entry['contents']}", json.dumps(contents))
+        self._storage.create_text(self._path(manifest.version), json.dumps(entry))
+
+    def entry(self, version: int) -> dict:
+        """What the history says of a version, even of one that has expired."""
+        return json.loads(self._storage.read_text(self._path(version)))
+
+    def has_load(self, load: Load) -> bool:
+        """Whether any version was committed under the load's id. Fails if it had other rows."""
+        n_versions = self.count()
+        if self._storage.exists(marker := self._load_marker(load.id)):
+            committed = self._storage.read_text(marker)
+        elif n_versions and (latest := self.entry(n_versions - 1))["load_id"] == load.id:
+            committed = latest["load_checksum"]
+        else:
+            return False
+        if load.checksum and committed and load.checksum != committed:
+            raise LoadChanged(
+                f"{self._location} has {load.id!r} with {committed}, not with {load.checksum}"
+            )
+        return True
 
     def oldest_version(self) -> int:
         """The oldest version that has not expired."""
@@ -96,4 +132,7 @@ class Manifests:
         return self._storage.exists(self._path(version))
 
     def _read(self, version: int) -> Manifest:
-        return Manifest(**json.loads(self._storage.read_text(self._path(version))))
+        entry = self.entry(version)
+        contents = json.loads(self._storage.read_text(f"{self._location}/{entry.pop('contents')}"))
+        folders = {name: Folder(*folder) for name, folder in contents["folders"].items()}
+        return Manifest(**entry, schema=contents["schema"], folders=folders)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.sources.storage import Storage
@@ -35,23 +35,38 @@ class RoutedOutput:
 
         The rows are first written in full out of sight, and only then are the files moved into
         place, so a failed computation leaves the folders untouched. A ``load_id`` that was written
-        before computes nothing and only finishes the moves that the earlier call left undone.
+        before computes nothing and only finishes the moves that the earlier call left undone. While
+        the files are being moved, a reader can see part of the load.
         """
-        loads = f"{self.main_folder}/_loads"
-        receipt = f"{loads}/{quote(load_id or uuid4().hex, safe='')}.written"
-        storage = Storage(rows.sparkSession, loads)
-        if storage.exists(receipt):
-            self._publish(storage, f"{loads}/{storage.read_text(receipt)}")
+        if load_id and self.finish(rows.sparkSession, load_id):
             return False
+        if self.partition_by:
+            # Otherwise every task would write a small file to every folder.
+            rows = rows.hint("rebalance", ROUTE, *self.partition_by)
 
-        attempt = storage.new_folder(loads, "attempt")
+        storage = Storage(rows.sparkSession, self.main_folder)
+        attempt = storage.new_folder(self._loads_folder, "attempt")
         writer = rows.write.partitionBy(ROUTE, *self.partition_by)
         writer.save(attempt.path, self.file_format, mode="append")
-        storage.create_text(receipt, attempt.name)
+        storage.create_text(self._receipt(load_id or uuid4().hex), attempt.name)
         self._publish(storage, attempt.path)
         attempt.delete()
         return True
 
+    def finish(self, spark: SparkSession, load_id: str) -> bool:
+        """Say whether the load was written before, and if so make the moves that it left undone."""
+        storage, receipt = Storage(spark, self.main_folder), self._receipt(load_id)
+        if was_written := storage.exists(receipt):
+            self._publish(storage, f"{self._loads_folder}/{storage.read_text(receipt)}")
+        return was_written
+
+    @property
+    def _loads_folder(self) -> str:
+        return f"{self.main_folder}/_loads"
+
+    def _receipt(self, load_id: str) -> str:
+        return f"{self._loads_folder}/{quote(load_id, safe='')}.written"
+
     def _publish(self, storage: Storage, attempt: str) -> None:
         moves = []
         for route, folder in self.folders.items():

@@ -1,5 +1,6 @@
 """Folder listings, renames and small control files on any file system that Spark can reach."""
 
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
@@ -45,6 +46,10 @@ class Storage:
         )
         return sorted(entry for entry in listed if not entry.name.startswith(("_", ".")))
 
+    def count(self, folder: str, pattern: str) -> int:
+        """How many names in the folder match a glob pattern, without fetching them one by one."""
+        return len(self._files.globStatus(self._path(f"{literal_path(folder)}/{pattern}")))
+
     def make_folder(self, folder: str) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path(folder))
@@ -128,6 +133,11 @@ def require_new(spark: SparkSession, *locations: str) -> None:
             raise FileExistsError(f"output location {location} exists already")
 
 
+def literal_path(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def sibling(location: str, suffix: str) -> str:
     """A location next to the given one: ``/data/out/`` and ``bad`` give ``/data/out_bad``."""
     return f"{location.rstrip('/')}_{suffix}"

@@ -1,14 +1,15 @@
 """A Parquet table that keeps its earlier versions.
 
-Data files are never changed. A change is a Spark job that writes new files under ``data/``,
-followed by a manifest that lists the files of the new version, including those it shares with the
+Data files are never changed. A change is a Spark job that writes a new folder under ``data/``,
+followed by a manifest that names the folders of the new version, including those it shares with the
 version before. Readers follow only the manifests, so they see a change whole or not at all. A table
 has one writer at a time.
 """
 
+import dataclasses
 import math
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -22,19 +23,21 @@ from tallymill.plans.lineage import materialize
 from tallymill.plans.scratch import scratch_scope
 from tallymill.plans.sizes import fits_broadcast
 from tallymill.session import grouped_listing
-from tallymill.sources.manifests import Manifest, Manifests
+from tallymill.sources.loads import Load
+from tallymill.sources.manifests import Folder, Manifest, Manifests
 from tallymill.sources.storage import OwnFolder, Storage
 
 TARGET_FILE_BYTES = 128 << 20
 RETENTION = timedelta(days=7)
 
-# Up to this size, rewriting the whole table is cheaper than finding the files a change touches.
-SMALL_TABLE_BYTES = 16 << 20
-
 _HISTORY = (
-    "version bigint, committed_at double, operation string, load_id string, "
+    "version bigint, committed_at double, operation string, condition string, load_id string, "
     "n_added bigint, n_removed bigint, n_rows bigint, n_files bigint"
 )
+_DATA_FILES = "part-*"
+
+# The data folders that this run has made, by their URI. No others are ever deleted.
+_made_in_this_run: dict[str, OwnFolder] = {}
 
 
 class SchemaMismatch(ValueError):
@@ -52,9 +55,10 @@ class Vacuumed:
 class VersionedTable:
     """The table at ``location``, which need not exist until ``create`` is called.
 
-    A change can be given a ``load_id``. If that id was committed before, the change is skipped, so
-    a job that is run again after a failure applies each load once. ``max_rows_per_file`` limits the
-    files that this object writes.
+    A change can be given a ``load``, or just its id. If that id was committed before, the change is
+    skipped, so a job that is run again after a failure applies each load once. If it was committed
+    with another checksum, the change is refused. ``max_rows_per_file`` limits the files that this
+    object writes.
     """
 
     def __init__(self, spark: SparkSession, location: str, max_rows_per_file: int | None = None):
@@ -64,7 +68,6 @@ class VersionedTable:
         self._data_folder = f"{self.location}/data"
         self._storage = Storage(spark, location)
         self._manifests = Manifests(self._storage, self.location)
-        self._own_folders: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
         """Whether a table has been created at the location."""
@@ -85,9 +88,9 @@ class VersionedTable:
         """The columns and types that every version has."""
         return StructType.fromJson(self._manifests.latest().schema)
 
-    def has_load(self, load_id: str | None) -> bool:
-        """Whether a change with this id has been committed."""
-        return load_id is not None and self._manifests.has_load(load_id)
+    def has_load(self, load: Load | str | None) -> bool:
+        """Whether this load has been committed. Raises ``LoadChanged`` if it had other rows then."""
+        return load is not None and self._manifests.has_load(_as_load(load))
 
     def manifest(self, version: int | None = None) -> Manifest:
         """The description of a version, by default the latest."""
@@ -96,12 +99,23 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later commits do not affect the result."""
         manifest = self.manifest(version)
-        return self._read(manifest, manifest.files)
+        paths = [name for name, folder in manifest.folders.items() if not folder.retired]
+        partly_used = manifest.folders.keys() - paths
+        return self._read(manifest, [*paths, *self._list(manifest, partly_used)])
+
+    def files(self, version: int | None = None) -> dict[str, int]:
+        """The data files of a version, by default the latest, with their sizes in bytes."""
+        manifest = self.manifest(version)
+        return self._list(manifest, manifest.folders)
 
     def read_files(self, files: Collection[str]) -> DataFrame:
-        """The rows of some of the files that the manifests list."""
+        """The rows of some of the ``files``."""
         return self._read(self.manifest(), files)
 
+    def commits(self) -> Iterator[dict]:
+        """The rows of ``history``, newest first, read one by one without a Spark job."""
+        return map(self._manifests.entry, reversed(range(self._manifests.count())))
+
     def history(self) -> DataFrame:
         """One row per version ever committed, newest first."""
         return (
@@ -111,86 +125,71 @@ class VersionedTable:
             .orderBy(F.desc("version"))
         )
 
-    def create(self, rows: DataFrame, load_id: str | None = None) -> "VersionedTable":
+    def create(self, rows: DataFrame, load: Load | str | None = None) -> "VersionedTable":
         """Store the rows as version 0. Their columns and types become the table's."""
         if self.exists():
             raise FileExistsError(f"{self.location} holds a table already")
-        self._commit(None, "create", load_id, new=rows)
+        self._commit(_before_creation(rows.schema), "create", load, new=rows)
         return self
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load | str | None = None) -> None:
         """Add rows without touching any stored file."""
         base = self.manifest()
         rows = _conformed(rows, base)
-        if not self.has_load(load_id):
-            self._commit(base, "append", load_id, new=rows)
+        if not self.has_load(load):
+            self._commit(base, "append", load, new=rows)
 
-    def delete(self, condition: Column | str, load_id: str | None = None) -> None:
-        """Remove the rows for which the condition is true. Where it is null, the row stays."""
-        if self.has_load(load_id):
+    def create_or_append(self, rows: DataFrame, load: Load | str | None = None) -> None:
+        """``append`` if the table exists, else ``create``."""
+        (self.append if self.exists() else self.create)(rows, load)
+
+    def delete(self, condition: Column | str, load: Load | str | None = None) -> None:
+        """Remove the rows for which the condition is true. Where it is null, the row stays.
+
+        The history records the condition as SQL.
+        """
+        if self.has_load(load):
             return
-        base = self.manifest()
-        condition = F.expr(condition) if isinstance(condition, str) else condition
-        touched = self._files_holding(base, lambda stored: stored.where(condition))
-        kept = self._read(base, touched).where(~condition.eqNullSafe(True))
-        self._commit(base, "delete", load_id, touched, kept)
+        base, stored = self.manifest(), self.read()
+        if isinstance(condition, str):
+            text, condition = condition, F.expr(condition)
+        else:
+            text = stored.where(condition)._jdf.queryExecution().analyzed().condition().sql()
+        hits = _rows_per_file(stored, lambda rows: rows.where(condition))
+        kept = self._read(base, hits).where(~condition.eqNullSafe(True))
+        self._commit(base, "delete", load, hits, sum(hits.values()), kept, condition=text)
 
     @scratch_scope()
-    def replace(self, keys: DataFrame, rows: DataFrame, load_id: str | None = None) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, load: Load | str | None = None) -> None:
         """In one version, remove the rows that match a row of ``keys`` and add ``rows``."""
-        if self.has_load(load_id):
+        if self.has_load(load):
             return
         base, on = self.manifest(), keys.columns
         rows = _conformed(rows, base)
         if not fits_broadcast(keys):
             keys = materialize(keys.distinct())
-        touched = self._files_holding(base, lambda old: balanced_join(old, keys, on, "left_semi"))
-        kept = balanced_join(self._read(base, touched), keys, on, "left_anti")
-        self._commit(base, "replace", load_id, touched, kept, rows)
-
-    @scratch_scope()
-    def merge(
-        self,
-        source: DataFrame,
-        on: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        reach: Callable[[DataFrame], Column] | None = None,
-        load_id: str | None = None,
-    ) -> None:
-        """In a table with few rows per key, replace stored rows by ``combine(stored, source)``.
+        hits = _rows_per_file(self.read(), lambda old: balanced_join(old, keys, on, "left_semi"))
+        kept = balanced_join(self._read(base, hits), keys, on, "left_anti")
+        self._commit(base, "replace", load, hits, sum(hits.values()), kept, rows)
 
-        ``stored`` holds every row that shares its non-null key with a source row. It may hold other
-        rows too, which ``combine`` must return unchanged. The history counts all of them as removed
-        and added again.
-
-        ``reach`` gets the source and returns a condition for the only stored rows it can affect,
-        such as recent days. The others are not searched or shuffled, and get files of their own.
-        """
-        if self.has_load(load_id):
-            return
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """In one version, replace all rows by ``transform`` of them."""
         base = self.manifest()
-        if is_small(base):
-            merged = combine(self._read(base, base.files), source)
-            self._commit(base, "merge", load_id, base.files, new=_conformed(merged, base))
-            return
-
-        source = materialize(source)
-        keys = source.select(*on)
-        in_reach = reach(source) if reach else F.lit(True)
-        touched = self._files_holding(
-            base, lambda old: old.where(in_reach).join(keys, keys.columns, "left_semi")
-        )
-        affected, kept = _split_affected(self._read(base, touched), in_reach, keys)
-        merged = combine(affected, source)
-        self._commit(base, "merge", load_id, touched, kept, _conformed(merged, base))
+        rows = _conformed(transform(self.read(base.version)), base)
+        emptied = dataclasses.replace(base, folders={})
+        self._commit(emptied, "rewrite", None, n_removed=base.n_rows, new=rows)
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite the files below the target size as fewer, larger ones, without a shuffle."""
+        """Rewrite the files below half the target size as fewer, larger ones, without a shuffle.
+
+        Their output comes close to the target, so it is not rewritten the next time.
+        """
         base = self.manifest()
-        small = {name: size for name, size in base.files.items() if size < target_file_bytes}
+        small = self._list(base, base.folders, below_bytes=target_file_bytes / 2)
         n_files = math.ceil(sum(small.values()) / target_file_bytes)
         if n_files < len(small):
-            self._commit(base, "compact", None, small, self._read(base, small).coalesce(n_files))
+            merged = self._read(base, small).coalesce(n_files)
+            self._commit(base, "compact", None, small, kept=merged)
         else:
             self._commit(base, "compact", None)
 
@@ -200,7 +199,7 @@ class VersionedTable:
         A version is kept if it is among the newest ``keep_versions``, or if it was still the latest
         less than ``retention`` ago. Expired versions stay in the history.
 
-        Only files that this object wrote are deleted. Unused files of earlier runs are reported,
+        Only files that this run wrote are deleted. Unused files of earlier runs are reported,
         for the owner of the storage to remove.
         """
         if keep_versions < 1:
@@ -215,97 +214,102 @@ class VersionedTable:
         oldest = self.manifest(self._manifests.oldest_version())
         result = Vacuumed([], [])
         for folder in self._storage.entries(self._data_folder):
-            if int(folder.name.partition("-")[0]) <= oldest.version:
+            if _version_of(folder.name) <= oldest.version:
                 self._free_unused(folder.name, oldest, result)
         return result
 
     def _free_unused(self, folder: str, oldest: Manifest, result: Vacuumed) -> None:
-        names = [file.name for file in self._storage.entries(f"{self._data_folder}/{folder}")]
-        unused = [name for name in names if f"{folder}/{name}" not in oldest.files]
-        paths = [f"{self._data_folder}/{folder}/{name}" for name in unused]
-        if folder not in self._own_folders:
+        path, is_used = f"{self._data_folder}/{folder}", folder in oldest.folders
+        if is_used:
+            retired = oldest.folders[folder].retired
+            unused = [name for name in retired if self._storage.exists(f"{path}/{name}")]
+        else:
+            unused = [file.name for file in self._storage.entries(path)]
+        paths, uri = [f"{path}/{name}" for name in unused], self._storage.uri(path)
+        if uri not in _made_in_this_run:
             result.left_in_place.extend(paths)
             return
-        if unused == names:
-            self._own_folders.pop(folder).delete()
-        else:
+        if is_used:
             for name in unused:
-                self._own_folders[folder].delete_file(name)
+                _made_in_this_run[uri].delete_file(name)
+        else:
+            _made_in_this_run.pop(uri).delete()
         result.deleted.extend(paths)
 
-    def _read(self, manifest: Manifest, files: Collection[str]) -> DataFrame:
+    def _read(self, manifest: Manifest, paths: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         with grouped_listing(self.spark):
-            return reader.parquet(*(f"{self._data_folder}/{name}" for name in files))
-
-    def _files_holding(
-        self, base: Manifest, select: Callable[[DataFrame], DataFrame]
-    ) -> Collection[str]:
-        """Files of a version that between them hold all the selected rows."""
-        if is_small(base):
-            return base.files
-        name = F.substring_index("_metadata.file_path", "/", -2)
-        found = select(self._read(base, base.files).withColumn("_file", name))
-        return {file for (file,) in found.select("_file").distinct().collect()}
+            return reader.parquet(*(f"{self._data_folder}/{path}" for path in paths))
+
+    def _list(
+        self, manifest: Manifest, folders: Collection[str], below_bytes: float = math.inf
+    ) -> dict[str, int]:
+        """The sizes of the version's files in some of its folders, as a Spark job finds them."""
+        if not folders:
+            return {}
+        with grouped_listing(self.spark):
+            paths = [f"{self._data_folder}/{folder}" for folder in folders]
+            listed = self.spark.read.load(paths, "binaryFile")
+        sizes = listed.where(F.col("length") < below_bytes).select(_file_of("path"), "length")
+        retired = {f"{f}/{name}" for f in folders for name in manifest.folders[f].retired}
+        return {file: size for file, size in sizes.collect() if file not in retired}
 
     def _commit(
         self,
-        base: Manifest | None,
+        base: Manifest,
         operation: str,
-        load_id: str | None,
+        load: Load | str | None,
         retired: Collection[str] = (),
+        n_removed: int = 0,
         kept: DataFrame | None = None,
         new: DataFrame | None = None,
+        condition: str | None = None,
     ) -> None:
         """Add the version after ``base``: ``kept`` takes the place of the ``retired`` files."""
-        base = base or _before_creation(new.schema)
-        untouched = {name: size for name, size in base.files.items() if name not in retired}
-        n_retired = self._count_rows(base, retired)
-        written, n_kept, n_new = self._write(base.version + 1, kept, new)
+        written, n_new = self._write(base.version + 1, kept if retired else None, new)
+        folders = _without(base.folders, retired) | written
+        load_id, load_checksum = _as_load(load)
         manifest = Manifest(
             version=base.version + 1,
+            schema=base.schema,
             committed_at=max(time.time(), base.committed_at),
             operation=operation,
+            condition=condition,
             load_id=load_id,
+            load_checksum=load_checksum,
             n_added=n_new,
-            n_removed=n_retired - n_kept,
-            n_rows=base.n_rows - n_retired + n_kept + n_new,
-            n_files=len(untouched) + len(written),
-            schema=base.schema,
-            files=untouched | written,
+            n_removed=n_removed,
+            n_rows=base.n_rows - n_removed + n_new,
+            n_files=sum(folder.n_written - len(folder.retired) for folder in folders.values()),
+            folders=folders,
         )
         self._manifests.add(manifest, base)
 
-    def _count_rows(self, manifest: Manifest, files: Collection[str]) -> int:
-        if len(files) == manifest.n_files:
-            return manifest.n_rows
-        return self._read(manifest, files).count() if files else 0
-
     def _write(
         self, version: int, kept: DataFrame | None, new: DataFrame | None
-    ) -> tuple[dict[str, int], int, int]:
-        """Write both kinds of rows in one job. Return the files and the number of each kind."""
+    ) -> tuple[dict[str, Folder], int]:
+        """Write both kinds of rows in one job. Return their folder and the number of new rows."""
         parts = [
             rows.withColumn("_new", F.lit(is_new))
             for rows, is_new in ((kept, False), (new, True))
             if rows is not None
         ]
         if not parts:
-            return {}, 0, 0
+            return {}, 0
         counts = Observation()
         rows = reduce(DataFrame.union, parts).observe(
             counts, F.count("*").alias("all"), F.count_if("_new").alias("new")
         )
         folder = self._storage.new_folder(self._data_folder, str(version))
-        self._own_folders[folder.name] = folder
+        _made_in_this_run[self._storage.uri(folder.path)] = folder
         writer = rows.drop("_new").write.option("maxRecordsPerFile", self._max_rows_per_file)
         writer.parquet(folder.path, mode="append")
 
-        n_rows, n_new = counts.get["all"], counts.get["new"]
         # Spark writes one file even for no rows, which the table has no use for.
-        entries = self._storage.entries(folder.path) if n_rows else []
-        files = {f"{folder.name}/{entry.name}": entry.n_bytes for entry in entries}
-        return files, n_rows - n_new, n_new
+        if not counts.get["all"]:
+            return {}, 0
+        n_files = self._storage.count(folder.path, _DATA_FILES)
+        return {folder.name: Folder(n_files, retired=[])}, counts.get["new"]
 
 
 def _before_creation(schema: StructType) -> Manifest:
@@ -313,22 +317,31 @@ def _before_creation(schema: StructType) -> Manifest:
     return Manifest(version=-1, schema=schema.toNullable().jsonValue())
 
 
-def is_small(manifest: Manifest) -> bool:
-    """Whether a change rewrites the version whole, in a single job."""
-    return sum(manifest.files.values()) <= SMALL_TABLE_BYTES
+def _without(folders: dict[str, Folder], files: Iterable[str]) -> dict[str, Folder]:
+    """The folders that are still of use once these files have left too."""
+    after = {name: Folder(n_written, [*retired]) for name, (n_written, retired) in folders.items()}
+    for folder, name in (file.split("/") for file in files):
+        after[folder].retired.append(name)
+    return {name: f for name, f in after.items() if len(f.retired) < f.n_written}
+
+
+def _as_load(load: Load | str | None) -> Load:
+    return load if isinstance(load, Load) else Load(load)
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
+def _file_of(path: str) -> Column:
+    """A data file's folder and name, given the column of its path."""
+    return F.substring_index(path, "/", -2)
 
 
-def _split_affected(
-    stored: DataFrame, in_reach: Column, keys: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that a merge may change, and those that it can copy without a shuffle."""
-    marked = stored.withColumn("_has_key", F.lit(True))
-    if fits_broadcast(keys):
-        marks = keys.distinct().withColumn("_has_key", F.lit(True))
-        marked = stored.join(F.broadcast(marks), keys.columns, "left")
-    is_affected = in_reach & F.col("_has_key")
-    affected, others = marked.where(is_affected), marked.where(~is_affected.eqNullSafe(True))
-    return affected.select(*stored.columns), others.select(*stored.columns)
+def _rows_per_file(stored: DataFrame, select: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
+    """The files that hold selected rows, each with their number."""
+    found = select(stored.withColumn("_file", _file_of("_metadata.file_path")))
+    return dict(found.groupBy("_file").count().collect())
 
 
 def _conformed(rows: DataFrame, manifest: Manifest) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stream sinks that neither lose nor repeat input across restarts, however late a row comes.
 
-None of them sets a watermark, because a watermark drops late rows. What they have to remember is
-kept on disk, in a stored table or in RocksDB, and not in the executors' memory.
+None of them sets a watermark, because a watermark drops late rows. None keeps state beside its
+output either: what it has to remember is what it has written.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,9 +10,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.session import session_settings
-from tallymill.sources.routed import RoutedOutput, append_once
-from tallymill.sources.versioned import VersionedTable, is_small
+from tallymill.operators.joins import narrowed_to
+from tallymill.plans.lineage import materialize
+from tallymill.sources.folded import FoldedTable
+from tallymill.sources.routed import ROUTE, RoutedOutput
+from tallymill.sources.storage import Storage
 from tallymill.streaming.runner import StreamOptions, for_each_batch
 
 VERSIONS_BETWEEN_MAINTENANCE = 20
@@ -20,63 +22,28 @@ VERSIONS_BETWEEN_MAINTENANCE = 20
 # A stream makes a version per batch, so it keeps old ones only as long as a reader may need them.
 STREAM_RETENTION = timedelta(hours=1)
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def fold_into_table(
-    stream: DataFrame,
-    location: str,
-    keys: Sequence[str],
-    fold: Callable[[DataFrame], DataFrame],
-    options: StreamOptions,
-    reach: Callable[[DataFrame], Column] | None = None,
-) -> VersionedTable:
-    """Keep a versioned table equal to ``fold`` of everything streamed so far.
-
-    ``fold`` reduces the rows of each non-null key to rows with the same columns, and gives the same
-    result whether or not some of them were folded before. Each batch is folded together with the
-    stored rows of its keys as one version; ``reach`` is that of ``VersionedTable.merge``. Now and
-    then the stream compacts the table and expires old versions.
-    """
-    table = VersionedTable(stream.sparkSession, location)
+    stream: DataFrame, location: str, fold: Callable[[DataFrame], DataFrame], options: StreamOptions
+) -> FoldedTable:
+    """Keep a ``FoldedTable`` of everything streamed so far, with one version for each batch.
 
-    def combine(stored: DataFrame, news: DataFrame) -> DataFrame:
-        return fold(stored.unionByName(news))
+    The table is maintained now and then, and when the stream ends.
+    """
+    table = FoldedTable(stream.sparkSession, location, fold)
 
     def merge(batch: DataFrame, load_id: str) -> None:
-        if not table.exists():
-            table.create(fold(batch), load_id)
-            return
-        news = batch if is_small(table.manifest()) else fold(batch)
-        table.merge(news, keys, combine, reach, load_id)
-        if table.version % VERSIONS_BETWEEN_MAINTENANCE == 0:
-            table.compact()
-            table.vacuum(retention=STREAM_RETENTION)
+        table.merge(batch, load_id)
+        if table.stored.version % VERSIONS_BETWEEN_MAINTENANCE == 0:
+            table.maintain(STREAM_RETENTION)
 
     for_each_batch(stream, merge, location, options)
-    if not table.exists():
-        table.create(fold(stream.sparkSession.createDataFrame([], stream.schema)))
+    if not table.stored.exists():
+        table.merge(stream.sparkSession.createDataFrame([], stream.schema))
+    table.maintain(STREAM_RETENTION)
     return table
 
 
-def since_earliest(
-    new_time: str, stored_time: str, slack: timedelta = timedelta(0)
-) -> Callable[[DataFrame], Column]:
-    """A ``reach``: stored rows no more than ``slack`` older than a batch's earliest day or time."""
-
-    def reach(news: DataFrame) -> Column:
-        (micros,) = news.select(F.unix_micros(F.min(new_time).cast("timestamp"))).first()
-        earliest = F.timestamp_micros(F.lit(micros) - slack // timedelta(microseconds=1))
-        return F.col(stored_time) >= earliest.cast(news.schema[new_time].dataType)
-
-    return reach
-
-
 def append_routed(
     stream: DataFrame,
     route: Callable[[DataFrame], DataFrame],
@@ -91,22 +58,25 @@ def append_routed(
     for_each_batch(stream, append, output.main_folder, options)
 
 
-def append_distinct(stream: DataFrame, folder: str, options: StreamOptions) -> None:
+def append_distinct(
+    stream: DataFrame, keys: Sequence[str], day: Column, folder: str, options: StreamOptions
+) -> None:
     """Append each distinct row to a Parquet folder once, however far apart its copies arrive.
 
-    On a stream, ``dropDuplicates`` sends every copy of a row to one task. An aggregation merges the
-    copies before the shuffle, and a row is new if all its copies so far came in the same batch.
+    The non-null ``keys`` identify a row and determine its ``day``, by which the folder is
+    partitioned. A batch is compared with the keys written so far for its own days and no others.
     """
-    sightings = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    )
+    output = RoutedOutput({"new": folder}, "parquet", partition_by=["day"])
+    storage = Storage(stream.sparkSession, folder)
 
     def append(batch: DataFrame, load_id: str) -> None:
-        if not append_once(batch.where("_is_new").drop("_is_new"), folder, load_id):
-            # Spark saves the state of a repeated batch only if the batch is computed again.
-            batch.write.save(format="noop", mode="append")
-
-    with session_settings(stream.sparkSession, STATE_ON_DISK):
-        for_each_batch(sightings, append, folder, options)
+        if output.finish(batch.sparkSession, load_id):
+            return
+        rows = materialize(batch.distinct().withColumn("day", day))
+        days = (f"{folder}/day={row.day}" for row in rows.select("day").distinct().collect())
+        offered = rows.select(*keys)
+        written = batch.sparkSession.read.schema(offered.schema).parquet(*filter(storage.exists, days))
+        new = rows.join(narrowed_to(written, offered), list(keys), "left_anti")
+        output.append(new.withColumn(ROUTE, F.lit("new")), load_id)
+
+    for_each_batch(stream, append, folder, options)

@@ -28,9 +28,8 @@ def frame(spark):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """No table counts as small, so operators take the path they take on a cluster."""
-    monkeypatch.setattr(versioned, "SMALL_TABLE_BYTES", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -42,6 +41,25 @@ def either_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def new_run(monkeypatch):
+    """A function that makes the library forget which folders it has made, as a new process would."""
+    return lambda: monkeypatch.setattr(versioned, "_made_in_this_run", {})
+
+
+@pytest.fixture
+def count_jobs(spark):
+    """A function that runs its argument and returns the number of Spark jobs that it started."""
+
+    def count(action):
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        action()
+        return scheduler.numTotalJobs() - before
+
+    return count
+
+
 @pytest.fixture
 def far_from_utc(spark):
     """A session zone with an odd offset and summer time, which no result may depend on."""

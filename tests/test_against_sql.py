@@ -77,6 +77,7 @@ STATEMENTS = {
     bronze.bronze_vacuum: bronze_sql.BRONZE_VACUUM,
     bronze.bronze_products_upsert: bronze_sql.BRONZE_PRODUCTS_UPSERT,
     bronze.bronze_orders_delete: bronze_sql.BRONZE_ORDERS_DELETE,
+    bronze.bronze_delete_undo: bronze_sql.BRONZE_DELETE_UNDO,
     bronze.product_price_periods: bronze_sql.PRODUCT_PRICE_PERIODS,
 }
 

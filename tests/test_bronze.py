@@ -1,12 +1,15 @@
 """The bronze jobs: loading, correcting and resuming versioned tables."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.bronze import changes, jobs, queries, sql, versions
+from tallymill.bronze.lakehouse import Lakehouse
+from tallymill.bronze.undo import CannotUndo, undo_delete
+from tallymill.sources.loads import LoadChanged
 from tallymill.sources.tables import SCHEMAS, read_tables
 from tallymill.sources.versioned import VersionedTable
 from tests.support import arrow_table, assert_matches_sql, rows_of, write_lines
@@ -45,10 +48,14 @@ def test_the_history_counts_what_each_delivery_did(spark, tables):
 )
 def test_a_later_run_goes_on_with_the_next_delivery(spark, odd_folder, tmp_path, apply, statement):
     products, deliveries = read_tables(spark, odd_folder, "products", "product_changes")
-    assert apply(products, deliveries.where("batch_no <= 2"), str(tmp_path)).version == 2
+    stored = VersionedTable(spark, str(tmp_path))
+    apply(products, deliveries.where("batch_no <= 2"), str(tmp_path))
+    with pytest.raises(LoadChanged, match="batch"):
+        apply(products, deliveries.withColumn("price", F.col("price") - 1), str(tmp_path))
+    assert stored.version == 2
     for _ in range(2):
         table = apply(products, deliveries, str(tmp_path))
-    assert table.version == 4
+    assert stored.version == 4
     assert_matches_sql(table.read(), statement, odd_folder)
 
 
@@ -68,6 +75,58 @@ def test_a_year_is_loaded_once_even_if_it_comes_after_later_ones(frame, tmp_path
     assert rows_of(jobs.yearly_loads(table)) == [(0, None, 1, 1), (1, 2024, 2, 3), (2, 2020, 1, 4)]
 
 
+@pytest.mark.parametrize("extra", [None, date(2024, 5, 5)])
+def test_a_further_row_of_a_loaded_year_is_not_skipped_in_silence(frame, tmp_path, extra):
+    days = [(date(2024, 1, 1),)]
+    table = jobs.load_orders_by_year(frame("sale_date date", days), str(tmp_path))
+    with pytest.raises(LoadChanged):
+        more = [*days, (extra,), (date(2020, 1, 1),)]
+        jobs.load_orders_by_year(frame("sale_date date", more), str(tmp_path))
+    assert table.version == 1
+
+
+@pytest.mark.parametrize("order", [(1, 3), (3, 1)])
+def test_deletes_can_be_undone_in_any_order(spark, frame, tmp_path, order):
+    table = VersionedTable(spark, str(tmp_path)).create(frame("n int", zip([None, 6, *range(9)])))
+    table.delete("n % 2 = 0")
+    table.append(frame("n int", [(10,), (12,)]))
+    table.delete(F.col("n") % 3 == 0)
+    after_one = {1: [None, 1, 2, 4, 5, 7, 8, 10], 3: [None, 1, 3, 5, 7, 10, 12]}[order[0]]
+    for version, numbers in zip(order, [after_one, [None, 6, *range(9), 10, 12]], strict=True):
+        undo_delete(table, version)
+        undo_delete(table, version)
+        assert rows_of(table.read()) == rows_of(zip(numbers))
+
+
+def test_only_a_delete_whose_rows_are_still_stored_can_be_undone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path)).create(spark.range(3))
+    table.delete("id = 1")
+    table.vacuum(retention=timedelta(0))
+    for version, complaint in [(0, "not a delete"), (7, "not a delete"), (1, "have expired")]:
+        with pytest.raises(CannotUndo, match=complaint):
+            undo_delete(table, version)
+
+
+def test_a_lakehouse_load_resumes_and_leaves_other_months_alone(spark, frame, tmp_path, monkeypatch):
+    january, march = (1, 7, 1, date(2024, 1, 9), 2, "x"), (2, 7, None, date(2024, 3, 31), 3, None)
+    faulty = [(3, 7, 1, None, 1, ""), (4, 7, 1, march[3], None, ""), (5, 8, 1, march[3], 1, "")]
+    products = frame(SCHEMAS["products"], [(7, "a", 5), (7, "a", 10), (8, "b", None)])
+    layers = Lakehouse(spark, str(tmp_path))
+    layers.refresh(frame(SCHEMAS["sales_orders"], [january, march]), products, "first")
+
+    second = frame(SCHEMAS["sales_orders"], [march, (6, *march[1:]), *faulty])
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(VersionedTable, "replace")
+        layers.refresh(second, products, "second")
+    layers.refresh(second, products, "second")
+
+    gold = [(date(2024, 1, 1), 7, 1, 2, 20), (date(2024, 3, 1), 7, 2, 6, 60)]
+    assert rows_of(layers.gold.read()) == gold and layers.gold.manifest().n_removed == 1
+    assert (layers.bronze.manifest().n_rows, layers.silver.manifest().n_rows) == (7, 3)
+    reasons = [row[-1] for row in rows_of(layers.quarantine.read())]
+    assert reasons == ["no_date", "bad_pieces", "no_price"]
+
+
 def test_late_changes_do_not_undo_newer_ones(spark, tmp_path):
     early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
     (tmp_path / "in").mkdir()

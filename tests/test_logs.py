@@ -12,7 +12,8 @@ from urllib.parse import quote
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallymill.logs import jobs, monitors, parsing, queries, risk, sql, templates
+from tallymill.logs import jobs, monitors, parsing, queries, reports, risk, sql, templates
+from tallymill.sources.tables import read_table
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming import sinks
 from tallymill.streaming.runner import StreamOptions
@@ -162,7 +163,7 @@ def test_a_long_stream_maintains_its_table_and_frees_scratch_space(
         deliver(texts)
     counts = monitors.hourly_counts(spark, *folders, StreamOptions(files_per_batch=1))
     assert counts.first().n_errors == 6
-    assert VersionedTable(spark, folders[1]).manifest().operation == "compact"
+    assert VersionedTable(spark, folders[1]).manifest().operation == "rewrite"
     assert set(os.listdir(shared)) == before
 
 
@@ -186,6 +187,29 @@ def test_risk_ranks_the_devices_that_fail_on_the_held_out_day(spark):
     assert area_under_curve(scores[True], scores[False]) >= 0.6
 
 
+def test_risk_ranks_devices_even_on_a_log_of_two_days(spark):
+    week = parsing.requests(read_table(spark, data_dir("sf0.1"), "cdn_log_lines"))
+    scores = {True: [], False: []}
+    for row in risk.next_day_risk(week.where("day >= '2024-09-14'")[["line_text"]]).collect():
+        scores[row.failed].append(row.risk)
+    assert area_under_curve(scores[True], scores[False]) >= 0.6
+
+
+def test_the_latency_report_keeps_its_tail_and_counts_unreadable_times(lines):
+    times = ["0.010", "8.5000", "9.1234", "12000.000", "-", "-1"]
+    logged = lines(f'{{"message": "edge 2024-09-09 08:00:00 {seconds}"}}' for seconds in times)
+    ((_, _, *figures),) = rows_of(reports.edge_latency(logged))
+    assert figures == [4, 8500, 12_000_000, 12_000_000, 2]
+
+
+def test_distinct_errors_are_kept_by_day_and_without_stream_state(spark, folders, deliver):
+    for days in (["09"], ["09", "10", "10"]):
+        deliver(log_line(REPORT, day=f"2024-09-{day}") for day in days)
+        written = monitors.distinct_errors(spark, *folders)
+    assert written.count() == len(list(Path(folders[1]).glob("day=*/*.parquet"))) == 2
+    assert not Path(folders[1], "_checkpoint", "state").exists()
+
+
 def test_errors_of_the_held_out_day_do_not_reach_the_risk(lines):
     random = Random(13)
 

@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallymill.sources import versioned
+from tallymill.sources.folded import FoldedTable
+from tallymill.sources.loads import LoadChanged, checked_load
 from tallymill.sources.manifests import VersionNotAvailable
+from tallymill.sources.storage import Storage
 from tallymill.sources.versioned import SchemaMismatch, VersionedTable
 from tests.support import assert_same_rows, rows_of
 
@@ -29,8 +31,8 @@ def data_files(table):
     return {str(path) for path in Path(table.location).glob("data/*/*.parquet")}
 
 
-def add_up(stored, source):
-    return stored.union(source).groupBy("id").agg(F.sum("n").alias("n"))
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def test_every_version_stays_readable(table, frame, either_size):
@@ -51,40 +53,66 @@ def test_every_version_stays_readable(table, frame, either_size):
         (1, "delete", 0, 2, 3),
         (0, "create", 5, 0, 5),
     ]
+    assert [c.condition for c in history if c.condition] == ["(id = CAST(99 AS BIGINT))", "id = 2"]
     times = [commit.committed_at for commit in history]
     assert times == sorted(times, reverse=True)
 
 
 def test_a_table_can_be_emptied_and_filled_again(table, frame):
     table.delete("true")
-    assert table.manifest().files == {} and rows_of(table.read()) == []
-    table.merge(frame(COLUMNS, [(1, 1)]), ["id"], add_up)
+    assert table.files() == {} and rows_of(table.read()) == []
+    table.append(frame(COLUMNS, [(1, 1)]))
     assert rows_of(table.read()) == [(1, 1)]
 
 
-def test_a_change_to_a_large_table_rewrites_only_the_files_it_touches(table, frame, as_if_large):
-    before = table.manifest().files.keys()
+def test_a_change_rewrites_only_the_files_it_touches(table, frame):
+    before = table.files().keys()
     table.delete("id = 1")
-    assert len(before - table.manifest().files.keys()) == 1
-    table.merge(frame(COLUMNS, [(2, 1), (9, 9)]), ["id"], add_up)
-    assert len(before - table.manifest().files.keys()) == 3
+    assert len(before - table.files().keys()) == 1
+    table.replace(frame("id bigint", [(2,)]), frame(COLUMNS, [(2, 41), (9, 9)]))
+    assert len(before - table.files().keys()) == 3
     assert_same_rows(table.read(), [(2, 41), (9, 9), (None, 30), (3, None)])
 
 
-def test_a_merge_leaves_rows_out_of_its_reach_as_they_are(spark, frame, tmp_path, as_if_large):
-    table = VersionedTable(spark, str(tmp_path)).create(frame(COLUMNS, ROWS).coalesce(1))
-    table.merge(frame(COLUMNS, [(3, 5)]), ["id"], add_up, reach=lambda _: F.col("id") >= 3)
-    assert_same_rows(table.read(), [*ROWS[:4], (3, 5)])
-
-
-def test_a_small_merge_into_a_large_table_combines_only_matching_rows(
-    spark, frame, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(versioned, "SMALL_TABLE_BYTES", 0)
-    table = VersionedTable(spark, str(tmp_path)).create(frame(COLUMNS, ROWS).coalesce(1))
-    table.merge(frame(COLUMNS, [(1, 1), (1, 2), (9, 9)]), ["id"], add_up)
-    assert_same_rows(table.read(), [(1, 13), (9, 9), *ROWS[1:]])
-    assert (table.manifest().n_removed, table.manifest().n_added) == (1, 2)
+def test_an_append_neither_lists_nor_records_the_stored_files(table, frame, monkeypatch):
+    monkeypatch.delattr(Storage, "entries")
+    table.append(frame(COLUMNS, ROWS))
+    records = [*Path(table.location).glob("versions/*.json"), *Path(table.location).glob("contents/1*")]
+    assert len(records) == 3 and not any("parquet" in path.read_text() for path in records)
+    assert table.manifest().n_files == 10
+
+
+def test_a_merge_keeps_every_stored_file_and_counts_its_own_rows(spark, frame, tmp_path, either_size):
+    table = FoldedTable(spark, str(tmp_path), add_up)
+    table.merge(spark.range(1000).withColumn("n", F.col("id")))
+    before = table.stored.files().keys()
+    table.merge(frame(COLUMNS, [(7, 1), (7, 2)]))
+    table.maintain()
+    assert before < table.stored.files().keys()
+    assert (table.stored.manifest().n_added, table.stored.manifest().n_removed) == (1, 0)
+    assert_same_rows(table.read(), [(n, n + 3 * (n == 7)) for n in range(1000)])
+
+
+def test_maintenance_folds_a_table_that_has_grown(spark, frame, tmp_path):
+    table = FoldedTable(spark, str(tmp_path), add_up)
+    for load_id in ("a", "b", "a"):
+        table.merge(frame(COLUMNS, ROWS), load_id)
+    table.maintain(retention=timedelta(0))
+    assert_same_rows(table.stored.read(), [(1, 20), (2, 80), (None, 60), (3, None)])
+    assert len(data_files(table.stored)) == table.stored.manifest().n_files == 1
+
+
+def test_other_rows_under_a_committed_load_id_are_refused(table, frame):
+    def offer(load_id, *rows):
+        table.append(frame(COLUMNS, rows), checked_load(load_id, frame(COLUMNS, rows)))
+
+    for load_id in ("first", "latest"):
+        offer(load_id, (1, None), (2, 2))
+    for load_id in ("first", "latest"):
+        offer(load_id, (2, 2), (1, None))
+        with pytest.raises(LoadChanged, match=load_id):
+            offer(load_id, (None, 1), (2, 2))
+    assert table.version == 2
 
 
 def test_a_load_is_committed_once(table, frame):
@@ -116,13 +144,13 @@ def test_a_failed_change_leaves_no_trace(table, frame):
     assert_same_rows(table.read(), ROWS)
 
 
-def test_a_writer_that_was_overtaken_fails(table, frame):
-    def overtaken(stored, source):
+def test_a_writer_that_was_overtaken_fails(table):
+    def overtaken(stored):
         VersionedTable(table.spark, table.location).delete("id = 1")
-        return add_up(stored, source)
+        return add_up(stored)
 
     with pytest.raises(FileExistsError):
-        table.merge(frame(COLUMNS, [(1, 1)]), ["id"], overtaken)
+        table.rewrite(overtaken)
     assert_same_rows(table.read(), ROWS[1:])
 
 
@@ -131,11 +159,29 @@ def test_compaction_keeps_the_rows_in_fewer_files(table):
     reopened.compact()
     reopened.compact()
     assert [reopened.manifest(version).n_files for version in range(3)] == [5, 1, 1]
-    assert reopened.manifest(1).files == reopened.manifest(2).files
+    assert reopened.files(1) == reopened.files(2)
     for version in range(3):
         assert_same_rows(reopened.read(version), ROWS)
 
 
+def test_compaction_leaves_its_own_output_alone(spark, tmp_path):
+    rows = spark.range(40_000).select("id", F.xxhash64("id").alias("n"))
+    VersionedTable(spark, str(tmp_path), max_rows_per_file=1250).create(rows)
+    table = VersionedTable(spark, str(tmp_path))
+    target = sum(table.files().values()) // 4 + 1
+    table.compact(target)
+    compacted = table.files().keys()
+    table.append(rows.limit(1))
+    table.compact(target)
+    assert len(compacted) == 4 and compacted < table.files().keys()
+
+
+def test_another_handle_in_the_same_run_frees_unused_files(table):
+    table.delete("id = 2")
+    vacuumed = VersionedTable(table.spark, table.location).vacuum(retention=timedelta(0))
+    assert vacuumed.left_in_place == [] and len(data_files(table)) == 3
+
+
 def test_vacuum_frees_only_what_no_kept_version_needs(table, as_if_large):
     for key in (1, 2, 3):
         table.delete(F.col("id") == key)
@@ -160,11 +206,12 @@ def test_vacuum_keeps_a_version_that_was_the_latest_within_the_retention(table,
         table.delete(F.col("id") == key)
     table.vacuum()
     assert table.readable_versions == range(1, 3)
-    assert list(Path(table.location).glob("data/0-*")) == []
+    assert len(list(Path(table.location).glob("data/0-*/*.parquet"))) == 4
 
 
-def test_vacuum_reports_files_of_earlier_runs_without_deleting_them(table):
-    table.delete("id = 1")
+def test_vacuum_reports_files_of_earlier_runs_without_deleting_them(table, new_run):
+    table.rewrite(add_up)
+    new_run()
     before = data_files(table)
     vacuumed = VersionedTable(table.spark, table.location).vacuum(retention=timedelta(0))
     assert vacuumed.deleted == [] and len(vacuumed.left_in_place) == 5
