@@ -123,9 +123,9 @@ def seller_quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median, 90th and 99th percentile of order revenue in each month."""
+    """The median, 90th and 99th percentile of order revenue in each month."""
     tables = read_tables(spark, data_dir, "sales_orders", "products")
-    return revenue.approx_monthly_quantiles(*tables)
+    return revenue.monthly_quantiles(*tables)
 
 
 def orders_enriched_skew_join(spark: SparkSession, data_dir: str) -> DataFrame:

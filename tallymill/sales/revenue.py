@@ -14,12 +14,6 @@ from tallymill.plans.lineage import materialize, materialize_if_large
 
 PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
 
-# An estimated quantile is within 1 / accuracy of the month's rows from its true position.
-QUANTILE_ACCURACY = 1000
-
-# The most listings of one product that are paired with its orders one by one.
-MAX_LISTINGS = 100
-
 
 def row_revenue() -> Column:
     """``revenue`` of a row that has pieces and a price, in 64 bits."""
@@ -124,27 +118,15 @@ def seller_quarters(orders: DataFrame, products: DataFrame) -> DataFrame:
     return years.withColumn("year_change", change)
 
 
-def approx_monthly_quantiles(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The estimated median and upper percentiles of an order row's revenue in each month.
+def monthly_quantiles(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The median and upper percentiles of an order row's revenue in each month.
 
-    The sketch has to see each pair of an order and a listing. If a product is listed so often that
-    the pairs could dwarf the orders, equal pairs are counted instead, which gives exact values.
+    An order pairs with each listing of its product. Equal pairs are counted rather than made, which
+    gives exact values however often a product is listed.
     """
     sold = orders.select("product_id", _month_start(), "num_pieces_sold").dropna()
-    prices = products.select("product_id", "price").dropna()
-    if not prices.groupBy("product_id").count().where(F.col("count") > MAX_LISTINGS).isEmpty():
-        pairs = _counted_pairs(sold, prices)
-        return weighted_percentiles(pairs, ["month_start"], "revenue", "n_pairs", PERCENTILES)
-
-    fractions = [percent / 100 for percent in PERCENTILES.values()]
-    estimates = F.percentile_approx(row_revenue(), fractions, QUANTILE_ACCURACY)
-    return (
-        balanced_join(sold, prices, ["product_id"], skewed_like=orders)
-        .groupBy("month_start")
-        .agg(F.count("*").alias("n_pairs"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[nth] for nth, name in enumerate(PERCENTILES)})
-        .drop("estimates")
-    )
+    pairs = _counted_pairs(sold, products.select("product_id", "price").dropna())
+    return weighted_percentiles(pairs, ["month_start"], "revenue", "n_pairs", PERCENTILES)
 
 
 def _counted_pairs(sold: DataFrame, prices: DataFrame) -> DataFrame:

@@ -1,9 +1,23 @@
-"""CSV files with a header line, quoted as in RFC 4180."""
+"""CSV files with a header line, quoted as in RFC 4180. Columns are found by their header names."""
+
+import csv
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_DIALECT = {
+from tallymill.plans.lineage import materialize
+from tallymill.session import grouped_listing
+from tallymill.sources.line_files import read_lines, with_line_order
+from tallymill.sources.storage import literal_path
+
+# The other header name under which a column may be delivered.
+ALIASES = {"sale_date": "date"}
+
+DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -11,6 +25,10 @@ _DIALECT = {
 }
 
 
+class MissingColumns(ValueError):
+    """A file's header lacks columns that are needed."""
+
+
 def read_csv(
     spark: SparkSession,
     location: str,
@@ -18,21 +36,87 @@ def read_csv(
     infer_types: bool = False,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read CSV files whose columns come in the order of ``schema``; empty cells are null.
+    """Read the columns of ``schema`` from a CSV file, or all below a folder; empty cells are null.
 
-    Column names always come from ``schema``, whatever the header calls them. With ``infer_types``
-    the types come from the data, at the cost of one more pass. A cell that does not fit its type
-    fails the read instead of silently becoming null.
+    Each file may have its own order of columns, extra columns and line ends. A file that lacks a
+    column, or a cell that does not fit its type, fails the read. With ``infer_types`` the types come
+    from the data, at the cost of one more pass.
 
     A file whose cells may hold line breaks cannot be split, so it is read by one task. Deliver
     large inputs as many files, or turn ``multi_line`` off where every row is one line.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST")
-    if infer_types:
-        return reader.csv(location, inferSchema=True).toDF(*StructType.fromDDL(schema).names)
-    return reader.csv(location, schema=schema)
+    headers = file_headers(spark, location)
+    examples = dict(headers.groupBy("header").agg(F.min("file_name")).collect())
+    for header, file in examples.items():
+        if missing := missing_columns(header, schema):
+            raise MissingColumns(f"{file} has no column {', '.join(missing)}")
+    if not examples:
+        return spark.createDataFrame([], schema)
+    sources = dict.fromkeys(examples, [location])
+    if len(examples) > 1:
+        headers = materialize(headers)
+        sources = {header: files_with(headers, header) for header in examples}
+    parts = (
+        read_layout(spark, paths, header, schema, infer_types, multi_line)
+        for header, paths in sources.items()
+    )
+    return reduce(DataFrame.union, parts)
+
+
+def file_headers(spark: SparkSession, location: str) -> DataFrame:
+    """The ``file_name`` and ``header`` of each non-empty file. A CRLF file's header ends in CR."""
+    lines = with_line_order(read_lines(spark.read.option("lineSep", "\n"), location))
+    opening = lines.where((F.col("split_start") == 0) & ~F.col("line_text").isin("", "\r"))
+    return opening.groupBy("file_name").agg(F.min_by("line_text", "line_order").alias("header"))
+
+
+def files_with(headers: DataFrame, header: str) -> list[str]:
+    """The paths of those ``file_headers`` that have the given header."""
+    names = headers.where(F.col("header") == header).select("file_name").collect()
+    return [literal_path(unquote(name)) for (name,) in names]
+
+
+def missing_columns(header: str, schema: str) -> list[str]:
+    """The columns of ``schema`` that a header does not name."""
+    return [name for name in StructType.fromDDL(schema).names if _place(name, header) is None]
+
+
+def header_names(header: str) -> list[str]:
+    """The cells of a header line, without their quotes."""
+    return next(csv.reader([header]))
+
+
+def read_layout(
+    spark: SparkSession,
+    paths: Sequence[str],
+    header: str,
+    schema: str,
+    infer_types: bool = False,
+    multi_line: bool = True,
+) -> DataFrame:
+    """From files that all have this header, those columns of ``schema`` that it names."""
+    fields = {_place(field.name, header): field for field in StructType.fromDDL(schema)}
+    fields.pop(None, None)
+    places = range(len(header_names(header)))
+    # Left to detect line ends itself, the parser would also rewrite those inside quoted texts.
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    reader = spark.read.options(**DIALECT, multiLine=multi_line, mode="FAILFAST", lineSep=line_end)
+    if not infer_types:
+        types = {n: fields[n].dataType.simpleString() if n in fields else "string" for n in places}
+        reader = reader.schema(", ".join(f"c{n} {kind}" for n, kind in types.items()))
+    with grouped_listing(spark):
+        rows = reader.csv(list(paths), inferSchema=infer_types, recursiveFileLookup=True)
+    rows = rows.toDF(*(f"c{n}" for n in places))
+    return rows.select(*(F.col(f"c{n}").alias(field.name) for n, field in fields.items()))
+
+
+def _place(column: str, header: str) -> int | None:
+    """Names compare without regard to case and outer spaces. Of two alike, the first counts."""
+    names = [name.strip().lower() for name in header_names(header)]
+    wanted = (name for name in (column.lower(), ALIASES.get(column)) if name in names)
+    return next(map(names.index, wanted), None)
 
 
 def write_csv(rows: DataFrame, location: str, rows_per_file: int = 1_000_000) -> None:
     """Write CSV files that ``read_csv`` reads back unchanged, except that empty text turns null."""
-    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(location)
+    rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(location)

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tallymill.sales import jobs, queries, sellers, volumes
-from tallymill.sales.revenue import approx_monthly_quantiles, average_per_order
+from tallymill.sales import intake, jobs, queries, sellers, volumes
+from tallymill.sales.revenue import average_per_order, monthly_quantiles
 from tallymill.sales.sellers import LEAST, LEVEL, SECOND
 from tallymill.sources.tables import SCHEMAS, read_table, read_tables
 from tests.brute_force import lloyd
@@ -98,7 +99,31 @@ def test_quantiles_of_ten_billion_pairs_are_found_without_making_them(spark, eit
     products = rows.selectExpr("*", "if(id < 50000, 1, 1000) AS price")
     revenues = sorted(pieces * price for pieces in range(100) for price in (1, 1000))
     expected = (date(2024, 5, 1), 10**10, revenues[99], revenues[179], revenues[197])
-    assert rows_of(approx_monthly_quantiles(orders, products)) == [expected]
+    assert rows_of(monthly_quantiles(orders, products)) == [expected]
+
+
+def test_listings_of_an_unsold_product_change_no_quantile(spark, frame, sample_tables):
+    orders, products = read_tables(spark, sample_tables, "sales_orders", "products")
+    orders = orders.withColumn("sale_date", F.lit(date(2024, 1, 1)))
+    unsold = frame(SCHEMAS["products"], [(-99, "unsold", price) for price in range(101)])
+    expected = monthly_quantiles(orders, products)
+    assert_same_rows(monthly_quantiles(orders, products.union(unsold)), expected)
+
+
+def test_the_standings_measure_all_their_keys_in_one_pass(spark, odd_tables, count_jobs):
+    assert count_jobs(lambda: queries.second_best_and_worst_sellers(spark, odd_tables)) <= 12
+
+
+def test_files_that_lack_a_column_are_listed_and_the_others_loaded(spark, tmp_path):
+    header = "seller_id,order_id,product_id,date,num_pieces_sold,bill_raw_text"
+    write_lines(tmp_path / "in" / "sound [1].csv", [header, "77,1,2,2024-01-02,3,x"])
+    write_lines(tmp_path / "in" / "lacking.csv", ['"order_id",bill_raw_text', '1,"a', 'b"', "2,c"])
+    write_lines(tmp_path / "in" / "other.csv", ["something,else"])
+    loaded = intake.load_layouts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert rows_of(loaded.orders) == [(1, 2, 77, date(2024, 1, 2), 3, "x", header)]
+    refused = [(Path(r.file_name).name, r.n_records, len(r[2])) for r in loaded.refused.collect()]
+    assert sorted(refused) == [("lacking.csv", 2, 4), ("other.csv", 0, 6)]
+    assert rows_of(intake.layout_report(loaded))[0] == ("order_id,bill_raw_text", 2, 0, 0, 0, 0, 0)
 
 
 def test_season_clusters_match_plain_kmeans(spark, tables):
@@ -123,10 +148,12 @@ def test_the_report_job_delivers_every_report(spark, tmp_path, infer_types):
         "2,0,1,2020-07-07,30,",
         "3,1,1,2020-07-08,10,x",
     ]
+    products = ["product_id,product_name,price", "0,a,2", "1,b,5"]
+    listed = ["daily_target,seller_id,seller_name", "24,0,a", "100,1,b"]
     inputs = [
         write_lines(tmp_path / "orders.csv", orders),
-        write_lines(tmp_path / "products.csv", ["id,name,price", "0,a,2", "1,b,5"]),
-        write_lines(tmp_path / "sellers.csv", ["id,name,target", "0,a,24", "1,b,100"]),
+        write_lines(tmp_path / "products.csv", products),
+        write_lines(tmp_path / "sellers.csv", listed),
     ]
     output = str(tmp_path / "reports")
     summary = jobs.run_sales_report(spark, *inputs, output, infer_types)

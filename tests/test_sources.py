@@ -1,5 +1,6 @@
 """CSV and text files, routed appends and scratch space."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.plans.lineage import materialize
 from tallymill.plans.scratch import scratch_location, scratch_scope, shared_folder
 from tallymill.session import session_settings
-from tallymill.sources.csv_files import read_csv, write_csv
+from tallymill.sources.csv_files import MissingColumns, read_csv, write_csv
 from tallymill.sources.generated import repeated_keys
 from tallymill.sources.line_files import numbered_lines
 from tallymill.sources.routed import RoutedOutput, append_once
@@ -25,12 +26,44 @@ def test_csv_keeps_every_text_but_the_empty_one(spark, frame, tmp_path):
 
 
 def test_csv_types_can_be_inferred_under_the_declared_names(spark, tmp_path):
-    lines = ["a,b,date,d", "1,3000000000,2020-07-07,x", "2,1,,1.5"]
+    lines = ["w,x,y,z", "1,3000000000,2020-07-07,x", "2,1,,1.5"]
     path = write_lines(tmp_path / "in.csv", lines)
     loaded = read_csv(spark, path, "w string, x string, y string, z string", infer_types=True)
     assert loaded.dtypes == [("w", "int"), ("x", "bigint"), ("y", "date"), ("z", "string")]
 
 
+@pytest.mark.parametrize("infer_types", [False, True])
+def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path, infer_types):
+    write_lines(tmp_path / "plain.csv", ["product_id,seller_id,sale_date", "1,77,2024-01-02"])
+    shuffled = ['\ufeffDate,extra," seller_id",product_id', "2024-01-02,x,77,1"]
+    write_lines(tmp_path / "other sender.csv", shuffled)
+    columns = "product_id int, seller_id int, sale_date date"
+    loaded = read_csv(spark, str(tmp_path), columns, infer_types)
+    assert rows_of(loaded) == [(1, 77, date(2024, 1, 2))] * 2
+    with pytest.raises(MissingColumns, match="plain.csv has no column extra"):
+        read_csv(spark, str(tmp_path), "product_id int, extra string")
+
+
+def test_a_csv_file_with_windows_line_ends_keeps_those_in_its_texts(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b'id,text\r\n1,"a\r\nb\nc\r"\r\n2,plain\r\n3,\r\n')
+    loaded = read_csv(spark, str(tmp_path), "id int, text string")
+    assert rows_of(loaded) == [(1, "a\r\nb\nc\r"), (2, "plain"), (3, None)]
+
+
+def test_a_csv_file_of_one_line_rows_is_shared_by_tasks(spark, tmp_path):
+    path = write_lines(tmp_path / "in.csv", ["id", *map(str, range(2000))])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loaded = read_csv(spark, path, "id int", multi_line=False)
+        ids, tasks = zip(*rows_of(loaded.select("id", F.spark_partition_id())), strict=True)
+    assert ids == tuple(range(2000)) and len(set(tasks)) > 5
+
+
+def test_a_partitioned_append_writes_one_file_per_folder(spark, tmp_path):
+    rows = spark.range(0, 800, 1, 8).selectExpr("id", "id % 2 AS day", "'all' AS route")
+    RoutedOutput({"all": str(tmp_path)}, partition_by=["day"]).append(rows)
+    assert len(list(tmp_path.glob("day=*/*.json"))) == 2
+
+
 def test_a_csv_cell_of_the_wrong_type_fails_the_read(spark, tmp_path):
     path = write_lines(tmp_path / "in.csv", ["id", "one"])
     with pytest.raises(Exception, match="MALFORMED"):
