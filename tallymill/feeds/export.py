@@ -5,26 +5,23 @@ from pyspark.sql import functions as F
 
 from tallymill.feeds.files import FOOTER, HEADER, SEPARATOR, control_value, is_control
 from tallymill.functions.dates import compact_date
-from tallymill.functions.numbers import strict_integer
-from tallymill.operators.salting import SALT, spread
-from tallymill.plans.lineage import stored
+from tallymill.operators.joins import balanced_join
+from tallymill.plans.lineage import materialize, stored, stored_position
 from tallymill.plans.sizes import shuffle_partitions
 from tallymill.session import grouped_listing
 from tallymill.sources.line_files import read_lines
 from tallymill.sources.storage import require_new, sibling
 
-LINES_PER_FILE = 2_000_000
 NUMBER_COLUMNS = ("order_id", "product_id", "seller_id", "num_pieces_sold")
 
 
 def export_orders(
-    orders: DataFrame, output: str, undated: str | None = None, lines_per_file: int = LINES_PER_FILE
+    orders: DataFrame, output: str, undated: str | None = None, lines_per_file: int | None = None
 ) -> None:
     """Write one file per day under ``output``, and rows without a date as Parquet to ``undated``.
 
-    A file has one writer. So that a very busy day does not pass through a single task, a day with
-    more than ``lines_per_file`` rows is written as several files of about that size, each with its
-    own header and footer.
+    A file has one writer, so a very busy day takes one task long. Where the receiver accepts
+    several files for a day, ``lines_per_file`` splits it into sound files of about that size.
     """
     spark, undated = orders.sparkSession, undated or sibling(output, "undated")
     require_new(spark, output, undated)
@@ -42,14 +39,10 @@ def export_orders(
 
 
 def summarise_export(spark: SparkSession, output: str) -> DataFrame:
-    """Per day, read back from the files: its header, its footer and the length of its data lines.
-
-    For a day of several files, the footer is that of the whole day: the sum of their counts.
-    """
+    """Per file, as read back: its day, its header, its footer and the length of its data lines."""
     with grouped_listing(spark):
         lines = read_lines(spark.read, output)
     line, control = F.col("line_text"), F.col("control")
-    footer_count = F.when(control.startswith(FOOTER), strict_integer(control_value(control)))
     day = compact_date(control_value(F.col("header_line")))
     return (
         lines.groupBy("file_name", F.when(is_control(line), line).alias("control"))
@@ -57,24 +50,23 @@ def summarise_export(spark: SparkSession, output: str) -> DataFrame:
         .groupBy("file_name")
         .agg(
             F.min(F.when(control.startswith(HEADER), control)).alias("header_line"),
-            F.min(footer_count).alias("n_lines"),
+            F.min(F.when(control.startswith(FOOTER), control)).alias("footer_line"),
             F.sum(F.when(control.isNull(), F.col("n_chars"))).alias("data_chars"),
         )
-        .groupBy(day.alias("sale_date"), "header_line")
-        .agg(
-            _line(F.lit(FOOTER), F.sum("n_lines")).alias("footer_line"),
-            F.sum("data_chars").alias("data_chars"),
-        )
+        .select(day.alias("sale_date"), "header_line", "footer_line", "data_chars")
     )
 
 
-def _with_delivery(dated: DataFrame, lines_per_file: int) -> DataFrame:
+def _with_delivery(dated: DataFrame, lines_per_file: int | None) -> DataFrame:
     """Add each order's ``day`` as in a header, and the ``delivery`` that names its file."""
-    days = dated.groupBy("sale_date").agg(F.ceil(F.count("*") / lines_per_file).alias("n_files"))
-    # One row per calendar day, so it is small enough to broadcast whatever the number of orders.
-    salted = spread(dated.join(F.broadcast(days), "sale_date"), F.col("n_files"))
     day = F.date_format("sale_date", "yyyyMMdd")
-    return salted.withColumns({"day": day, "delivery": F.concat_ws("-", day, SALT)})
+    if lines_per_file is None:
+        return dated.withColumns({"day": day, "delivery": day})
+    days = dated.groupBy("sale_date").agg(F.ceil(F.count("*") / lines_per_file).alias("n_files"))
+    placed = dated.withColumn("position", stored_position(dated))
+    sized = balanced_join(placed, materialize(days), ["sale_date"])
+    delivery = F.concat_ws("-", day, F.pmod("position", "n_files"))
+    return sized.withColumns({"day": day, "delivery": delivery})
 
 
 def _file_lines(orders: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A sound file is ``HEADER|yyyyMMdd``, its data lines, and ``FOOTER|number of data lines``. Functions
 take one row per line, with ``file_name`` and ``line_text``. A file is never gathered in one place,
-so it can be of any size.
+so it can be of any size. A row with a null text stands for a file without lines.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -86,17 +86,26 @@ def audit(lines: DataFrame, order: str = "line_no", strict: bool = False) -> Dat
     verdicts = files.withColumns(values).select(
         "file_name", *values, "n_data", status.alias("status")
     )
-    if strict:
-        verdicts = materialize_if_large(verdicts)
-        if fault := verdicts.where(F.col("status") != ACCEPTED).first():
-            raise FeedRejected(f"{fault.file_name}: {fault.status}")
+    return require_accepted(verdicts) if strict else verdicts
+
+
+def require_accepted(verdicts: DataFrame) -> DataFrame:
+    """The result of ``audit``, after raising ``FeedRejected`` if it has a rejected file."""
+    verdicts = materialize_if_large(verdicts)
+    if fault := verdicts.where(F.col("status") != ACCEPTED).first():
+        raise FeedRejected(f"{fault.file_name}: {fault.status}")
     return verdicts
 
 
 def audited_lines(lines: DataFrame, order: str = "line_no", strict: bool = False) -> DataFrame:
     """The lines with their ``fields``, and their file's ``status`` and header ``date``."""
+    return with_verdicts(lines, audit(lines, order, strict))
+
+
+def with_verdicts(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``audited_lines`` for the files that a result of ``audit`` lists."""
     day = compact_date(F.col("header_value")).alias("date")
-    files = audit(lines, order, strict).select("file_name", "status", day, "n_data")
+    files = verdicts.select("file_name", "status", day, "n_data")
     files = materialize_if_large(files)
     if fits_broadcast(files):
         joined = lines.join(F.broadcast(files), "file_name")

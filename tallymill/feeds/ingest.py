@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tallymill.feeds import files
 from tallymill.feeds.files import RECORD_COLUMNS
-from tallymill.sources.line_files import read_lines, with_line_order
+from tallymill.sources.line_files import read_lines, with_empty_files, with_line_order
 from tallymill.sources.routed import ROUTE, RoutedOutput
 from tallymill.sources.storage import Storage, require_given, require_new, sibling
 from tallymill.streaming.runner import StreamOptions
 from tallymill.streaming.sinks import append_routed
 
+RECORD = "record"
 RECORD_SCHEMA = ", ".join(f"{name} string" for name in RECORD_COLUMNS) + ", date date"
 QUARANTINE_SCHEMA = "source_file string, line_text string, reason string, date date"
 
@@ -26,7 +27,7 @@ def audit_files(spark: SparkSession, source: str, strict: bool = False) -> DataF
 
     With ``strict``, a file that would be rejected fails the job.
     """
-    return files.audit(_ordered_lines(spark, source, strict), "line_order", strict)
+    return files.audit(delivered_lines(spark, source), "line_order", strict)
 
 
 def ingest_files(
@@ -42,7 +43,7 @@ def ingest_files(
     by default it lies next to the output. With ``strict`` they fail the job instead.
     """
     require_given(input=source, output=output)
-    lines = _ordered_lines(spark, source, strict)
+    lines = delivered_lines(spark, source)
     ingest_lines(lines, output, quarantine, strict, order="line_order")
 
 
@@ -55,8 +56,8 @@ def ingest_lines(
 ) -> None:
     """``ingest_files`` for files that have been read into a table of lines already."""
     require_new(lines.sparkSession, output)
-    rows = _routed(lines, order, strict, with_source=False)
-    _folders(output, quarantine).append(rows)
+    rows = routed_lines(files.audited_lines(lines, order, strict), strict, with_source=False)
+    output_folders(output, quarantine).append(rows)
 
 
 def stream_files(
@@ -73,10 +74,11 @@ def stream_files(
     require_given(input=input_folder, output=output)
 
     def route(batch: DataFrame) -> DataFrame:
-        return _routed(with_line_order(batch), "line_order", strict=False, with_source=True)
+        audited = files.audited_lines(with_line_order(batch), "line_order")
+        return routed_lines(audited, strict=False, with_source=True)
 
     lines = read_lines(options.reader(spark), input_folder)
-    append_routed(lines, route, _folders(output, quarantine), options)
+    append_routed(lines, route, output_folders(output, quarantine), options)
 
 
 def read_records(spark: SparkSession, output: str, with_source: bool = False) -> DataFrame:
@@ -115,31 +117,23 @@ def daily_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
-def _ordered_lines(spark: SparkSession, source: str, strict: bool) -> DataFrame:
-    """The lines of the files. An empty file has none, so only ``strict`` takes notice of it."""
-    if strict:
-        # Spark lists empty files but gives no row for them. Counting the rows reads no content.
-        listed = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
-        if n_empty := len(listed.inputFiles()) - listed.count():
-            raise files.FeedRejected(f"{source}: no lines in {n_empty} of the files")
-    return with_line_order(read_lines(spark.read, source))
+def delivered_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of the files with their ``line_order``. An empty file has one, without text."""
+    return with_empty_files(with_line_order(read_lines(spark.read, source)), source)
 
 
-def _folders(output: str, quarantine: str | None) -> RoutedOutput:
-    folders = {"record": output, "quarantine": quarantine or sibling(output, "quarantine")}
-    return RoutedOutput(folders, "json", partition_by=["date"])
+def output_folders(output: str, quarantine: str | None = None, **others: str) -> RoutedOutput:
+    """Where ``routed_lines`` go, and the rows of any other routes."""
+    folders = {RECORD: output, "quarantine": quarantine or sibling(output, "quarantine")}
+    return RoutedOutput(folders | others, "json", partition_by=["date"])
 
 
-def _routed(lines: DataFrame, order: str, strict: bool, with_source: bool) -> DataFrame:
+def routed_lines(audited: DataFrame, strict: bool, with_source: bool) -> DataFrame:
     """The records and the quarantined lines, which include a rejected file's control lines."""
     line, status = F.col("line_text"), F.col("status")
     is_rejected = status != files.ACCEPTED
     reason = F.when(is_rejected, status).when(files.is_short(F.col("fields")), files.SHORT)
-    judged = (
-        files.audited_lines(lines, order, strict)
-        .where(is_rejected | ~files.is_control(line))
-        .withColumn("reason", reason)
-    )
+    judged = audited.where(is_rejected | ~files.is_control(line)).withColumn("reason", reason)
     is_record = F.col("reason").isNull()
     if strict and (fault := judged.where(~is_record).first()):
         raise files.FeedRejected(f"{fault.file_name}: too few fields in {fault.line_text!r}")
@@ -150,5 +144,5 @@ def _routed(lines: DataFrame, order: str, strict: bool, with_source: bool) -> Da
         F.when(~is_record, line).alias("line_text"),
         "reason",
         "date",
-        F.when(is_record, "record").otherwise("quarantine").alias(ROUTE),
+        F.when(is_record, RECORD).otherwise("quarantine").alias(ROUTE),
     )

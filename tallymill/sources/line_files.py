@@ -1,5 +1,6 @@
 """Text files as one row per line, each knowing which file it came from."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -27,6 +28,20 @@ def with_line_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_order", F.struct("split_start", F.monotonically_increasing_id()))
 
 
+def with_empty_files(lines: DataFrame, location: str) -> DataFrame:
+    """Add one row with a null ``line_text`` for each file below the location that has no bytes.
+
+    Spark lists such files but gives no row for them. Comparing the two reads no content.
+    """
+    listing = lines.sparkSession.read.load(location, "binaryFile", recursiveFileLookup=True)
+    if len(listing._jdf.inputFiles()) == listing.count():
+        return lines
+    listed = lines.sparkSession.createDataFrame(pa.table({"uri": listing.inputFiles()}))
+    names = listed.select(F.regexp_replace("uri", "^([^:]+):///", "$1:/").alias("file_name"))
+    empty = names.subtract(listing.select("_metadata.file_path"))
+    return lines.unionByName(materialize(empty), allowMissingColumns=True)
+
+
 def numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     """The ``file_name``, ``line_no`` from 1 and ``line_text`` of all lines below a location.
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.feeds import export, ingest, orders, sql
+from tallymill.feeds import export, ingest, orders, resends, sql
 from tallymill.feeds.files import FeedRejected, audited_lines
 from tallymill.session import session_settings
 from tallymill.sources.line_files import read_lines, with_line_order
@@ -52,7 +52,7 @@ def test_records_are_loaded_by_date_and_the_rest_is_quarantined(spark, folders,
     [
         (MISCOUNTED, "faulty: count_mismatch"),
         (WITH_SHORT_LINE, "faulty: too few fields"),
-        ([], "no lines in 1 of the files"),
+        ([], "faulty: no_header"),
     ],
 )
 def test_a_strict_load_fails_without_writing_anything(spark, folders, deliver, lines, complaint):
@@ -62,6 +62,32 @@ def test_a_strict_load_fails_without_writing_anything(spark, folders, deliver, l
     assert not Path(folders[1]).exists()
 
 
+def test_an_empty_file_is_audited_and_quarantined(spark, folders, deliver):
+    deliver(**{"sound é": SOUND, "empty é": []})
+    assert [row[-1] for row in rows_of(ingest.audit_files(spark, folders[0]))] == ["no_header", "accepted"]
+    ingest.ingest_files(spark, *folders)
+    ((file, *entry),) = rows_of(ingest.read_quarantine(spark, f"{folders[1]}_quarantine"))
+    assert "empty" in Path(file).name and entry == [None, "no_header", None]
+
+
+def test_a_resent_file_is_loaded_once(spark, folders, deliver):
+    deliver(sound=SOUND, empty=[], bad=MISCOUNTED)
+    with pytest.raises(FeedRejected):
+        resends.load_delivery(spark, *folders, strict=True)
+    resends.load_delivery(spark, *folders)
+    deliver(sound=[], empty=SOUND, bad=SOUND)
+    resends.load_delivery(spark, *folders, strict=True)
+    assert rows_of(resends.delivery_report(spark, folders[1])) == [
+        (1, "bad", "count_mismatch", 0),
+        (1, "empty", "no_header", 0),
+        (1, "sound", "accepted", 3),
+        (2, "bad", "accepted", 3),
+        (2, "empty", "accepted", 3),
+        (2, "sound", "already_loaded", 0),
+    ]
+    assert_same_rows(ingest.read_records(spark, folders[1]), RECORDS * 3)
+
+
 def test_files_with_windows_line_ends_are_accepted(spark, folders, deliver):
     deliver(sound=[f"{line}\r" for line in SOUND])
     ingest.ingest_files(spark, *folders, strict=True)
@@ -114,6 +140,21 @@ def test_merging_the_same_reports_again_changes_no_row(spark, odd_folder, tmp_pa
     assert rows_of(table.read(0)) != rows_of(table.read(1)) == rows_of(table.read(2))
 
 
+def test_an_older_file_that_is_merged_again_does_not_win(frame, tmp_path):
+    for name, pieces in [("a", 10), ("b", 20), ("a", 10)]:
+        texts = ["HEADER|20240101", f"1|2|3|{pieces}|", "FOOTER|1"]
+        lines = frame(SCHEMAS["feed_lines"], [(name, *line) for line in enumerate(texts, 1)])
+        table = orders.merge_reports(lines, frame(SCHEMAS["sales_orders"], []), str(tmp_path))
+    assert rows_of(table.read()) == [(1, 2, 20, "inserted")]
+
+
+def test_a_day_of_millions_of_orders_is_one_file(spark, frame, folders):
+    orders_of_a_day = spark.range(2_000_001).selectExpr("1L order_id", "DATE '2024-01-01' sale_date")
+    export.export_orders(orders_of_a_day.to(frame(SCHEMAS["sales_orders"], []).schema), folders[0])
+    (file,) = Path(folders[0]).glob("*/*.txt")
+    assert file.read_text().endswith("\nFOOTER|2000001\n")
+
+
 def test_exported_orders_come_back_through_a_strict_ingest(spark, frame, folders):
     busy, quiet = date(2024, 1, 1), date(2024, 1, 2)
     rows = [(1, 2, 3, busy, 4, "same")] * 100
@@ -123,7 +164,8 @@ def test_exported_orders_come_back_through_a_strict_ingest(spark, frame, folders
 
     files = ingest.audit_files(spark, feed).groupBy("header_value").agg(F.count("*"))
     assert rows_of(files) == [("20240101", 3), ("20240102", 1)]
-    assert rows_of(export.summarise_export(spark, feed)[["footer_line"]])[1] == ("FOOTER|100",)
+    footers = [(path.read_text().split()[-1],) for path in Path(feed).glob("*/*.txt")]
+    assert_same_rows(export.summarise_export(spark, feed)[["footer_line"]], footers)
     ingest.ingest_files(spark, feed, output, strict=True)
     expected = [(*"1234", "same", busy)] * 100 + [("5", "", "6", "-7", "a b  c", quiet)]
     assert_same_rows(ingest.read_records(spark, output), expected)
