@@ -8,14 +8,17 @@ import inspect
 import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.errors import AnalysisException
 
+from tallymill.bronze.undo import CannotUndo
 from tallymill.commands import COMMANDS
 from tallymill.feeds.files import FeedRejected
 from tallymill.session import build_session
+from tallymill.sources.csv_files import MissingColumns
+from tallymill.sources.loads import LoadChanged
 from tallymill.sources.manifests import VersionNotAvailable
 from tallymill.sources.versioned import SchemaMismatch
 from tallymill.streaming.runner import StreamOptions
@@ -23,17 +26,23 @@ from tallymill.streaming.runner import StreamOptions
 # Refusals whose message says it all, so that a stack trace would only hide it.
 REFUSALS = (
     AnalysisException,
+    CannotUndo,
     FeedRejected,
     FileExistsError,
     FileNotFoundError,
+    LoadChanged,
+    MissingColumns,
     SchemaMismatch,
     VersionNotAvailable,
 )
 
+# Functions by group and command.
+Commands = Mapping[str, Mapping[str, Callable]]
 
-def main(argv: Sequence[str] | None = None) -> None:
+
+def main(argv: Sequence[str] | None = None, offered: Commands = COMMANDS) -> None:
     """Run one command. Its result, if it has one, is shown or saved."""
-    given = build_parser().parse_args(argv)
+    given = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     spark = build_session(f"tallymill {given.group} {given.command}", given.master)
@@ -49,14 +58,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(given.show_rows, truncate=False)
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(offered: Commands = COMMANDS) -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="tallymill", description="Run a tallymill job or report on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--save-to", help="write the result as Parquet instead of showing it")
     parser.add_argument("--show-rows", type=int, default=20, help="how many result rows to show")
     groups = parser.add_subparsers(dest="group", required=True)
-    for group, functions in COMMANDS.items():
+    for group, functions in offered.items():
         commands = groups.add_parser(group).add_subparsers(
             dest="command", metavar="COMMAND", required=True
         )

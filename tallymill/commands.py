@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.bronze import changes, versions
 from tallymill.bronze import jobs as bronze_jobs
 from tallymill.bronze import queries as bronze_queries
-from tallymill.feeds import export, ingest
+from tallymill.bronze.lakehouse import Lakehouse
+from tallymill.bronze.undo import undo_delete
+from tallymill.feeds import export, ingest, resends
 from tallymill.feeds import orders as feed_orders
 from tallymill.feeds import queries as feed_queries
 from tallymill.logs import jobs as log_jobs
 from tallymill.logs import monitors
 from tallymill.logs import queries as log_queries
 from tallymill.logs.reports import approx_devices
+from tallymill.sales import intake
 from tallymill.sales import jobs as sales_jobs
 from tallymill.sales import queries as sales_queries
 from tallymill.skew import queries as skew_queries
@@ -29,6 +32,7 @@ from tallymill.skew.profiles import N_SALTS
 from tallymill.sources.csv_files import read_csv
 from tallymill.sources.delivery import row_counts
 from tallymill.sources.line_files import numbered_lines, read_lines
+from tallymill.sources.loads import checked_load
 from tallymill.sources.tables import (
     FILE_LINES,
     SCHEMAS,
@@ -56,6 +60,13 @@ def import_table(spark: SparkSession, name: str, source: str, data_dir: str) ->
     return row_counts({name: write_table(rows, table_location(data_dir, name))}, "table")
 
 
+def load_mixed_layouts(
+    spark: SparkSession, orders_csv: str, output: str, strict: bool = False
+) -> DataFrame:
+    """Load order CSV files of differing layouts, list those that lack a column, and sum them up."""
+    return intake.layout_report(intake.load_layouts(spark, orders_csv, output, strict))
+
+
 def clean_orders(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Split a data folder's orders into ``output/clean`` and ``output/quarantine``."""
     tables = read_tables(spark, data_dir, "sales_orders", "products", "sellers")
@@ -103,6 +114,12 @@ def sketch_devices(
     return approx_devices(log_jobs.store_device_sketches(lines, sketches, load_id))
 
 
+def receive_feed(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
+    """Add the files of a delivery that no earlier run accepted, and give each file's status."""
+    run_no = resends.load_delivery(spark, source, output, strict)
+    return resends.delivery_report(spark, output).where(f"run_no = {run_no}")
+
+
 def load_typed_feed(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Split a data folder's feed lines into ``output/records`` and ``output/quarantine``."""
     written = feed_orders.load_typed(read_table(spark, data_dir, "feed_lines"), output)
@@ -112,7 +129,9 @@ def load_typed_feed(spark: SparkSession, data_dir: str, output: str) -> DataFram
 def merge_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Upsert the reported order lines into a table of pieces, made from the orders if it is new."""
     lines, orders = read_tables(spark, data_dir, "feed_lines", "sales_orders")
-    return feed_orders.merge_reports(lines, orders, table).history()
+    merged = feed_orders.merge_reports(lines, orders, table)
+    merged.maintain()
+    return merged.read()
 
 
 def export_feed(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
@@ -147,10 +166,22 @@ def apply_changes(
 ) -> DataFrame:
     """Commit the deliveries of product changes that the table does not have yet.
 
-    Appends are added as they came, or with --upsert replace the row of their product.
+    Appends are added as they came, and the result is the history. With --upsert they replace the
+    row of their product, and the result is the current products.
     """
-    apply = changes.upsert if upsert else changes.replay
-    return apply(*read_tables(spark, data_dir, "products", "product_changes"), table).history()
+    tables = read_tables(spark, data_dir, "products", "product_changes")
+    if not upsert:
+        return changes.replay(*tables, table).history()
+    merged = changes.upsert(*tables, table)
+    merged.maintain()
+    return merged.read()
+
+
+def refresh_lakehouse(spark: SparkSession, data_dir: str, lakehouse: str, load_id: str) -> DataFrame:
+    """Take a data folder's orders, as one load, through the bronze, silver and gold tables."""
+    layers = Lakehouse(spark, lakehouse)
+    layers.refresh(*read_tables(spark, data_dir, "sales_orders", "products"), load_id)
+    return layers.gold.read()
 
 
 def show_table(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
@@ -170,7 +201,8 @@ def show_diff(spark: SparkSession, table: str, before: int, after: int) -> DataF
 
 def append_rows(spark: SparkSession, table: str, parquet: str, load_id: str | None = None) -> None:
     """Append the rows of Parquet files as one version, unless the load was committed before."""
-    VersionedTable(spark, table).append(spark.read.parquet(parquet), load_id)
+    rows = spark.read.parquet(parquet)
+    VersionedTable(spark, table).append(rows, load_id and checked_load(load_id, rows))
 
 
 def delete_rows(spark: SparkSession, table: str, condition: str) -> None:
@@ -178,6 +210,11 @@ def delete_rows(spark: SparkSession, table: str, condition: str) -> None:
     VersionedTable(spark, table).delete(condition)
 
 
+def restore_rows(spark: SparkSession, table: str, version: int) -> None:
+    """Undo the delete that made a version, and keep all later appends and deletes in force."""
+    undo_delete(VersionedTable(spark, table), version)
+
+
 def compact_table(
     spark: SparkSession, table: str, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> None:
@@ -211,6 +248,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
     "sales": {
         "report": sales_jobs.run_sales_report,
         "load": sales_jobs.load_orders,
+        "intake": load_mixed_layouts,
         "clean": clean_orders,
         "export-sorted": export_sorted_orders,
         "progress": track_seller_progress,
@@ -230,6 +268,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "audit": ingest.audit_files,
         "ingest": ingest.ingest_files,
         "stream": ingest.stream_files,
+        "receive": receive_feed,
         "load-typed": load_typed_feed,
         "merge": merge_feed,
         "export": export_feed,
@@ -239,6 +278,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "load-orders": load_orders,
         "apply-changes": apply_changes,
         "stream-changes": changes.stream_current_products,
+        "refresh": refresh_lakehouse,
     },
     "table": {
         "show": show_table,
@@ -246,6 +286,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "diff": show_diff,
         "append": append_rows,
         "delete": delete_rows,
+        "undo": restore_rows,
         "compact": compact_table,
         "vacuum": vacuum_table,
     },

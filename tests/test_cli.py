@@ -58,7 +58,7 @@ def test_a_result_is_shown_or_saved(run, odd_folder, tmp_path):
 
 
 def test_imported_files_can_be_queried(run, tmp_path):
-    marks = write_lines(tmp_path / "marks.csv", ["student,subject,marks", "71,art,40", "72,art,60"])
+    marks = write_lines(tmp_path / "marks.csv", ["stud_id,sub_id,marks", "71,art,40", "72,art,60"])
     feed = write_lines(tmp_path / "feed.txt", ["HEADER|20240101", "a", "FOOTER|1"])
     run("data", "import", "student_marks", marks, tmp_path)
     run("data", "import", "feed_lines", feed, tmp_path)
@@ -111,15 +111,34 @@ def test_hot_keys_can_be_named(run, odd_folder, caplog):
     assert "joined pairs" in caplog.text
 
 
-def test_a_table_is_loaded_changed_and_cleaned_up(run, tmp_path):
-    products = write_lines(tmp_path / "products.csv", ["id,name,price", "1,kept,5", "2,gone,6"])
+def test_a_table_is_loaded_changed_and_cleaned_up(run, tmp_path, new_run):
+    listed = ["product_id,product_name,price", "1,kept,5", "2,gone,6"]
+    products = write_lines(tmp_path / "products.csv", listed)
     table = tmp_path / "table"
     run("bronze", "load-products", products, table)
     run("table", "delete", table, "product_id = 2")
     assert "gone" not in run("table", "show", table)
     assert "gone" in run("table", "show", table, "--version", 0)
     assert "kept" not in run("table", "diff", table, 0, 2)
+    new_run()
     (unused,) = run("table", "vacuum", table, "--retention-days", 0).split()
     assert Path(unused).exists()
     with pytest.raises(SystemExit, match="has expired"):
         run("table", "show", table, "--version", 0)
+
+
+def test_a_lakehouse_is_refreshed_and_a_delete_in_it_undone(run, odd_folder, tmp_path):
+    assert "revenue" in run("bronze", "refresh", odd_folder, tmp_path, "first load")
+    run("table", "delete", tmp_path / "bronze", "true")
+    run("table", "undo", tmp_path / "bronze", 1)
+    assert "undo of version 1" in run("table", "history", tmp_path / "bronze")
+    with pytest.raises(SystemExit, match="is not a delete"):
+        run("table", "undo", tmp_path / "bronze", 2)
+
+
+def test_deliveries_are_accounted_for(run, tmp_path):
+    feed = write_lines(tmp_path / "feed.txt", ["HEADER|20240101", "FOOTER|0"])
+    assert "accepted" in run("feeds", "receive", feed, tmp_path / "records")
+    orders = write_lines(tmp_path / "orders.csv", ["order_id,date", "1,2024-01-01"])
+    with pytest.raises(SystemExit, match="has no column product_id"):
+        run("sales", "intake", orders, tmp_path / "orders", "--strict")
