@@ -99,6 +99,13 @@ def word_hashes(words: Words) -> np.ndarray:
     return hashes
 
 
+def value_hashes(values: pa.Array) -> np.ndarray:
+    """``word_hashes`` of non-null binary values, each taken as one word."""
+    data, bounds = flat_bytes(values)
+    one_each = np.arange(len(bounds))
+    return word_hashes(Words(np.pad(data, (0, 8)), bounds[:-1], np.diff(bounds), one_each, bounds))
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive hashes, at a cost that does not depend on the width."""
     n_windows = max(len(hashes) - width + 1, 0)

@@ -14,8 +14,8 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each normalised, non-empty ``word``. The rows must be distinct.
 
     Every substring no longer than the longest piece is joined to the piece table, which is
-    broadcast since a vocabulary does not grow with the corpus. Words that are already partitioned
-    by ``word`` are not shuffled again, and neither are their edges.
+    broadcast since a vocabulary does not grow with the corpus. Words that are partitioned by any of
+    their columns are not shuffled again, and neither are their edges.
     """
     word, start, n_chars = F.col("word"), F.col("start"), F.col("n_chars")
     longest = F.least(F.length(word) - start, F.lit(model.max_piece_chars))
@@ -65,8 +65,11 @@ def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:
         ends = F.sequence(F.lit(1), F.length(word))
         return F.aggregate(ends, F.array(empty_path), extend, lambda p: F.element_at(p, -1)["ids"])
 
-    boundaries = F.sequence(F.lit(0), F.length(word) - 1)
-    return bind(F.transform(boundaries, lambda at: F.filter(edges, lambda e: e["split"] == at)), fold)
+    def by_boundary(merges: Column) -> Column:
+        boundaries = F.sequence(F.lit(0), F.length(word) - 1)
+        return F.transform(boundaries, lambda at: F.filter(merges, lambda m: m["split"] == at))
+
+    return bind(bind(F.filter(edges, lambda edge: edge["split"].isNotNull()), by_boundary), fold)
 
 
 def _crosses(merge: Column, tail: Column, head: Column) -> Column:

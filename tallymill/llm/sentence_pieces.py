@@ -1,23 +1,16 @@
 """SentencePiece encoding and decoding of whole corpora.
 
-Texts are cut into words wherever no piece could span the cut, and each distinct word of the corpus
-goes through the lattice once. Shuffling every occurrence of a word would cost several times the
-corpus, so texts travel as compressed *bundles*. A bundle asks once for each of its words and is put
-together again from the answers. That also leaves no hot key, however frequent a word is.
+Texts are cut into words wherever no piece could span the cut, and only distinct words go through
+the lattice. ``word_bundles`` carries the words there and their ids back.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from tallymill.llm.arrays import byte_lengths, cut_bytes, flat_bytes, row_chunks
+from tallymill.llm import word_bundles as bundling
 from tallymill.llm.expressions import bind, utf8
 from tallymill.llm.lattice import segment
 from tallymill.llm.piece_table import PieceModel
@@ -26,16 +19,9 @@ from tallymill.plans.sizes import shuffle_partitions
 
 BUNDLE_BYTES = 16 << 20
 
-# A word's lattice is one row, and folding it takes time in the square of its length.
-MAX_LATTICE_BYTES = 256
-
 # A word's edges take far more room than the word, so its partitions are made smaller.
 _LATTICE_SPREAD = 4
 
-# Appended to a model file, these protobuf fields switch its normaliser off.
-_NO_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
-_IDS = pa.list_(pa.int32())
-
 
 def encode(docs: DataFrame, model: PieceModel, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
     """Per row, ``doc_id``, ``text`` and the ``ids`` that SentencePiece gives the whole text.
@@ -47,24 +33,27 @@ def encode(docs: DataFrame, model: PieceModel, bundle_bytes: int = BUNDLE_BYTES)
     # Bundles are numbered in the order of reading, which only stored rows repeat after a failure.
     texts = stored(docs.select("doc_id", "text"))
     texts = texts.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    cutter = _WordCutter(model)
-    bundles = texts.mapInArrow(partial(_bundle, n_bytes=bundle_bytes), "bundle bigint, data binary")
-    n_partitions = shuffle_partitions(docs.sparkSession)
-    bundles = bundles.repartition(n_partitions, "bundle")
+    cutter, n_partitions = bundling.WordCutter(model), shuffle_partitions(docs.sparkSession)
 
-    asked = bundles.mapInArrow(cutter.ask, "bundle bigint, nth int, word string")
-    asked = asked.where(F.col("word").isNotNull()).repartition(_LATTICE_SPREAD * n_partitions, "word")
-    # Edges sort faster under a number. Taking it from both other columns lets Spark reuse the shuffle.
-    words = asked.groupBy("word").agg(F.min(F.xxhash64("bundle", "nth")).alias("number"))
-    lexicon = segment(words.select("number", "word"), model).select("word", "ids")
-    answers = asked.join(lexicon.hint("merge"), "word").select("bundle", "nth", "ids")
+    def by_shard(rows: DataFrame) -> DataFrame:
+        return rows.repartition(_LATTICE_SPREAD * n_partitions, "shard")
 
     def assemble(bundle: pa.Table, answered: pa.Table) -> pa.Table:
         return cutter.assemble(bundle["data"][0].as_buffer(), answered)
 
+    bundles = texts.mapInArrow(partial(bundling.bundle, n_bytes=bundle_bytes), bundling.BUNDLES)
+    bundles = bundles.repartition(n_partitions, "bundle")
+    questions = by_shard(bundles.mapInArrow(cutter.ask, bundling.MESSAGES))
+    words = questions.groupBy("shard").applyInArrow(bundling.distinct_words, bundling.WORDS)
+    lexicon = segment(by_shard(words), model)
+    answers = (
+        questions.groupBy("shard")
+        .cogroup(lexicon.groupBy("shard"))
+        .applyInArrow(bundling.answer, bundling.MESSAGES)
+    )
     return (
         bundles.groupBy("bundle")
-        .cogroup(answers.toDF("asker", "nth", "ids").groupBy("asker"))
+        .cogroup(answers.groupBy("bundle"))
         .applyInArrow(assemble, "doc_id bigint, text binary, ids array<int>")
         .withColumn("text", F.col("text").cast("string"))
     )
@@ -85,84 +74,3 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     if model.adds_space:
         text = bind(text, lambda t: F.when(t.startswith(" "), F.substr(t, F.lit(2))).otherwise(t))
     return rows.withColumn("decoded", F.make_valid_utf8(text))
-
-
-def _bundle(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-    chunks = row_chunks(batches)
-    for number, chunk in enumerate(chunks, start=TaskContext.get().partitionId() << 32):
-        sink, n_written = pa.BufferOutputStream(), 0
-        with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
-            while chunk is not None:
-                writer.write(chunk)
-                n_written += chunk.nbytes
-                chunk = next(chunks, None) if n_written < n_bytes else None
-        yield pa.record_batch({"bundle": [number], "data": [sink.getvalue().to_pybytes()]})
-
-
-class _WordCutter:
-    """Takes bundles apart into words, and puts the words' ids together into documents."""
-
-    def __init__(self, model: PieceModel):
-        self._proto, self._unknown_id = model.proto, model.unknown_id
-        # Two bytes may be parted unless they are within one character or next to each other in a piece.
-        self._may_part = np.ones((256, 256), bool)
-        self._may_part[:, 0x80:0xC0] = False
-        data, bounds = flat_bytes(model.table["piece"].combine_chunks())
-        inner = np.setdiff1d(np.arange(len(data)), bounds)
-        self._may_part[data[inner - 1], data[inner]] = False
-
-    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct words of each bundle, with their numbers there."""
-        for batch in batches:
-            for bundle, data in zip(batch["bundle"], batch["data"], strict=True):
-                _, words, _ = self._open(data.as_buffer())
-                distinct = _distinct(words)
-                nth = np.flatnonzero(byte_lengths(distinct) <= MAX_LATTICE_BYTES).astype(np.int32)
-                word = distinct.take(nth).cast(pa.string())
-                yield pa.record_batch({"bundle": pa.repeat(bundle, len(nth)), "nth": nth, "word": word})
-
-    def assemble(self, data: pa.Buffer, answers: pa.Table) -> pa.Table:
-        """The documents of a bundle with their ids, given the ``ids`` of each ``nth`` word."""
-        chunks, words, word_bounds = self._open(data)
-        distinct = _distinct(words)
-        overlong = np.flatnonzero(byte_lengths(distinct) > MAX_LATTICE_BYTES)
-        library = SentencePieceProcessor(model_proto=self._proto + _NO_NORMALISER)
-        rest = pa.array([library.encode(distinct[nth].as_py()) for nth in overlong], _IDS)
-        lexicon = pa.concat_arrays([answers["ids"].combine_chunks().cast(_IDS), rest])
-        lexicon = lexicon.take(np.argsort(np.append(answers["nth"].to_numpy(), overlong)))
-
-        numbers = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32())
-        encoded = []
-        for chunk, bounds in zip(chunks, word_bounds, strict=True):
-            by_word, numbers = lexicon.take(numbers[: bounds[-1]].to_numpy()), numbers[bounds[-1] :]
-            ids = self._joined(by_word.values.to_numpy(), by_word.offsets.to_numpy()[bounds])
-            encoded.append(chunk.append_column("ids", ids))
-        return pa.Table.from_batches(encoded)
-
-    def _open(self, data: pa.Buffer) -> tuple[list[pa.RecordBatch], pa.ChunkedArray, list]:
-        """A bundle's chunks of rows, all their words, and per chunk where each text's words start."""
-        model = SentencePieceProcessor(model_proto=self._proto)
-        chunks = list(pa.ipc.open_stream(data, options=pa.ipc.IpcReadOptions(use_threads=False)))
-        words, word_bounds = [], []
-        for chunk in chunks:
-            normalised = [model.normalize(text) for text in chunk["text"].to_pylist()]
-            flat, text_bounds = flat_bytes(pa.array(normalised, pa.large_binary()))
-            is_cut = np.zeros(len(flat) + 1, bool)
-            is_cut[1:-1] = self._may_part.take(flat[:-1].astype(np.uint16) << 8 | flat[1:])
-            is_cut[text_bounds] = True
-            cuts = np.flatnonzero(is_cut)
-            words.append(cut_bytes(flat, cuts).cast(pa.binary()))
-            word_bounds.append(np.searchsorted(cuts, text_bounds))
-        return chunks, pc.dictionary_encode(pa.chunked_array(words)), word_bounds
-
-    def _joined(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """One list per text. As in SentencePiece, a run of unknown characters is one id."""
-        unknown = np.flatnonzero(ids == self._unknown_id)
-        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
-        offsets = (bounds - np.searchsorted(repeats, bounds)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.delete(ids, repeats))
-
-
-def _distinct(words: pa.ChunkedArray) -> pa.Array:
-    return words.chunks[-1].dictionary if words.num_chunks else pa.array([], pa.binary())

@@ -28,7 +28,9 @@ def test_sample_table(spark, as_if_large, sample_tables, sample_documents, model
     expected = [(n, len(ids), ids, True) for n, _, ids in library_rows(sample_documents, model)]
     result = queries.sentence_piece_ids(spark, sample_tables)
     assert_same_rows(result.collect(), expected)
-    assert plan_of(result).count("FileScan") == plan_of(result).count("MapInArrow ask") == 1
+    plan = plan_of(result)
+    assert plan.count("FileScan") == plan.count("MapInArrow ask") == 1
+    assert plan.count("- Exchange ") == 4
 
 
 def test_glued_pieces_and_runs_get_the_ids_of_the_library(documents, model):
