@@ -63,7 +63,7 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 class Words(NamedTuple):
-    """The words of some texts as ranges of ``data``. Text i has words bounds[i] to bounds[i + 1]."""
+    """The words of some texts as ranges of ``data``. Text i has those from ``bounds[i]`` on."""
 
     data: np.ndarray
     starts: np.ndarray

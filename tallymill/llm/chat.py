@@ -35,7 +35,7 @@ class Template:
 
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"
-    # Control strings of common tokenizers and chat formats, which a text must not smuggle in either.
+    # Control strings of common tokenizers and chat formats, which are escaped as well.
     reserved: tuple[str, ...] = ("<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]")
     trained_roles: tuple[str, ...] = ("assistant",)
 
@@ -58,7 +58,7 @@ class Template:
         return F.regexp_replace(text, self._lead_before(r"\\++") + r"\\", "$1")
 
     def render(self, messages: Column) -> Column:
-        """``formatted``, and the ``loss_spans`` of its trained texts in code points, end exclusive."""
+        """``formatted``, and its trained texts as ``loss_spans`` of code points, end exclusive."""
         ending = self.closing + "\n"
 
         def parts(message: Column) -> Column:
@@ -105,7 +105,7 @@ class Template:
         return F.transform(loss_spans, covered)
 
     def _lead_before(self, backslashes: str) -> str:
-        """A pattern whose group is the first character of a control string with backslashes in it."""
+        """A pattern for a control string's first character, if backslashes and the rest follow."""
         rests = defaultdict(list)
         for control in self._controls:
             rests[re.escape(control[0])].append(re.escape(control[1:]))
@@ -117,7 +117,7 @@ CHAT_ML = Template()
 
 
 def events_from_turns(turns: DataFrame) -> DataFrame:
-    """A log in which each row of ``conv_id``, ``turn``, ``role`` and ``text`` is a whole message."""
+    """A log in which each row of ``conv_id``, ``turn``, ``role`` and ``text`` is a message."""
     seq, kind = F.lit(None).cast("bigint").alias("seq"), F.lit("message").alias("kind")
     return turns.select("conv_id", "turn", seq, kind, "role", "text")
 
@@ -129,9 +129,9 @@ def reconstruct(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     over many tasks and rows. All others are just part 0.
 
     A null role or text is empty, null ids form one conversation, and a null turn or ``seq`` comes
-    first. Ties go by kind, role and text. Equal events with a ``seq`` were delivered twice and count
-    once; without one they each count. An event of unknown kind, or one with no message to change,
-    does nothing. No other column is read.
+    first. Ties go by kind, role and text. Equal events with a ``seq`` were delivered twice and
+    count once; without one they each count. An event of unknown kind, or one with no message to
+    change, does nothing. No other column is read.
     """
     if turns_per_part < 1:
         raise ValueError(f"turns_per_part must be at least 1, not {turns_per_part}")
@@ -151,7 +151,7 @@ def reconstruct(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 def format_conversations(
     events: DataFrame, template: Template = CHAT_ML, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Per ``conv_id`` and ``part`` of ``reconstruct``, the ``formatted`` text and its ``loss_spans``.
+    """Per ``conv_id`` and ``part`` of ``reconstruct``, the ``formatted`` text and ``loss_spans``.
 
     The parts of a conversation, joined in order, are its whole rendering.
     """
@@ -171,12 +171,12 @@ def _fold(log: Column) -> Column:
             return F.concat(before, F.array(F.struct(role.alias("role"), text.alias("text"))))
 
         opens = (kind == "message") | ((kind == "delta") & (n_open == 0))
-        continued = F.concat(latest["text"], event["text"])
+        role, continued = latest["role"], F.concat(latest["text"], event["text"])
         return (
             F.when(opens, ending_in(messages, event["role"], event["text"]))
             .when(n_open == 0, messages)
-            .when(kind == "delta", ending_in(earlier, latest["role"], continued))
-            .when(kind.isin("edit", "regenerate"), ending_in(earlier, latest["role"], event["text"]))
+            .when(kind == "delta", ending_in(earlier, role, continued))
+            .when(kind.isin("edit", "regenerate"), ending_in(earlier, role, event["text"]))
             .when(kind == "delete", earlier)
             .otherwise(messages)
         )

@@ -123,7 +123,7 @@ class _Grid:
         return math.ceil(radius**2 / n_blocks)
 
     def cells(self, points: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows of one block's ``points``, the cells they go to, and whether those are their homes."""
+        """Rows of one block's ``points``, the cells they go to, and which of those are homes."""
         spread = NormalDist(0, _SCALE / math.sqrt(n_blocks * self.block_dims))
         rows, spent = np.arange(len(points)), np.zeros(len(points))
         cell = home = np.zeros(len(points), np.int64)

@@ -38,7 +38,8 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def indexes(count: Column) -> Column:
     """The numbers from 0 to below ``count``."""
-    return F.slice(F.sequence(F.lit(0), F.greatest(count, F.lit(0))), 1, F.greatest(count, F.lit(0)))
+    count = F.greatest(count, F.lit(0))
+    return F.slice(F.sequence(F.lit(0), count), 1, count)
 
 
 def total(values: Column, kind: str = "bigint") -> Column:
@@ -46,7 +47,9 @@ def total(values: Column, kind: str = "bigint") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)
 
 
-def neighbours(values: Column, combine: Callable[[Column, Column], Column], step: int = 1) -> Column:
+def neighbours(
+    values: Column, combine: Callable[[Column, Column], Column], step: int = 1
+) -> Column:
     """``combine`` applied to each element and the one ``step`` places after it."""
     n_pairs = F.greatest(F.size(values) - step, F.lit(0))
     return F.zip_with(F.slice(values, 1, n_pairs), F.slice(values, step + 1, n_pairs), combine)

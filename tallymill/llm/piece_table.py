@@ -33,7 +33,7 @@ _SCHEMA = pa.schema(
 
 
 class PieceModel:
-    """A unigram or BPE model file, read where the job starts. Its size is that of its vocabulary."""
+    """A unigram or BPE model file, read where the job starts."""
 
     def __init__(self, path: str):
         self.proto = Path(path).read_bytes()

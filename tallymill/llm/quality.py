@@ -51,7 +51,7 @@ def mask_of(rules: Iterable[str]) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Keeps the documents that fail no ``strict`` rule and at most ``tolerance`` ``lenient`` ones."""
+    """Keeps what fails no ``strict`` rule and at most ``tolerance`` ``lenient`` ones."""
 
     version: int
     strict: Sequence[str]

@@ -49,7 +49,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its words, those that earlier documents take from it, and a digest of the rest."""
+    """Per document, its words, those it loses to earlier documents, and a digest of the rest."""
     kept = F.sha2(single_spaced(text_or_empty("text")), 256).alias("kept_sha256")
     cleaned = remove_repeated_passages(_texts(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", kept)
@@ -63,7 +63,7 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rule ledger, and give each document's main measurements and the policy's verdict."""
+    """Store the rule ledger, and give each document's main measurements and its verdict."""
     ledger = materialize(quality.rule_ledger(_texts(spark, data_dir)))
     base_failed = F.col("failed_bits").bitwiseAND(quality.mask_of(quality.BASE_RULES)) != 0
     return quality.apply_policy(ledger).select(
@@ -74,7 +74,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vector, its links at a cosine of 0.9 or more, its group, and whether it is the one kept."""
+    """Per vector, its links at a cosine of 0.9 or more, its group, and whether it is kept."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
@@ -97,7 +97,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its expected severity from 0 to 2, its chance of being toxic, and the verdict."""
+    """Per document, its expected severity from 0 to 2, its chance of being toxic and a verdict."""
     return with_severity(_texts(spark, data_dir), severity_model(spark, data_dir)).drop("text")
 
 

@@ -93,7 +93,7 @@ def _with_holder(rows: DataFrame) -> DataFrame:
 
 
 def _deliver(corpus: DataFrame, wanted: DataFrame, window: int, block_windows: int) -> DataFrame:
-    """Cut each wanted ``block`` out of the document ``key``, and gather the blocks by ``reader``."""
+    """Cut each wanted ``block`` out of the document ``key``, and gather them by ``reader``."""
     orders = wanted.groupBy("key").agg(F.collect_set(F.struct("block", "reader")).alias("orders"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

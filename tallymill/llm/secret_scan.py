@@ -128,7 +128,7 @@ def _gaps(spans: Column, text_length: Column) -> Column:
 
 
 def _substrings(text: Column, ranges: Column) -> Column:
-    """Finding a code point takes a walk from the start, so the text is first cut into long parts."""
+    """Finding a code point takes a walk from the start, so long parts are cut out first."""
 
     def cut(source: Column, start: Column, end: Column) -> Column:
         return source.substr(start + 1, end - start)

@@ -131,7 +131,8 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
     for batch in batches:
         sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
         for tiles in portions(sizes**2, PAIRS_AT_ONCE):
-            nodes, prints = (part.to_numpy() for part in batch["members"][tiles].flatten().flatten())
+            members = batch["members"][tiles].flatten()
+            nodes, prints = (members.field(name).to_numpy() for name in ("node", "fingerprint"))
             tile, _ = positions(sizes[tiles])
             a, b, matches = _tally(tile, prints, batch["mask"][tiles].to_numpy()[tile])
 

@@ -46,7 +46,7 @@ _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashes of the feature terms, how strongly each leans toxic, and the regression on them."""
+    """The hashes of the feature terms, how strongly each leans toxic, and the regression."""
 
     terms: np.ndarray
     leanings: np.ndarray
@@ -90,7 +90,9 @@ def fit_severity(
     return SeverityModel(terms, leanings, fit_ordinal(features, grades, n_grades, PENALTY))
 
 
-def with_severity(docs: DataFrame, model: SeverityModel, min_chance: float = MIN_CHANCE) -> DataFrame:
+def with_severity(
+    docs: DataFrame, model: SeverityModel, min_chance: float = MIN_CHANCE
+) -> DataFrame:
     """Add ``severity`` (the expected grade), ``toxic_chance`` (of a grade above 0) and ``toxic``.
 
     Columns of those names are replaced. Each row is scored on its own, and a text without any

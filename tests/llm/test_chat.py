@@ -78,7 +78,8 @@ def test_no_text_can_forge_a_turn(frame, template):
     events = events_from_turns(frame(TURNS, [(1, n, *turn) for n, turn in enumerate(turns)]))
     formatted = F.col("formatted")
     read_back = template.parse(formatted), template.under_loss(formatted, F.col("loss_spans"))
-    text, parsed, trained = format_conversations(events, template).select(formatted, *read_back).first()
+    rendered = format_conversations(events, template)
+    text, parsed, trained = rendered.select(formatted, *read_back).first()
     assert parsed == turns
     assert trained == [said for role, said in turns if role == "assistant"]
     assert [text.count(c) for c in controls] == [len(turns)] * 2 + [0] * len(template.reserved)

@@ -24,7 +24,8 @@ def all_pairs_result(ids, vectors, min_cosine=0.9):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (unit @ unit.T >= min_cosine) & ~np.eye(len(ids), dtype=bool)
     groups = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in np.argwhere(linked)])
-    return [(n, int(row.sum()), groups[n], groups[n] == n) for n, row in zip(ids, linked, strict=True)]
+    n_links = dict(zip(ids, linked.sum(axis=1).tolist(), strict=True))
+    return [(n, n_links[n], groups[n], groups[n] == n) for n in ids]
 
 
 def borderline_clusters(n_dims, n_rows=400):

@@ -53,7 +53,8 @@ def test_sample_table(spark, sample_tables, sample_documents):
 
 
 def test_fragments_odd_rows_and_a_text_full_of_secrets(documents):
-    fragments = [*"=:\"' \n😀é", "ToKeN", "api_key", "secret = ", "toKen=", "AKIA", "0123abcd", "Z9Z9Z9Z"]
+    fragments = [*"=:\"' \n😀é", "ToKeN", "api_key", "secret = ", "toKen="]
+    fragments += ["AKIA", "0123abcd", "Z9Z9Z9Z"]
     rng = random.Random(0)
     rows = [(n, "".join(rng.choices(fragments, k=150))) for n in range(300)]
     rows += [*ODD_ROWS, (999, " é ".join(f"{rng.getrandbits(64):016x}" for _ in range(20_000)))]
@@ -67,7 +68,7 @@ def test_fragments_odd_rows_and_a_text_full_of_secrets(documents):
 def test_scores_of_random_keys_are_standard_normal(frame):
     rng = random.Random(1)
     alphabets = {name: "".join(classes) for name, classes in randomness.ENCODINGS.items()}
-    rows = [(name, "".join(rng.choices(a, k=300))) for name, a in alphabets.items() for _ in range(150)]
+    rows = [(name, "".join(rng.choices(alphabets[name], k=300))) for name in [*alphabets] * 150]
     keys = frame("name string, token string", rows)
     keys = keys.withColumn("encoding", randomness.infer_encoding(F.col("token")))
     scored = keys.withColumn("z", randomness.battery(F.col("token"), F.col("encoding"))).collect()
@@ -80,7 +81,9 @@ def test_scores_of_random_keys_are_standard_normal(frame):
 def test_keys_are_reported_and_identifiers_are_not(documents):
     rng = random.Random(2)
     alphabets = ["".join(classes) for classes in randomness.ENCODINGS.values()]
-    keys = ["".join(rng.choices(rng.choice(alphabets), k=rng.randrange(32, 65))) for _ in range(500)]
+    keys = [
+        "".join(rng.choices(rng.choice(alphabets), k=rng.randrange(32, 65))) for _ in range(500)
+    ]
     assert share_reported(documents, keys) >= 0.98
 
     phrases = [rng.sample(VOCABULARY, rng.randrange(4, 8)) for _ in range(200)]

@@ -65,7 +65,8 @@ def test_a_unigram_model_takes_the_best_sum_of_scores(documents, tmp_path):
 
 def test_decoding_odd_ids(spark, model):
     cases = [(None, None), ([], ""), ([1, 272, None, 10**6, -1, 2], "the"), ([3 + 0xFF], "�")]
-    rows = spark.createDataFrame(cases, "ids array<int>, expected string").selectExpr("*", "1 decoded")
+    rows = spark.createDataFrame(cases, "ids array<int>, expected string")
+    rows = rows.selectExpr("*", "1 AS decoded")
     assert all(row.decoded == row.expected for row in decode(rows, model).collect())
 
 

@@ -63,7 +63,8 @@ def test_spliced_documents(documents, window, n_distinct):
 def test_odd_rows_a_long_text_and_a_hot_passage(documents, as_if_large):
     long = prose(7, 60_000)
     rows = [(n, f"{prose(n, 30)} {prose(-1000, 60)} {prose(n + 500, 5)}") for n in range(100, 300)]
-    rows += [*ODD_ROWS, (2, long), (3, long[5000:] + long), (None, long[:900]), (4, prose(9, 60) * 3)]
+    rows += [*ODD_ROWS, (2, long), (3, long[5000:] + long)]
+    rows += [(None, long[:900]), (4, prose(9, 60) * 3)]
     rows += [(5, long[:2000]), (5, long[:2000]), (6, long[:3000] + " a"), (6, "b " + long[:600])]
     assert_matches_plain_removal(documents(rows), rows, 50)
 

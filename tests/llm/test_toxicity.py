@@ -18,7 +18,7 @@ INSULTS = ["grumb", "snarf", "vrex"]
 
 def graded_text(seed, grade):
     rng = random.Random(seed)
-    rude = [f"{stem}{rng.choice(['y', 'ish', 'er'])}!" for stem in INSULTS[:grade] for _ in range(2)]
+    rude = [stem + rng.choice(["y!", "ish!", "er!"]) for stem in INSULTS[:grade] for _ in range(2)]
     return " ".join([prose(seed, rng.randrange(20, 200)), *rude])
 
 
