@@ -65,7 +65,8 @@ def load_orders_by_year(orders: DataFrame, location: str) -> VersionedTable:
         table.create(orders.where(day.isNull()), undated)
     for year in [year for year, load in loads.items() if not table.has_load(load)]:
         # A range of days reaches the Parquet reader, which a condition on year(day) would not.
-        table.append(orders.where((day >= new_year(year)) & (day < new_year(year + 1))), loads[year])
+        in_year = (day >= new_year(year)) & (day < new_year(year + 1))
+        table.append(orders.where(in_year), loads[year])
     return table
 
 

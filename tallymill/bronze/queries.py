@@ -73,7 +73,7 @@ def bronze_delete_undo(
     mistake: str = "product_id = 0",
     later_delete: str = "num_pieces_sold <= 0",
 ) -> DataFrame:
-    """The versions of an order table in which a delete is undone after an append and another one."""
+    """The versions of an order table in which a delete is undone after two further changes."""
     orders, is_dated = read_table(spark, data_dir, "sales_orders"), F.col("sale_date").isNotNull()
     table = VersionedTable(spark, scratch_location(spark)).create(orders.where(is_dated))
     table.delete(mistake)

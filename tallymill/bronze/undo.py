@@ -28,7 +28,7 @@ def undo_delete(table: VersionedTable, version: int) -> None:
     if version not in deletes:
         raise CannotUndo(f"version {version} of {table.location} is not a delete")
     if version - 1 not in table.readable_versions:
-        raise CannotUndo(f"the rows that version {version} of {table.location} removed have expired")
+        raise CannotUndo(f"the rows deleted by version {version} of {table.location} have expired")
     if any(v > version and c["operation"] in ("replace", "rewrite") for v, c in commits.items()):
         raise CannotUndo(f"rows were removed without a recorded condition after version {version}")
 

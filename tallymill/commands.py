@@ -177,7 +177,9 @@ def apply_changes(
     return merged.read()
 
 
-def refresh_lakehouse(spark: SparkSession, data_dir: str, lakehouse: str, load_id: str) -> DataFrame:
+def refresh_lakehouse(
+    spark: SparkSession, data_dir: str, lakehouse: str, load_id: str
+) -> DataFrame:
     """Take a data folder's orders, as one load, through the bronze, silver and gold tables."""
     layers = Lakehouse(spark, lakehouse)
     layers.refresh(*read_tables(spark, data_dir, "sales_orders", "products"), load_id)

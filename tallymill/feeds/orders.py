@@ -70,7 +70,7 @@ def ordered_pieces(orders: DataFrame) -> DataFrame:
 
 
 def reconcile(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Say of the last report of each order line whether it is 'equal', 'different' or 'feed_only'."""
+    """Say whether each order line's last report is 'equal', 'different' or 'feed_only'."""
     latest = latest_per_key(reported_pieces(lines), KEY, ARRIVAL).drop(*ARRIVAL)
     reported = materialize_if_large(latest).toDF(*KEY, "feed_pieces")
     ordered = ordered_pieces(narrowed_to(orders, reported.select(*KEY))).toDF(*KEY, "order_pieces")
@@ -85,8 +85,8 @@ def reconcile(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def merge_reports(lines: DataFrame, orders: DataFrame, location: str) -> FoldedTable:
     """Upsert the reported pieces as one version of a table that starts as ``ordered_pieces``.
 
-    A row's ``origin`` is 'kept', 'updated' or 'inserted'. The report with the greatest file name and
-    line wins, whenever it was merged, so merging the same or older files again changes no row.
+    A row's ``origin`` is 'kept', 'updated' or 'inserted'. The report with the greatest file name
+    and line wins, whenever it was merged, so merging the same or older files again changes no row.
     """
 
     def keep_last(rows: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def last_errors(
 def distinct_errors(
     spark: SparkSession, input_folder: str, output: str, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Append each error once, to a Parquet folder per day. Equal time and URL make the same error."""
+    """Append each error once, to a Parquet folder per day. Time and URL identify an error."""
     reports = _arriving_errors(spark, input_folder, options).select(
         "error_time", F.col("url").alias("message"), "cpe_id", "action", "code"
     )

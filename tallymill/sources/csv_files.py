@@ -39,8 +39,8 @@ def read_csv(
     """Read the columns of ``schema`` from a CSV file, or all below a folder; empty cells are null.
 
     Each file may have its own order of columns, extra columns and line ends. A file that lacks a
-    column, or a cell that does not fit its type, fails the read. With ``infer_types`` the types come
-    from the data, at the cost of one more pass.
+    column, or a cell that does not fit its type, fails the read. With ``infer_types`` the types
+    come from the data, at the cost of one more pass.
 
     A file whose cells may hold line breaks cannot be split, so it is read by one task. Deliver
     large inputs as many files, or turn ``multi_line`` off where every row is one line.

@@ -89,7 +89,7 @@ class VersionedTable:
         return StructType.fromJson(self._manifests.latest().schema)
 
     def has_load(self, load: Load | str | None) -> bool:
-        """Whether this load has been committed. Raises ``LoadChanged`` if it had other rows then."""
+        """Whether this load has been committed. Raises ``LoadChanged`` if it had other rows."""
         return load is not None and self._manifests.has_load(_as_load(load))
 
     def manifest(self, version: int | None = None) -> Manifest:

@@ -75,7 +75,8 @@ def append_distinct(
         rows = materialize(batch.distinct().withColumn("day", day))
         days = (f"{folder}/day={row.day}" for row in rows.select("day").distinct().collect())
         offered = rows.select(*keys)
-        written = batch.sparkSession.read.schema(offered.schema).parquet(*filter(storage.exists, days))
+        reader = batch.sparkSession.read.schema(offered.schema)
+        written = reader.parquet(*filter(storage.exists, days))
         new = rows.join(narrowed_to(written, offered), list(keys), "left_anti")
         output.append(new.withColumn(ROUTE, F.lit("new")), load_id)
 

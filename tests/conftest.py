@@ -43,7 +43,7 @@ def either_size(request):
 
 @pytest.fixture
 def new_run(monkeypatch):
-    """A function that makes the library forget which folders it has made, as a new process would."""
+    """A function that makes the library forget its own folders, as a new process would."""
     return lambda: monkeypatch.setattr(versioned, "_made_in_this_run", {})
 
 

@@ -107,7 +107,7 @@ def test_only_a_delete_whose_rows_are_still_stored_can_be_undone(spark, tmp_path
             undo_delete(table, version)
 
 
-def test_a_lakehouse_load_resumes_and_leaves_other_months_alone(spark, frame, tmp_path, monkeypatch):
+def test_a_lakehouse_load_resumes_and_spares_other_months(spark, frame, tmp_path, monkeypatch):
     january, march = (1, 7, 1, date(2024, 1, 9), 2, "x"), (2, 7, None, date(2024, 3, 31), 3, None)
     faulty = [(3, 7, 1, None, 1, ""), (4, 7, 1, march[3], None, ""), (5, 8, 1, march[3], 1, "")]
     products = frame(SCHEMAS["products"], [(7, "a", 5), (7, "a", 10), (8, "b", None)])

@@ -64,7 +64,8 @@ def test_a_strict_load_fails_without_writing_anything(spark, folders, deliver, l
 
 def test_an_empty_file_is_audited_and_quarantined(spark, folders, deliver):
     deliver(**{"sound é": SOUND, "empty é": []})
-    assert [row[-1] for row in rows_of(ingest.audit_files(spark, folders[0]))] == ["no_header", "accepted"]
+    statuses = [status for *_, status in rows_of(ingest.audit_files(spark, folders[0]))]
+    assert statuses == ["no_header", "accepted"]
     ingest.ingest_files(spark, *folders)
     ((file, *entry),) = rows_of(ingest.read_quarantine(spark, f"{folders[1]}_quarantine"))
     assert "empty" in Path(file).name and entry == [None, "no_header", None]
@@ -149,8 +150,8 @@ def test_an_older_file_that_is_merged_again_does_not_win(frame, tmp_path):
 
 
 def test_a_day_of_millions_of_orders_is_one_file(spark, frame, folders):
-    orders_of_a_day = spark.range(2_000_001).selectExpr("1L order_id", "DATE '2024-01-01' sale_date")
-    export.export_orders(orders_of_a_day.to(frame(SCHEMAS["sales_orders"], []).schema), folders[0])
+    one_day = spark.range(2_000_001).selectExpr("1L order_id", "DATE '2024-01-01' sale_date")
+    export.export_orders(one_day.to(frame(SCHEMAS["sales_orders"], []).schema), folders[0])
     (file,) = Path(folders[0]).glob("*/*.txt")
     assert file.read_text().endswith("\nFOOTER|2000001\n")
 

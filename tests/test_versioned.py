@@ -77,12 +77,13 @@ def test_a_change_rewrites_only_the_files_it_touches(table, frame):
 def test_an_append_neither_lists_nor_records_the_stored_files(table, frame, monkeypatch):
     monkeypatch.delattr(Storage, "entries")
     table.append(frame(COLUMNS, ROWS))
-    records = [*Path(table.location).glob("versions/*.json"), *Path(table.location).glob("contents/1*")]
+    folder = Path(table.location)
+    records = [*folder.glob("versions/*.json"), *folder.glob("contents/1*")]
     assert len(records) == 3 and not any("parquet" in path.read_text() for path in records)
     assert table.manifest().n_files == 10
 
 
-def test_a_merge_keeps_every_stored_file_and_counts_its_own_rows(spark, frame, tmp_path, either_size):
+def test_a_merge_keeps_all_files_and_counts_its_own_rows(spark, frame, tmp_path, either_size):
     table = FoldedTable(spark, str(tmp_path), add_up)
     table.merge(spark.range(1000).withColumn("n", F.col("id")))
     before = table.stored.files().keys()
