@@ -38,6 +38,9 @@ MIN_CHANCE = 0.5
 # The likelihood-ratio statistic that a term needs; chance alone gives it to one term in 2,000.
 MIN_EVIDENCE = 11.0
 
+# In a large sample even everyday words lean significantly. They would only make the features dense.
+MIN_RATIO = 3
+
 # Rates are taken as if each text had this many more words, so that one word cannot be a high rate.
 SMOOTHING_WORDS = 200
 
@@ -140,7 +143,7 @@ def _telling_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         examples.mapInArrow(_document_frequencies, "term bigint, toxic bigint, clean bigint")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic * n_clean > clean * n_toxic)
+        .where(toxic * n_clean > MIN_RATIO * clean * n_toxic)
         .withColumn("evidence", 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean)))
         .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
