@@ -150,11 +150,13 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         exists = place + window <= np.diff(words.bounds)[row]
         row, place = row[exists], place[exists]
         digests = window_hashes(word_hashes(words), window)[words.bounds[row] + place]
+        # One entry serves all copies of a window within a document.
+        _, once = np.unique(digests + row.view(np.uint64), return_index=True)
         yield pa.record_batch(
             {
-                "digest": digests.view(np.int64),
-                "doc_id": batch["doc_id"].take(row),
-                "first": place.astype(np.int32),
+                "digest": digests[once].view(np.int64),
+                "doc_id": batch["doc_id"].take(row[once]),
+                "first": place[once].astype(np.int32),
             }
         )
 
