@@ -57,8 +57,10 @@ def measured_salt_counts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) ->
     n_sampled = min(n_rows, _n_groups(rows) * SAMPLED_ROWS_PER_GROUP)
     digests = [_digest(rows, on) for on in key_sets]
     sample = rows.select(*sorted(set().union(*key_sets))).sample(n_sampled / n_rows, seed=0)
-    sizes = sample.select(F.posexplode(F.array(*digests))).groupBy("pos", "col").count()
-    return _salt_counts(sizes, n_sampled, digests)
+    names = [f"digest_{nth}" for nth in range(len(digests))]
+    sizes = sample.select(*digests).toDF(*names).groupingSets([[n] for n in names], *names).count()
+    nth = F.coalesce(*(F.when(F.col(name).isNotNull(), n) for n, name in enumerate(names)))
+    return _salt_counts(sizes.select(nth, F.coalesce(*names), "count"), n_sampled, digests)
 
 
 def spread(rows: DataFrame, salt_count: Column) -> DataFrame:
