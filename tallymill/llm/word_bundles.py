@@ -2,7 +2,7 @@
 
 Shuffling every occurrence of a word would cost several times the corpus, so texts travel as
 compressed *bundles*. A bundle asks once for each of its words, which leaves no hot key however
-frequent a word is. Words are hashed to *shards*, and all that a bundle asks of one shard is a single
+frequent a word is. Words are hashed to *shards*, and all that a bundle asks of one shard is one
 compressed message, as is the answer. Each range of input partitions has shards of its own, so
 messages and shards are of the same size in a corpus of any size.
 """
