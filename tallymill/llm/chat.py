@@ -17,10 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.expressions import bind, running_totals, text_or_empty
+from tallymill.llm.expressions import bind, indexes, neighbours, running_totals, text_or_empty
 
 TURNS_PER_PART = 1024
 
+_KINDS = ("message", "delta", "edit", "regenerate", "delete")
 _MESSAGES = "array<struct<role: string, text: string>>"
 
 
@@ -160,25 +161,43 @@ def format_conversations(
 
 
 def _fold(log: Column) -> Column:
-    def is_new(event: Column, nth: Column) -> Column:
-        return event["seq"].isNull() | ~event.eqNullSafe(F.get(log, nth - 1))
+    """Each step copies the messages so far, so a run of events of one kind is a single step."""
 
-    def apply(messages: Column, event: Column) -> Column:
-        kind, n_open = event["kind"], F.size(messages)
-        earlier, latest = F.slice(messages, 1, n_open - 1), F.element_at(messages, -1)
+    def counts(event: Column, nth: Column) -> Column:
+        is_new = event["seq"].isNull() | ~event.eqNullSafe(F.get(log, nth - 1))
+        return event["kind"].isin(*_KINDS) & is_new
 
-        def ending_in(before: Column, role: Column, text: Column) -> Column:
-            return F.concat(before, F.array(F.struct(role.alias("role"), text.alias("text"))))
+    def message(role: Column, text: Column) -> Column:
+        return F.struct(role.alias("role"), text.alias("text"))
+
+    def apply(messages: Column, run: Column) -> Column:
+        kind, n_open, latest = run[0]["kind"], F.size(messages), F.element_at(messages, -1)
+        opened = F.transform(run, lambda event: message(event["role"], event["text"]))
+        streamed = F.array_join(run["text"], "")
+        n_undeleted = F.greatest(n_open - F.size(run), F.lit(0))
+
+        def with_latest_text(text: Column) -> Column:
+            return F.array_append(F.slice(messages, 1, n_open - 1), message(latest["role"], text))
 
-        opens = (kind == "message") | ((kind == "delta") & (n_open == 0))
-        role, continued = latest["role"], F.concat(latest["text"], event["text"])
         return (
-            F.when(opens, ending_in(messages, event["role"], event["text"]))
+            F.when(kind == "message", F.concat(messages, opened))
+            .when((kind == "delta") & (n_open == 0), F.array(message(run[0]["role"], streamed)))
             .when(n_open == 0, messages)
-            .when(kind == "delta", ending_in(earlier, role, continued))
-            .when(kind.isin("edit", "regenerate"), ending_in(earlier, role, event["text"]))
-            .when(kind == "delete", earlier)
-            .otherwise(messages)
+            .when(kind == "delta", with_latest_text(F.concat(latest["text"], streamed)))
+            .when(kind == "delete", F.slice(messages, 1, n_undeleted))
+            .otherwise(with_latest_text(F.element_at(run, -1)["text"]))
         )
 
-    return F.aggregate(F.filter(log, is_new), F.array().cast(_MESSAGES), apply)
+    return F.aggregate(bind(F.filter(log, counts), _runs), F.array().cast(_MESSAGES), apply)
+
+
+def _runs(events: Column) -> Column:
+    """The events, cut wherever their kind changes."""
+
+    def is_cut(nth: Column) -> Column:
+        return ~F.get(events, nth)["kind"].eqNullSafe(F.get(events, nth - 1)["kind"])
+
+    def between(cuts: Column) -> Column:
+        return neighbours(cuts, lambda start, end: F.slice(events, start + 1, end - start))
+
+    return bind(F.filter(indexes(F.size(events) + 1), is_cut), between)

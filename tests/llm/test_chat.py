@@ -97,3 +97,12 @@ def test_unsafe_template_and_empty_table(frame):
     with pytest.raises(ValueError, match="must start with a sign"):
         Template(opening="<<SYS>>")
     assert rows_of(format_conversations(frame(EVENTS, []))) == []
+
+
+def test_turns_of_very_many_events(spark):
+    n = 300_000
+    kind = "if(id % 2 = 0, 'delta', 'message') AS kind"
+    columns = "id % 2 AS conv_id", "0 AS turn", "id AS seq", kind, "'user' AS role", "'ab' AS text"
+    parts = reconstruct(spark.range(2 * n).selectExpr(*columns))
+    sizes = parts.selectExpr("conv_id", "size(messages)", "length(messages[0].text)")
+    assert rows_of(sizes) == [(0, 1, 2 * n), (1, n, 2)]
