@@ -5,8 +5,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.operators.components import contract, named_components
+from tallymill.operators.joins import balanced_join
 from tallymill.plans.lineage import materialize
 
 LINKS = "a bigint, b bigint"
@@ -15,6 +17,18 @@ LINKS = "a bigint, b bigint"
 LINKS_PER_TASK = 1_000_000
 
 
+def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each distinct ``node`` its ``leader``: the smallest ``first_id`` and node in reach.
+
+    A node stands for one content and not for one id, so contents that share an id stay apart.
+    """
+    own = F.struct("first_id", "node")
+    members = materialize(components_of(links).join(nodes.select("node", "first_id"), "node"))
+    leaders = materialize(members.groupBy("component").agg(F.min(own).alias("leader")))
+    led = balanced_join(members, leaders, ["component"]).select("node", "leader")
+    return nodes.join(led, "node", "left").withColumn("leader", F.coalesce("leader", own))
+
+
 def components_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` that has a link, with the smallest node it reaches as its ``component``.
 

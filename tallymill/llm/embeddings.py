@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import mix, portions
-from tallymill.llm.clusters import components_of, unite
+from tallymill.llm.clusters import unite, with_leaders
 from tallymill.llm.tiles import TILE, with_tiles
 from tallymill.operators.joins import balanced_join
 from tallymill.plans.lineage import materialize
@@ -44,9 +44,9 @@ def near_duplicate_vectors(
 
     Two rows link if their ``embedding`` has the same length and a cosine of ``min_cosine`` or more.
     ``n_links`` counts direct links, and the component is the smallest id that links lead to. That
-    row is the one kept. Repeated rows link like any copies. A vector that is null, empty or zero,
-    or has a null or non-finite component, links with nothing and is kept; so is a row with a null
-    id. No other column is read.
+    row is the one kept. Repeated rows link like any copies, and rows that share an id are judged by
+    their own vectors. A vector that is null, empty or zero, or has a null or non-finite component,
+    links with nothing and is kept; so is a row with a null id. No other column is read.
 
     Exact copies are joined once. ``block_dims`` and ``cell_rows`` affect only the speed.
     """
@@ -64,22 +64,23 @@ def near_duplicate_vectors(
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest")
         .agg(
-            F.min("vec_id").alias("node"),
+            F.min("vec_id").alias("first_id"),
             F.count("*").alias("n_copies"),
             F.first(vector).alias("vector"),
         )
+        .withColumn("node", F.monotonically_increasing_id())
     )
     depth = math.ceil(math.log2(max(distinct.count() / cell_rows, 1)))
     found = materialize(_range_join(distinct, _Grid(min_cosine, block_dims, depth), cell_rows))
 
     links = found.where(F.col("root") != F.col("node")).select("root", "node")
     linked = (
-        distinct.join(found.groupBy("node").agg(F.sum("n_links").alias("n_near")), "node", "left")
-        .join(components_of(links), "node", "left")
+        with_leaders(distinct, links)
+        .join(found.groupBy("node").agg(F.sum("n_links").alias("n_near")), "node", "left")
         .select(
             "digest",
             (F.zeroifnull("n_near") + F.col("n_copies") - 1).alias("n_links"),
-            F.coalesce("component", "node").alias("component"),
+            F.col("leader.first_id").alias("component"),
         )
         .where(F.col("n_links") > 0)
     )

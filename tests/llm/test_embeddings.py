@@ -77,3 +77,10 @@ def test_odd_vectors(spark):
 
 def test_empty_table(spark):
     assert rows_of(near_duplicate_vectors(vectors_of(spark, []))) == []
+
+
+def test_vectors_that_share_an_id_are_judged_apart(spark):
+    rows = [(1, [1.0, 0.0]), (5, [1.0, 0.1]), (5, [0.0, 1.0]), (8, [0.1, 1.0]), (9, [0.2, 1.0])]
+    result = near_duplicate_vectors(vectors_of(spark, rows))
+    first_group = [(1, 1, 1, True), (5, 1, 1, False)]
+    assert rows_of(result) == [*first_group, (5, 2, 5, True), (8, 2, 5, False), (9, 2, 5, False)]
