@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallymill.feeds import files
 from tallymill.feeds.files import RECORD_COLUMNS
-from tallymill.sources.line_files import read_lines, with_empty_files, with_line_order
+from tallymill.plans.scratch import scratch_scope
+from tallymill.sources.line_files import empty_files, read_lines, with_empty_files, with_line_order
 from tallymill.sources.routed import ROUTE, RoutedOutput
 from tallymill.sources.storage import Storage, require_given, require_new, sibling
 from tallymill.streaming.runner import StreamOptions
@@ -69,7 +70,8 @@ def stream_files(
 ) -> None:
     """Check each file that arrives in a folder and add its records, with their ``source_file``.
 
-    Files must appear whole, for instance by being renamed into the folder.
+    Files must appear whole, for instance by being renamed into the folder. Spark gives a stream no
+    row for an empty file, so those are looked for, and quarantined once, whenever the job starts.
     """
     require_given(input=input_folder, output=output)
 
@@ -78,7 +80,10 @@ def stream_files(
         return routed_lines(audited, strict=False, with_source=True)
 
     lines = read_lines(options.reader(spark), input_folder)
-    append_routed(lines, route, output_folders(output, quarantine), options)
+    folders = output_folders(output, quarantine)
+    with scratch_scope():
+        _quarantine_empty_files(spark, input_folder, folders)
+    append_routed(lines, route, folders, options)
 
 
 def read_records(spark: SparkSession, output: str, with_source: bool = False) -> DataFrame:
@@ -146,3 +151,15 @@ def routed_lines(audited: DataFrame, strict: bool, with_source: bool) -> DataFra
         "date",
         F.when(is_record, RECORD).otherwise("quarantine").alias(ROUTE),
     )
+
+
+def _quarantine_empty_files(spark: SparkSession, source: str, output: RoutedOutput) -> None:
+    if (empty := empty_files(spark, source)) is None:
+        return
+    new, quarantine = empty.toDF("source_file"), output.folders["quarantine"]
+    if Storage(spark, quarantine).exists(quarantine):
+        undated = read_quarantine(spark, quarantine).where(F.col("date").isNull())
+        new = new.join(undated.select("source_file").distinct(), "source_file", "left_anti")
+    fault = {"reason": F.lit("no_header"), "date": F.lit(None).cast("date")}
+    if not new.isEmpty():
+        output.append(new.withColumns(fault).withColumn(ROUTE, F.lit("quarantine")))

@@ -29,17 +29,22 @@ def with_line_order(lines: DataFrame) -> DataFrame:
 
 
 def with_empty_files(lines: DataFrame, location: str) -> DataFrame:
-    """Add one row with a null ``line_text`` for each file below the location that has no bytes.
+    """Add one row with a null ``line_text`` for each file below the location that has no bytes."""
+    empty = empty_files(lines.sparkSession, location)
+    return lines if empty is None else lines.unionByName(empty, allowMissingColumns=True)
+
+
+def empty_files(spark: SparkSession, location: str) -> DataFrame | None:
+    """The ``file_name`` of each file below the location that has no bytes; None if there is none.
 
     Spark lists such files but gives no row for them. Comparing the two reads no content.
     """
-    listing = lines.sparkSession.read.load(location, "binaryFile", recursiveFileLookup=True)
+    listing = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
     if len(listing._jdf.inputFiles()) == listing.count():
-        return lines
-    listed = lines.sparkSession.createDataFrame(pa.table({"uri": listing.inputFiles()}))
+        return None
+    listed = spark.createDataFrame(pa.table({"uri": listing.inputFiles()}))
     names = listed.select(F.regexp_replace("uri", "^([^:]+):///", "$1:/").alias("file_name"))
-    empty = names.subtract(listing.select("_metadata.file_path"))
-    return lines.unionByName(materialize(empty), allowMissingColumns=True)
+    return materialize(names.subtract(listing.select("_metadata.file_path")))
 
 
 def numbered_lines(spark: SparkSession, location: str) -> DataFrame:

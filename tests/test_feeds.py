@@ -171,3 +171,15 @@ def test_exported_orders_come_back_through_a_strict_ingest(spark, frame, folders
     expected = [(*"1234", "same", busy)] * 100 + [("5", "", "6", "-7", "a b  c", quiet)]
     assert_same_rows(ingest.read_records(spark, output), expected)
     assert rows_of(spark.read.parquet(f"{feed}_undated")) == rows[-1:]
+
+
+def test_a_stream_quarantines_each_empty_file_once(spark, folders, deliver):
+    source, output = folders
+    deliver(sound=SOUND)
+    for name in ("first", "second one"):
+        Path(source, name).touch()
+        ingest.stream_files(spark, source, output)
+    quarantined = ingest.read_quarantine(spark, f"{output}_quarantine")
+    faults = quarantined.select(F.substring_index("source_file", "/", -1), "reason")
+    assert rows_of(faults) == [("first", "no_header"), ("second%20one", "no_header")]
+    assert_same_rows(ingest.read_records(spark, output), RECORDS)
