@@ -18,11 +18,11 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import portions, positions
-from tallymill.llm.clusters import LINKS, components_of, unite
+from tallymill.llm.clusters import LINKS, unite, with_leaders
 from tallymill.llm.expressions import utf8
 from tallymill.llm.tiles import TILE, with_tiles
 from tallymill.operators.joins import balanced_join
@@ -46,49 +46,47 @@ def near_duplicate_groups(
     Equal fingerprints enter the index once, a shard of more than ``shard_rows`` is split into
     tiles, and a tile passes on one link per fingerprint instead of its pairs.
     """
-    if not 0 <= max_distance < N_BYTES:
-        raise ValueError(f"max_distance must be from 0 to {N_BYTES - 1}, not {max_distance}")
-    prints = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(
-        prints.dropna()
-        .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies"))
-    )
-    grouped = (
-        distinct.join(components_of(_links(distinct, max_distance, shard_rows)), "node", "left")
-        .where((F.col("n_copies") > 1) | (F.col("component") < F.col("node")))
-        .select("fingerprint", F.coalesce("component", "node").alias("component"))
-    )
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return balanced_join(prints, materialize(grouped), ["fingerprint"], "left").select(
-        "doc_id", "fingerprint", component.alias("component_id")
-    )
+    groups = _with_leader(fingerprints(docs, shingle_words), max_distance, shard_rows)
+    return groups.select("doc_id", "fingerprint", F.col("leader.first_id").alias("component_id"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """The rows that have the smallest id of their group, or a null id, with all their columns.
+    """The row with the smallest id of each group, and all with a null id, with all their columns.
 
-    Of a row that is repeated, one copy stays.
+    Rows that share an id are judged by their own texts. If they tie within a group, the smallest
+    fingerprint stays, and then the row that sorts first as JSON. Only such rows are grouped.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    later = groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id")
     has_id = F.col("doc_id").isNotNull()
-    firsts = docs.where(has_id).join(materialize(later), "doc_id", "left_anti")
-    return firsts.dropDuplicates(["doc_id"]).to(docs.schema).union(docs.where(~has_id))
+    named = docs.where(has_id)
+    groups = _with_leader(fingerprints(named, shingle_words), max_distance, SHARD_ROWS)
+    leads = F.col("leader") == _own_place()
+    contested = materialize(
+        groups.groupBy("doc_id")
+        .agg(F.count("*").alias("n_rows"), F.bool_or(leads).alias("leads"))
+        .where("n_rows > 1 OR NOT leads")
+    )
+    kept = named.join(contested, "doc_id", "left_anti").to(docs.schema).union(docs.where(~has_id))
+    if (repeated := contested.where("leads")).isEmpty():
+        return kept
+
+    keys = ["doc_id", "fingerprint"]
+    winners = (
+        named.select("doc_id", "text", F.struct("*").alias("row"))
+        .join(repeated, "doc_id", "left_semi")
+        .withColumn("fingerprint", _fingerprint_of_text(shingle_words))
+        .groupBy(*keys)
+        .agg(F.min_by("row", F.to_json("row")).alias("row"))
+        .join(groups.where(leads).select(*keys).distinct(), keys)
+    )
+    return kept.union(winners.select("row.*"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Per row, ``doc_id`` and the 64 bits of its ``fingerprint`` as a signed number."""
-    if shingle_words < 1:
-        raise ValueError(f"shingle_words must be at least 1, not {shingle_words}")
-
-    @F.arrow_udf("bigint")
-    def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array((fingerprint(text.as_py(), shingle_words) for text in texts), pa.int64())
-
-    return docs.select(F.col("doc_id").cast("bigint"), simhash(utf8("text")).alias("fingerprint"))
+    bits = _fingerprint_of_text(shingle_words)
+    return docs.select(F.col("doc_id").cast("bigint"), bits.alias("fingerprint"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -105,14 +103,49 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
 
 
+def _fingerprint_of_text(shingle_words: int) -> Column:
+    if shingle_words < 1:
+        raise ValueError(f"shingle_words must be at least 1, not {shingle_words}")
+
+    @F.arrow_udf("bigint")
+    def simhash(texts: pa.Array) -> pa.Array:
+        return pa.array((fingerprint(text.as_py(), shingle_words) for text in texts), pa.int64())
+
+    return simhash(utf8("text"))
+
+
+def _own_place() -> Column:
+    return F.struct(F.col("doc_id").alias("first_id"), F.col("fingerprint").alias("node"))
+
+
+def _with_leader(prints: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
+    """Add the ``leader`` of each row's group: its smallest id, with that row's fingerprint."""
+    if not 0 <= max_distance < N_BYTES:
+        raise ValueError(f"max_distance must be from 0 to {N_BYTES - 1}, not {max_distance}")
+    prints = materialize(prints)
+    distinct = materialize(
+        prints.dropna()
+        .groupBy(F.col("fingerprint").alias("node"))
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
+    )
+    grouped = (
+        with_leaders(distinct, _links(distinct, max_distance, shard_rows))
+        .where("n_copies > 1 OR leader.node <> node")
+        .select(F.col("node").alias("fingerprint"), "leader")
+    )
+    leader = F.when(F.col("doc_id").isNotNull(), F.coalesce("leader", _own_place()))
+    joined = balanced_join(prints, materialize(grouped), ["fingerprint"], "left")
+    return joined.withColumn("leader", leader)
+
+
 def _links(distinct: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
     masks = _shard_masks(N_BYTES - max_distance)
-    sharded = distinct.select("node", "fingerprint", F.explode(F.lit(masks)).alias("mask"))
-    sharded = sharded.withColumn("shard", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    sharded = distinct.select("node", F.explode(F.lit(masks)).alias("mask"))
+    sharded = sharded.withColumn("shard", F.col("node").bitwiseAND(F.col("mask")))
     return (
         with_tiles(sharded, ["mask", "shard"], "node", shard_rows)
         .groupBy("mask", "shard", *TILE)
-        .agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
+        .agg(F.collect_list("node").alias("members"))
         .where(F.size("members") > 1)
         .mapInArrow(partial(_link_tiles, max_distance=max_distance), LINKS)
     )
@@ -131,8 +164,7 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
     for batch in batches:
         sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
         for tiles in portions(sizes**2, PAIRS_AT_ONCE):
-            members = batch["members"][tiles].flatten()
-            nodes, prints = (members.field(name).to_numpy() for name in ("node", "fingerprint"))
+            prints = batch["members"][tiles].flatten().to_numpy()
             tile, _ = positions(sizes[tiles])
             a, b, matches = _tally(tile, prints, batch["mask"][tiles].to_numpy()[tile])
 
@@ -140,8 +172,8 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
             a, b = a[retained], b[retained]
             verified = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= max_distance
 
-            roots = nodes[unite(np.arange(len(nodes)), a[verified], b[verified])]
-            yield pa.record_batch({"a": roots, "b": nodes}).filter(roots != nodes)
+            roots = prints[unite(np.arange(len(prints)), a[verified], b[verified])]
+            yield pa.record_batch({"a": roots, "b": prints}).filter(roots != prints)
 
 
 def _tally(

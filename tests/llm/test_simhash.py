@@ -55,8 +55,8 @@ def test_the_index_misses_no_link(frame, max_distance):
         spread = rng.sample(range(8), max_distance + rng.randrange(2))
         prints |= {base, base ^ sum(1 << 8 * byte + rng.randrange(8) for byte in spread)}
         prints.add(base ^ rng.randrange(1, 256) << 8 * rng.randrange(8))
-    prints = dict(enumerate(prints))
-    nodes = frame("node bigint, fingerprint bigint", [(n, signed(p)) for n, p in prints.items()])
+    prints = {signed(bits): bits for bits in prints}
+    nodes = frame("node bigint", [(node,) for node in prints])
     links = rows_of(simhash._links(nodes, max_distance, shard_rows=2))
     assert smallest_reachable(prints, links) == all_pairs_groups(prints, max_distance)
 
@@ -87,3 +87,12 @@ def test_components_do_not_depend_on_what_one_task_may_finish(frame, links_per_t
     links = [(nodes[n], nodes[n + 1]) for n in range(399) if n % 97]
     found = components_of(frame("a bigint, b bigint", links), links_per_task)
     assert dict(rows_of(found)) == smallest_reachable(nodes[1:], links)
+
+
+def test_texts_that_share_an_id_are_judged_apart(documents, either_size):
+    a, b, c, d = (prose(seed, 4000) for seed in range(4))
+    kept = [(1, a), (5, b), (5, c), (7, d.title())]
+    docs = documents([*kept, (5, f"{a} {prose(8, 30)}"), (9, b), (5, c), (7, d)])
+    groups = simhash.near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert rows_of(groups) == [(1, 1), (5, 1), (5, 5), (5, 5), (5, 5), (7, 7), (7, 7), (9, 5)]
+    assert rows_of(simhash.drop_near_duplicates(docs)) == rows_of(documents(kept))
