@@ -33,8 +33,9 @@ class Lakehouse:
         """Take a load, which may overlap earlier ones, through all layers.
 
         Silver is only added to, and gold is summed again for the months that the load has rows in,
-        at each product's highest listed price. A load that is offered again, for instance after a
-        failure, goes on with the first layer that does not have it yet.
+        at each product's highest listed price. A product that has lost its price since an earlier
+        load keeps its lines and pieces, with a null revenue. A load that is offered again, for
+        instance after a failure, goes on with the first layer that does not have it yet.
         """
         content, months = orders.agg(checksum(orders), F.collect_set(_month())).first()
         load = Load(load_id, content)
@@ -67,7 +68,7 @@ class Lakehouse:
             .agg(F.count("*").alias("n_lines"), F.sum("num_pieces_sold").alias("pieces"))
         )
         revenue = (F.col("pieces") * F.col("price")).alias("revenue")
-        rows = sums.join(prices, "product_id").select(*sums.columns, revenue)
+        rows = sums.join(prices, "product_id", "left").select(*sums.columns, revenue)
         rows = rows.repartitionByRange("month_start", "product_id")
         if not self.gold.exists():
             self.gold.create(rows, load)

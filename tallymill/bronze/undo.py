@@ -13,22 +13,22 @@ _LOAD_PREFIX = "undo of version "
 
 
 class CannotUndo(ValueError):
-    """The version is not a delete, or the rows that it removed have expired."""
+    """The version is not a delete, or rows that would have to return have expired."""
 
 
 def undo_delete(table: VersionedTable, version: int) -> None:
     """Append the rows that a delete removed, except those that a later delete would have removed.
 
     The table then holds what it would hold had the delete never happened, and no earlier version
-    changes. Rows that are held back return once the later delete is undone too. A condition must
-    depend only on a row, and undoing a delete a second time does nothing.
+    changes. Rows that are held back return once the later delete is undone too; if they have
+    expired by then, that undo is refused. A condition must depend only on a row, and undoing a
+    delete a second time does nothing.
     """
     commits = {commit["version"]: commit for commit in table.commits()}
     deletes = {v: F.expr(c["condition"]) for v, c in commits.items() if c["operation"] == "delete"}
     if version not in deletes:
         raise CannotUndo(f"version {version} of {table.location} is not a delete")
-    if version - 1 not in table.readable_versions:
-        raise CannotUndo(f"the rows deleted by version {version} of {table.location} have expired")
+    _require_stored(table, version)
     if any(v > version and c["operation"] in ("replace", "rewrite") for v, c in commits.items()):
         raise CannotUndo(f"rows were removed without a recorded condition after version {version}")
 
@@ -38,17 +38,33 @@ def undo_delete(table: VersionedTable, version: int) -> None:
         return
     now = undone_at[version] = table.version + 1
 
+    def in_force(removed_by: int, at: int) -> set[int]:
+        return {v for v in deletes if removed_by <= v < at < undone_at[v]}
+
+    def earlier_undos(removed_by: int) -> list[int]:
+        return [at for at in undone_at.values() if removed_by < at < now]
+
+    def may_release(removed_by: int) -> bool:
+        """Nothing returns if all deletes that held the rows back at some undo still hold them."""
+        holding = in_force(removed_by, now)
+        return not any(in_force(removed_by, at) <= holding for at in earlier_undos(removed_by))
+
     def is_held_back(removed_by: int, at: int) -> Column:
-        in_force = (deletes[v] for v in deletes if removed_by <= v < at < undone_at[v])
-        return reduce(or_, in_force, F.lit(False)).eqNullSafe(True)
+        conditions = (deletes[v] for v in in_force(removed_by, at))
+        return reduce(or_, conditions, F.lit(False)).eqNullSafe(True)
 
     def released(removed_by: int) -> DataFrame:
         """The removed rows that every earlier undo had to hold back, and that nothing holds now."""
+        _require_stored(table, removed_by)
         rows = table.read(removed_by - 1).where(deletes[removed_by])
-        for earlier in (at for at in undone_at.values() if removed_by < at < now):
+        for earlier in earlier_undos(removed_by):
             rows = rows.where(is_held_back(removed_by, earlier))
         return rows.where(~is_held_back(removed_by, now))
 
-    undone = [v for v in deletes if v <= version and undone_at[v] <= now]
-    readable = [v for v in undone if v - 1 in table.readable_versions]
-    table.append(reduce(DataFrame.union, map(released, readable)), f"{_LOAD_PREFIX}{version}")
+    sources = [v for v in deletes if v <= version and undone_at[v] <= now and may_release(v)]
+    table.append(reduce(DataFrame.union, map(released, sources)), f"{_LOAD_PREFIX}{version}")
+
+
+def _require_stored(table: VersionedTable, delete: int) -> None:
+    if delete - 1 not in table.readable_versions:
+        raise CannotUndo(f"the rows deleted by version {delete} of {table.location} have expired")

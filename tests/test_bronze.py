@@ -107,6 +107,43 @@ def test_only_a_delete_whose_rows_are_still_stored_can_be_undone(spark, tmp_path
             undo_delete(table, version)
 
 
+@pytest.mark.parametrize("order", [(1, 2, 3), (1, 3, 2), (2, 1, 3), (3, 1, 2)])
+def test_each_undo_leaves_what_the_other_deletes_would(spark, tmp_path, order):
+    divisors = {1: 2, 2: 3, 3: 5}
+    table = VersionedTable(spark, str(tmp_path)).create(spark.range(30, numPartitions=1))
+    for divisor in divisors.values():
+        table.delete(f"id % {divisor} = 0")
+    for version in order:
+        undo_delete(table, version)
+        del divisors[version]
+        spared = [(n,) for n in range(30) if all(n % divisor for divisor in divisors.values())]
+        assert rows_of(table.read()) == spared
+
+
+def test_an_undo_is_refused_if_rows_that_it_held_back_have_expired(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path)).create(spark.range(8))
+    table.delete("id % 2 = 0")
+    table.delete("id % 3 = 0")
+    undo_delete(table, 1)
+    table.delete("id > 3")
+    monkeypatch.setattr(VersionedTable, "readable_versions", range(1, 6))
+
+    # Rows 0 and 6 lie only in version 0. The last delete never held them back, but the second did.
+    undo_delete(table, 4)
+    with pytest.raises(CannotUndo, match="deleted by version 1 .* have expired"):
+        undo_delete(table, 2)
+    assert rows_of(table.read()) == rows_of(zip([1, 2, 4, 5, 7]))
+
+
+def test_gold_keeps_the_sales_of_a_product_that_left_the_catalogue(spark, frame, tmp_path):
+    layers = Lakehouse(spark, str(tmp_path))
+    for product in (7, 8):
+        orders = frame(SCHEMAS["sales_orders"], [(product, product, 1, date(2024, 1, 9), 2, "x")])
+        layers.refresh(orders, frame(SCHEMAS["products"], [(product, "a", 5)]), f"load {product}")
+    january = date(2024, 1, 1)
+    assert rows_of(layers.gold.read()) == [(january, 7, 1, 2, None), (january, 8, 1, 2, 10)]
+
+
 def test_a_lakehouse_load_resumes_and_spares_other_months(spark, frame, tmp_path, monkeypatch):
     january, march = (1, 7, 1, date(2024, 1, 9), 2, "x"), (2, 7, None, date(2024, 3, 31), 3, None)
     faulty = [(3, 7, 1, None, 1, ""), (4, 7, 1, march[3], None, ""), (5, 8, 1, march[3], 1, "")]
