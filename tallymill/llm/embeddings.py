@@ -1,19 +1,25 @@
 """Near-duplicate vectors by a subspace pigeonhole join. The result is exact.
 
 Unit vectors with cosine t or more lie within a squared distance of 2 - 2t. Split their coordinates
-into equal blocks, and at least one block stays within its proportional share of that budget. A
-random rotation first spreads the distance evenly, so that few other pairs pass in any block.
+into equal blocks, and at least one block stays within its proportional share of that budget. With
+the blocks in a ring, every chain that starts at one such block stays within its share too (Qin and
+Xiao, 2018). A random rotation first spreads the distance evenly, so that few other pairs pass.
 
 Each block is range-joined on a grid: a vector is at home in one cell and visits the cells within
 its reach. The candidates of all blocks are verified in double precision, and a pair that passes in
 several blocks counts in the first. Rotated coordinates are rounded to integers, with the budget
-widened to match, so that all tasks agree exactly on which block that is.
+widened to match, so that there is no doubt which block that is.
+
+A vector has hundreds of cells in reach, too many to shuffle it to. So the vectors are stored once,
+in parts of bounded size. Spark pairs the parts, and the task of each such tile lays out its grids.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +28,36 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import mix, portions
 from tallymill.llm.clusters import unite, with_leaders
-from tallymill.llm.tiles import TILE, with_tiles
 from tallymill.operators.joins import balanced_join
 from tallymill.plans.lineage import materialize
-from tallymill.plans.sizes import shuffle_partitions
+from tallymill.session import session_settings
 
-CELL_ROWS = 8192
+CELL_ROWS = 128
+PART_VALUES = 1 << 22
 
 # The length of a rotated vector. Products of such integer vectors are exact in single precision.
 _SCALE = 2048
-_PART_ROWS_PER_CELL_ROW = 3
-_PLACED_AT_ONCE = 128
-_COMPARED_AT_ONCE = 64
-_CELL = ("n_dims", "block", "cell")
+_CHAIN_BLOCKS = 3
+_VALUES_AT_ONCE = 1 << 15
+_HOSTS_AT_ONCE = 256
+_PRODUCTS_AT_ONCE = 1_000_000
+_VERIFIED_AT_ONCE = 1024
+_MEMBER = ["digest", "first_id", "n_copies", "node"]
+
+# Each part is a file of its own, and no task reads two files of one side.
+_ONE_ROW_PER_FILE = {"spark.sql.files.maxRecordsPerFile": "1"}
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.files.openCostInBytes": "1g",
+}
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.9, block_dims: int = 8, cell_rows: int = CELL_ROWS
+    vectors: DataFrame,
+    min_cosine: float = 0.9,
+    block_dims: int = 8,
+    cell_rows: int = CELL_ROWS,
+    part_values: int = PART_VALUES,
 ) -> DataFrame:
     """Per row, ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -48,19 +67,22 @@ def near_duplicate_vectors(
     their own vectors. A vector that is null, empty or zero, or has a null or non-finite component,
     links with nothing and is kept; so is a row with a null id. No other column is read.
 
-    Exact copies are joined once. ``block_dims`` and ``cell_rows`` affect only the speed.
+    Exact copies are joined once. A task holds two parts of about ``part_values`` components at
+    most. That, ``block_dims`` and ``cell_rows`` affect only speed and memory.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError(f"min_cosine must be from -1 to 1, not {min_cosine}")
     if block_dims < 1 or block_dims.bit_count() != 1:
         raise ValueError(f"block_dims must be a power of two, not {block_dims}")
+    if part_values < 1:
+        raise ValueError(f"part_values must be positive, not {part_values}")
     vector = F.col("embedding")
     digest = F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.size(vector), vector).alias("b"))
     can_link = F.col("vec_id").isNotNull() & _has_direction(vector)
     rows = vectors.select(
         F.col("vec_id").cast("bigint"), vector, F.when(can_link, digest).alias("digest")
     )
-    distinct = materialize(
+    distinct = (
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest")
         .agg(
@@ -70,12 +92,18 @@ def near_duplicate_vectors(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    depth = math.ceil(math.log2(max(distinct.count() / cell_rows, 1)))
-    found = materialize(_range_join(distinct, _Grid(min_cosine, block_dims, depth), cell_rows))
+    spark = vectors.sparkSession
+    n_values = vectors.agg(F.sum(F.array_size(vector))).first()[0] or 0
+    enough_for_all_cores = math.isqrt(2 * spark.sparkContext.defaultParallelism) + 1
+    n_parts = max(math.ceil(n_values / part_values), enough_for_all_cores)
+    with session_settings(spark, _ONE_ROW_PER_FILE):
+        parts = materialize(_in_parts(distinct.coalesce(n_parts), part_values))
+    with session_settings(spark, _ONE_FILE_PER_TASK):
+        found = materialize(_range_join(parts, min_cosine, block_dims, cell_rows))
 
     links = found.where(F.col("root") != F.col("node")).select("root", "node")
     linked = (
-        with_leaders(distinct, links)
+        with_leaders(parts.select(F.inline("members")), links)
         .join(found.groupBy("node").agg(F.sum("n_links").alias("n_near")), "node", "left")
         .select(
             "digest",
@@ -123,110 +151,236 @@ class _Grid:
         radius = _SCALE * math.sqrt(2 - 2 * self.min_cosine) + math.sqrt(n_blocks * self.block_dims)
         return math.ceil(radius**2 / n_blocks)
 
-    def cells(self, points: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows of one block's ``points``, the cells they go to, and which of those are homes."""
+    def homes(self, points: np.ndarray, n_blocks: int) -> np.ndarray:
+        """The cell that each of one block's ``points`` lies in."""
+        home = np.zeros(len(points), np.int32)
+        for values, cuts in zip(points.T, self._cuts(n_blocks), strict=True):
+            home = home * (len(cuts) - 1) + np.searchsorted(cuts[1:-1], values).astype(np.int32)
+        return home
+
+    def cells(
+        self, points: np.ndarray, n_blocks: int, among_themselves: bool = True
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of one block's ``points``, the cells they go to, and which of those are homes.
+
+        The homes come first, by row, and then the visits, by cell. Where points meet
+        ``among_themselves``, only one of two cells needs to visit the other.
+        """
+        # Squared distances to the slabs of the first axes and of the rest. A cell has one of each.
+        costs = [np.zeros((1, len(points)), np.float32)] * 2
+        for values, cuts in zip(points.T, self._cuts(n_blocks), strict=True):
+            beyond = cuts[:, None] - values
+            gaps = np.maximum(0, np.maximum(beyond[:-1], -beyond[1:]))
+            nth = int(len(costs[0]) >= 1 << self.depth // 2)
+            costs[nth] = (costs[nth][:, None] + gaps**2).reshape(-1, len(points))
+
+        home, budget = self.homes(points, n_blocks), self.budget(n_blocks)
+        may_visit = np.less if among_themselves else np.not_equal
+        visitors = [
+            np.flatnonzero((spent <= left) & may_visit(home, cell)).astype(np.int32)
+            for cell, (spent, left) in enumerate(product(costs[0], budget - costs[1]))
+        ]
+        rows = np.concatenate([np.arange(len(home), dtype=np.int32), *visitors])
+        cells = np.concatenate([home, np.arange(len(visitors), dtype=np.int32)])
+        counts = np.concatenate([np.ones_like(home), [len(some) for some in visitors]])
+        return rows, cells.repeat(counts), (np.arange(len(cells)) < len(home)).repeat(counts)
+
+    def _cuts(self, n_blocks: int) -> Iterator[np.ndarray]:
+        """Per axis of a block, the bounds of slabs that evenly spread vectors fill equally."""
         spread = NormalDist(0, _SCALE / math.sqrt(n_blocks * self.block_dims))
-        rows, spent = np.arange(len(points)), np.zeros(len(points))
-        cell = home = np.zeros(len(points), np.int64)
-        for axis, values in enumerate(points.T[: self.depth]):
+        for axis in range(self.block_dims):
             n_slabs = 1 << len(range(axis, self.depth, self.block_dims))
             inner = [round(spread.inv_cdf(nth / n_slabs)) for nth in range(1, n_slabs)]
-            beyond = np.array([-np.inf, *inner, np.inf]) - values[rows, None]
-            gaps = np.maximum(0, np.maximum(beyond[:, :-1], -beyond[:, 1:]))
-            costs = spent[:, None] + gaps**2
-            source, slab = np.nonzero(costs <= self.budget(n_blocks))
-            rows, spent, cell = rows[source], costs[source, slab], cell[source] * n_slabs + slab
-            home = home * n_slabs + np.searchsorted(inner, values)
+            yield np.float32([-np.inf, *inner, np.inf])
 
-        # Of two cells only one needs to visit the other. Taking turns keeps them equally busy.
-        home = home[rows]
-        goes = (cell == home) | ((cell > home) == (np.bitwise_count(cell + home) % 2 == 0))
-        return rows[goes], cell[goes], (cell == home)[goes]
 
+class _Side(NamedTuple):
+    """The vectors of one length in one part, as given and as rotated ``blocks``."""
 
-def _range_join(distinct: DataFrame, grid: _Grid, cell_rows: int) -> DataFrame:
-    """Per tile and linked ``node``, its ``n_links`` there and the ``root`` of its group there."""
-    members = distinct.select("node", "n_copies", "vector")
+    values: np.ndarray
+    blocks: np.ndarray
+
+    def chain(self, block: int, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The coordinates in ``_CHAIN_BLOCKS`` blocks of the ring from ``block`` on, each once."""
+        ring = np.unique((block + np.arange(_CHAIN_BLOCKS)) % len(self.blocks))
+        return np.hstack([self.blocks[nth][rows] for nth in ring])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _in_parts(distinct: DataFrame, part_values: int) -> DataFrame:
+    """One row per ``part``: its ``members``, and their vectors as Arrow ``data``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
         for batch in batches:
             lengths = batch["vector"].value_lengths().to_numpy()
-            for n_dims in np.unique(lengths):
-                alike = batch.filter(lengths == n_dims)
-                for start in range(0, len(alike), _PLACED_AT_ONCE):
-                    yield from _place(alike.slice(start, _PLACED_AT_ONCE), grid)
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, grid)
-
-    placed = members.mapInArrow(
-        place, f"{members.schema.toDDL()}, block bigint, cell bigint, is_home boolean"
-    ).withColumn("n_dims", F.size("vector"))
-    return (
-        with_tiles(placed, _CELL, "node", cell_rows * _PART_ROWS_PER_CELL_ROW)
-        .repartition(shuffle_partitions(distinct.sparkSession), *_CELL, *TILE)
-        .groupBy(*_CELL, *TILE)
-        .applyInArrow(link, "node bigint, n_links bigint, root bigint")
-    )
+            for rows in portions(lengths, min(part_values, _VALUES_AT_ONCE)):
+                held.append(batch[rows])
+                n_held += lengths[rows].sum()
+                if n_held >= part_values:
+                    yield _packed(pa.concat_batches(held))
+                    held, n_held = [], 0
+        if held:
+            yield _packed(pa.concat_batches(held))
 
+    member = distinct.select(_MEMBER).schema.simpleString()
+    return distinct.mapInArrow(pack, f"part bigint, members array<{member}>, data binary")
 
-def _place(members: pa.RecordBatch, grid: _Grid) -> Iterator[pa.RecordBatch]:
-    blocks = grid.blocks(_unit_vectors(members["vector"]))
-    for block, points in enumerate(blocks):
-        rows, cells, is_home = grid.cells(points, len(blocks))
-        yield pa.record_batch(
-            [*members.take(rows).columns, np.full(len(rows), block), cells, is_home],
-            [*members.column_names, "block", "cell", "is_home"],
-        )
 
+def _packed(rows: pa.RecordBatch) -> pa.RecordBatch:
+    sink, vectors = pa.BufferOutputStream(), rows.select(["node", "n_copies", "vector"])
+    with pa.ipc.new_stream(sink, vectors.schema) as writer:
+        writer.write(vectors)
+    members = pa.ListArray.from_arrays([0, len(rows)], rows.select(_MEMBER).to_struct_array())
+    data = [sink.getvalue().to_pybytes()]
+    return pa.record_batch({"part": rows["node"][:1], "members": members, "data": data})
 
-def _link_tile(tile: pa.Table, grid: _Grid) -> pa.Table:
-    nodes, n_copies, part, is_home = (
-        tile[name].to_numpy() for name in ("node", "n_copies", "part", "is_home")
-    )
-    block, low, high = (tile[name][0].as_py() for name in ("block", *TILE))
-    unit = _unit_vectors(tile["vector"].combine_chunks())
-    blocks = grid.blocks(unit)
-    budget = grid.budget(len(blocks))
-
-    n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for own, other in {(low, high), (high, low)}:
-        hosts, guests = np.flatnonzero(is_home & (part == own)), np.flatnonzero(part == other)
-        for rows, columns, linked in _candidates(blocks[block], hosts, guests, budget):
-            linked &= ~is_home[columns] | (rows[:, None] < columns)
-            linked &= unit[rows] @ unit[columns].T >= grid.min_cosine
-            columns, linked = _without_empty_columns(columns, linked)
-            for earlier in blocks[: block if linked.size else 0]:
-                linked &= ~_within(earlier[rows], _lifted(earlier[columns]), budget)
-
-            n_links[rows] += linked @ n_copies[columns]
-            n_links[columns] += n_copies[rows] @ linked
-            a, b = np.nonzero(linked)
-            roots = unite(roots, rows[a], columns[b])
-    return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(n_links > 0)
 
+def _range_join(parts: DataFrame, min_cosine: float, block_dims: int, cell_rows: int) -> DataFrame:
+    """Per tile and linked ``node``, its ``n_links`` there and the ``root`` of its group there."""
 
-def _candidates(
-    points: np.ndarray, hosts: np.ndarray, guests: np.ndarray, budget: int
+    def link(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sides in _equal_lengths(tiles):
+            # The more hosts, the finer the grid and the more it prunes.
+            guests, hosts = sorted(sides, key=len)
+            depth = math.ceil(math.log2(max(len(hosts) / cell_rows, 1)))
+            yield _link_tile(hosts, guests, _Grid(min_cosine, block_dims, depth))
+
+    low, high = (parts.select("part", "data").toDF(f"{n}_part", n) for n in ("low", "high"))
+    # A product of partitions reads the stored parts again for each tile, and writes no copy.
+    tiles = low.join(high.hint("shuffle_replicate_nl"), F.col("low_part") <= F.col("high_part"))
+    other = F.when(F.col("low_part") < F.col("high_part"), F.col("high")).alias("high")
+    return tiles.select("low", other).mapInArrow(link, "node bigint, n_links bigint, root bigint")
+
+
+def _equal_lengths(
+    tiles: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Per tile and vector length, the rows of both parts; the same twice for a part alone."""
+
+    def by_length(data: pa.Scalar) -> dict[int, pa.RecordBatch]:
+        rows = pa.ipc.open_stream(data.as_buffer()).read_next_batch()
+        lengths = rows["vector"].value_lengths().to_numpy()
+        present = np.unique(lengths)
+        return {n: rows.filter(lengths == n) if len(present) > 1 else rows for n in present}
+
+    for batch in tiles:
+        for low, high in zip(batch["low"], batch["high"], strict=True):
+            hosts = by_length(low)
+            guests = by_length(high) if high.is_valid else hosts
+            yield from ((hosts[n], guests[n]) for n in hosts.keys() & guests.keys())
+
+
+def _link_tile(hosts: pa.RecordBatch, guests: pa.RecordBatch, grid: _Grid) -> pa.RecordBatch:
+    parts = [hosts] if hosts is guests else [hosts, guests]
+    nodes, n_copies = (np.concatenate([part[n] for part in parts]) for n in ("node", "n_copies"))
+    sides = [_rotated(part["vector"], grid) for part in parts]
+
+    n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    waiting, n_waiting = [], 0
+    for rows, columns, linked in _links(sides[0], sides[-1], grid):
+        columns = columns + len(nodes) - len(guests)
+        n_links[rows] += linked @ n_copies[columns]
+        n_links[columns] += n_copies[rows] @ linked
+        a, b = np.nonzero(linked & (roots[rows, None] != roots[columns]))
+        waiting.append(np.stack([rows[a], columns[b]]))
+        n_waiting += len(a)
+        # Uniting passes over all nodes, so it waits for as many links.
+        if n_waiting >= len(nodes):
+            roots, waiting, n_waiting = unite(roots, *np.hstack(waiting)), [], 0
+    if waiting:
+        roots = unite(roots, *np.hstack(waiting))
+    found = pa.record_batch({"node": nodes, "n_links": n_links, "root": nodes[roots]})
+    return found.filter(n_links > 0)
+
+
+def _rotated(vectors: pa.Array, grid: _Grid) -> _Side:
+    values = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    few_at_once = portions(vectors.value_lengths().to_numpy(), _VALUES_AT_ONCE)
+    return _Side(values, np.hstack([grid.blocks(_unit_vectors(values[r])) for r in few_at_once]))
+
+
+def _links(
+    hosts: _Side, guests: _Side, grid: _Grid
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sweep along the last axis. Yields some hosts, some guests, and which pairs are in range."""
-    hosts, guests = (rows[np.argsort(points[rows, -1])] for rows in (hosts, guests))
-    lifted, along, reach = _lifted(points[guests]), points[guests, -1], math.isqrt(budget)
-    for some in portions(np.ones(len(hosts), int), _COMPARED_AT_ONCE):
-        rows = hosts[some]
-        band = slice(*np.searchsorted(along, points[rows[[0, -1]], -1] + [-reach, reach + 1]))
-        in_range = _within(points[rows], lifted[band], budget)
-        yield rows, *_without_empty_columns(guests[band], in_range)
+    """Yields some hosts, some guests, and which pairs link. Each link comes once."""
+    budget = grid.budget(len(hosts.blocks))
+
+    def passes(block: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        alone = _within(hosts.blocks[block][rows], guests.blocks[block][columns], budget)
+        chains = hosts.chain(block, rows), guests.chain(block, columns)
+        return alone & _within(*chains, _CHAIN_BLOCKS * budget)
+
+    for block, points in enumerate(hosts.blocks):
+        home = grid.homes(points, len(hosts.blocks))
+        for rows, columns in _candidates(hosts, guests, home, block, grid):
+            cosines = _unit_vectors(hosts.values[rows]) @ _unit_vectors(guests.values[columns]).T
+            linked = cosines >= grid.min_cosine
+            if hosts is guests:
+                linked &= (home[columns] != home[rows[0]]) | (rows[:, None] < columns)
+            for nth in range(block + 1):
+                columns, linked = _without_empty_columns(columns, linked)
+                if not linked.size:
+                    break
+                linked &= passes(nth, rows, columns) == (nth == block)
+            if linked.any():
+                yield rows, columns, linked
+
+
+def _candidates(
+    hosts: _Side, guests: _Side, home: np.ndarray, block: int, grid: _Grid
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yields some hosts of one cell and some of its guests, each in range of one of the others."""
+    n_blocks, cell_numbers = len(hosts.blocks), np.arange(1, 1 << grid.depth, dtype=np.int32)
+
+    def by_cell(homes: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(homes)
+        return np.split(order, np.searchsorted(homes[order], cell_numbers))
+
+    placed, cells, is_home = grid.cells(guests.blocks[block], n_blocks, hosts is guests)
+    visits = slice(len(guests.values), None)
+    visitors = np.split(placed[visits], np.searchsorted(cells[visits], cell_numbers))
+    extended = _extended(hosts.chain(block), _CHAIN_BLOCKS * grid.budget(n_blocks))
+    lifted = _lifted(guests.chain(block))
+    for residents, *arrivals in zip(by_cell(home), by_cell(cells[is_home]), visitors, strict=True):
+        present = np.concatenate(arrivals)
+        for rows in _slices(residents, _HOSTS_AT_ONCE):
+            rows, columns = _in_range(extended, rows, lifted, present)
+            yield from ((rows, some) for some in _slices(columns, _VERIFIED_AT_ONCE))
+
+
+def _in_range(
+    extended: np.ndarray, rows: np.ndarray, lifted: np.ndarray, columns: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those rows and columns that are in a pair within budget, found in cache-sized pieces."""
+    points = np.ascontiguousarray(extended[rows].T)
+    is_near, near = np.zeros(len(rows), bool), [columns[:0]]
+    for some in _slices(columns, max(_PRODUCTS_AT_ONCE // points.size, 1)):
+        excess = lifted.take(some, axis=0) @ points
+        if excess.min() <= 0:
+            pairs = excess <= 0
+            is_near |= pairs.any(axis=0)
+            near.append(some[pairs.any(axis=1)])
+    return rows[is_near], np.concatenate(near)
+
+
+def _slices(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
+def _extended(points: np.ndarray, budget: int) -> np.ndarray:
+    """Points x as (x, 1, |x|^2 - budget)."""
+    squares = (points**2).sum(axis=1, keepdims=True)
+    return np.hstack([points, np.ones_like(squares), squares - budget])
 
 
 def _lifted(points: np.ndarray) -> np.ndarray:
-    """Points y as (-2y, |y|^2), so that one product with (x, 1) gives |x - y|^2 - |x|^2."""
-    return np.hstack([-2 * points, (points**2).sum(axis=1, keepdims=True)])
+    """Points y as (-2y, |y|^2, 1), so that a product with an extended x is |x - y|^2 - budget."""
+    squares = (points**2).sum(axis=1, keepdims=True)
+    return np.hstack([-2 * points, squares, np.ones_like(squares)])
 
 
-def _within(points: np.ndarray, lifted: np.ndarray, budget: int) -> np.ndarray:
-    extended = np.hstack([points, np.ones_like(points[:, :1])])
-    return extended @ lifted.T <= budget - (points**2).sum(axis=1, keepdims=True)
+def _within(points: np.ndarray, others: np.ndarray, budget: int) -> np.ndarray:
+    return _extended(points, budget) @ _lifted(others).T <= 0
 
 
 def _without_empty_columns(columns: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -234,8 +388,8 @@ def _without_empty_columns(columns: np.ndarray, pairs: np.ndarray) -> tuple[np.n
     return columns[used], pairs[:, used]
 
 
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    values = vectors.astype(np.float64)
     # Scaling first keeps the squares of very large and very small components finite and non-zero.
     values /= np.abs(values).max(axis=1, keepdims=True)
     return values / np.sqrt((values**2).sum(axis=1, keepdims=True))

@@ -1,6 +1,9 @@
 """The pigeonhole join against the cosines of all pairs."""
 
 import math
+import os
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +12,7 @@ import pytest
 
 from tallymill.llm import queries
 from tallymill.llm.embeddings import _Grid, near_duplicate_vectors
+from tallymill.plans.scratch import shared_folder
 from tests.llm.support import smallest_reachable
 from tests.support import assert_same_rows, rows_of
 
@@ -38,6 +42,18 @@ def borderline_clusters(n_dims, n_rows=400):
     return vectors
 
 
+def scratch_sizes(spark):
+    """The size of every shuffle file and intermediate file, by its path."""
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    sizes = {}
+    for top in (shared_folder(spark), *blocks.localDirsString()):
+        for folder, _, names in os.walk(top):
+            for name in names:
+                with suppress(FileNotFoundError):
+                    sizes[folder, name] = os.path.getsize(f"{folder}/{name}")
+    return sizes
+
+
 @pytest.mark.parametrize(("n_dims", "block_dims", "cell_rows"), [(64, 8, 50), (11, 2, 20)])
 def test_links_equal_those_of_all_pairs(spark, as_if_large, n_dims, block_dims, cell_rows):
     vectors = borderline_clusters(n_dims)
@@ -47,6 +63,32 @@ def test_links_equal_those_of_all_pairs(spark, as_if_large, n_dims, block_dims,
     assert_same_rows(found, all_pairs_result(ids, vectors))
 
 
+def test_a_fine_grid_takes_no_disk_for_the_cells_in_reach(spark):
+    vectors = np.random.default_rng(0).normal(size=(3000, 64))
+    rows, before = vectors_of(spark, enumerate(vectors.tolist())), scratch_sizes(spark)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(lambda: near_duplicate_vectors(rows, cell_rows=50).collect())
+        peak = 0
+        while wait([job], timeout=0.1).not_done:
+            new = (size for path, size in scratch_sizes(spark).items() if path not in before)
+            peak = max(peak, sum(new))
+    assert_same_rows(job.result(), all_pairs_result(range(len(vectors)), vectors))
+    assert 0 < peak < 4 * vectors.nbytes
+
+
+@pytest.mark.parametrize("min_cosine", [0.9, 0.2])
+def test_links_across_many_parts_of_mixed_lengths(spark, min_cosine):
+    rows, expected = [], []
+    for n_dims in (5, 64, 100):
+        vectors = borderline_clusters(n_dims, n_rows=200)
+        ids = range(len(rows), len(rows) + len(vectors))
+        rows += zip(ids, vectors.tolist(), strict=True)
+        expected += all_pairs_result(ids, vectors, min_cosine)
+    table = vectors_of(spark, rows)
+    found = near_duplicate_vectors(table, min_cosine, cell_rows=8, part_values=6000)
+    assert_same_rows(found, expected)
+
+
 def test_a_deep_grid_prunes_and_still_brings_every_pair_in_range_together():
     vectors = borderline_clusters(64)
     grid = _Grid(min_cosine=0.9, block_dims=8, depth=14)
