@@ -39,7 +39,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(found).cast("bigint").alias(f"n_{kind}")
 
     by_pattern = F.filter("secrets", lambda span: span["kind"] != RANDOM)
-    return with_secrets(_texts(spark, data_dir)).select(
+    return with_secrets(_texts(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(count_of(pattern.kind) for pattern in PATTERNS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

@@ -42,7 +42,9 @@ PATTERNS = (
 _CANDIDATE = Pattern(RANDOM, r"[\w+/-]{20,}", group=0, min_length=20)
 
 
-def with_secrets(docs: DataFrame, max_false_share: float = MAX_FALSE_SHARE) -> DataFrame:
+def with_secrets(
+    docs: DataFrame, max_false_share: float = MAX_FALSE_SHARE, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
     Places count code points from 0, end exclusive. Spans are sorted by start and then by kind, in
@@ -50,11 +52,13 @@ def with_secrets(docs: DataFrame, max_false_share: float = MAX_FALSE_SHARE) -> D
     overlap; those of different kinds may. Among the random tokens that a document reports, the
     expected share of ordinary text is at most ``max_false_share``.
 
+    An ``assign`` span is the assigned value. With ``whole_matches`` it starts at the name instead.
+
     A null text has no secrets, each row is scanned on its own, and a column named ``secrets`` is
     replaced.
     """
     text = text_or_empty("text")
-    by_kind = [_matches(text, pattern) for pattern in PATTERNS]
+    by_kind = [_matches(text, pattern, whole_matches) for pattern in PATTERNS]
     by_kind.append(_random_tokens(_matches(text, _CANDIDATE), max_false_share))
     kinds = F.lit([pattern.kind for pattern in (*PATTERNS, _CANDIDATE)])
 
@@ -81,8 +85,8 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
     return scanned.select(row.alias("row")).select("row.*")
 
 
-def _matches(text: Column, pattern: Pattern) -> Column:
-    """The ``start``, ``length`` and ``token`` of each secret that one pattern finds.
+def _matches(text: Column, pattern: Pattern, whole: bool = False) -> Column:
+    """Each secret ``token`` of a pattern, with its ``start`` and ``length`` or its whole match's.
 
     Spark gives no positions, but a match ends where the matches and gaps up to it add up to.
     """
@@ -91,7 +95,7 @@ def _matches(text: Column, pattern: Pattern) -> Column:
     def located(matches: Column) -> Column:
         def secret(match: Column, end: Column) -> Column:
             token = F.regexp_extract(match, pattern.regex, pattern.group)
-            length = F.length(token)
+            length = F.length(match if whole else token)
             return F.struct(
                 (end - length).alias("start"), length.alias("length"), token.alias("token")
             )
@@ -99,7 +103,8 @@ def _matches(text: Column, pattern: Pattern) -> Column:
         gaps = F.slice(F.split(text, regex, F.size(matches) + 1), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         found = F.when(F.size(matches) > 0, F.zip_with(matches, running_totals(steps), secret))
-        return F.filter(F.coalesce(found, F.array()), lambda m: m["length"] >= pattern.min_length)
+        found = F.coalesce(found, F.array())
+        return F.filter(found, lambda m: F.length(m["token"]) >= pattern.min_length)
 
     return bind(F.regexp_extract_all(text, regex, 0), located)
 

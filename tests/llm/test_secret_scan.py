@@ -23,9 +23,9 @@ VOCABULARY = (
 ).split()
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (regex, group, min_length) in KINDS.items()
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= min_length
@@ -40,7 +40,7 @@ def share_reported(documents, tokens):
 
 def test_sample_table(spark, sample_tables, sample_documents):
     def summary(text):
-        spans = plain_spans(text)
+        spans = plain_spans(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS)
         return *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -52,6 +52,22 @@ def test_sample_table(spark, sample_tables, sample_documents):
     assert all(row.n_random <= row.n_assign + row.n_access + row.n_hex for row in found)
 
 
+def test_the_report_spans_whole_assignments_whose_value_is_long_enough(spark, documents, tmp_path):
+    cases = {
+        '😀 Token = "0123456789abcdef"': (1, 0, 1, "assign:2:27,hex:11:27"),
+        f"api_key':AKIA{'Z' * 14}": (1, 1, 0, "assign:0:27,access:9:27"),
+        f"{'0' * 15}apikey={'x' * 12}": (1, 0, 1, "hex:0:16,assign:15:34"),
+        f"password = {'x' * 11}": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)).drop("n_random"), expected)
+
+
 def test_fragments_odd_rows_and_a_text_full_of_secrets(documents):
     fragments = [*"=:\"' \n😀é", "ToKeN", "api_key", "secret = ", "toKen="]
     fragments += ["AKIA", "0123abcd", "Z9Z9Z9Z"]
