@@ -17,53 +17,53 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     broadcast since a vocabulary does not grow with the corpus. Words that are partitioned by any of
     their columns are not shuffled again, and neither are their edges.
     """
-    word, start, n_chars = F.col("word"), F.col("start"), F.col("n_chars")
-    longest = F.least(F.length(word) - start, F.lit(model.max_piece_chars))
+    word, start, end = F.col("word"), F.col("start"), F.col("end")
+    earliest = F.greatest(end - model.max_piece_chars, F.lit(0))
     edge = F.struct(
-        "start",
-        (start + n_chars).alias("end"),
+        *("end", "start"),
         (start + F.col("split")).alias("split"),
         F.coalesce("score", F.lit(model.unknown_score)).alias("score"),
         *("id", "tail", "head", *_RANGES),
     )
     return (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(word) - 1)))
-        .withColumn("n_chars", F.explode(F.sequence(F.lit(1), longest)))
-        .withColumn("piece", word.substr(start + 1, n_chars))
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length(word))))
+        .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
+        .withColumn("piece", word.substr(start + 1, end - start))
         .join(F.broadcast(words.sparkSession.createDataFrame(model.table)), "piece", "left")
-        .where(F.col("id").isNotNull() | (n_chars == 1))
+        .where(F.col("id").isNotNull() | (end - start == 1))
         .groupBy(*words.columns)
-        .agg(F.collect_list(edge).alias("edges"))
+        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
         .select(*words.columns, _viterbi(word, F.col("edges"), model).alias("ids"))
     )
 
 
 def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:
-    """Fold over the ends of prefixes. The state holds the best path to each end passed so far."""
+    """Fold over the edges, sorted by end. The state holds the best path to each end passed so far.
+
+    Some edge always extends a path to the next end, so a path's place in the state is its end.
+    """
 
     def fold(merges_at: Column) -> Column:
-        def extend(paths: Column, end: Column) -> Column:
-            def may_follow(edge: Column) -> Column:
-                tail, head = paths[edge["start"]]["tail"], edge["head"]
-                return ~F.exists(merges_at[edge["start"]], lambda m: _crosses(m, tail, head))
-
-            def path_through(edge: Column) -> Column:
-                before = paths[edge["start"]]
-                fallback = _ids_of_unknown(word.substr(end, F.lit(1)), model)
-                ids = F.when(edge["id"].isNull(), fallback).otherwise(F.array(edge["id"]))
-                return F.struct(
-                    (before["score"] + edge["score"]).alias("score"),
-                    (end - edge["start"]).alias("n_chars"),
-                    edge["tail"].alias("tail"),
-                    F.concat(before["ids"], ids).alias("ids"),
-                )
-
-            arriving = F.filter(edges, lambda edge: (edge["end"] == end) & may_follow(edge))
-            return F.concat(paths, F.array(F.array_max(F.transform(arriving, path_through))))
+        def extend(paths: Column, edge: Column) -> Column:
+            start, end = edge["start"], edge["end"]
+            before = paths[start]
+            fallback = _ids_of_unknown(word.substr(end, F.lit(1)), model)
+            ids = F.when(edge["id"].isNull(), fallback).otherwise(F.array(edge["id"]))
+            path = F.struct(
+                (before["score"] + edge["score"]).alias("score"),
+                (end - start).alias("n_chars"),
+                edge["tail"].alias("tail"),
+                F.concat(before["ids"], ids).alias("ids"),
+            )
+            barred = F.exists(merges_at[start], lambda m: _crosses(m, before["tail"], edge["head"]))
+            return (
+                F.when(barred, paths)
+                .when(F.size(paths) == end, F.concat(paths, F.array(path)))
+                .otherwise(F.concat(F.slice(paths, 1, end), F.array(F.greatest(paths[end], path))))
+            )
 
         empty_path = F.struct(F.lit(0), F.lit(0), F.lit(None), F.array()).cast(_PATH)
-        ends = F.sequence(F.lit(1), F.length(word))
-        return F.aggregate(ends, F.array(empty_path), extend, lambda p: F.element_at(p, -1)["ids"])
+        return F.aggregate(edges, F.array(empty_path), extend, lambda p: F.element_at(p, -1)["ids"])
 
     def by_boundary(merges: Column) -> Column:
         boundaries = F.sequence(F.lit(0), F.length(word) - 1)
@@ -73,9 +73,9 @@ def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:
 
 
 def _crosses(merge: Column, tail: Column, head: Column) -> Column:
-    ends_in_first = tail.between(merge["tail_from"], merge["tail_to"])
-    starts_with_second = head.between(merge["head_from"], merge["head_to"])
-    return F.coalesce(ends_in_first & starts_with_second, F.lit(False))
+    """Null, which bars nothing, beside an unknown character or at the start of a word."""
+    starts_with_second = (head >= merge["head_from"]) & (head <= merge["head_to"])
+    return starts_with_second & (tail >= merge["tail_from"]) & (tail <= merge["tail_to"])
 
 
 def _ids_of_unknown(character: Column, model: PieceModel) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tallymill.llm import queries
+from tallymill.llm.lattice import segment
 from tallymill.llm.piece_table import PieceModel
 from tallymill.llm.sentence_pieces import decode, encode
 from tallymill.llm.tokenizing import vocabulary_file
@@ -41,6 +42,15 @@ def test_glued_pieces_and_runs_get_the_ids_of_the_library(documents, model):
     assert_same_rows(encode(documents(rows), model), library_rows(rows, model))
 
 
+def test_the_fold_does_not_search_all_edges_for_each_end(frame, model):
+    words = ["the", "unbelievably", "é𐍈a", "abab" * 20]
+    result = segment(frame("word string", [(f"▁{word}",) for word in words]), model)
+    library = SentencePieceProcessor(model_proto=model.proto)
+    assert_same_rows(result.collect(), [(f"▁{word}", library.encode(word)) for word in words])
+    fold = plan_of(result).split("aggregate(", 1)[1].splitlines()[0]
+    assert "filter(" not in fold
+
+
 def test_odd_rows_and_long_texts_survive_a_round_trip(documents, model):
     rows = [*ODD_ROWS, (1, prose(1, 150_000)), (2, "x " + "the" * 30_000), (3, " " * 999 + "𐍈<s>")]
     result = decode(encode(documents(rows).coalesce(1), model, bundle_bytes=1), model)
